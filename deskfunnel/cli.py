@@ -1,0 +1,284 @@
+"""The command line. Each command is one job; `deskfunnel COMMAND --help` shows its options."""
+
+import inspect
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from functools import cached_property
+from pathlib import Path
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deskfunnel.catalog import QUERIES
+from deskfunnel.config import DEFAULT_FUNNEL, DateWindow, Funnel
+from deskfunnel.functions.times import in_update_window
+from deskfunnel.operators.report import label_report
+from deskfunnel.operators.users import filter_active_users
+from deskfunnel.plans.loading import logs, runs, users
+from deskfunnel.plans.models import outcomes
+from deskfunnel.plans.reports.daily import write_daily_kpis
+from deskfunnel.session import build_session
+from deskfunnel.sources import json_pages, records
+from deskfunnel.sources.inputs import read_table, stream_table
+from deskfunnel.sources.pages import spread_pages
+from deskfunnel.sources.quarantine import RejectedInputError
+from deskfunnel.sources.warehouse import Warehouse
+from deskfunnel.streaming.queries import STREAM_JOBS
+
+_EXAMPLES = {"leads": outcomes.lead_examples, "shipments": outcomes.shipment_examples}
+
+_OPTIONS = {
+    "--warehouse": {"help": "folder of the tables that the jobs keep"},
+    "--data": {"help": "folder that holds the input tables as NAME.parquet"},
+    "--log-pages": {"help": "landed audit-log responses"},
+    "--feed": {"help": "the decoded audit feed"},
+    "--user-pages": {"help": "landed directory responses"},
+    "--user-records": {"help": "decoded directory exports"},
+    "--page-format": {
+        "choices": ["parquet", "json-lines", "json-files"],
+        "default": "parquet",
+        "help": "a table of bodies (default), or one response per line or per file",
+    },
+    "--start": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
+    "--end": {"type": date.fromisoformat, "help": "closing midnight; default: the day after start"},
+    "--strict": {"action": "store_true", "help": "stop on failed pages and malformed records"},
+    "--settings": {"type": Path, "help": "JSON file with status codes and units"},
+    "--out": {"help": "write the result to this new folder instead of showing its first rows"},
+    "--out-format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
+    "--adopt-logs": {"help": "existing Parquet log to start from, without copying it"},
+    "--adopt-users": {"help": "existing Parquet directory to start from, without copying it"},
+    "--every": {"help": "keep watching at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "default": 1000},
+    "--model": {"help": "folder of the saved model"},
+    "query": {"choices": QUERIES, "metavar": "QUERY", "help": "see the list command"},
+    "job": {"choices": STREAM_JOBS},
+    "subject": {"choices": _EXAMPLES},
+    "table": {"help": "such as logs, users, quarantine or report"},
+}
+
+
+class _Run:
+    """What the parsed options stand for."""
+
+    def __init__(self, options: Namespace):
+        self.options = options
+        settings = getattr(options, "settings", None)
+        self.funnel = Funnel.from_json(settings.read_text()) if settings else DEFAULT_FUNNEL
+        start, end = getattr(options, "start", None), getattr(options, "end", None)
+        if end and not start:
+            raise ValueError("--end needs --start")
+        self.window = DateWindow(start, end or start + timedelta(days=1)) if start else None
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.options.warehouse)
+
+    def log_pages(self) -> DataFrame:
+        return spread_pages(self._pages("log_pages", json_pages.read_log_pages))
+
+    def user_pages(self) -> DataFrame:
+        return self._pages("user_pages", json_pages.read_user_pages)
+
+    def entries(self) -> DataFrame:
+        if self.options.log_pages:
+            return records.entries_from_pages(self.log_pages())
+        return records.entries_from_feed(read_table(self.spark, self.options.feed, "order_changes"))
+
+    def user_records(self) -> DataFrame:
+        if self.options.user_pages:
+            return records.users_from_pages(filter_active_users(self.user_pages()))
+        exports = read_table(self.spark, self.options.user_records, "user_records")
+        return records.users_from_exports(exports)
+
+    def examples(self) -> DataFrame:
+        examples = _EXAMPLES[self.options.subject](self.warehouse.read_logs(), self.funnel)
+        if self.window is None:
+            return examples
+        return examples.where(in_update_window(F.col("at"), self.window))
+
+    def deliver(self, result: DataFrame) -> None:
+        if self.options.out:
+            result.write.save(self.options.out, self.options.out_format, header=True)
+        else:
+            result.show(100, truncate=False)
+
+    def _pages(self, name: str, read_json: Callable[..., DataFrame]) -> DataFrame:
+        path, form = getattr(self.options, name), self.options.page_format
+        if form == "parquet":
+            return read_table(self.spark, path, name)
+        return read_json(self.spark, path, whole_files=form == "json-files")
+
+
+def _init(run: _Run) -> None:
+    """Create the log and users tables if they are absent."""
+    run.warehouse.logs.create_if_absent(run.options.adopt_logs)
+    run.warehouse.users.create_if_absent(run.options.adopt_users)
+
+
+def _refresh(run: _Run) -> None:
+    """Rebuild the log from a window's human changes, refresh the users and report."""
+    inputs = run.warehouse, run.log_pages(), run.user_pages(), run.window
+    run.deliver(label_report(runs.refresh_and_report(*inputs, run.funnel, run.options.strict)))
+
+
+def _nightly(run: _Run) -> None:
+    """Sync the users, load and credit a window of both feeds, and report on the whole log."""
+    inputs = run.warehouse, run.log_pages(), run.user_pages(), run.window
+    run.deliver(label_report(runs.daily_load_and_report(*inputs, run.funnel, run.options.strict)))
+
+
+def _report(run: _Run) -> None:
+    """Write the agent report without loading anything."""
+    run.deliver(label_report(runs.write_report(run.warehouse, run.funnel)))
+
+
+def _sync_users(run: _Run) -> None:
+    """Upsert the unbanned users."""
+    users.sync_users(run.warehouse, run.user_records(), run.options.strict)
+
+
+def _load_human(run: _Run) -> None:
+    """Upsert a window's human status changes, uncredited."""
+    logs.load_user_changes(run.warehouse, run.entries(), run.window, run.options.strict)
+
+
+def _load_automation(run: _Run) -> None:
+    """Upsert a window's automated status changes, then credit the window."""
+    logs.load_trigger_changes(run.warehouse, run.entries(), run.window, run.options.strict)
+
+
+def _rebuild(run: _Run) -> None:
+    """Replace the whole log by a window's human status changes, credited."""
+    logs.rebuild_logs(run.warehouse, run.entries(), run.window, run.options.strict)
+
+
+def _backfill(run: _Run) -> None:
+    """Upsert both feeds, credited, for a window or for all dates."""
+    logs.backfill_logs(run.warehouse, run.entries(), run.window, run.options.strict)
+
+
+def _reattribute(run: _Run) -> None:
+    """Credit the stored rows of a window, or all, to their responsible users."""
+    logs.reattribute_logs(run.warehouse, run.window)
+
+
+def _daily_kpis(run: _Run) -> None:
+    """Recompute the daily KPI table for a window's days, or for all."""
+    run.deliver(write_daily_kpis(run.warehouse, run.funnel, run.window))
+
+
+def _stream(run: _Run) -> None:
+    """Run a streaming job on the files that have landed since its last run."""
+    job = STREAM_JOBS[run.options.job](run.warehouse, run.funnel)
+    stream = stream_table(run.spark, run.options.data, job.reads, run.options.files_per_batch)
+    run.deliver(job.run(stream, run.options.every))
+
+
+def _train(run: _Run) -> None:
+    """Learn the outcome of a window's leads or shipments, or of all, and save the model."""
+    outcomes.train(run.examples()).save(run.options.model)
+
+
+def _score(run: _Run) -> None:
+    """Score a window's leads or shipments, or all, with a saved model."""
+    run.deliver(outcomes.score(run.examples(), PipelineModel.load(run.options.model)))
+
+
+def _show(run: _Run) -> None:
+    """Show a warehouse table, or export it as plain files."""
+    run.deliver(run.warehouse.open(run.options.table).read().drop("arrival"))
+
+
+def _tidy(run: _Run) -> None:
+    """Settle a table's journal, and print the folders that it no longer uses."""
+    table = run.warehouse.open(run.options.table)
+    table.settle()
+    for folder in table.unused_folders():
+        print(folder)
+
+
+def _query(run: _Run) -> None:
+    """Run a named query on a data folder."""
+    query = QUERIES[run.options.query]
+    accepted = inspect.signature(query).parameters
+    settings = {"funnel": run.funnel} if "funnel" in accepted else {}
+    if run.window is not None:
+        dates = {"window": run.window, "cutoff": run.window.start}
+        if not dates.keys() & accepted:
+            raise SystemExit(f"deskfunnel: {run.options.query} takes no dates")
+        settings |= {name: dates[name] for name in dates.keys() & accepted}
+    run.deliver(query(run.spark, run.options.data, **settings))
+
+
+def _list(_: _Run) -> None:
+    """List the named queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:28} {inspect.getdoc(query)}")
+
+
+# Each command's options as in a usage line: [optional], and one|of|these.
+_OUTPUT = "[--out] [--out-format]"
+_LOAD = "--warehouse --log-pages|--feed [--page-format] [--strict]"
+_SCHEDULED = "--warehouse --log-pages --user-pages [--page-format] --start [--end] [--strict]"
+_COMMANDS = {
+    "init": (_init, "--warehouse [--adopt-logs] [--adopt-users]"),
+    "refresh": (_refresh, f"{_SCHEDULED} [--settings] {_OUTPUT}"),
+    "nightly": (_nightly, f"{_SCHEDULED} [--settings] {_OUTPUT}"),
+    "report": (_report, f"--warehouse [--settings] {_OUTPUT}"),
+    "sync-users": (_sync_users, "--warehouse --user-pages|--user-records [--page-format] [--strict]"),
+    "load-human": (_load_human, f"{_LOAD} --start [--end]"),
+    "load-automation": (_load_automation, f"{_LOAD} --start [--end]"),
+    "rebuild": (_rebuild, f"{_LOAD} --start [--end]"),
+    "backfill": (_backfill, f"{_LOAD} [--start] [--end]"),
+    "reattribute": (_reattribute, "--warehouse [--start] [--end]"),
+    "daily-kpis": (_daily_kpis, f"--warehouse [--start] [--end] [--settings] {_OUTPUT}"),
+    "stream": (_stream, f"job --warehouse --data [--every] [--files-per-batch] [--settings] {_OUTPUT}"),
+    "train": (_train, "subject --warehouse --model [--start] [--end] [--settings]"),
+    "score": (_score, f"subject --warehouse --model [--start] [--end] [--settings] {_OUTPUT}"),
+    "show": (_show, f"table --warehouse {_OUTPUT}"),
+    "tidy": (_tidy, "table --warehouse"),
+    "query": (_query, f"query --data [--start] [--end] [--settings] {_OUTPUT}"),
+    "list": (_list, ""),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    parser = _build_parser()
+    options = parser.parse_args(arguments)
+    try:
+        run = _Run(options)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(str(error))
+    try:
+        options.command(run)
+    except (FileNotFoundError, RejectedInputError) as error:
+        raise SystemExit(f"deskfunnel: {error}") from error
+
+
+def _build_parser() -> ArgumentParser:
+    parser = ArgumentParser("deskfunnel", description="Load and analyse an order audit log.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (command, usage) in _COMMANDS.items():
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        for word in usage.split():
+            _add_option(options, word)
+    return parser
+
+
+def _add_option(parser: ArgumentParser, word: str) -> None:
+    if "|" in word:
+        choice = parser.add_mutually_exclusive_group(required=True)
+        for flag in word.split("|"):
+            choice.add_argument(flag, **_OPTIONS[flag])
+    elif word.startswith("--"):
+        parser.add_argument(word, required=True, **_OPTIONS[word])
+    else:
+        parser.add_argument(word.strip("[]"), **_OPTIONS[word.strip("[]")])

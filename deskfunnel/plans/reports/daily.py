@@ -11,7 +11,7 @@ from deskfunnel.operators.report import group_by_agent
 from deskfunnel.plans.loading.logs import latest_changes
 from deskfunnel.schemas import DATE, DOUBLE, LONG, record
 from deskfunnel.sources.scratch import materialize
-from deskfunnel.sources.tables import TableSpec
+from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.sources.warehouse import Warehouse
 
 _AGENT_DAY = ("log_date", "user_id")
@@ -41,7 +41,8 @@ def write_daily_kpis(
     days = None if window is None else window.days()
     tallied = group_by_agent(warehouse.logs.read(days), funnel, log_date())
     kpis = tallied.select(*_AGENT_DAY, *agent_kpis(funnel))
-    table = warehouse.table(TableSpec("daily_kpis", kpis.schema, _AGENT_DAY, dated_by="log_date"))
+    spec = TableSpec("daily_kpis", kpis.schema.toNullable(), _AGENT_DAY, dated_by="log_date")
+    table = warehouse.table(spec)
     if days is None:
         table.replace(kpis)
     else:
@@ -49,6 +50,11 @@ def write_daily_kpis(
     return table.read()
 
 
+def daily_totals(logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Moves, accepted leads, approvals and revenue per agent and day."""
+    return group_by_agent(logs, funnel, log_date()).select(*_AGENT_DAY, *sales_figures(funnel))
+
+
 def update_daily_totals(
     warehouse: Warehouse, entries: DataFrame, funnel: Funnel = DEFAULT_FUNNEL
 ) -> DataFrame:
@@ -60,8 +66,7 @@ def update_daily_totals(
     logs = warehouse.read_logs()
     totals = warehouse.table(DAILY_TOTALS)
     if not totals.exists():
-        tallied = group_by_agent(logs, funnel, log_date())
-        totals.replace(tallied.select(*_AGENT_DAY, *sales_figures(funnel)))
+        totals.replace(daily_totals(logs, funnel))
 
     with latest_changes(warehouse, entries, BOTH_FEEDS) as moves:
         batch = materialize(reattribute(moves), "batch")

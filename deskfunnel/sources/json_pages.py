@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskfunnel import schemas
 from deskfunnel.schemas import ENTRY_KEYS, subset
-from deskfunnel.sources.pages import LOG_PAGE, USER_PAGE, spread_pages
+from deskfunnel.sources.pages import LOG_PAGE, USER_PAGE
 
 _DIGEST_BITS = 40
 
@@ -30,7 +30,7 @@ def read_log_pages(spark: SparkSession, path: str, whole_files: bool = False) ->
             "end_date": F.lit(None),
         }
     )
-    return spread_pages(pages.to(schemas.LOG_PAGES))
+    return pages.to(schemas.LOG_PAGES)
 
 
 def read_user_pages(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:

@@ -12,9 +12,8 @@ An upsert costs only its own rows. `settle` later folds the journal into the day
 leaves all other days alone. Nothing is ever deleted, and a table takes one writer at a time.
 """
 
-import json
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from uuid import uuid4
@@ -26,6 +25,7 @@ from pyspark.sql.types import StructType
 from deskfunnel.operators.keyed import join_on_keys, keep_latest
 from deskfunnel.schemas import BOOLEAN, LONG, record
 from deskfunnel.sources.files import Folder
+from deskfunnel.sources.manifests import Manifest, Manifests, TableSpec
 
 # Reads pay for a join while the journal holds anything, so it is settled at this many upserts.
 JOURNAL_LIMIT = 16
@@ -35,27 +35,6 @@ _UNDATED = "undated"
 Days = Iterable[date | None]
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's name, columns, key, and the date or time column that divides it into days."""
-
-    name: str
-    schema: StructType
-    keys: tuple[str, ...] = ()
-    dated_by: str | None = None
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    # Parquet from elsewhere that supplies every day which `days` does not mention.
-    adopted: str | None = None
-    # The write that holds each day, or None for a day that has been emptied.
-    days: dict[str, str | None] = field(default_factory=dict)
-    journal: list[str] = field(default_factory=list)
-    batch_id: int | None = None
-
-
 class Table:
     """One table in the folder `path`. Each method that changes it is all or nothing."""
 
@@ -63,12 +42,11 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._versions = Folder(spark, f"{path}/versions")
-        self._known = _Manifest()
+        self._manifests = Manifests(spark, path)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._current().version > 0
+        return self._manifests.newest() is not None
 
     def create_if_absent(self, adopt: str | None = None) -> "Table":
         """Create the table unless it exists; an existing one keeps its rows.
@@ -77,7 +55,8 @@ class Table:
         neither copied nor changed, and must stay where they are.
         """
         if not self.exists():
-            self._commit(_Manifest(adopted=adopt and Folder(self.spark, adopt).absolute()))
+            adopted = adopt and Folder(self.spark, adopt).absolute()
+            self._manifests.commit(Manifest(self.spec, adopted=adopted))
         return self
 
     def has_batch(self, batch_id: int) -> bool:
@@ -90,7 +69,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(_Manifest(self._current().version, days=self._write_days(rows)))
+        version = self._current().version
+        self._manifests.commit(Manifest(self.spec, version, days=self._write_days(rows)))
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, batch_id: int | None = None
@@ -107,7 +87,7 @@ class Table:
         changes = changes.withColumn("_version", F.lit(manifest.version))
         write = uuid4().hex
         changes.to(self._journal_schema()).write.parquet(self._folder(write))
-        self._commit(replace(manifest, journal=[*manifest.journal, write], batch_id=batch_id))
+        self._manifests.commit(replace(manifest, journal=[*manifest.journal, write], batch_id=batch_id))
         if len(manifest.journal) + 1 >= JOURNAL_LIMIT:
             self.settle()
 
@@ -130,16 +110,32 @@ class Table:
         manifest = self._existing()
         if days is None or self.spec.dated_by is None:
             written = self._write_days(change(self._rows(manifest, None)))
-            self._commit(replace(manifest, adopted=None, days=written, journal=[]))
+            self._manifests.commit(replace(manifest, adopted=None, days=written, journal=[]))
             return
         names = _day_names(days) | self._journal_days(manifest)
         written = self._write_days(change(self._rows(manifest, names)))
         if strays := written.keys() - names:
             raise ValueError(f"the change moved rows to days that it was not given: {strays}")
         updated = {**manifest.days, **dict.fromkeys(names), **written}
-        self._commit(replace(manifest, days=updated, journal=[]))
+        self._manifests.commit(replace(manifest, days=updated, journal=[]))
+
+    def unused_folders(self) -> list[str]:
+        """The data of older versions and failed runs, for a retention job to expire.
 
-    def _rows(self, manifest: _Manifest, names: set[str] | None) -> DataFrame:
+        A write in progress is listed too, so expire only what no running job can be using.
+        """
+        manifest = self._existing()
+        unused = []
+        for write in set(Folder(self.spark, self._folder("")).names()) - set(manifest.journal):
+            folder = self._folder(write)
+            if write in manifest.days.values():
+                old = [day for day in self._days_in(folder) if manifest.days.get(day) != write]
+                unused += [f"{folder}/day={day}" for day in old]
+            else:
+                unused.append(folder)
+        return sorted(unused)
+
+    def _rows(self, manifest: Manifest, names: set[str] | None) -> DataFrame:
         settled = self._settled(manifest, names)
         if not manifest.journal:
             return settled
@@ -149,7 +145,7 @@ class Table:
         added = newest.where(F.col("_kept") & self._on_days(names)).select(*settled.columns)
         return join_on_keys(settled, changes, self.spec.keys, "left_anti").unionByName(added)
 
-    def _settled(self, manifest: _Manifest, names: set[str] | None) -> DataFrame:
+    def _settled(self, manifest: Manifest, names: set[str] | None) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema)
         folders = [
             f"{self._folder(write)}/day={name}"
@@ -164,14 +160,14 @@ class Table:
             return self.spark.createDataFrame([], self.spec.schema).limit(0)
         return reduce(DataFrame.union, parts)
 
-    def _journal(self, manifest: _Manifest) -> DataFrame:
+    def _journal(self, manifest: Manifest) -> DataFrame:
         folders = [self._folder(write) for write in manifest.journal]
         return self.spark.read.schema(self._journal_schema()).parquet(*folders)
 
     def _journal_schema(self) -> StructType:
         return record(self.spec.schema, _kept=BOOLEAN, _version=LONG)
 
-    def _journal_days(self, manifest: _Manifest) -> set[str]:
+    def _journal_days(self, manifest: Manifest) -> set[str]:
         """The days that gain a journal row or hold a row which the journal supersedes."""
         if not manifest.journal:
             return set()
@@ -200,8 +196,11 @@ class Table:
         # Rebalancing joins small days into one task and splits a large day over many.
         by_day = rows.withColumn("day", self._day_name()).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(folder)
+        return dict.fromkeys(self._days_in(folder), write)
+
+    def _days_in(self, folder: str) -> list[str]:
         names = Folder(self.spark, folder).names()
-        return {name.removeprefix("day="): write for name in names if name.startswith("day=")}
+        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
 
     def _day_name(self) -> Column:
         if self.spec.dated_by is None:
@@ -214,31 +213,14 @@ class Table:
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/{write}"
 
-    def _existing(self) -> _Manifest:
-        if not self.exists():
+    def _existing(self) -> Manifest:
+        manifest = self._manifests.newest()
+        if manifest is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._known
-
-    def _current(self) -> _Manifest:
-        version = self._known.version
-        if version == 0:
-            names = [name for name in self._versions.names() if name.endswith(".json")]
-            version = max((int(name.removesuffix(".json")) for name in names), default=0)
-        while self._versions.holds(_manifest_name(version + 1)):
-            version += 1
-        if version != self._known.version:
-            self._known = _Manifest(**json.loads(self._versions.read_text(_manifest_name(version))))
-        return self._known
-
-    def _commit(self, changed: _Manifest) -> None:
-        """Publish the successor of the version that `changed` was derived from."""
-        manifest = replace(changed, version=changed.version + 1)
-        self._versions.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
-        self._known = manifest
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+        return manifest
+
+    def _current(self) -> Manifest:
+        return self._manifests.newest() or Manifest(self.spec)
 
 
 def _day_names(days: Days | None) -> set[str] | None:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from deskfunnel import schemas
 from deskfunnel.schemas import INT, LONG, TEXT, TIME, record
 from deskfunnel.sources.inputs import table_path
+from deskfunnel.sources.manifests import Manifests, TableSpec
 from deskfunnel.sources.scratch import new_folder
-from deskfunnel.sources.tables import Table, TableSpec
+from deskfunnel.sources.tables import Table
 
 # Log rows keep their arrival, so that a stream can tell a correction from a stale repeat.
 LOGS = TableSpec(
@@ -50,12 +51,19 @@ class Warehouse:
             self._tables[spec] = Table(self.spark, f"{self.root}/{spec.name}", spec)
         return self._tables[spec]
 
+    def open(self, name: str) -> Table:
+        """An existing table, as it describes itself."""
+        manifest = Manifests(self.spark, f"{self.root}/{name}").newest()
+        if manifest is None:
+            raise FileNotFoundError(f"there is no table {name} in {self.root}")
+        return self.table(manifest.spec)
+
     def read_logs(self) -> DataFrame:
         """The log in its fourteen public columns."""
         return self.logs.read().drop("arrival")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of the named table and return them as written."""
-        table = self.table(TableSpec(name, rows.schema))
+        table = self.table(TableSpec(name, rows.schema.toNullable()))
         table.replace(rows)
         return table.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskfunnel.functions.kpis import approved_revenue, tallies
 from deskfunnel.schemas import DOUBLE, LONG, TIME, record
-from deskfunnel.sources.tables import TableSpec
+from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.streaming.job import StreamJob
 
 _COUNTS = ("transitions", "total_orders", "approved", "rejected", "trash", "shipped", "bought")

@@ -12,7 +12,7 @@ from deskfunnel.operators.keyed import may_match
 from deskfunnel.operators.sequences import next_row
 from deskfunnel.schemas import LONG, STORED_LOGS, TEXT, TIME, record, subset
 from deskfunnel.sources.scratch import cached
-from deskfunnel.sources.tables import TableSpec
+from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.streaming.job import StreamJob
 
 LONGEST_WAIT = timedelta(hours=24)

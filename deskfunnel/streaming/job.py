@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskfunnel.config import DEFAULT_FUNNEL, Funnel
-from deskfunnel.sources.tables import Table, TableSpec
+from deskfunnel.sources.manifests import TableSpec
+from deskfunnel.sources.tables import Table
 from deskfunnel.sources.warehouse import Warehouse
 
 

@@ -8,7 +8,7 @@ from deskfunnel.operators.keyed import keep_latest, newer_than
 from deskfunnel.schemas import ARRIVAL, BOOLEAN, DOUBLE, INT, TEXT, TIME, record
 from deskfunnel.sources.records import entries_from_feed
 from deskfunnel.sources.scratch import cached
-from deskfunnel.sources.tables import TableSpec
+from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.streaming.job import StreamJob
 
 CURRENT_ORDERS = TableSpec(

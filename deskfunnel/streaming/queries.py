@@ -14,6 +14,8 @@ from deskfunnel.streaming.scoreboard import Scoreboard
 from deskfunnel.streaming.sessions import AgentSessions
 from deskfunnel.streaming.shipments import ApprovalShipments
 
+STREAM_JOBS = {job.name: job for job in StreamJob.__subclasses__()}
+
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log after streaming all landed pages into it, one commit per batch."""

@@ -13,7 +13,7 @@ from deskfunnel.plans.loading.logs import latest_changes
 from deskfunnel.schemas import LONG, TEXT, record, subset
 from deskfunnel.sources.records import entries_from_feed
 from deskfunnel.sources.scratch import materialize
-from deskfunnel.sources.tables import TableSpec
+from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.sources.warehouse import LOGS, USERS
 from deskfunnel.streaming.job import StreamJob
 

@@ -14,7 +14,7 @@ from deskfunnel.operators.keyed import may_match
 from deskfunnel.schemas import LONG, TEXT, TIME, record
 from deskfunnel.sources.records import entries_from_feed
 from deskfunnel.sources.scratch import cached
-from deskfunnel.sources.tables import TableSpec
+from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.streaming.job import StreamJob, days_near
 
 # The longest pause that does not end a session.
