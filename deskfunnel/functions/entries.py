@@ -1,4 +1,8 @@
-"""Tests on decoded audit entries and directory records."""
+"""Tests on decoded audit entries and directory records.
+
+They run on every delivered entry, so they do without lambda functions: one of those takes its whole
+step out of generated code and makes Spark copy both snapshots first.
+"""
 
 from functools import reduce
 from operator import or_
@@ -10,6 +14,9 @@ from deskfunnel.functions.carts import category_ids
 from deskfunnel.functions.ids import is_numeric
 from deskfunnel.functions.times import parse_time
 
+# The log columns that are delivered as text and stored as numbers.
+NUMBER_COLUMNS = ("user_id", "order_id", "old_status_id", "new_status_id")
+
 
 def entry_time() -> Column:
     """When the change was made; null unless the entry gives a valid time."""
@@ -18,7 +25,9 @@ def entry_time() -> Column:
 
 def first_responsible(order: Column) -> Column:
     """An order snapshot's responsible user: the id in its first user field that has a value."""
-    return F.get(F.array_compact(order["data"]["userFields"]["value"]), 0)["id"]
+    # Among distinct values at most one is null, so the first real one stands first or second.
+    values = F.array_distinct(order["data"]["userFields"]["value"])
+    return F.coalesce(F.get(values, 0), F.get(values, 1))["id"]
 
 
 def is_order_update() -> Column:
@@ -41,21 +50,22 @@ def may_change_status() -> Column:
     return changes_status() | F.isnull("old_order.status") | F.isnull("new_order.status")
 
 
+def lacks_field() -> Column:
+    """Whether the performer is null, or a status, list or category in either snapshot."""
+    return F.isnull("performer") | _has_hole(F.col("old_order")) | _has_hole(F.col("new_order"))
+
+
 def entry_fault() -> Column:
-    """The first reason why the entry cannot become a log row; null if it is sound."""
-    old, new = F.col("old_order"), F.col("new_order")
-    numbers = [
-        F.col("performer.id"),
-        old["id"],
-        old["status"]["id"],
-        new["status"]["id"],
-        first_responsible(new),
-    ]
+    """The first reason why an entry cannot become a log row; null if it is sound.
+
+    Takes the entry's log columns while they are still text, and `lacks_field` as a column.
+    """
+    not_numbers = [~is_numeric(F.col(name)) for name in (*NUMBER_COLUMNS, "new_resp_user_id")]
     return (
         F.when(F.isnull("id"), "no_id")
         .when(entry_time().isNull(), "bad_time")
-        .when(F.isnull("performer") | _lacks_field(old) | _lacks_field(new), "missing_field")
-        .when(reduce(or_, [~is_numeric(number) for number in numbers]), "bad_number")
+        .when(F.col("lacks_field"), "missing_field")
+        .when(reduce(or_, not_numbers), "bad_number")
     )
 
 
@@ -65,11 +75,7 @@ def user_fault() -> Column:
     return F.when(F.isnull("id"), "no_id").when(incomplete, "missing_field")
 
 
-def _lacks_field(order: Column) -> Column:
-    categories = category_ids(order)
-    return (
-        order["status"].isNull()
-        | order["data"]["userFields"].isNull()
-        | categories.isNull()
-        | F.exists(categories, F.isnull)
-    )
+def _has_hole(order: Column) -> Column:
+    # Looking for a value that was just removed gives null only if the list is null or holds one.
+    categories_unknown = F.array_contains(F.array_remove(category_ids(order), ""), "").isNull()
+    return order["status"].isNull() | order["data"]["userFields"].isNull() | categories_unknown

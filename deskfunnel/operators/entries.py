@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from deskfunnel.config import PAGE_SIZE, DateWindow
 from deskfunnel.functions.carts import category_ids, encode_id_list
+from deskfunnel.functions.columns import computed_once
 from deskfunnel.functions.entries import (
+    NUMBER_COLUMNS,
     changes_status,
     entry_fault,
     entry_time,
     first_responsible,
     is_identifiable,
     is_order_update,
+    lacks_field,
     may_change_status,
 )
 from deskfunnel.functions.ids import to_number
@@ -22,14 +25,17 @@ from deskfunnel.functions.moves import LOG_ORDER
 from deskfunnel.functions.times import in_fetch_window, in_update_window
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.schemas import ENTRY_KEYS, STORED_LOGS
+from deskfunnel.sources.records import ENVELOPE, with_verdict
 
 # The log columns that are needed to credit a move and to count it in the sales figures.
 SALES_COLUMNS = ("user_id", "new_resp_user_id", "old_status_id", "new_status_id", "cart_total")
 
 
-def filter_order_updates(entries: DataFrame) -> DataFrame:
-    """The edits of existing orders."""
-    return entries.where(is_order_update())
+def filter_order_updates(
+    entries: DataFrame, performer_types: Sequence[str] | None = None
+) -> DataFrame:
+    """The edits of existing orders, by anyone or by the given kinds of performer."""
+    return filter_performers(entries, performer_types).where(is_order_update())
 
 
 def filter_performers(rows: DataFrame, performer_types: Sequence[str] | None) -> DataFrame:
@@ -53,20 +59,13 @@ def identifiable_updates(
     entries: DataFrame, performer_types: Sequence[str] | None = None
 ) -> DataFrame:
     """The order updates that have an id and a valid time, whatever else is wrong with them."""
-    updates = filter_order_updates(filter_performers(entries, performer_types))
-    return updates.where(is_identifiable())
-
-
-def sound_updates(entries: DataFrame, performer_types: Sequence[str] | None = None) -> DataFrame:
-    """The order updates without any fault, whether or not they change the status."""
-    updates = filter_order_updates(filter_performers(entries, performer_types))
-    return updates.where(entry_fault().isNull())
+    return filter_order_updates(entries, performer_types).where(is_identifiable())
 
 
-def select_nested_fields(entries: DataFrame, *carried: str) -> DataFrame:
-    """The fourteen log columns with ids and times still as text, and the `carried` columns."""
+def select_nested_fields(entries: DataFrame, *carried: Column | str) -> DataFrame:
+    """The log columns with ids and times still as text, the `carried` ones, and any `fault`."""
     old, new = F.col("old_order"), F.col("new_order")
-    return entries.select(
+    fields = entries.select(
         "id",
         "created_at",
         F.col("performer.id").alias("user_id"),
@@ -81,20 +80,22 @@ def select_nested_fields(entries: DataFrame, *carried: str) -> DataFrame:
         "duration",
         encode_id_list(category_ids(new)).alias("new_category_id"),
         encode_id_list(category_ids(old)).alias("old_category_id"),
+        lacks_field().alias("lacks_field"),
         *carried,
     )
+    return fields.select("*", computed_once(entry_fault(), "fault")).drop("lacks_field")
 
 
 def conform_types(rows: DataFrame) -> DataFrame:
     """Give the text time and ids of flattened entries the log's types; bad values become null."""
-    numbers = ("user_id", "order_id", "old_status_id", "new_status_id")
-    typed = {name: to_number(F.col(name)) for name in numbers}
-    return rows.withColumns({"created_at": entry_time(), **typed})
+    numbers = {name: to_number(F.col(name)) for name in NUMBER_COLUMNS}
+    return rows.withColumns({"created_at": entry_time(), **numbers})
 
 
-def flatten_logs(entries: DataFrame, *carried: str) -> DataFrame:
-    """One log row per entry, with the performer as `user_id`, and the `carried` columns."""
-    return conform_types(select_nested_fields(entries, *carried))
+def flatten_logs(entries: DataFrame, *carried: Column | str) -> DataFrame:
+    """Each sound entry as a log row, with its performer as `user_id`, and the `carried` columns."""
+    judged = select_nested_fields(entries, *carried)
+    return conform_types(judged.where(F.isnull("fault")).drop("fault"))
 
 
 def screen_entries(
@@ -114,17 +115,8 @@ def screen_entries(
     relevant = filter_performers(entries, performer_types).where(
         (F.col("entity_type") == "Order") & (F.col("failure").isNotNull() | concerned)
     )
-    judged = with_verdict(relevant, entry_fault(), ["entity_type", "performer_type", *ENTRY_KEYS])
-    return flatten_logs(judged, "source", "arrival", "reason", "payload")
-
-
-def with_verdict(records: DataFrame, fault: Column, columns: Sequence[str]) -> DataFrame:
-    """Add the `reason` for rejecting each row, if any, and the `payload` to keep of a reject."""
-    as_json = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    payload = F.when(F.col("failure").isNotNull(), F.col("failed_body")).when(
-        F.col("reason").isNotNull(), as_json
-    )
-    return records.withColumn("reason", F.coalesce("failure", fault)).withColumn("payload", payload)
+    whole = F.struct("entity_type", "performer_type", *ENTRY_KEYS).alias("whole")
+    return conform_types(with_verdict(select_nested_fields(relevant, *ENVELOPE, whole)))
 
 
 def latest_moves(
@@ -137,7 +129,7 @@ def latest_moves(
     Filtering comes first, so a later delivery that is malformed or changes no status leaves the
     earlier one standing.
     """
-    changes = filter_status_changed(sound_updates(entries, performer_types))
+    changes = filter_status_changed(filter_order_updates(entries, performer_types))
     moves = flatten_logs(changes, "performer_type", "arrival")
     needed = dict.fromkeys(["id", "arrival", *columns])
     return keep_latest(moves.select(*needed)).select(*columns)
@@ -173,7 +165,8 @@ def page_slice(
 ) -> DataFrame:
     """One page of the sorted rows, each with its `place` among all rows. Both count from 1.
 
-    Each task hands on only the rows that can still reach the page, so nothing is fully sorted.
+    Each task hands on only the rows that can still reach the page, so nothing is fully sorted
+    and the window sees a single page.
     """
     if page_number < 1 or page_size < 1:
         raise ValueError("page number and page size count from 1")

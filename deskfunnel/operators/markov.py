@@ -65,8 +65,9 @@ def _solve_chain(edges: pd.DataFrame, ends: dict[str, int]) -> pd.DataFrame:
     odds[live] = np.linalg.solve(np.eye(live.sum()) - onward[np.ix_(live, live)], finishing[live])
     odds = np.where(reaches, odds.clip(0, 1), 0.0)
 
-    states = {"chain": edges["chain"].iloc[0], "state": shares.index, "moves": outgoing.to_numpy(int)}
-    return pd.DataFrame({**states, **dict(zip(ends, odds.T))})
+    return pd.DataFrame(odds, columns=list(ends)).assign(
+        chain=edges["chain"].iloc[0], state=shares.index, moves=outgoing.to_numpy(int)
+    )
 
 
 def _iterate_chains(edges: DataFrame, ends: Mapping[str, int]) -> DataFrame:
@@ -83,8 +84,8 @@ def _iterate_chains(edges: DataFrame, ends: Mapping[str, int]) -> DataFrame:
         ]
         stepped = edges.join(ahead, ["chain", "target"], "left").groupBy("chain", "state")
         updated = materialize(stepped.agg(F.sum("moves").alias("moves"), *expected), "odds")
-        compared = updated.join(odds.select("chain", "state", mass.alias("was")), ["chain", "state"])
-        growth = compared.agg(F.max(mass - F.col("was"))).first()[0]
+        before = odds.select("chain", "state", mass.alias("was"))
+        growth = updated.join(before, ["chain", "state"]).agg(F.max(mass - F.col("was"))).first()[0]
         odds = updated
     return odds
 

@@ -2,11 +2,15 @@
 
 With M the damped transition matrix, the ranks are the solution of x = 1 + Mx scaled to sum to 1.
 That scaling also accounts for the nodes without outgoing edges, so no step needs a global sum.
-
-The state holds x and its residual r = 1 + Mx - x. A *cycle* pushes the residual along the edges
-several times, giving r, Mr, M²r and so on, and then adds to x the combination of them that leaves
-the least residual. This is reduced rank extrapolation (Sidi, 2008). It about halves the passes
-over the edges, and only a small matrix of dot products leaves the cluster.
+Plain iteration would take over a hundred passes over the edges. Two things cut that down:
+
+1. *Squaring.* The equation x = b + Ax has the same solution as x = (b + Ab) + A²x, in which one
+   step does the work of two. Graphs made of small teams, on which iteration is slowest, stay
+   sparse when squared. The cost is counted beforehand, and squaring stops when it is too high.
+2. *Extrapolation.* What is left is solved in cycles. A cycle pushes the residual r along the links
+   several times, giving r, Ar, A²r and so on, and adds to x the combination of them that leaves
+   the least residual (reduced rank extrapolation; Sidi, 2008). Only a small matrix of dot products
+   leaves the cluster.
 """
 
 from itertools import pairwise
@@ -16,7 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskfunnel.operators.skew import Salting
-from deskfunnel.sources.scratch import materialize
+from deskfunnel.sources.scratch import cached, materialize
+
+# A squaring may follow this many two-link paths per original edge, and this many through one node.
+PATHS_PER_EDGE = 64
+PATHS_PER_NODE = 1_000_000
 
 _STEPS_PER_CYCLE = 10
 _TERMS = [f"term_{power}" for power in range(_STEPS_PER_CYCLE + 1)]
@@ -25,50 +33,73 @@ _TERMS = [f"term_{power}" for power in range(_STEPS_PER_CYCLE + 1)]
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """`node`, `weight_in`, `weight_out` and `score` for the edges `source`, `target`, `weight`.
 
-    Work stops when no residual exceeds `tolerance`, which bounds the relative error of every rank.
+    `tolerance` bounds the share of the total rank that is still unaccounted for at the end.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
     edges = materialize(edges, "edges")
-    nodes = materialize(_degrees(edges), "nodes")
-    salting = Salting(edges, ["source"])
-    # Partitioned once and cached, the links stay in place while the ranks travel to them.
-    links = salting.scatter(_links(edges, nodes, damping), "target")
-    links = links.repartition(*salting.join_keys).persist()
-    try:
-        state = nodes.select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias(_TERMS[0]))
-        error = 0.0 if nodes.isEmpty() else 1.0
-        while error > tolerance:
-            for _ in range(_STEPS_PER_CYCLE):
-                state = _push(state, links, salting)
-            state, error = _extrapolate(materialize(state, "ranks"))
-    finally:
-        links.unpersist()
-    score = F.col("rank") / state.agg(F.sum("rank")).scalar()
-    return nodes.join(state.select("node", score.alias("score")), "node")
+    nodes = materialize(_degrees(edges, F.col("weight")), "nodes")
+    share = damping * F.col("weight") / F.col("weight_out")
+    links = edges.join(nodes.withColumnRenamed("node", "source"), "source")
+    links = materialize(links.select("source", "target", share.alias("share")), "links")
+    ranks = nodes.select("node", F.lit(1.0).alias("rank"))
 
+    edge_count = edges.count()
+    unaccounted = damping if edge_count else 0.0
+    while unaccounted > tolerance and _can_square(links, PATHS_PER_EDGE * edge_count):
+        ranks = materialize(_add_inflow(ranks, links), "ranks")
+        links = materialize(_square(links), "links")
+        unaccounted **= 2
+    if unaccounted > tolerance:
+        ranks = _solve(ranks, links, tolerance)
 
-def _degrees(edges: DataFrame) -> DataFrame:
-    arriving = edges.select("target", "weight", F.lit(0)).toDF("node", "weight_in", "weight_out")
-    leaving = edges.select("source", F.lit(0), "weight")
-    return (
-        arriving.union(leaving)
-        .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
-    )
+    score = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
+    return nodes.join(ranks.select("node", score.alias("score")), "node")
 
 
-def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The edges with their damped share, plus a link of each node to itself to carry its state."""
-    share = damping * F.col("weight") / F.col("weight_out")
-    flowing = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", share.alias("share"), F.lit(0.0).alias("carry")
-    )
-    return flowing.union(nodes.select("node", "node", F.lit(0.0), F.lit(1.0)))
+def _degrees(edges: DataFrame, weight: Column) -> DataFrame:
+    arriving = edges.select("target", weight, F.lit(0)).toDF("node", "weight_in", "weight_out")
+    ends = arriving.union(edges.select("source", F.lit(0), weight)).groupBy("node")
+    return ends.agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+
+
+def _can_square(links: DataFrame, budget: int) -> bool:
+    paths = F.col("weight_in").cast("double") * F.col("weight_out")
+    total, busiest = _degrees(links, F.lit(1)).agg(F.sum(paths), F.max(paths)).first()
+    return (total or 0) <= budget and (busiest or 0) <= PATHS_PER_NODE
+
+
+def _square(links: DataFrame) -> DataFrame:
+    paths = links.toDF("source", "via", "first").join(links.toDF("via", "target", "second"), "via")
+    share = F.sum(F.col("first") * F.col("second"))
+    return paths.groupBy("source", "target").agg(share.alias("share"))
+
+
+def _add_inflow(ranks: DataFrame, links: DataFrame) -> DataFrame:
+    sent = links.join(ranks.withColumnRenamed("node", "source"), "source")
+    inflow = sent.select("target", F.col("share") * F.col("rank"))
+    return ranks.union(inflow).groupBy("node").agg(F.sum("rank").alias("rank"))
+
+
+def _solve(base: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+    """The solution of x = base + links · x, to where no residual exceeds `tolerance`."""
+    salting = Salting(links, ["source"])
+    # A link from each node to itself carries its state along, so a step reads that state once.
+    loops = base.select("node", "node", F.lit(0.0), F.lit(1.0))
+    carrying = salting.scatter(links.withColumn("carry", F.lit(0.0)).union(loops), "target")
+    state = base.select("node", F.lit(0.0), "rank").toDF("node", "rank", _TERMS[0])
+    residual = float("inf")
+    # Partitioned once and cached, the links stay in place while the ranks travel to them.
+    with cached(carrying.repartition(*salting.join_keys)) as placed:
+        while residual > tolerance:
+            for _ in range(_STEPS_PER_CYCLE):
+                state = _push(state, placed, salting)
+            state, residual = _extrapolate(materialize(state, "ranks"))
+    return state.select("node", "rank")
 
 
 def _push(state: DataFrame, links: DataFrame, salting: Salting) -> DataFrame:
-    """Append the next term: the last one, sent one step along the edges."""
+    """Append the next term: the last one, sent one step along the links."""
     held = state.columns[1:]
     senders = salting.replicate(state.withColumnRenamed("node", "source")).hint("shuffle_hash")
     return (

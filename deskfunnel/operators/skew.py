@@ -52,13 +52,16 @@ class HotKeys:
 
 
 def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), weight: int = 1
 ) -> HotKeys | None:
-    """Look for hot keys in one pass over the key and order columns; None if there are none."""
+    """Look for hot keys in one pass over the key and order columns; None if there are none.
+
+    `weight` says how many ordinary rows' work one of these rows is.
+    """
     position = F.struct(*order) if order else F.lit(0)
     sample = (
         rows.select(*keys, position.alias("_position"))
-        .sample(SAMPLE_RATE, seed=0)
+        .sample(min(1.0, SAMPLE_RATE * weight), seed=0)
         .hint("rebalance")
         .orderBy(F.rand(seed=1))
         .limit(MAX_SAMPLE_ROWS)

@@ -1,13 +1,14 @@
 """The user directory: validating and flattening its records, and looking agents up in it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskfunnel.config import PAGE_SIZE
 from deskfunnel.functions.entries import user_fault
 from deskfunnel.functions.ids import matching_number, to_number
-from deskfunnel.operators.entries import page_slice, with_verdict
+from deskfunnel.operators.entries import page_slice
 from deskfunnel.schemas import USER_KEYS
+from deskfunnel.sources.records import ENVELOPE, with_verdict
 
 
 def filter_active_users(records: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def filter_active_users(records: DataFrame) -> DataFrame:
     return records.where(~F.col("banned"))
 
 
-def flatten_users(records: DataFrame, *carried: str) -> DataFrame:
+def flatten_users(records: DataFrame, *carried: Column | str) -> DataFrame:
     """The four directory columns of each record, and the `carried` columns."""
     return records.select(
         "id",
@@ -33,8 +34,8 @@ def sound_users(records: DataFrame) -> DataFrame:
 
 def screen_users(records: DataFrame) -> DataFrame:
     """All records, flattened. Failed pages and unsound records get a `reason` and a `payload`."""
-    judged = with_verdict(records, user_fault(), [*USER_KEYS, "banned"])
-    return flatten_users(judged, "banned", "source", "arrival", "reason", "payload")
+    judged = user_fault().alias("fault"), F.struct(*USER_KEYS, "banned").alias("whole")
+    return with_verdict(flatten_users(records, "banned", *ENVELOPE, *judged))
 
 
 def limit_users(users: DataFrame, count: int = PAGE_SIZE) -> DataFrame:

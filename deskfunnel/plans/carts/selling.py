@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from deskfunnel.config import DEFAULT_FUNNEL, HUMAN, Funnel
 from deskfunnel.functions.arithmetic import money_sum
 from deskfunnel.functions.carts import category_ids, distinct_ids
-from deskfunnel.functions.ids import to_number
 from deskfunnel.functions.moves import is_approval, log_position
-from deskfunnel.operators.entries import sound_updates
+from deskfunnel.operators.entries import filter_order_updates, flatten_logs
 from deskfunnel.operators.histories import order_history
 from deskfunnel.operators.itemsets import association_rules
 from deskfunnel.operators.keyed import keep_latest
@@ -56,14 +55,13 @@ def upsell_by_agent(entries: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> Data
     def has_addon(snapshot: str) -> Column:
         return F.array_contains(category_ids(F.col(snapshot)), funnel.addon_category)
 
-    edits = sound_updates(entries, [HUMAN]).select(
-        "id",
-        "arrival",
-        to_number(F.col("performer.id")).alias("user_id"),
-        has_addon("old_order").alias("had"),
-        has_addon("new_order").alias("has"),
-        (F.col("new_order.cart.total") - F.col("old_order.cart.total")).alias("rise"),
-    )
+    effects = {
+        "had": has_addon("old_order"),
+        "has": has_addon("new_order"),
+        "rise": F.col("new_order.cart.total") - F.col("old_order.cart.total"),
+    }
+    updates = filter_order_updates(entries, [HUMAN]).withColumns(effects)
+    edits = flatten_logs(updates, "arrival", *effects).select("id", "arrival", "user_id", *effects)
     had, has, rise = F.col("had"), F.col("has"), F.col("rise")
     performers = keep_latest(edits).groupBy("user_id")
     return performers.agg(

@@ -47,7 +47,8 @@ def handover_teams(logs: DataFrame) -> DataFrame:
         .agg(F.count_if("mutual").alias("partners"))
     )
     assigned = people.join(connected_components(pairs.where("mutual")), "node", "left")
-    members = materialize(assigned.withColumn("component", F.coalesce("component", "node")), "teams")
+    own_if_alone = F.coalesce("component", "node")
+    members = materialize(assigned.withColumn("component", own_if_alone), "teams")
     teams = members.groupBy("component").agg(
         F.min("node").alias("team_id"), F.count("*").alias("team_size")
     )

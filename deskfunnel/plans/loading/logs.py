@@ -62,8 +62,7 @@ def backfill_logs(
 
 def reattribute_logs(warehouse: Warehouse, window: DateWindow | None = None) -> None:
     """Credit the stored rows of a window's days, or all rows, to their responsible users."""
-    days = None if window is None else window.days()
-    warehouse.logs.rewrite(lambda logs: reattribute(logs, window), days)
+    warehouse.logs.rewrite(lambda logs: reattribute(logs, window), window and window.days())
 
 
 @contextmanager

@@ -11,13 +11,15 @@ from deskfunnel.sources.records import entries_from_pages, users_from_pages
 from deskfunnel.sources.warehouse import Warehouse
 
 
-def write_report(warehouse: Warehouse, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
-    """Report on the warehouse as it stands, without loading anything.
+def write_report(
+    warehouse: Warehouse, funnel: Funnel = DEFAULT_FUNNEL, window: DateWindow | None = None
+) -> DataFrame:
+    """Report on the whole log, or on a window's days, without loading anything.
 
     The `report` table gets the sorted rows under their display headings. They are returned under
     their column names.
     """
-    report = build_report(warehouse.read_logs(), warehouse.users.read(), funnel)
+    report = build_report(warehouse.read_logs(window), warehouse.users.read(), funnel)
     written = warehouse.publish("report", label_report(sort_report(report)))
     return sort_report(written.toDF(*REPORT_LABELS))
 

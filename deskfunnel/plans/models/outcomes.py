@@ -39,7 +39,7 @@ def lead_examples(logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame
         {"outcome": F.count_if(is_approval(funnel) & follows("lead")) > 0},
     )
     lead = F.col("lead")
-    return orders.select(
+    return orders.dropna(subset="lead").select(
         "order_id",
         lead["created_at"].alias("at"),
         "outcome",
@@ -53,12 +53,13 @@ def lead_examples(logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame
 def shipment_examples(logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Each order as it is first shipped; the outcome is bought or returned, or null until then."""
     ships, settles = enters_status(funnel.shipped), enters_status(funnel.bought, funnel.returned)
+    approves = is_approval(funnel)
     orders = aggregate_in_steps(
-        order_history(logs).where(is_approval(funnel) | ships | settles),
+        order_history(logs).where(approves | ships | settles),
         "order_id",
         {"shipment": first_move(ships, "cart_total", "new_category_id")},
         {
-            "approval": last_move(is_approval(funnel) & precedes("shipment"), "user_id", "duration"),
+            "approval": last_move(approves & precedes("shipment"), "user_id", "duration"),
             "settlement": first_move(settles & follows("shipment"), "new_status_id"),
         },
     )
@@ -72,6 +73,9 @@ def shipment_examples(logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataF
     )
 
 
+EXAMPLES = {"leads": lead_examples, "shipments": shipment_examples}
+
+
 def train(examples: DataFrame) -> PipelineModel:
     """A logistic regression with one weight per feature value, from the known outcomes."""
     features = [name for name in examples.columns if name not in _NOT_FEATURES]

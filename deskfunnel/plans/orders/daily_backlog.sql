@@ -1,8 +1,7 @@
 WITH history AS (${order_history}),
 calendar AS (
-    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE
-               AS log_date
-    FROM history
+    SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS log_date
+    FROM (SELECT min(created_at)::DATE AS first_day, max(created_at)::DATE AS last_day FROM history)
 ),
 standing AS (
     SELECT * FROM calendar JOIN history ON created_at::DATE <= log_date

@@ -43,7 +43,7 @@ def status_dwell_times(logs: DataFrame) -> DataFrame:
 def daily_backlog(
     logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, stale_days: int = 3
 ) -> DataFrame:
-    """The orders that stood in each status at the end of every day, their value, and the stale ones.
+    """The orders in each status at the end of every day: how many, their value, how many stale.
 
     Orders with the same status over the same span of days are counted together before the span is
     unrolled into days, so the work does not grow with orders times days.

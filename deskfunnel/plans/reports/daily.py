@@ -10,8 +10,8 @@ from deskfunnel.operators.entries import reattribute
 from deskfunnel.operators.report import group_by_agent
 from deskfunnel.plans.loading.logs import latest_changes
 from deskfunnel.schemas import DATE, DOUBLE, LONG, record
-from deskfunnel.sources.scratch import materialize
 from deskfunnel.sources.manifests import TableSpec
+from deskfunnel.sources.scratch import materialize
 from deskfunnel.sources.warehouse import Warehouse
 
 _AGENT_DAY = ("log_date", "user_id")
@@ -38,15 +38,14 @@ def write_daily_kpis(
 
     With a window, only its days are read from the log and replaced.
     """
-    days = None if window is None else window.days()
-    tallied = group_by_agent(warehouse.logs.read(days), funnel, log_date())
+    tallied = group_by_agent(warehouse.read_logs(window), funnel, log_date())
     kpis = tallied.select(*_AGENT_DAY, *agent_kpis(funnel))
     spec = TableSpec("daily_kpis", kpis.schema.toNullable(), _AGENT_DAY, dated_by="log_date")
     table = warehouse.table(spec)
-    if days is None:
+    if window is None:
         table.replace(kpis)
     else:
-        table.create_if_absent().replace_days(kpis, days)
+        table.create_if_absent().replace_days(kpis, window.days())
     return table.read()
 
 

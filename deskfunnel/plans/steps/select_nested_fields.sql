@@ -7,5 +7,5 @@ SELECT id, created_at, performer.id AS user_id, new_resp_user_id, old_resp_user_
            AS new_category_id,
        if(old_categories IS NULL, NULL, concat(',', array_to_string(old_categories, ','), ','))
            AS old_category_id,
-       source_id
+       source_id, fault
 FROM (${judged_feed})

@@ -59,7 +59,7 @@ def encode_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the log takes from each delivery, still as delivered."""
+    """The fields that the log takes from each delivery, as delivered, and any fault in them."""
     return entries.select_nested_fields(feed_entries(spark, data_dir), _SOURCE_ID)
 
 
@@ -70,8 +70,8 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery of a sound status change as a log row, before deduplication."""
-    changes = entries.filter_status_changed(entries.sound_updates(feed_entries(spark, data_dir)))
-    return entries.flatten_logs(changes, _SOURCE_ID)
+    updates = entries.filter_order_updates(feed_entries(spark, data_dir))
+    return entries.flatten_logs(entries.filter_status_changed(updates), _SOURCE_ID)
 
 
 def filter_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

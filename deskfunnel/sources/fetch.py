@@ -105,7 +105,7 @@ def _request(requests: DataFrame, source: PageSource, folder: str) -> DataFrame:
         "page_id",
         "failure",
         F.array_size("content.log").alias("entries"),
-        F.col("content.pageInfo.pagesCount").cast("int").alias("stated_count"),
+        F.col("content.pageInfo.pagesCount").try_cast("int").alias("stated_count"),
     )
     return requests.join(answers, list(REQUEST_KEY), "left")
 

@@ -6,6 +6,8 @@ from deskfunnel.schemas import INPUT_TABLES
 from deskfunnel.sources.pages import spread_pages
 from deskfunnel.sources.records import entries_from_feed, users_from_exports
 
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies; it may be one Parquet file or a folder of them."""
@@ -19,7 +21,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream that picks up its files as they land."""
     # A stream refuses the plain path of a single file but accepts a pattern that matches it.

@@ -69,5 +69,5 @@ def _file_name(version: int) -> str:
 def _decode(text: str) -> Manifest:
     fields = json.loads(text)
     spec = fields.pop("spec")
-    schema = StructType.fromJson(spec["schema"])
-    return Manifest(TableSpec(spec["name"], schema, tuple(spec["keys"]), spec["dated_by"]), **fields)
+    spec |= {"schema": StructType.fromJson(spec["schema"]), "keys": tuple(spec["keys"])}
+    return Manifest(TableSpec(**spec), **fields)

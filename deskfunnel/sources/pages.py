@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from deskfunnel import schemas
+from deskfunnel.config import PAGE_SIZE
+from deskfunnel.functions.columns import computed_once
+from deskfunnel.operators.skew import find_hot_keys
 from deskfunnel.schemas import BOOLEAN, TEXT, record
 
 _STRICT_JSON = {
@@ -41,20 +44,24 @@ USER_PAGE = PageFormat(
 
 
 def spread_pages(scan: DataFrame) -> DataFrame:
-    """Spread freshly read pages over all cores if their files would leave most of them idle.
+    """Even out the parsing of freshly read pages, without shuffling a large input.
 
-    JSON compresses so well that a small file can hold minutes of parsing. A large input already
-    has enough splits and is not shuffled.
+    JSON compresses so well that a small file can hold minutes of work, so an input that would
+    leave most cores idle is dealt out to all. Copies of one page compress to nothing, so in a
+    large input a page that landed very often is reduced to one copy.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() <= cores:
+        return scan.repartition(cores)
+    hot = find_hot_keys(scan, ["page_id"], weight=PAGE_SIZE)
+    if hot is None:
+        return scan
+    return hot.ordinary_rows(scan).union(hot.hot_rows(scan).distinct())
 
 
 def parse_pages(pages: DataFrame, page_format: PageFormat) -> DataFrame:
     """Add the decoded `content` of each good page and the `failure` of each other one."""
-    # A generator pins the parse to one place in the plan. From a plain column, Catalyst would
-    # copy it into every filter on its fields and parse each body several times.
-    parsed = pages.select("*", F.explode(F.array(_parse_body(page_format))).alias("parsed"))
+    parsed = pages.select("*", computed_once(_parse_body(page_format), "parsed"))
     responses = F.col("parsed.responses")
     content = F.get(responses, 0)["data"][page_format.fetcher]
     is_one_object = F.isnull("parsed.unreadable") & (F.array_size(responses) == 1)

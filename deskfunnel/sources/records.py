@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from deskfunnel.sources.pages import LOG_PAGE, USER_PAGE, records_and_failures
 
+ENVELOPE = ("source", "arrival", "failure", "failed_body")
+
 
 def entries_from_pages(log_pages: DataFrame) -> DataFrame:
     """The audit entries of landed responses."""
@@ -38,6 +40,17 @@ def without_failures(records: DataFrame) -> DataFrame:
     return records.where(F.isnull("failure")).drop("source", "failure", "failed_body")
 
 
+def with_verdict(records: DataFrame) -> DataFrame:
+    """Merge page failures and record faults into one `reason`, with a `payload` for each reject.
+
+    Takes each record's `fault`, and the struct `whole` to keep of it if it has one.
+    """
+    as_json = F.when(F.isnotnull("fault"), F.to_json("whole", {"ignoreNullFields": "false"}))
+    payload = F.when(F.isnotnull("failure"), F.col("failed_body")).otherwise(as_json)
+    judged = records.withColumns({"reason": F.coalesce("failure", "fault"), "payload": payload})
+    return judged.drop("failure", "failed_body", "fault", "whole")
+
+
 def _delivered(rows: DataFrame, source: str, time_column: str, id_column: str) -> DataFrame:
     arrival = F.struct(
         F.col(time_column).alias("at"),

@@ -12,7 +12,7 @@ An upsert costs only its own rows. `settle` later folds the journal into the day
 leaves all other days alone. Nothing is ever deleted, and a table takes one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -30,7 +30,8 @@ from deskfunnel.sources.manifests import Manifest, Manifests, TableSpec
 # Reads pay for a join while the journal holds anything, so it is settled at this many upserts.
 JOURNAL_LIMIT = 16
 
-_UNDATED = "undated"
+# The name that Spark gives to the folder of a null day.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 Days = Iterable[date | None]
 
@@ -87,8 +88,9 @@ class Table:
         changes = changes.withColumn("_version", F.lit(manifest.version))
         write = uuid4().hex
         changes.to(self._journal_schema()).write.parquet(self._folder(write))
-        self._manifests.commit(replace(manifest, journal=[*manifest.journal, write], batch_id=batch_id))
-        if len(manifest.journal) + 1 >= JOURNAL_LIMIT:
+        journal = [*manifest.journal, write]
+        self._manifests.commit(replace(manifest, journal=journal, batch_id=batch_id))
+        if len(journal) >= JOURNAL_LIMIT:
             self.settle()
 
     def settle(self) -> None:
@@ -154,7 +156,7 @@ class Table:
         ]
         parts = [reader.parquet(*folders)] if folders else []
         if manifest.adopted:
-            wanted = self._on_days(names) & ~self._day_name().isin(*manifest.days)
+            wanted = self._on_days(names) & ~self._on_days(manifest.days)
             parts.append(reader.parquet(manifest.adopted).where(wanted).to(self.spec.schema))
         if not parts:
             return self.spark.createDataFrame([], self.spec.schema).limit(0)
@@ -182,7 +184,7 @@ class Table:
         # Only their keys are read, and the key range lets Parquet skip most older files.
         bounds = [F.lit(bound).cast(key.dataType) for bound in (lowest, highest)]
         in_range = F.col(key.name).between(*bounds) | F.isnull(key.name)
-        others = self._settled(manifest, None).where(in_range & ~self._day_name().isin(*gaining))
+        others = self._settled(manifest, None).where(in_range & ~self._on_days(gaining))
         superseded = join_on_keys(others, changes, self.spec.keys, "left_semi")
         return {*gaining, *superseded.agg(F.collect_set(self._day_name())).first()[0]}
 
@@ -194,7 +196,7 @@ class Table:
             rows.write.parquet(f"{folder}/day={_UNDATED}")
             return {_UNDATED: write}
         # Rebalancing joins small days into one task and splits a large day over many.
-        by_day = rows.withColumn("day", self._day_name()).hint("rebalance", "day")
+        by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(folder)
         return dict.fromkeys(self._days_in(folder), write)
 
@@ -202,13 +204,23 @@ class Table:
         names = Folder(self.spark, folder).names()
         return [name.removeprefix("day=") for name in names if name.startswith("day=")]
 
-    def _day_name(self) -> Column:
-        if self.spec.dated_by is None:
-            return F.lit(_UNDATED)
-        return F.coalesce(F.col(self.spec.dated_by).cast("date").cast("string"), F.lit(_UNDATED))
+    def _day(self) -> Column:
+        return F.col(self.spec.dated_by).cast("date")
 
-    def _on_days(self, names: set[str] | None) -> Column:
-        return F.lit(True) if names is None else self._day_name().isin(*names)
+    def _day_name(self) -> Column:
+        return F.coalesce(self._day().cast("string"), F.lit(_UNDATED))
+
+    def _on_days(self, names: Collection[str] | None) -> Column:
+        if names is None or self.spec.dated_by is None:
+            return F.lit(names is None or _UNDATED in names)
+        day, with_undated = self._day(), F.lit(_UNDATED in names)
+        undated = F.isnull(self.spec.dated_by) & with_undated
+        dates = [F.lit(name).cast("date") for name in names if name != _UNDATED]
+        if not dates:
+            return undated
+        # The range adds nothing to the list, but only the range reaches Parquet's statistics.
+        in_range = day.between(F.array_min(F.array(*dates)), F.array_max(F.array(*dates)))
+        return (undated | in_range) & F.coalesce(day.isin(*dates), with_undated)
 
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/{write}"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskfunnel import schemas
+from deskfunnel.config import DateWindow
 from deskfunnel.schemas import INT, LONG, TEXT, TIME, record
 from deskfunnel.sources.inputs import table_path
 from deskfunnel.sources.manifests import Manifests, TableSpec
@@ -58,9 +59,9 @@ class Warehouse:
             raise FileNotFoundError(f"there is no table {name} in {self.root}")
         return self.table(manifest.spec)
 
-    def read_logs(self) -> DataFrame:
-        """The log in its fourteen public columns."""
-        return self.logs.read().drop("arrival")
+    def read_logs(self, window: DateWindow | None = None) -> DataFrame:
+        """The whole log, or only a window's days, in its fourteen public columns."""
+        return self.logs.read(window and window.days()).drop("arrival")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of the named table and return them as written."""

@@ -11,9 +11,9 @@ from deskfunnel.operators.keyed import may_match
 from deskfunnel.operators.users import join_users
 from deskfunnel.plans.loading.logs import latest_changes
 from deskfunnel.schemas import LONG, TEXT, record, subset
-from deskfunnel.sources.records import entries_from_feed
-from deskfunnel.sources.scratch import materialize
 from deskfunnel.sources.manifests import TableSpec
+from deskfunnel.sources.records import entries_from_feed
+from deskfunnel.sources.scratch import cached, materialize
 from deskfunnel.sources.warehouse import LOGS, USERS
 from deskfunnel.streaming.job import StreamJob
 
@@ -66,9 +66,9 @@ class Scoreboard(StreamJob):
         # Adding to the board is not repeatable, so it remembers the batch. The entries go last:
         # until they change, a replay works out the same revisions.
         if not board.has_batch(batch_id):
-            totals = self._new_totals(board.read(), revisions)
             emptied = F.col("transitions") == 0
-            board.upsert(totals.where(~emptied), totals.where(emptied), batch_id)
+            with cached(self._new_totals(board.read(), revisions)) as totals:
+                board.upsert(totals.where(~emptied), totals.where(emptied), batch_id)
         counted.upsert(revisions)
 
     def result(self) -> DataFrame:
@@ -90,7 +90,7 @@ class Scoreboard(StreamJob):
 
 
 def _revisions(moves: DataFrame, counted: DataFrame) -> DataFrame:
-    """The moves that are new or arrived after their counted version, which is added as `earlier`."""
+    """The moves that are new or came after their counted version, which is added as `earlier`."""
     earlier = may_match(counted, moves, ["id"]).select("id", F.struct("*").alias("earlier"))
     paired = moves.select(*counted.columns).join(earlier, "id", "left")
     return paired.where(F.isnull("earlier") | (F.col("arrival") > F.col("earlier.arrival")))

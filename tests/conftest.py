@@ -13,10 +13,12 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The zone has daylight saving, so any calculation that wrongly depends on it shows.
+    # A join without a condition fails, and the zone has daylight saving, so any calculation
+    # that wrongly depends on it shows.
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.log.level": "ERROR",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.sql.shuffle.partitions": "8",
     }

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from deskfunnel.catalog import QUERIES
+from deskfunnel.operators import pagerank
 from deskfunnel.operators.itemsets import association_rules
 from deskfunnel.operators.markov import absorption_odds
 from deskfunnel.plans.handovers import network
@@ -29,7 +30,8 @@ def assert_ranks_solve_the_equations(ranks, pairs):
         flow[users.index(taker), users.index(giver)] += 1
     given = flow.sum(axis=0)
     step = np.where(given > 0, flow / given.clip(min=1), 1 / len(users))
-    scores = np.linalg.solve(np.eye(len(users)) - 0.85 * step, np.full(len(users), 0.15 / len(users)))
+    restart = np.full(len(users), 0.15 / len(users))
+    scores = np.linalg.solve(np.eye(len(users)) - 0.85 * step, restart)
 
     found = sorted(ranks.collect())
     assert [row[:3] for row in found] == list(zip(users, flow.sum(axis=1), given))
@@ -42,7 +44,11 @@ def test_handover_rank_on_sample_tables(spark, sample_dir):
     assert_ranks_solve_the_equations(QUERIES["handover_rank"](spark, sample_dir), pairs)
 
 
-def test_handover_rank_with_a_hub_a_long_chain_a_cycle_and_dead_ends(spark, dense_sample):
+@pytest.mark.parametrize("paths_per_node", [1_000_000, 50])
+def test_handover_rank_of_awkward_shapes_with_and_without_squaring(
+    spark, dense_sample, monkeypatch, paths_per_node
+):
+    monkeypatch.setattr(pagerank, "PATHS_PER_NODE", paths_per_node)
     pairs = [("hub", f"leaf{n}") for n in range(100)] + [(f"fan{n}", "0") for n in range(100)]
     pairs += [(str(n), str(n + 1)) for n in range(25)] + [("x", "y"), ("y", "x"), ("y", "x")]
     assert_ranks_solve_the_equations(network.handover_rank(handover_log(spark, pairs)), pairs)
@@ -85,9 +91,9 @@ def test_walks_that_circle_or_get_lost_reach_no_end(spark, direct_limit):
     steps += [(5, 0)] * 999 + [(5, 5)]
     moves = [{"chain": "large", "state": a, "target": b} for a, b in steps]
     moves.append({"chain": "small", "state": 1, "target": 0})
-    odds = absorption_odds(spark.createDataFrame(pa.Table.from_pylist(moves)), {"p": 0}, direct_limit)
+    observed = spark.createDataFrame(pa.Table.from_pylist(moves))
 
-    assert rows_of(odds) == [
+    assert rows_of(absorption_odds(observed, {"p": 0}, direct_limit)) == [
         ("large", 1, 4, 0.5),
         ("large", 2, 1, 1.0),
         ("large", 3, 1, 0.0),

@@ -57,7 +57,8 @@ def test_a_trained_model_scores_a_later_day(spark, run, tmp_path):
 
 
 def test_a_named_query_takes_other_dates(spark, awkward_dir, tmp_path):
-    main(f"query filter_fetch_window --data {awkward_dir} --start 2024-09-03 --out {tmp_path}/r".split())
+    line = f"query filter_fetch_window --data {awkward_dir} --start 2024-09-03 --out {tmp_path}/r"
+    main(line.split())
     days = {row.created_at[:10] for row in spark.read.parquet(f"{tmp_path}/r").collect()}
     assert days == {"2024-09-03"}
 
@@ -66,6 +67,7 @@ def test_a_named_query_takes_other_dates(spark, awkward_dir, tmp_path):
     ("line", "message"),
     [
         ("report", "no table"),
+        ("rebuild --feed DATA/nothing --start 2024-09-12", "does not exist"),
         ("show nothing", "no table nothing"),
         ("backfill --feed DATA/order_changes.parquet --strict", "in order_changes"),
     ],

@@ -25,7 +25,8 @@ SCORERS = {
 
 def area_under_roc(outcome: pd.Series, probability: pd.Series) -> float:
     positives, negatives = outcome.sum(), (~outcome).sum()
-    return (probability.rank()[outcome].sum() - positives * (positives + 1) / 2) / positives / negatives
+    ordered_pairs = probability.rank()[outcome].sum() - positives * (positives + 1) / 2
+    return ordered_pairs / (positives * negatives)
 
 
 @pytest.mark.parametrize("name", SCORERS)
@@ -48,8 +49,8 @@ def test_a_saved_model_gives_the_same_scores_without_later_rows(
     assert_matches_spec(scores.drop("probability"), spec, awkward_dir)
     assert all(0 < row.probability < 1 for row in scores.collect())
 
-    moments = scores.toDF("order_id", "scored_at", "outcome", "probability")
-    logs = inputs.stored_logs(spark, awkward_dir).join(moments.select("order_id", "scored_at"), "order_id")
+    moments = scores.select(scores.columns[:2]).toDF("order_id", "scored_at")
+    logs = inputs.stored_logs(spark, awkward_dir).join(moments, "order_id")
     examples = examples_of(logs.where(F.col("created_at") <= F.col("scored_at")))
     rescored = outcomes.score(examples, PipelineModel.load(str(tmp_path / "model")))
     compared = ["order_id", "probability"]
@@ -78,7 +79,8 @@ def test_the_forecast_beats_a_flat_one(spark, data_root, scale):
 def test_the_forecast_ignores_the_week_that_it_predicts(spark, awkward_dir):
     logs, users = inputs.stored_logs(spark, awkward_dir), inputs.stored_users(spark, awkward_dir)
     past = logs.where(F.col("created_at") < instant(FORECAST_CUTOFF))
-    full, blind = (forecast.workload_forecast(rows, users, FORECAST_CUTOFF) for rows in (logs, past))
+    full = forecast.workload_forecast(logs, users, FORECAST_CUTOFF)
+    blind = forecast.workload_forecast(past, users, FORECAST_CUTOFF)
 
     assert_matches_spec(full.drop("forecast"), "hourly_acceptances", awkward_dir)
     assert rows_of(full.drop("actual")) == rows_of(blind.drop("actual"))
