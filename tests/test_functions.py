@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from deskfunnel import DateWindow, Funnel
 from deskfunnel.config import DEFAULT_FUNNEL, DEFAULT_WINDOW
 from deskfunnel.functions import arithmetic, carts, entries, ids, moves, times
+from deskfunnel.operators.entries import select_nested_fields
 from tests.builders import delivery, entry, frame, move, snapshot
 
 
@@ -112,7 +113,8 @@ def test_an_entry_gets_its_first_fault(spark):
         (None, entry("a", old=snapshot(1, 4, responsible=["x"]), new=snapshot("x", 3))),
     ]
     faults, delivered = zip(*cases)
-    assert evaluate(feed_of(spark, *delivered), entries.entry_fault()) == list(faults)
+    judged = select_nested_fields(feed_of(spark, *delivered))
+    assert evaluate(judged, F.col("fault")) == list(faults)
 
 
 def test_a_null_status_differs_from_every_id_but_not_from_null(spark):
