@@ -24,12 +24,9 @@ from deskfunnel.functions.ids import to_number
 from deskfunnel.functions.moves import LOG_ORDER
 from deskfunnel.functions.times import in_fetch_window, in_update_window
 from deskfunnel.operators.keyed import keep_latest
-from deskfunnel.schemas import ENTRY_KEYS, STORED_LOGS
+from deskfunnel.schemas import ENTRY_KEYS
 from deskfunnel.sources.records import ENVELOPE, with_verdict
 
-# The log columns that are needed to credit a move and to count it in the sales figures.
-SALES_COLUMNS = ("user_id", "new_resp_user_id", "old_status_id", "new_status_id", "cart_total")
-
 
 def filter_order_updates(
     entries: DataFrame, performer_types: Sequence[str] | None = None
@@ -119,20 +116,14 @@ def screen_entries(
     return conform_types(with_verdict(select_nested_fields(relevant, *ENVELOPE, whole)))
 
 
-def latest_moves(
-    entries: DataFrame,
-    performer_types: Sequence[str] | None,
-    columns: Sequence[str] = tuple(STORED_LOGS.names),
-) -> DataFrame:
-    """`columns` of the last arrival of each sound status change, as an uncredited log row.
+def latest_moves(entries: DataFrame, performer_types: Sequence[str] | None = None) -> DataFrame:
+    """The last arrival of each sound status change as an uncredited log row.
 
-    Filtering comes first, so a later delivery that is malformed or changes no status leaves the
-    earlier one standing.
+    Each keeps its `performer_type` and `arrival`. Filtering comes first, so a later delivery that
+    is malformed or changes no status leaves the earlier one standing.
     """
     changes = filter_status_changed(filter_order_updates(entries, performer_types))
-    moves = flatten_logs(changes, "performer_type", "arrival")
-    needed = dict.fromkeys(["id", "arrival", *columns])
-    return keep_latest(moves.select(*needed)).select(*columns)
+    return keep_latest(flatten_logs(changes, "performer_type", "arrival"))
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:

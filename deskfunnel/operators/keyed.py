@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # At most this many rows of two numbers are broadcast. They let through about 1% of the other keys
@@ -16,12 +16,12 @@ def keep_latest(
 ) -> DataFrame:
     """Each key's last row by `order`, whole and with its nulls.
 
-    Every task reduces its own rows before the shuffle, so a key may repeat any number of times.
-    Select the columns you need first: Spark cannot prune them through the aggregate.
+    Spark plans this as a group limit on both sides of the shuffle: every task hands on only its
+    own last row of a key, so a key may repeat any number of times.
     """
-    values = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_latest"))
-    return latest.select(*[name if name in keys else f"_latest.{name}" for name in rows.columns])
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(order))
+    numbered = rows.withColumn("_recency", F.row_number().over(newest_first))
+    return numbered.where(F.col("_recency") == 1).drop("_recency")
 
 
 def join_on_keys(
@@ -33,11 +33,26 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def upserted(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """`stored` after each row of `batch` has replaced the whole row of its key, or been added."""
+    return join_on_keys(stored, batch, keys, "left_anti").union(batch.select(*stored.columns))
+
+
+def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is null or lies between the batch's smallest and largest.
+
+    The range reaches Parquet's statistics, so where keys grow with time, old files are skipped.
+    """
+    lowest, highest = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    return stored.where(F.col(key).between(lowest, highest) | F.isnull(key))
+
+
 def may_match(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All stored rows whose key is in `batch`, plus all rows of a few other keys.
 
-    Use it before joining a batch to a far larger table, which is then only scanned instead of
-    shuffled. The batch travels as a Bloom filter, whose size is bounded however large the batch is.
+    Use it before joining a batch to a far larger table, which is then scanned within the batch's
+    key range instead of shuffled. The batch travels as a Bloom filter, whose size is bounded
+    however large the batch is.
     """
     word = F.pmod(F.xxhash64(*keys), F.lit(_BLOOM_WORDS))
     mask = F.lit(0)
@@ -46,7 +61,7 @@ def may_match(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
         mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
     bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return stored.join(F.broadcast(bloom), passes, "left_semi")
+    return within_key_range(stored, batch, keys[0]).join(F.broadcast(bloom), passes, "left_semi")
 
 
 def newer_than(batch: DataFrame, stored: DataFrame, key: str, order: Column) -> DataFrame:

@@ -1,21 +1,17 @@
 """Weighted PageRank, run to convergence.
 
-With M the damped transition matrix, the ranks are the solution of x = 1 + Mx scaled to sum to 1.
+With A the damped transition matrix, the ranks are the solution of x = 1 + Ax scaled to sum to 1.
 That scaling also accounts for the nodes without outgoing edges, so no step needs a global sum.
-Plain iteration would take over a hundred passes over the edges. Two things cut that down:
-
-1. *Squaring.* The equation x = b + Ax has the same solution as x = (b + Ab) + A²x, in which one
-   step does the work of two. Graphs made of small teams, on which iteration is slowest, stay
-   sparse when squared. The cost is counted beforehand, and squaring stops when it is too high.
-2. *Extrapolation.* What is left is solved in cycles. A cycle pushes the residual r along the links
-   several times, giving r, Ar, A²r and so on, and adds to x the combination of them that leaves
-   the least residual (reduced rank extrapolation; Sidi, 2008). Only a small matrix of dot products
-   leaves the cluster.
+
+Iterating the equation takes over a hundred passes over the edges. But x = b + Ax has the same
+solution as x = (b + Ab) + A²x, in which one pass does the work of two, and a graph made of small
+teams stays sparse when it is squared. So the matrix is squared for as long as that is cheap, which
+is counted beforehand from the degrees, and only what remains is iterated. A graph with a hub is
+never squared.
 """
 
-from itertools import pairwise
+import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +22,7 @@ from deskfunnel.sources.scratch import cached, materialize
 PATHS_PER_EDGE = 64
 PATHS_PER_NODE = 1_000_000
 
-_STEPS_PER_CYCLE = 10
-_TERMS = [f"term_{power}" for power in range(_STEPS_PER_CYCLE + 1)]
+_PASSES_BETWEEN_WRITES = 8
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -44,14 +39,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     links = materialize(links.select("source", "target", share.alias("share")), "links")
     ranks = nodes.select("node", F.lit(1.0).alias("rank"))
 
-    edge_count = edges.count()
-    unaccounted = damping if edge_count else 0.0
-    while unaccounted > tolerance and _can_square(links, PATHS_PER_EDGE * edge_count):
-        ranks = materialize(_add_inflow(ranks, links), "ranks")
+    budget = PATHS_PER_EDGE * edges.count()
+    passes = math.ceil(math.log(tolerance, damping)) if budget and damping else 0
+    while passes > _PASSES_BETWEEN_WRITES and _can_square(links, budget):
+        ranks = materialize(_add_inflow(ranks, links.join(_senders(ranks), "source")), "ranks")
         links = materialize(_square(links), "links")
-        unaccounted **= 2
-    if unaccounted > tolerance:
-        ranks = _solve(ranks, links, tolerance)
+        passes //= 2
+    ranks = _iterate(ranks, links, passes)
 
     score = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
     return nodes.join(ranks.select("node", score.alias("score")), "node")
@@ -75,76 +69,25 @@ def _square(links: DataFrame) -> DataFrame:
     return paths.groupBy("source", "target").agg(share.alias("share"))
 
 
-def _add_inflow(ranks: DataFrame, links: DataFrame) -> DataFrame:
-    sent = links.join(ranks.withColumnRenamed("node", "source"), "source")
-    inflow = sent.select("target", F.col("share") * F.col("rank"))
-    return ranks.union(inflow).groupBy("node").agg(F.sum("rank").alias("rank"))
-
-
-def _solve(base: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """The solution of x = base + links · x, to where no residual exceeds `tolerance`."""
+def _iterate(base: DataFrame, links: DataFrame, passes: int) -> DataFrame:
+    """Apply x = base + links · x the given number of times."""
     salting = Salting(links, ["source"])
-    # A link from each node to itself carries its state along, so a step reads that state once.
-    loops = base.select("node", "node", F.lit(0.0), F.lit(1.0))
-    carrying = salting.scatter(links.withColumn("carry", F.lit(0.0)).union(loops), "target")
-    state = base.select("node", F.lit(0.0), "rank").toDF("node", "rank", _TERMS[0])
-    residual = float("inf")
+    ranks = base
     # Partitioned once and cached, the links stay in place while the ranks travel to them.
-    with cached(carrying.repartition(*salting.join_keys)) as placed:
-        while residual > tolerance:
-            for _ in range(_STEPS_PER_CYCLE):
-                state = _push(state, placed, salting)
-            state, residual = _extrapolate(materialize(state, "ranks"))
-    return state.select("node", "rank")
-
-
-def _push(state: DataFrame, links: DataFrame, salting: Salting) -> DataFrame:
-    """Append the next term: the last one, sent one step along the links."""
-    held = state.columns[1:]
-    senders = salting.replicate(state.withColumnRenamed("node", "source")).hint("shuffle_hash")
-    return (
-        links.join(senders, salting.join_keys)
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            *[F.sum(F.col("carry") * F.col(name)).alias(name) for name in held],
-            F.sum(F.col("share") * F.col(held[-1])).alias(_TERMS[len(held) - 1]),
-        )
-    )
-
-
-def _extrapolate(state: DataFrame) -> tuple[DataFrame, float]:
-    """End a cycle: the state with improved ranks and their residual, and the largest residual."""
-    terms = [F.col(name) for name in _TERMS]
-    # Adding term i to the ranks takes term i - term i+1 off the residual.
-    effects = [term - following for term, following in pairwise(terms)]
-    extra = _least_squares(_mean_products(state, [*effects, terms[-1]]))
-    # Plain iteration adds each term once. It always shrinks the summed residual, so preferring it
-    # whenever it does better keeps the extrapolation from stalling.
-    choices = [
-        (_combine(terms[:-1], 1 + extra), terms[-1] - _combine(effects, extra)),
-        (sum(terms[:-1]), terms[-1]),
-    ]
-    sizes = state.agg(*[F.array(F.sum(F.abs(r)), F.max(F.abs(r))) for _, r in choices]).first()
-    best = sizes.index(min(sizes))
-    gain, residual = choices[best]
-    improved = state.select("node", F.col("rank") + gain, residual).toDF("node", "rank", _TERMS[0])
-    return improved, sizes[best][1]
-
-
-def _least_squares(products: np.ndarray) -> np.ndarray:
-    """From the dot products of some columns, the factors that best build the last from the rest."""
-    norms = np.sqrt(np.diag(products)[:-1])
-    norms[norms == 0] = 1
-    scaled = products[:-1, :-1] / np.outer(norms, norms)
-    return np.linalg.lstsq(scaled, products[:-1, -1] / norms, rcond=1e-14)[0] / norms
-
-
-def _mean_products(rows: DataFrame, columns: list[Column]) -> np.ndarray:
-    values = rows.select(F.array(*columns).alias("all"))
-    means = [F.avg(F.col("value") * F.col("all")[index]) for index in range(len(columns))]
-    by_column = values.select("all", F.posexplode("all").alias("index", "value")).groupBy("index")
-    return np.array(sorted(by_column.agg(*means).collect()))[:, 1:]
-
-
-def _combine(columns: list[Column], factors: np.ndarray) -> Column:
-    return sum(column * float(factor) for column, factor in zip(columns, factors))
+    with cached(salting.scatter(links, "target").repartition(*salting.join_keys)) as placed:
+        for remaining in reversed(range(passes)):
+            senders = salting.replicate(_senders(ranks)).hint("shuffle_hash")
+            ranks = _add_inflow(base, placed.join(senders, salting.join_keys))
+            if remaining % _PASSES_BETWEEN_WRITES == 0:
+                ranks = materialize(ranks, "ranks")
+    return ranks
+
+
+def _senders(ranks: DataFrame) -> DataFrame:
+    return ranks.withColumnRenamed("node", "source")
+
+
+def _add_inflow(base: DataFrame, sent: DataFrame) -> DataFrame:
+    """`base` plus what arrives over the links in `sent`, which carry their source's `rank`."""
+    inflow = sent.select("target", F.col("share") * F.col("rank"))
+    return base.union(inflow).groupBy("node").agg(F.sum("rank").alias("rank"))

@@ -33,9 +33,13 @@ def sound_users(records: DataFrame) -> DataFrame:
 
 
 def screen_users(records: DataFrame) -> DataFrame:
-    """All records, flattened. Failed pages and unsound records get a `reason` and a `payload`."""
+    """Everything that a sync has to act on, flattened, with `arrival`, `reason` and `payload`.
+
+    A sound record of an unbanned user has no reason. A failed page or unsound record has one.
+    """
     judged = user_fault().alias("fault"), F.struct(*USER_KEYS, "banned").alias("whole")
-    return with_verdict(flatten_users(records, "banned", *ENVELOPE, *judged))
+    verdicts = with_verdict(flatten_users(records, "banned", *ENVELOPE, *judged))
+    return verdicts.where(F.col("reason").isNotNull() | ~F.col("banned"))
 
 
 def limit_users(users: DataFrame, count: int = PAGE_SIZE) -> DataFrame:

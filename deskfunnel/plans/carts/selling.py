@@ -61,7 +61,7 @@ def upsell_by_agent(entries: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> Data
         "rise": F.col("new_order.cart.total") - F.col("old_order.cart.total"),
     }
     updates = filter_order_updates(entries, [HUMAN]).withColumns(effects)
-    edits = flatten_logs(updates, "arrival", *effects).select("id", "arrival", "user_id", *effects)
+    edits = flatten_logs(updates, "arrival", *effects)
     had, has, rise = F.col("had"), F.col("has"), F.col("rise")
     performers = keep_latest(edits).groupBy("user_id")
     return performers.agg(

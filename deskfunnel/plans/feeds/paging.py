@@ -11,41 +11,22 @@ from deskfunnel.operators.entries import filter_fetch_window, identifiable_updat
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.operators.sequences import Sequences, key_total, running_sum
 from deskfunnel.operators.users import filter_active_users, limit_users, sound_users
-from deskfunnel.schemas import ENTRY_KEYS, STORED_USERS
-from deskfunnel.sources.json_pages import write_log_pages
+from deskfunnel.schemas import STORED_USERS
+from deskfunnel.sources.json_pages import entry_json, write_log_pages
 from deskfunnel.sources.scratch import materialize
 
 
 def export_sorted_feed(entries: DataFrame, path: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Write each performer kind's order updates as JSON pages, oldest first.
 
-    Only the last arrival of an id is exported. Returns the page and place of every id.
+    Only the last arrival of an id is exported. Returns the page and place of every id. Those are
+    worked out from ids and times alone, so the snapshots are never sorted by time.
     """
-    updates = identifiable_updates(entries).select(
-        "entity_type", "performer_type", *ENTRY_KEYS, "arrival"
-    )
-    # Valid times sort correctly as text. A few feeds hold all rows, so each is numbered in slices.
-    placed = Sequences(updates, ["performer_type"], LOG_ORDER).scan(
-        materialize(keep_latest(updates), "feed"),
-        place=running_sum(F.lit(1)),
-        items_count=key_total(F.lit(1)),
-    )
-    paging = {
-        "page_number": whole_quotient(F.col("place") - 1, page_size) + 1,
-        "entry_no": ((F.col("place") - 1) % page_size + 1).cast("int"),
-        "pages_count": whole_quotient(F.col("items_count") - 1, page_size) + 1,
-    }
-    numbered = placed.withColumns(paging)
-    write_log_pages(numbered, path, page_size)
-    return numbered.select(
-        "id",
-        "performer_type",
-        entry_time().alias("created_at"),
-        "page_number",
-        "entry_no",
-        "items_count",
-        "pages_count",
-    )
+    updates = identifiable_updates(entries)
+    places = materialize(_places(updates, page_size), "places")
+    texts = keep_latest(updates.select("id", "arrival", "entity_type", entry_json().alias("entry")))
+    write_log_pages(texts.join(places, "id"), path, page_size)
+    return places
 
 
 def feed_page(
@@ -59,8 +40,7 @@ def feed_page(
         "old_status_id": F.col("old_order.status.id"),
         "new_status_id": F.col("new_order.status.id"),
     }
-    flat = updates.withColumns({"created_at": entry_time(), **details})
-    latest = keep_latest(flat.select("id", "created_at", *details, "arrival"))
+    latest = keep_latest(updates.withColumns({"created_at": entry_time(), **details}))
     page = page_slice(latest, page_number, page_size)
     return page.select("id", F.col("place").alias("feed_no"), "created_at", *details)
 
@@ -71,3 +51,21 @@ def first_user_page(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     return limit_users(active, page_size).select(
         *STORED_USERS.names, F.col("place").cast("int").alias("place_no")
     )
+
+
+def _places(updates: DataFrame, page_size: int) -> DataFrame:
+    if page_size < 1:
+        raise ValueError("a page holds at least one entry")
+    dated = updates.select("id", "performer_type", entry_time().alias("created_at"), "arrival")
+    latest = materialize(keep_latest(dated).drop("arrival"), "feed")
+    # A few feeds hold all rows, so each is numbered in slices.
+    placed = Sequences(latest, ["performer_type"], LOG_ORDER).scan(
+        latest, place=running_sum(F.lit(1)), items_count=key_total(F.lit(1))
+    )
+    return placed.select(
+        *latest.columns,
+        (whole_quotient(F.col("place") - 1, page_size) + 1).alias("page_number"),
+        ((F.col("place") - 1) % page_size + 1).cast("int").alias("entry_no"),
+        "items_count",
+        (whole_quotient(F.col("items_count") - 1, page_size) + 1).alias("pages_count"),
+    )

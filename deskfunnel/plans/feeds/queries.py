@@ -6,21 +6,21 @@ from deskfunnel.config import DEFAULT_WINDOW, PAGE_SIZE, DateWindow
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.plans.feeds import decoding, paging
 from deskfunnel.sources import inputs
-from deskfunnel.sources.fetch import LOAD_COLUMNS, archive_source, fetch_pages
+from deskfunnel.sources.fetch import archive_source, fetch_pages
 from deskfunnel.sources.scratch import new_folder
 from deskfunnel.sources.warehouse import Warehouse
 
 
 def page_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch all pages of every load again from the landed ones, and tell how each request went."""
-    pages = inputs.log_pages(spark, data_dir)
-    loads = keep_latest(pages.select(*LOAD_COLUMNS, "page_id"), ["load_id"], "page_id")
+    pages = inputs.scan(spark, data_dir, "log_pages")
+    loads = keep_latest(pages, ["load_id"], "page_id")
     return fetch_pages(loads, archive_source(pages), new_folder(spark, "landing"))
 
 
 def decode_log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write landed responses as a table with one row per audit entry."""
-    pages = inputs.log_pages(spark, data_dir)
+    pages = inputs.scan(spark, data_dir, "log_pages")
     return decoding.entry_overview(decoding.decode_log_pages(Warehouse.temporary(spark), pages))
 
 

@@ -4,14 +4,14 @@ Each can be run again after a stop or by mistake and leaves the same table. Fail
 malformed entries go to the quarantine; with `strict` they then stop the job before the log changes.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
 from deskfunnel.config import AUTOMATION, BOTH_FEEDS, HUMAN, DateWindow
 from deskfunnel.operators.entries import reattribute, screen_entries
-from deskfunnel.operators.keyed import keep_latest
+from deskfunnel.operators.keyed import upserted
 from deskfunnel.sources.quarantine import admitted
 from deskfunnel.sources.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ def rebuild_logs(
 ) -> None:
     """Replace the whole log by the window's human status changes, credited."""
     with latest_changes(warehouse, entries, [HUMAN], window, strict) as moves:
-        warehouse.logs.replace(reattribute(moves))
+        warehouse.logs.replace(reattribute(moves), day_count=len(window.days()) + 1)
 
 
 def load_user_changes(
@@ -36,19 +36,22 @@ def load_user_changes(
     Crediting is left to `load_trigger_changes`, so run that afterwards. When it follows at once,
     pass `settle=False` and the affected days are rewritten once for both.
     """
+    logs = warehouse.logs.create_if_absent()
     with latest_changes(warehouse, entries, [HUMAN], window, strict) as moves:
-        warehouse.logs.create_if_absent().upsert(moves)
-    if settle:
-        warehouse.logs.settle()
+        if settle:
+            logs.merge(moves)
+        else:
+            logs.upsert(moves)
 
 
 def load_trigger_changes(
     warehouse: Warehouse, entries: DataFrame, window: DateWindow, strict: bool = False
 ) -> None:
     """Upsert the window's automated status changes, then credit its rows from either feed."""
+    logs = warehouse.logs.create_if_absent()
     with latest_changes(warehouse, entries, [AUTOMATION], window, strict) as moves:
-        warehouse.logs.create_if_absent().upsert(moves)
-    reattribute_logs(warehouse, window)
+        days = {*window.days(), *logs.days_touched_by(moves)}
+        logs.rewrite(lambda stored: reattribute(upserted(stored, moves), window), days)
 
 
 def backfill_logs(
@@ -56,24 +59,20 @@ def backfill_logs(
 ) -> None:
     """Catch up on missed runs: upsert both feeds, credited, for a window or for all dates."""
     with latest_changes(warehouse, entries, BOTH_FEEDS, window, strict) as moves:
-        warehouse.logs.create_if_absent().upsert(reattribute(moves))
-    warehouse.logs.settle()
+        warehouse.logs.create_if_absent().merge(reattribute(moves))
 
 
 def reattribute_logs(warehouse: Warehouse, window: DateWindow | None = None) -> None:
     """Credit the stored rows of a window's days, or all rows, to their responsible users."""
-    warehouse.logs.rewrite(lambda logs: reattribute(logs, window), window and window.days())
+    warehouse.logs.update(lambda logs: reattribute(logs, window), window and window.days())
 
 
-@contextmanager
 def latest_changes(
     warehouse: Warehouse,
     entries: DataFrame,
     performer_types: Sequence[str],
     window: DateWindow | None = None,
     strict: bool = False,
-) -> Iterator[DataFrame]:
+) -> AbstractContextManager[DataFrame]:
     """Quarantine what a load cannot use, and yield each other id's last arrival as a log row."""
-    screened = screen_entries(entries, performer_types, window)
-    with admitted(screened, warehouse.quarantine, strict) as sound:
-        yield keep_latest(sound)
+    return admitted(screen_entries(entries, performer_types, window), warehouse.quarantine, strict)

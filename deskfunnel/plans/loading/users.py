@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.operators.sequences import Sequences, next_row, previous_row, running_sum
-from deskfunnel.operators.users import filter_active_users, screen_users, sound_users
+from deskfunnel.operators.users import screen_users, sound_users
 from deskfunnel.sources.quarantine import admitted
 from deskfunnel.sources.warehouse import Warehouse
 
@@ -18,8 +18,8 @@ def sync_users(warehouse: Warehouse, records: DataFrame, strict: bool = False) -
     Nobody is deleted, so leavers and banned users keep their names in reports. Failed pages and
     unsound records go to the quarantine, and stop the job only if it is `strict`.
     """
-    with admitted(screen_users(records), warehouse.quarantine, strict) as sound:
-        warehouse.users.create_if_absent().upsert(keep_latest(filter_active_users(sound)))
+    with admitted(screen_users(records), warehouse.quarantine, strict) as active:
+        warehouse.users.create_if_absent().merge(active)
 
 
 def user_history(records: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from deskfunnel.functions.entries import entry_time, is_identifiable
 from deskfunnel.functions.moves import log_date
 from deskfunnel.functions.times import seconds_between
 from deskfunnel.operators.entries import latest_moves
+from deskfunnel.operators.keyed import may_match
 from deskfunnel.operators.quantiles import percentile, ranked_histogram
 from deskfunnel.operators.skew import aggregate_in_steps
 from deskfunnel.schemas import ENTRY_KEYS, STORED_LOGS
-from deskfunnel.sources.pages import LOG_PAGE, parse_pages
+from deskfunnel.sources.pages import LOG_PAGE_OUTLINE, parse_pages
 from deskfunnel.sources.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def load_completeness(log_pages: DataFrame) -> DataFrame:
     A page number is missing unless a good page with entries has it. The source has moved if the
     pages disagree on the number of entries, in which case some may have slipped between pages.
     """
-    facts = parse_pages(log_pages, LOG_PAGE).select(
+    facts = parse_pages(log_pages, LOG_PAGE_OUTLINE).select(
         "load_id",
         "page_id",
         "page_number",
@@ -73,9 +74,13 @@ def redelivery_conflicts(entries: DataFrame) -> DataFrame:
         "total_revised": F.col("new_order.cart.total"),
         "duration_revised": F.col("duration"),
     }
-    # A SHA-256 digest stands for the content, so the two snapshots are never shuffled.
+    # Few ids repeat, and a pass over two columns finds them. Their content travels as a SHA-256
+    # digest, so the snapshots are never shuffled.
+    identified = entries.dropna(subset="id")
+    repeats = (F.min("arrival.source_id") < F.max("arrival.source_id")).alias("repeats")
+    repeated = materialize(identified.groupBy("id").agg(repeats).where("repeats"), "repeated")
     content = F.to_json(F.struct("entity_type", "performer_type", *ENTRY_KEYS))
-    deliveries = entries.where(F.col("id").isNotNull()).select(
+    deliveries = may_match(identified, repeated, ["id"]).select(
         "id",
         "arrival",
         F.unhex(F.sha2(content, 256)).alias("digest"),
@@ -105,8 +110,9 @@ def reconcile_feed_with_logs(entries: DataFrame, logs: DataFrame) -> DataFrame:
     `user_id` is not compared, because crediting changes it after the load.
     """
     compared = sorted(set(STORED_LOGS.names) - {"id", "user_id"})
-    incoming = latest_moves(entries, BOTH_FEEDS, ["id", *compared]).alias("feed")
-    paired = incoming.join(logs.alias("log"), F.col("feed.id") == F.col("log.id"), "left")
+    incoming = latest_moves(entries, BOTH_FEEDS).alias("feed")
+    stored = may_match(logs, entries, ["id"]).alias("log")
+    paired = incoming.join(stored, F.col("feed.id") == F.col("log.id"), "left")
     changed = F.concat_ws(",", *[F.when(_differs("feed", "log", name), name) for name in compared])
     outcome = F.when(F.isnull("log.id"), "insert").when(changed != "", "update").otherwise("same")
     return paired.select(

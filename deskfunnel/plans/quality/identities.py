@@ -7,8 +7,8 @@ from deskfunnel.config import AUTOMATION, DEFAULT_FUNNEL, HUMAN, Funnel
 from deskfunnel.functions.entries import entry_time
 from deskfunnel.functions.kpis import SALES_TALLIES, sales_figures, tallies
 from deskfunnel.operators.as_of import join_as_of
-from deskfunnel.operators.entries import SALES_COLUMNS, identifiable_updates, latest_moves
-from deskfunnel.operators.keyed import keep_latest
+from deskfunnel.operators.entries import identifiable_updates, latest_moves
+from deskfunnel.operators.keyed import keep_latest, may_match
 from deskfunnel.operators.users import join_users
 from deskfunnel.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def trigger_id_collisions(
     Rules and people are numbered independently but share `user_id`, and an automated change
     without a responsible user stays with the rule's number.
     """
-    moves = latest_moves(entries, [AUTOMATION], SALES_COLUMNS)
+    moves = latest_moves(entries, [AUTOMATION])
     by_rule = moves.where(F.isnull("new_resp_user_id")).groupBy("user_id")
     return join_users(by_rule.agg(*tallies(funnel, *SALES_TALLIES)), users, "inner").select(
         "user_id", "first_name", "last_name", "role_name", *sales_figures(funnel)
@@ -55,8 +55,10 @@ def banned_user_activity(entries: DataFrame, user_records: DataFrame) -> DataFra
         F.col("old_order.id").alias("order_id"),
         "arrival",
     )
-    latest = materialize(keep_latest(edits).drop("arrival"), "edits")
     standings = user_records.dropna(subset="banned").withColumnRenamed("id", "performer_id")
+    # Few people are ever banned, and only their edits need a place on the timeline.
+    suspect = may_match(keep_latest(edits), standings.where("banned"), ["performer_id"])
+    suspect = materialize(suspect.drop("arrival"), "edits")
     banned_since = F.when(F.col("banned"), F.col("arrival.at"))
-    matched = join_as_of(latest, standings, "performer_id", "created_at", banned_since)
+    matched = join_as_of(suspect, standings, "performer_id", "created_at", banned_since)
     return matched.dropna(subset="known").withColumnRenamed("known", "known_banned_at")

@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from deskfunnel.config import AUTOMATION, DEFAULT_FUNNEL, HUMAN, Funnel
 from deskfunnel.functions.arithmetic import money_sum
 from deskfunnel.functions.moves import is_approval
-from deskfunnel.operators.entries import SALES_COLUMNS, latest_moves, reattribute
+from deskfunnel.operators.entries import latest_moves, reattribute
 
 
 def human_vs_automation(entries: DataFrame) -> DataFrame:
     """For each kind of status change, how often people, automation and others made it."""
-    edge = ["old_status_id", "new_status_id"]
     by_people = F.count_if(F.col("performer_type") == HUMAN)
     by_automation = F.count_if(F.col("performer_type") == AUTOMATION)
-    moves = latest_moves(entries, None, [*edge, "performer_type"])
-    return moves.groupBy(*edge).agg(
+    edges = latest_moves(entries).groupBy("old_status_id", "new_status_id")
+    return edges.agg(
         by_people.alias("by_people"),
         by_automation.alias("by_automation"),
         (F.count("*") - by_people - by_automation).alias("by_others"),
@@ -26,7 +25,7 @@ def human_vs_automation(entries: DataFrame) -> DataFrame:
 def credit_shift(entries: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Per person, the human changes and approved revenue that crediting takes away or brings in."""
     signed = entries.where(F.col("performer.id").isNotNull())
-    moves = latest_moves(signed, [HUMAN], SALES_COLUMNS).withColumn("performer", F.col("user_id"))
+    moves = latest_moves(signed, [HUMAN]).withColumn("performer", F.col("user_id"))
     shifted = F.col("performer") != F.col("user_id")
     ledger = reattribute(moves).select(
         "performer",

@@ -60,20 +60,21 @@ def update_daily_totals(
     """Merge new, late and corrected entries into the log and into the `daily_totals` table.
 
     Returns the agent days that gain or lose a row, with their totals afterwards. Those are
-    recounted instead of adjusted, so applying the same entries again changes nothing.
+    recounted instead of adjusted, so applying the same entries again changes nothing. Days that
+    the entries do not touch are not recounted.
     """
-    logs = warehouse.read_logs()
     totals = warehouse.table(DAILY_TOTALS)
     if not totals.exists():
-        totals.replace(daily_totals(logs, funnel))
+        totals.replace(daily_totals(warehouse.read_logs(), funnel))
 
     with latest_changes(warehouse, entries, BOTH_FEEDS) as moves:
-        batch = materialize(reattribute(moves), "batch")
-    restated = materialize(_restate(logs, batch, funnel), "restated")
-    emptied = F.col("transitions") == 0
-    totals.upsert(restated.where(~emptied), removed=restated.where(emptied))
-    # The log goes last: until it changes, a rerun still finds the days that lose a row.
-    warehouse.logs.upsert(batch)
+        batch = reattribute(moves)
+        affected = warehouse.logs.read(warehouse.logs.days_touched_by(batch))
+        restated = materialize(_restate(affected, batch, funnel), "restated")
+        emptied = F.col("transitions") == 0
+        totals.upsert(restated.where(~emptied), removed=restated.where(emptied))
+        # The log goes last: until it changes, a rerun still finds the days that lose a row.
+        warehouse.logs.upsert(batch)
     return restated
 
 

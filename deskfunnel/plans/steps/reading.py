@@ -7,15 +7,16 @@ from deskfunnel.config import AUTOMATION, BOTH_FEEDS, HUMAN
 from deskfunnel.operators import entries, users
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.plans.feeds.decoding import entry_overview
+from deskfunnel.schemas import STORED_LOGS
 from deskfunnel.sources import inputs
-from deskfunnel.sources.pages import LOG_PAGE, parse_pages
+from deskfunnel.sources.pages import LOG_PAGE_OUTLINE, distinct_pages, parse_pages
 from deskfunnel.sources.records import entries_from_pages, users_from_pages, without_failures
-from deskfunnel.sources.warehouse import LOGS, Warehouse
+from deskfunnel.sources.warehouse import Warehouse
 
 
 def parse_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed log page with its paging information, or with the reason why it failed."""
-    return parse_pages(_log_pages(spark, data_dir), LOG_PAGE).select(
+    return parse_pages(_log_pages(spark, data_dir), LOG_PAGE_OUTLINE).select(
         "page_id",
         "failure",
         F.col("content.pageInfo.itemsCount").alias("items_count"),
@@ -37,7 +38,7 @@ def skip_empty_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_users_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all directory pages, and one row with the failure for each failed page."""
-    pages = inputs.user_pages(spark, data_dir).dropDuplicates(["page_id"])
+    pages = distinct_pages(inputs.scan(spark, data_dir, "user_pages"))
     carried = ("banned", "arrival.source_id", "arrival.entry_no", "failure")
     records = users.flatten_users(users_from_pages(pages), *carried)
     return records.withColumnRenamed("source_id", "page_id")
@@ -62,7 +63,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table after being replaced by the feed's human status changes, uncredited."""
     warehouse = Warehouse.temporary(spark, data_dir)
     feed = inputs.feed_entries(spark, data_dir)
-    warehouse.logs.replace(entries.latest_moves(feed, [HUMAN], LOGS.schema.names))
+    warehouse.logs.replace(entries.latest_moves(feed, [HUMAN]))
     return warehouse.read_logs()
 
 
@@ -70,7 +71,7 @@ def upsert_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table after an upsert of the feed's human and automated changes, uncredited."""
     warehouse = Warehouse.temporary(spark, data_dir)
     feed = inputs.feed_entries(spark, data_dir)
-    warehouse.logs.upsert(entries.latest_moves(feed, BOTH_FEEDS, LOGS.schema.names))
+    warehouse.logs.upsert(entries.latest_moves(feed, BOTH_FEEDS))
     return warehouse.read_logs()
 
 
@@ -84,10 +85,9 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The human and the automated status changes as one log; automation wins a shared id."""
     feed = inputs.feed_entries(spark, data_dir)
-    return entries.union_feeds(
-        entries.latest_moves(feed, [HUMAN]), entries.latest_moves(feed, [AUTOMATION])
-    )
+    human, automated = (entries.latest_moves(feed, [kind]) for kind in (HUMAN, AUTOMATION))
+    return entries.union_feeds(human, automated).select(*STORED_LOGS.names)
 
 
 def _log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.log_pages(spark, data_dir).dropDuplicates(["page_id"])
+    return distinct_pages(inputs.scan(spark, data_dir, "log_pages"))

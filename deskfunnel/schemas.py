@@ -61,6 +61,7 @@ LOG_CONTENT = record(
     pageInfo=record(itemsCount=LONG, pageSize=LONG, pageNumber=LONG, pagesCount=LONG),
 )
 USER_CONTENT = record(users=ArrayType(record(id=TEXT, name=_FULL_NAME, role=_ROLE)))
+LOG_OUTLINE = record(subset(LOG_CONTENT, "pageInfo"), log=ArrayType(_LINK))
 
 # The JSON key of each column of a decoded audit entry and of a decoded user.
 ENTRY_KEYS = {

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.schemas import LOG_PAGES, subset
 from deskfunnel.sources.inputs import read_table
-from deskfunnel.sources.pages import LOG_PAGE, parse_pages, spread_pages
+from deskfunnel.sources.pages import LOG_PAGE_OUTLINE, parse_pages
 from deskfunnel.sources.scratch import materialize
 
 # What a load asks for; a request is a load and a page number.
@@ -33,7 +33,8 @@ _PAGES_IN_MEMORY = 100
 def archive_source(log_pages: DataFrame) -> PageSource:
     """A source that replays pages landed earlier: each request gets its last one, good or not."""
     answers = keep_latest(log_pages, REQUEST_KEY, F.struct("fetched_at", "page_id"))
-    return lambda requests: answers.join(requests, list(REQUEST_KEY), "left_semi")
+    # A semi join would be moved ahead of the deduplication, and meet all copies of a page.
+    return lambda requests: answers.join(requests.select(*REQUEST_KEY), list(REQUEST_KEY))
 
 
 def function_source(
@@ -99,8 +100,8 @@ def fetch_pages(loads: DataFrame, source: PageSource, landing: str) -> DataFrame
 
 def _request(requests: DataFrame, source: PageSource, folder: str) -> DataFrame:
     source(requests.select(*LOAD_COLUMNS, "page_number")).to(LOG_PAGES).write.parquet(folder)
-    landed = spread_pages(read_table(requests.sparkSession, folder, "log_pages"))
-    answers = parse_pages(landed, LOG_PAGE).select(
+    landed = read_table(requests.sparkSession, folder, "log_pages")
+    answers = parse_pages(landed, LOG_PAGE_OUTLINE).select(
         *REQUEST_KEY,
         "page_id",
         "failure",

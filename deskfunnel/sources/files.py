@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that they reach every store that Spark can."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,5 +51,14 @@ class Folder:
         if self.holds(name) or not self._store.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by somebody else")
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[str]:
+        """The path for a new, uniquely named folder inside, which is removed after the block."""
+        name = f"{purpose}-{uuid4().hex}"
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._store.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

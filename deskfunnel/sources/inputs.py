@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table exactly as it lies in the data folder."""
+    return read_table(spark, table_path(data_dir, name), name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -31,34 +36,30 @@ def stream_table(
 
 
 def log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed audit-log responses, one row per landing."""
-    return spread_pages(_read(spark, data_dir, "log_pages"))
+    """Landed audit-log responses, spread out for parsing."""
+    return spread_pages(scan(spark, data_dir, "log_pages"))
 
 
 def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfiltered audit feed `order_changes`, one entry per delivery."""
-    return entries_from_feed(_read(spark, data_dir, "order_changes"))
+    return entries_from_feed(scan(spark, data_dir, "order_changes"))
 
 
 def stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log that earlier loads left, one row per status change."""
-    return _read(spark, data_dir, "stored_logs")
+    return scan(spark, data_dir, "stored_logs")
 
 
 def user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed directory responses, one row per landing."""
-    return _read(spark, data_dir, "user_pages")
+    """Landed directory responses, spread out for parsing."""
+    return spread_pages(scan(spark, data_dir, "user_pages"))
 
 
 def exported_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory exports `user_records`, one record per delivery of a user."""
-    return users_from_exports(_read(spark, data_dir, "user_records"))
+    return users_from_exports(scan(spark, data_dir, "user_records"))
 
 
 def stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory that earlier loads left, one row per user."""
-    return _read(spark, data_dir, "stored_users")
-
-
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, name), name)
+    return scan(spark, data_dir, "stored_users")

@@ -41,25 +41,34 @@ def read_user_pages(spark: SparkSession, path: str, whole_files: bool = False) -
     return _landed(lines, F.coalesce(named, F.lit(0))).to(schemas.USER_PAGES)
 
 
+def entry_json() -> Column:
+    """A decoded audit entry as the JSON text that a response holds."""
+    entry = F.struct(*[F.col(name).alias(key) for name, key in ENTRY_KEYS.items()])
+    return F.to_json(entry, {"ignoreNullFields": "false"})
+
+
 def write_log_pages(numbered: DataFrame, path: str, page_size: int) -> None:
     """Write entries as responses to the new folder `path`.
 
-    Besides its own columns, each entry has `page_number`, `entry_no`, `items_count` and
-    `pages_count`. No group is larger than one page.
+    Each row has the `entry` as JSON, its `entity_type` and `performer_type`, and `page_number`,
+    `entry_no`, `items_count` and `pages_count`. No group is larger than one page.
     """
-    entry = F.struct(*[F.col(name).alias(key) for name, key in ENTRY_KEYS.items()])
     pages = numbered.groupBy(
-        *LOG_PAGE.page_columns, "page_number", "items_count", "pages_count"
-    ).agg(F.collect_list(F.struct("entry_no", entry.alias("entry"))).alias("placed"))
+        "page_number", *LOG_PAGE.page_columns, "items_count", "pages_count"
+    ).agg(F.sort_array(F.collect_list(F.struct("entry_no", "entry"))).alias("placed"))
     page_info = F.struct(
         F.col("items_count").alias("itemsCount"),
         F.lit(page_size).alias("pageSize"),
         F.col("page_number").alias("pageNumber"),
         F.col("pages_count").alias("pagesCount"),
     )
-    content = F.struct(F.sort_array("placed")["entry"].alias("log"), page_info.alias("pageInfo"))
-    response = F.struct(F.struct(content.alias(LOG_PAGE.fetcher)).alias("data"))
-    body = F.to_json(response, {"ignoreNullFields": "false"})
+    body = F.concat(
+        F.lit('{"data":{"logsFetcher":{"log":['),
+        F.array_join("placed.entry", ","),
+        F.lit('],"pageInfo":'),
+        F.to_json(page_info),
+        F.lit("}}}"),
+    )
     pages.select(body, *LOG_PAGE.page_columns).write.partitionBy(*LOG_PAGE.page_columns).text(path)
 
 

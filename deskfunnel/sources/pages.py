@@ -5,7 +5,7 @@ the expected content. Any other page has *failed*, and gives no records even if
 be read.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 from deskfunnel import schemas
 from deskfunnel.config import PAGE_SIZE
 from deskfunnel.functions.columns import computed_once
+from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.operators.skew import find_hot_keys
 from deskfunnel.schemas import BOOLEAN, TEXT, record
 
@@ -41,6 +42,13 @@ LOG_PAGE = PageFormat(
 USER_PAGE = PageFormat(
     "usersFetcher", schemas.USER_CONTENT, "users", schemas.USER_KEYS, ("banned",)
 )
+# Only the entry ids and the paging information. Skipping the snapshots is several times faster.
+LOG_PAGE_OUTLINE = replace(LOG_PAGE, content=schemas.LOG_OUTLINE, record_keys={"id": "id"})
+
+
+def distinct_pages(scan: DataFrame) -> DataFrame:
+    """Each page once, however often it landed. This shuffles the bodies; loads do not need it."""
+    return keep_latest(scan, ["page_id"], "fetched_at")
 
 
 def spread_pages(scan: DataFrame) -> DataFrame:

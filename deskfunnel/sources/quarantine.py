@@ -1,23 +1,28 @@
 """Setting aside the input that a load cannot use, so that none of it is lost silently."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskfunnel.sources.scratch import cached
+from deskfunnel.operators.keyed import keep_latest
+from deskfunnel.sources.scratch import staged
 from deskfunnel.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 class RejectedInputError(Exception):
     """A strict load met a failed page or a malformed record."""
 
 
 def set_aside(screened: DataFrame, quarantine: Table, strict: bool = False) -> None:
-    """Store the screened rows that have a `reason`, once each however often they are seen.
+    """Store and log the screened rows that have a `reason`; they must not repeat an arrival.
 
-    In strict mode the earliest of them then stops the job.
+    In strict mode the earliest of them then stops the job. They are read more than once, so pass
+    rows that have been written.
     """
     rejects = screened.where(F.col("reason").isNotNull()).select(
         "source",
@@ -27,8 +32,15 @@ def set_aside(screened: DataFrame, quarantine: Table, strict: bool = False) -> N
         "reason",
         "payload",
     )
-    quarantine.upsert(rejects.distinct())
-    if strict and (first := rejects.orderBy("arrived_at", "source_id", "entry_no").first()):
+    quarantine.create_if_absent()
+    reasons = sorted(rejects.groupBy("source", "reason").count().collect())
+    if not reasons:
+        return
+    quarantine.upsert(rejects)
+    summary = ", ".join(f"{count} {reason} in {source}" for source, reason, count in reasons)
+    _log.warning("Set aside in %s: %s", quarantine.path, summary)
+    if strict:
+        first = rejects.drop("payload").orderBy("arrived_at", "source_id", "entry_no").first()
         place = f", entry {first.entry_no}" if first.entry_no else ""
         raise RejectedInputError(
             f"{first.reason} in {first.source} {first.source_id}{place}; "
@@ -38,10 +50,14 @@ def set_aside(screened: DataFrame, quarantine: Table, strict: bool = False) -> N
 
 @contextmanager
 def admitted(screened: DataFrame, quarantine: Table, strict: bool = False) -> Iterator[DataFrame]:
-    """Quarantine the rejects among the screened rows and yield the sound ones.
+    """Quarantine the rejects among the screened rows, and yield each sound id's last arrival.
 
-    The rows are cached until the block ends, so that the raw input is decoded only once.
+    The raw input is decoded in a single pass, into files that last as long as the block. A lost
+    executor therefore never causes it to be decoded again.
     """
-    with cached(screened):
-        set_aside(screened, quarantine, strict)
-        yield screened.where(F.isnull("reason")).drop("source", "reason", "payload")
+    is_reject = F.col("reason").isNotNull()
+    # A reject competes only with its own copies, so one shuffle deduplicates both kinds of row.
+    keyed = screened.withColumn("_reject", F.when(is_reject, F.col("arrival")))
+    with staged(keep_latest(keyed, ["id", "_reject"]).drop("_reject"), "batch") as batch:
+        set_aside(batch, quarantine, strict)
+        yield batch.where(~is_reject).drop("source", "reason", "payload")

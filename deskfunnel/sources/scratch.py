@@ -4,24 +4,20 @@ It lies in the folder named by `spark.checkpoint.dir`, under `deskfunnel-<applic
 Results are read from it lazily, so it can be expired once the application has ended.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskfunnel.sources.files import Folder
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared working space that nothing has used yet."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = _local_folder()
-    return f"{shared.rstrip('/')}/deskfunnel-{context.applicationId}/{purpose}-{uuid4().hex}"
+    return f"{_working_space(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -30,9 +26,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage without depending on any executor. It also tells Spark the true size
     of the rows, so a later join broadcasts them if they are small and shuffles them if not.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_files(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for rows that are needed only inside the block, and removed after it."""
+    spark = rows.sparkSession
+    with Folder(spark, _working_space(spark)).temporary_child(purpose) as path:
+        yield _through_files(rows, path)
 
 
 @contextmanager
@@ -44,6 +46,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _working_space(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        shared = _local_folder().name
+    return f"{shared.rstrip('/')}/deskfunnel-{context.applicationId}"
+
+
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="deskfunnel-")
+def _local_folder() -> TemporaryDirectory:
+    """The stand-in for a shared folder in local mode, which lasts until Python exits."""
+    return TemporaryDirectory(prefix="deskfunnel-", ignore_cleanup_errors=True)

@@ -1,18 +1,19 @@
-"""Parquet tables that can be changed safely while they are being read.
+"""Parquet tables, partitioned by day, that a failed job cannot damage.
 
-Plain Parquet cannot be updated in place, and overwriting it loses the table if the job dies
-halfway. So every change is written to a new folder and takes effect only when a small JSON
-manifest names that folder:
+Overwriting Parquet loses the table if the job dies halfway, and Spark refuses to overwrite what it
+is reading. So every change is an ordinary Spark write to a new folder, and takes effect only when a
+small JSON manifest names that folder:
 
     logs/versions/0000000007.json     which folders make up version 7
     logs/data/<write>/day=2024-09-12  all rows of one day
     logs/data/<write>                 the rows of one upsert, still in the journal
 
-An upsert costs only its own rows. `settle` later folds the journal into the days it touches and
-leaves all other days alone. Nothing is ever deleted, and a table takes one writer at a time.
+Batch jobs `merge`, which rewrites the days that change and leaves plain files behind. Streams
+`upsert`, which writes only the new rows and leaves the rewriting to an occasional `settle`.
+Nothing is ever deleted, and a table takes one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -22,18 +23,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskfunnel.operators.keyed import join_on_keys, keep_latest
+from deskfunnel.operators.keyed import join_on_keys, keep_latest, upserted, within_key_range
 from deskfunnel.schemas import BOOLEAN, LONG, record
 from deskfunnel.sources.files import Folder
 from deskfunnel.sources.manifests import Manifest, Manifests, TableSpec
 
 # Reads pay for a join while the journal holds anything, so it is settled at this many upserts.
 JOURNAL_LIMIT = 16
+# Every task writes a file for each day that it holds. Up to this many days per task, or files in
+# all, that is cheaper than shuffling the rows by day first.
+FEW_DAYS = 7
+FEW_FILES = 1000
 
 # The name that Spark gives to the folder of a null day.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-Days = Iterable[date | None]
+# Dates, or their text as in a folder's name. None stands for the rows without a date.
+Days = Collection[date | str | None]
+Change = Callable[[DataFrame], DataFrame]
 
 
 class Table:
@@ -66,19 +73,60 @@ class Table:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they are now, of all days or of some; later changes do not affect them."""
-        return self._rows(self._existing(), _day_names(days))
+        return self._rows(self._existing(), None if days is None else _day_names(days))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
+    def days_touched_by(self, rows: DataFrame) -> set[str]:
+        """The days on which `rows` are dated, and those that hold a row with one of their keys."""
+        return self._days_touched(self.read(), rows, rows)
+
+    def replace(self, rows: DataFrame, day_count: int | None = None) -> None:
+        """Make `rows` the whole content. Knowing how many days they span can save a shuffle."""
         version = self._current().version
-        self._manifests.commit(Manifest(self.spec, version, days=self._write_days(rows)))
+        written = self._write(rows, regroup=day_count is None or day_count > FEW_DAYS)
+        self._manifests.commit(Manifest(self.spec, version, days=written))
+
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
+        """Replace the content of `days` by the `rows` that are dated on them."""
+        chosen = self._on_days(_day_names(days))
+        self.rewrite(lambda stored: stored.where(~chosen).unionByName(rows.where(chosen)), days)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Let each of `rows` replace its key's row or be added, rewriting the days that change.
+
+        `rows` must hold each key at most once. They are read several times, so stage them first.
+        """
+        days = self.days_touched_by(rows)
+        self.rewrite(lambda stored: upserted(stored, rows, self.spec.keys), days)
+
+    def update(self, change: Change, days: Days | None = None) -> None:
+        """`rewrite` for a change that works row by row, which normally needs no shuffle."""
+        self.rewrite(change, days, regroup=self._mixes_days(self.read(days)))
+
+    def rewrite(self, change: Change, days: Days | None = None, regroup: bool = True) -> None:
+        """Pass `days`, or the whole table, through `change`, settling the journal on the way.
+
+        `change` also gets the days that the journal touches, and may only give rows of the days
+        that it gets. With `regroup`, more than a few days are shuffled apart before the write.
+        """
+        manifest = self._existing()
+        if days is None or self.spec.dated_by is None:
+            written = self._write(change(self._rows(manifest, None)), regroup)
+            self._manifests.commit(replace(manifest, adopted=None, days=written, journal=[]))
+            return
+        names = _day_names(days) | self._journal_days(manifest)
+        changed = change(self._rows(manifest, names))
+        written = self._write(changed, regroup and len(names) > FEW_DAYS)
+        if strays := written.keys() - names:
+            raise ValueError(f"the change put rows on days that it was not given: {strays}")
+        updated = {**manifest.days, **dict.fromkeys(names), **written}
+        self._manifests.commit(replace(manifest, days=updated, journal=[]))
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Delete the keys in `removed`, then let each of `rows` replace its key's row or be added.
 
-        `rows` must hold each key at most once.
+        `rows` must hold each key at most once. Only they are written, to the journal.
         """
         manifest = self._current()
         changes = rows.select(*self.spec.schema.names, F.lit(True).alias("_kept"))
@@ -98,29 +146,6 @@ class Table:
         if self._current().journal:
             self.rewrite(lambda rows: rows, days=[])
 
-    def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """Replace the content of `days` by the `rows` that are dated on them."""
-        days = list(days)
-        chosen = self._on_days(_day_names(days))
-        self.rewrite(lambda stored: stored.where(~chosen).unionByName(rows.where(chosen)), days)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days | None = None) -> None:
-        """Pass `days`, or the whole table, through `change`, settling the journal on the way.
-
-        `change` also gets the days that the journal touches, and must not move rows between days.
-        """
-        manifest = self._existing()
-        if days is None or self.spec.dated_by is None:
-            written = self._write_days(change(self._rows(manifest, None)))
-            self._manifests.commit(replace(manifest, adopted=None, days=written, journal=[]))
-            return
-        names = _day_names(days) | self._journal_days(manifest)
-        written = self._write_days(change(self._rows(manifest, names)))
-        if strays := written.keys() - names:
-            raise ValueError(f"the change moved rows to days that it was not given: {strays}")
-        updated = {**manifest.days, **dict.fromkeys(names), **written}
-        self._manifests.commit(replace(manifest, days=updated, journal=[]))
-
     def unused_folders(self) -> list[str]:
         """The data of older versions and failed runs, for a retention job to expire.
 
@@ -129,12 +154,11 @@ class Table:
         manifest = self._existing()
         unused = []
         for write in set(Folder(self.spark, self._folder("")).names()) - set(manifest.journal):
-            folder = self._folder(write)
             if write in manifest.days.values():
-                old = [day for day in self._days_in(folder) if manifest.days.get(day) != write]
-                unused += [f"{folder}/day={day}" for day in old]
+                old = [day for day in self._days_in(write) if manifest.days.get(day) != write]
+                unused += [self._day_folder(write, day) for day in old]
             else:
-                unused.append(folder)
+                unused.append(self._folder(write))
         return sorted(unused)
 
     def _rows(self, manifest: Manifest, names: set[str] | None) -> DataFrame:
@@ -150,7 +174,7 @@ class Table:
     def _settled(self, manifest: Manifest, names: set[str] | None) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema)
         folders = [
-            f"{self._folder(write)}/day={name}"
+            self._day_folder(write, name)
             for name, write in manifest.days.items()
             if write and (names is None or name in names)
         ]
@@ -170,45 +194,46 @@ class Table:
         return record(self.spec.schema, _kept=BOOLEAN, _version=LONG)
 
     def _journal_days(self, manifest: Manifest) -> set[str]:
-        """The days that gain a journal row or hold a row which the journal supersedes."""
         if not manifest.journal:
             return set()
         changes = self._journal(manifest)
-        key = self.spec.schema[self.spec.keys[0]]
-        gaining, lowest, highest = changes.agg(
-            F.collect_set(F.when(F.col("_kept"), self._day_name())),
-            F.min(key.name).cast("string"),
-            F.max(key.name).cast("string"),
-        ).first()
-        # A correction may move a row to another day, so the other days are searched as well.
-        # Only their keys are read, and the key range lets Parquet skip most older files.
-        bounds = [F.lit(bound).cast(key.dataType) for bound in (lowest, highest)]
-        in_range = F.col(key.name).between(*bounds) | F.isnull(key.name)
-        others = self._settled(manifest, None).where(in_range & ~self._on_days(gaining))
-        superseded = join_on_keys(others, changes, self.spec.keys, "left_semi")
-        return {*gaining, *superseded.agg(F.collect_set(self._day_name())).first()[0]}
-
-    def _write_days(self, rows: DataFrame) -> dict[str, str]:
+        return self._days_touched(self._settled(manifest, None), changes, changes.where("_kept"))
+
+    def _days_touched(self, stored: DataFrame, changed: DataFrame, added: DataFrame) -> set[str]:
+        if self.spec.dated_by is None:
+            return {_UNDATED}
+        keys, gaining = self.spec.keys, self._days_of(added)
+        # A correction may move a row to another day, so the keys of the others are searched too.
+        others = within_key_range(stored.where(~self._on_days(gaining)), changed, keys[0])
+        return gaining | self._days_of(join_on_keys(others, changed, keys, "left_semi"))
+
+    def _mixes_days(self, rows: DataFrame) -> bool:
+        """Whether writing the rows from the tasks that read them would scatter small files."""
+        if self.spec.dated_by is None:
+            return False
+        pieces = rows.select(F.spark_partition_id().alias("task"), self._day()).distinct()
+        files, tasks = pieces.agg(F.count("*"), F.count_distinct("task")).first()
+        return files > max(FEW_FILES, FEW_DAYS * tasks)
+
+    def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
         write = uuid4().hex
-        folder = self._folder(write)
         rows = rows.to(self.spec.schema)
         if self.spec.dated_by is None:
-            rows.write.parquet(f"{folder}/day={_UNDATED}")
+            rows.write.parquet(self._day_folder(write, _UNDATED))
             return {_UNDATED: write}
-        # Rebalancing joins small days into one task and splits a large day over many.
-        by_day = rows.withColumn("day", self._day()).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(folder)
-        return dict.fromkeys(self._days_in(folder), write)
-
-    def _days_in(self, folder: str) -> list[str]:
-        names = Folder(self.spark, folder).names()
-        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+        dated = rows.withColumn("day", self._day())
+        if regroup:
+            # Rebalancing joins small days into one task and splits a large day over many.
+            dated = dated.hint("rebalance", "day")
+        dated.write.partitionBy("day").parquet(self._folder(write))
+        return dict.fromkeys(self._days_in(write), write)
 
     def _day(self) -> Column:
         return F.col(self.spec.dated_by).cast("date")
 
-    def _day_name(self) -> Column:
-        return F.coalesce(self._day().cast("string"), F.lit(_UNDATED))
+    def _days_of(self, rows: DataFrame) -> set[str]:
+        days = rows.select(self._day().alias("day")).distinct().select(F.col("day").cast("string"))
+        return _day_names([day for (day,) in days.collect()])
 
     def _on_days(self, names: Collection[str] | None) -> Column:
         if names is None or self.spec.dated_by is None:
@@ -225,6 +250,13 @@ class Table:
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/{write}"
 
+    def _day_folder(self, write: str, name: str) -> str:
+        return f"{self._folder(write)}/day={name}"
+
+    def _days_in(self, write: str) -> list[str]:
+        names = Folder(self.spark, self._folder(write)).names()
+        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+
     def _existing(self) -> Manifest:
         manifest = self._manifests.newest()
         if manifest is None:
@@ -235,7 +267,5 @@ class Table:
         return self._manifests.newest() or Manifest(self.spec)
 
 
-def _day_names(days: Days | None) -> set[str] | None:
-    if days is None:
-        return None
-    return {_UNDATED if day is None else day.isoformat() for day in days}
+def _day_names(days: Days) -> set[str]:
+    return {str(day or _UNDATED) for day in days}

@@ -29,6 +29,7 @@ ALERTS = TableSpec(
     ("id",),
     dated_by="waiting_since",
 )
+CLOCK = TableSpec("intake_clock", record(created_at=TIME))
 
 
 class IntakeTimeouts(StreamJob):
@@ -49,10 +50,11 @@ class IntakeTimeouts(StreamJob):
         seen, alerts = self.table(SEEN_MOVES), self.table(ALERTS)
         stored = seen.read()
         with cached(batch):
-            clock_before = _latest_time(stored)
+            clock_before = _latest_time(self.table(CLOCK).read())
             clock = F.greatest(clock_before, _latest_time(batch))
-            deadline = F.col("created_at") + interval(LONGEST_WAIT)
-            expiring = stored.where(self._starts_wait() & deadline.between(clock_before, clock))
+            wait = interval(LONGEST_WAIT)
+            falls_due = F.col("created_at").between(clock_before - wait, clock - wait)
+            expiring = stored.where(self._starts_wait() & falls_due)
             orders = batch.unionByName(expiring).select("order_id")
 
             # Both lookups let the same extra orders through, and those are simply examined too.
@@ -60,8 +62,9 @@ class IntakeTimeouts(StreamJob):
             outdated = may_match(alerts.read(), orders, ["order_id"])
             with cached(earlier.unionByName(batch)) as histories:
                 alerts.upsert(self._overdue(histories, clock), removed=outdated)
-            # The moves go last, so that a replay still sees the clock as it was.
             seen.upsert(batch)
+        # The clock goes last, so that a replay finds the same waits falling due.
+        self.table(CLOCK).replace(batch.sparkSession.range(1).select(clock.alias("created_at")))
 
     def result(self) -> DataFrame:
         return self.table(ALERTS).read()

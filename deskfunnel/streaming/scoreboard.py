@@ -13,7 +13,8 @@ from deskfunnel.plans.loading.logs import latest_changes
 from deskfunnel.schemas import LONG, TEXT, record, subset
 from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.sources.records import entries_from_feed
-from deskfunnel.sources.scratch import cached, materialize
+from deskfunnel.sources.scratch import staged
+from deskfunnel.sources.tables import Table
 from deskfunnel.sources.warehouse import LOGS, USERS
 from deskfunnel.streaming.job import StreamJob
 
@@ -61,28 +62,35 @@ class Scoreboard(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted, board = self.table(COUNTED_ENTRIES), self.table(SCOREBOARD)
-        with latest_changes(self.warehouse, batch, BOTH_FEEDS) as moves:
-            revisions = materialize(_revisions(reattribute(moves), counted.read()), "revisions")
-        # Adding to the board is not repeatable, so it remembers the batch. The entries go last:
-        # until they change, a replay works out the same revisions.
-        if not board.has_batch(batch_id):
-            emptied = F.col("transitions") == 0
-            with cached(self._new_totals(board.read(), revisions)) as totals:
-                board.upsert(totals.where(~emptied), totals.where(emptied), batch_id)
-        counted.upsert(revisions)
+        with (
+            latest_changes(self.warehouse, batch, BOTH_FEEDS) as moves,
+            staged(may_match(counted.read(), moves, ["id"]), "counted") as earlier,
+        ):
+            revisions = _revisions(reattribute(moves), earlier)
+            # Adding to the board is not repeatable, so it remembers the batch. The entries go
+            # last: until they change, a replay works out the same revisions.
+            if not board.has_batch(batch_id):
+                self._add_to(board, self._changes(revisions), batch_id)
+            counted.upsert(revisions)
 
     def result(self) -> DataFrame:
         board = self.table(SCOREBOARD).read()
         in_doubles = board.withColumn("approved_total", F.col("approved_total").cast("double"))
         return in_doubles.select("user_id", "role_name", *_COUNTS, approved_revenue(self.funnel))
 
-    def _new_totals(self, board: DataFrame, revisions: DataFrame) -> DataFrame:
+    def _add_to(self, board: Table, changes: DataFrame, batch_id: int) -> None:
+        with staged(changes, "changes") as changes:
+            standing = may_match(board.read(), changes, ["user_id"]).drop("role_name")
+            totals = changes.unionByName(standing).groupBy("user_id").agg(*summed(*_TALLIES))
+            emptied = F.col("transitions") == 0
+            remaining = join_users(totals.where(~emptied), self.table(USERS).read())
+            board.upsert(remaining, totals.where(emptied), batch_id)
+
+    def _changes(self, revisions: DataFrame) -> DataFrame:
+        """Per agent, what the revisions add and, as negative tallies, what they take back."""
         superseded = self._tallied(revisions.dropna(subset="earlier").select("earlier.*"))
         taken_back = superseded.withColumns({name: -F.col(name) for name in _TALLIES})
-        changes = self._tallied(revisions).union(taken_back)
-        standing = may_match(board, changes, ["user_id"]).drop("role_name")
-        totals = changes.unionByName(standing).groupBy("user_id").agg(*summed(*_TALLIES))
-        return join_users(totals, self.table(USERS).read())
+        return self._tallied(revisions).union(taken_back)
 
     def _tallied(self, moves: DataFrame) -> DataFrame:
         exact = moves.withColumn("cart_total", F.col("cart_total").cast(_EXACT_AMOUNT))
@@ -91,6 +99,6 @@ class Scoreboard(StreamJob):
 
 def _revisions(moves: DataFrame, counted: DataFrame) -> DataFrame:
     """The moves that are new or came after their counted version, which is added as `earlier`."""
-    earlier = may_match(counted, moves, ["id"]).select("id", F.struct("*").alias("earlier"))
+    earlier = counted.select("id", F.struct("*").alias("earlier"))
     paired = moves.select(*counted.columns).join(earlier, "id", "left")
     return paired.where(F.isnull("earlier") | (F.col("arrival") > F.col("earlier.arrival")))

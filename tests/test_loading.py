@@ -103,7 +103,7 @@ def test_crediting_a_window_leaves_other_days_alone(spark, awkward_dir):
     assert_matches_spec(warehouse.read_logs(), "reattribute_window", awkward_dir)
 
 
-def test_the_directory_survives_failed_pages(spark, warehouse):
+def test_the_directory_survives_failed_pages_and_reports_them(spark, warehouse, caplog):
     def sync(*pages):
         users.sync_users(warehouse, users_from_pages(frame(spark, "user_pages", list(pages))))
 
@@ -112,6 +112,7 @@ def test_the_directory_survives_failed_pages(spark, warehouse):
 
     assert rows_of(warehouse.users.read()) == [("1", "Ann", "Lee", "Sales")]
     assert quarantined(warehouse) == [(1, 2, "no_id"), (2, 0, "http_error"), (3, 0, "empty_body")]
+    assert "1 empty_body in user_pages, 1 http_error in user_pages" in caplog.text
 
 
 def test_decoding_keeps_snapshots_and_sets_failed_pages_aside(spark, warehouse):

@@ -1,18 +1,21 @@
 """The physical plans keep the properties that they need on large data."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from deskfunnel.catalog import QUERIES
 from deskfunnel.config import DEFAULT_WINDOW, HUMAN
-from deskfunnel.operators.entries import screen_entries
+from deskfunnel.operators.entries import latest_moves, screen_entries
+from deskfunnel.operators.keyed import may_match
 from deskfunnel.operators.report import build_report
 from deskfunnel.sources import inputs
 from deskfunnel.sources.pages import spread_pages
 from deskfunnel.sources.records import entries_from_pages
-from deskfunnel.sources.scratch import materialize, new_folder
+from deskfunnel.sources.scratch import materialize, new_folder, staged
 from deskfunnel.sources.warehouse import Warehouse
 from tests.builders import frame, log_page
 
@@ -27,8 +30,8 @@ def plan_of(capsys):
 
 
 def steps(plan: str) -> list[str]:
-    """The plan's operators, from the scans to the result."""
-    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    """The plan's operators other than projections, from the scans to the result."""
+    return re.findall(r"^\(\d+\) (?!Project)(\w+)", plan, re.MULTILINE)
 
 
 def test_the_report_aggregates_before_it_joins_and_reads_only_its_columns(
@@ -50,6 +53,23 @@ def test_a_load_parses_only_its_own_pages_and_each_once(spark, sample_dir, plan_
     assert "EqualTo(performer_type,User)" in plan and "Python" not in plan
 
 
+def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(latest_moves(inputs.feed_entries(spark, sample_dir)).select("id", "user_id"))
+
+    assert "WindowGroupLimit Exchange" in " ".join(steps(plan))
+    assert "cart_total" not in plan
+
+
+def test_a_lookup_skips_the_files_outside_the_range_of_its_keys(spark):
+    stored = materialize(spark.range(1000, numPartitions=10), "numbers")
+    found = may_match(stored, spark.range(850, 860), ["id"])
+    assert len(found.collect()) == 10
+
+    final_plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+    scan = final_plan.collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
 def test_a_large_input_loses_its_mass_copies_and_keeps_every_page(spark):
     landings = [log_page(number) for number in range(400)] + [log_page(7)] * 200
     splits = spark.sparkContext.defaultParallelism
@@ -82,6 +102,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_staged_rows_are_removed_after_their_block_and_nothing_else_is(spark):
+    kept = materialize(spark.range(3), "numbers")
+    with pytest.raises(KeyError), staged(spark.range(3), "numbers") as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert rows.count() == 3
+        raise KeyError
+
+    assert not folder.exists()
+    assert kept.count() == 3
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master: str) -> Mock:
         context = Mock(master=master, applicationId="app", getCheckpointDir=lambda: None)

@@ -23,8 +23,9 @@ JOBS = {
     "order_state": ("stream_order_state", "current_orders"),
     "sessions": ("stream_agent_sessions", "session_edits"),
     "shipments": ("stream_approval_to_shipment", "shipment_moves"),
-    "intake_timeouts": ("stream_intake_timeouts", "intake_moves"),
+    "intake_timeouts": ("stream_intake_timeouts", "intake_clock"),
 }
+STOPS = [(name, table) for name, (_, table) in JOBS.items()] + [("intake_timeouts", "intake_moves")]
 
 
 class Feeder:
@@ -50,9 +51,9 @@ def test_every_job_is_covered():
     assert JOBS.keys() == STREAM_JOBS.keys()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_with_stops(spark, awkward_dir, dense_sample, tmp_path, name):
-    query, last_table = JOBS[name]
+@pytest.mark.parametrize(("name", "table"), STOPS)
+def test_shuffled_batches_with_stops(spark, awkward_dir, dense_sample, tmp_path, name, table):
+    query, _ = JOBS[name]
     feeder = Feeder(name, Warehouse.temporary(spark, awkward_dir), tmp_path)
     rows = pq.read_table(f"{awkward_dir}/{feeder.job.reads}.parquet")
     order = random.Random(1).sample(range(rows.num_rows), rows.num_rows)
@@ -62,7 +63,7 @@ def test_shuffled_batches_with_stops(spark, awkward_dir, dense_sample, tmp_path,
     feeder.land(rows.take(order[1::3]))
     feeder.land(rows.take(order[2::3]))
     for after in (False, True):
-        stop = stop_at_commit(last_table, after=after)
+        stop = stop_at_commit(table, after=after)
         with stop, pytest.raises(StreamingQueryException, match="InjectedStop"):
             feeder.run()
 

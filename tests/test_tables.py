@@ -82,6 +82,41 @@ def test_settling_rewrites_only_the_days_that_gain_or_lose_a_row(table, facts):
     assert set(map(Path, table.unused_folders())) == written - in_use
 
 
+def test_a_merge_moves_rows_between_days_and_leaves_plain_files(table, facts):
+    table.replace(facts((1, MONDAY, 10), (2, None, 20), (3, FRIDAY, 30), (None, MONDAY, 0)))
+    untouched = table.read([FRIDAY]).inputFiles()
+    table.upsert(facts((4, MONDAY, 40), (5, MONDAY, 50)))
+
+    table.merge(facts((1, TUESDAY, None), (2, TUESDAY, 21), (4, TUESDAY, 41), (None, TUESDAY, 1)))
+
+    assert dict(table.read([TUESDAY]).drop("on").collect()) == {1: None, 2: 21, 4: 41, None: 1}
+    assert rows_of(table.read([MONDAY, FRIDAY, None])) == [(3, FRIDAY, 30), (5, MONDAY, 50)]
+    assert table.read([FRIDAY]).inputFiles() == untouched
+    assert all("/day=" in file for file in table.read().inputFiles())
+
+
+def test_one_day_is_written_by_many_tasks(spark, table):
+    rows = spark.range(400, numPartitions=4).toDF("key").withColumn("on", F.lit(MONDAY))
+    table.replace(rows, day_count=1)
+    assert len(table.read().inputFiles()) == 4
+
+
+@pytest.mark.parametrize(("day_number", "files"), [("key % 40", 40), ("key DIV 200", 4)])
+def test_an_update_shuffles_only_rows_whose_files_mix_many_days(
+    spark, table, tmp_path, monkeypatch, day_number, files
+):
+    monkeypatch.setattr(tables, "FEW_FILES", 0)
+    day = F.date_add(F.lit(MONDAY), F.expr(day_number).cast("int"))
+    rows = spark.range(400, numPartitions=4).toDF("key").withColumn("on", day)
+    rows.write.parquet(str(tmp_path / "adopted"))
+    table.create_if_absent(adopt=str(tmp_path / "adopted"))
+
+    table.update(lambda stored: stored.withColumn("value", F.lit(1)))
+
+    assert len(table.read().inputFiles()) == files
+    assert table.read().where("value = 1").count() == 400
+
+
 def test_days_can_be_replaced_singly_and_emptied(table, facts):
     table.replace(facts((1, MONDAY, 10), (2, TUESDAY, 20)))
     table.upsert(facts((3, FRIDAY, 30), (4, MONDAY, 40)))
