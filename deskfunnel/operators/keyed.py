@@ -43,7 +43,9 @@ def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame
 
     The range reaches Parquet's statistics, so where keys grow with time, old files are skipped.
     """
-    lowest, highest = (batch.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    # Only constants are pushed down. Passing them as text keeps times clear of Python's time zone.
+    bounds = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(stored.schema[key].dataType) for bound in bounds)
     return stored.where(F.col(key).between(lowest, highest) | F.isnull(key))
 
 
