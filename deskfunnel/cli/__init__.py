@@ -1,5 +1,6 @@
 """The command line. Each command is one job; `deskfunnel COMMAND --help` shows its options."""
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -23,11 +24,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         subparser.set_defaults(action=command.action)
 
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("deskfunnel").setLevel(logging.INFO)
     try:
         options.action(Run(options))
     except UsageError as error:
         parser.error(str(error))
-    except (FileNotFoundError, RejectedInputError) as error:
+    except (FileExistsError, FileNotFoundError, RejectedInputError) as error:
         raise SystemExit(f"deskfunnel: {error}") from error
     except AnalysisException as error:
         if error.getCondition() not in _WRONG_PATHS:

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskfunnel.catalog import QUERIES
+from deskfunnel.cli.analyses import publish_analysis
 from deskfunnel.cli.options import Requirement, Run, UsageError
 from deskfunnel.functions.times import in_update_window
 from deskfunnel.operators.report import label_report
 from deskfunnel.plans.feeds import decoding, paging
 from deskfunnel.plans.loading import logs, runs, users
-from deskfunnel.plans.models import outcomes
+from deskfunnel.plans.models import forecast, outcomes
+from deskfunnel.plans.quality.landings import refetch_missing_pages
 from deskfunnel.plans.reports import daily
+from deskfunnel.sources import fetch
 from deskfunnel.sources.inputs import stream_table
 from deskfunnel.sources.scratch import materialize
 from deskfunnel.streaming.queries import STREAM_JOBS
@@ -39,7 +42,8 @@ _USERS = ("--user-pages", "--user-records")
 _SCHEDULED = ["--warehouse", "--log-pages", "--user-pages", "--start"]
 _DATES = ["--start", "--end"]
 _LOADING = ["--page-format", "--strict"]
-_OUTPUT = ["--out", "--out-format"]
+_PAGING = ["--page", "--page-size"]
+_OUTPUT = ["--out", "--out-format", "--rows"]
 _REPORTING = ["--settings", *_OUTPUT]
 
 
@@ -53,6 +57,25 @@ def _command(
     return register
 
 
+@_command("fetch", ["--source", "--landing", "--start"], ["--end", "--connections", *_OUTPUT])
+def _fetch(run: Run) -> None:
+    """Land all audit-log pages of a window's human and automated changes in a new folder."""
+    source, loads = run.source(), fetch.daily_loads(run.spark, run.window)
+    run.deliver(fetch.fetch_pages(loads, source, run.options.landing))
+
+
+@_command("refetch", ["--source", "--landing"], ["--connections", *_OUTPUT])
+def _refetch(run: Run) -> None:
+    """Ask again for the pages that an earlier fetch did not get."""
+    run.deliver(refetch_missing_pages(run.spark, run.source(), run.options.landing))
+
+
+@_command("fetch-users", ["--source", "--landing"], ["--connections"])
+def _fetch_users(run: Run) -> None:
+    """Land all directory pages of unbanned users in a new folder."""
+    fetch.fetch_directory(run.spark, run.source(), run.options.landing)
+
+
 @_command("init", ["--warehouse"], ["--adopt-logs", "--adopt-users"])
 def _init(run: Run) -> None:
     """Create the log and users tables if they are absent."""
@@ -131,7 +154,20 @@ def _restate(run: Run) -> None:
 @_command("decode", ["--warehouse", "--log-pages"], ["--page-format"])
 def _decode(run: Run) -> None:
     """Write the entries of landed responses, with both snapshots, to the entries table."""
-    decoding.decode_log_pages(run.warehouse, run.log_pages())
+    decoding.decode_log_pages(run.warehouse, run.landed_log_pages())
+
+
+@_command("screen", ["--warehouse", _ENTRIES], _LOADING)
+def _screen(run: Run) -> None:
+    """Quarantine failed pages and malformed entries without loading anything."""
+    decoding.quarantine_entries(run.warehouse, run.entries(), run.options.strict)
+
+
+@_command("page", [_ENTRIES, "--start"], [*_PAGING, "--end", "--page-format", *_OUTPUT])
+def _page(run: Run) -> None:
+    """Show one page of a window's human order updates, oldest first."""
+    options = run.options
+    run.deliver(paging.feed_page(run.entries(), run.window, options.page, options.page_size))
 
 
 @_command("export-feed", ["--feed", "--out"], ["--page-size"])
@@ -148,6 +184,20 @@ def _stream(run: Run) -> None:
     run.deliver(job.run(stream, run.options.every))
 
 
+@_command("analyse", ["analysis", "--warehouse"], [*_DATES, *_REPORTING])
+def _analyse(run: Run) -> None:
+    """Analyse a window's days of the log, or all, and keep the result as a table of that name."""
+    run.deliver(publish_analysis(run.options.analysis, run.warehouse, run.funnel, run.window))
+
+
+@_command("forecast", ["--warehouse", "--start"], _REPORTING)
+def _forecast(run: Run) -> None:
+    """Forecast the accepted orders per department and hour for the week that begins at --start."""
+    tables = run.warehouse.read_logs(), run.warehouse.read_users()
+    week = forecast.workload_forecast(*tables, run.window.start, run.funnel)
+    run.deliver(run.warehouse.publish("workload_forecast", week))
+
+
 @_command("train", ["subject", "--warehouse", "--model"], [*_DATES, "--settings"])
 def _train(run: Run) -> None:
     """Learn the outcome of a window's leads or shipments, or of all, and save the model."""

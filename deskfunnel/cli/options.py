@@ -5,24 +5,26 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import cached_property
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskfunnel.catalog import QUERIES
+from deskfunnel.cli.analyses import ANALYSES
 from deskfunnel.config import DEFAULT_FUNNEL, PAGE_SIZE, DateWindow, Funnel
 from deskfunnel.operators.users import filter_active_users
 from deskfunnel.plans.models.outcomes import EXAMPLES
 from deskfunnel.session import build_session
 from deskfunnel.sources import json_pages, records
+from deskfunnel.sources.fetch import PageSource, function_source
 from deskfunnel.sources.inputs import FILES_PER_BATCH, read_table
 from deskfunnel.sources.pages import spread_pages
 from deskfunnel.sources.warehouse import Warehouse
 from deskfunnel.streaming.queries import STREAM_JOBS
 
-_ROWS_SHOWN = 100
-
 _OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "see the list command"},
+    "analysis": {"choices": ANALYSES, "metavar": "ANALYSIS", "help": "one of %(choices)s"},
     "job": {"choices": STREAM_JOBS},
     "subject": {"choices": EXAMPLES},
     "table": {"help": "such as logs, users, quarantine or report"},
@@ -37,16 +39,21 @@ _OPTIONS = {
         "default": "parquet",
         "help": "a table of bodies (default), or one response per line or per file",
     },
+    "--source": {"help": "your function that answers one request, as MODULE:FUNCTION"},
+    "--connections": {"type": int, "default": 8, "help": "requests under way at once"},
+    "--landing": {"help": "folder for the responses"},
     "--start": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "--end": {"type": date.fromisoformat, "help": "closing midnight; default: the day after start"},
     "--strict": {"action": "store_true", "help": "stop on failed pages and malformed records"},
     "--settings": {"type": Path, "help": "JSON file with status codes and units"},
     "--out": {"help": "new folder to write the whole result to"},
     "--out-format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
+    "--rows": {"type": int, "default": 100, "help": "rows to show if there is no --out"},
     "--adopt-logs": {"help": "existing Parquet log to start from, without copying it"},
     "--adopt-users": {"help": "existing Parquet directory to start from, without copying it"},
     "--every": {"help": "keep watching at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
+    "--page": {"type": int, "default": 1},
     "--page-size": {"type": int, "default": PAGE_SIZE},
     "--model": {"help": "folder of the saved model"},
 }
@@ -98,13 +105,24 @@ class Run:
         """The tables under `--warehouse`."""
         return Warehouse(self.spark, self.options.warehouse)
 
+    def source(self) -> PageSource:
+        """The function that `--source` names, called on the executors."""
+        try:
+            return function_source(resolve_name(self.options.source), self.options.connections)
+        except (AttributeError, ImportError, ValueError) as error:
+            raise UsageError(f"cannot load {self.options.source}: {error}") from error
+
     def log_pages(self) -> DataFrame:
-        """The pages under `--log-pages`."""
-        return spread_pages(self._pages("log_pages", json_pages.read_log_pages))
+        """The pages under `--log-pages`, spread out for parsing."""
+        return spread_pages(self.landed_log_pages())
+
+    def landed_log_pages(self) -> DataFrame:
+        """The pages under `--log-pages` as they lie."""
+        return self._pages("log_pages", json_pages.read_log_pages)
 
     def user_pages(self) -> DataFrame:
-        """The pages under `--user-pages`."""
-        return self._pages("user_pages", json_pages.read_user_pages)
+        """The pages under `--user-pages`, spread out for parsing."""
+        return spread_pages(self._pages("user_pages", json_pages.read_user_pages))
 
     def entries(self) -> DataFrame:
         """The audit entries of `--feed` or `--log-pages`."""
@@ -124,7 +142,7 @@ class Run:
         if self.options.out:
             result.write.save(self.options.out, self.options.out_format, header=True)
         else:
-            result.show(_ROWS_SHOWN, truncate=False)
+            result.show(self.options.rows, truncate=False)
 
     def _pages(self, name: str, read_json: Callable[..., DataFrame]) -> DataFrame:
         path, form = getattr(self.options, name), self.options.page_format

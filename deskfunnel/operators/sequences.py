@@ -76,6 +76,16 @@ def running_sum(value: Column) -> Scan:
     )
 
 
+def earlier_max(value: Column) -> Scan:
+    """The greatest value among the key's rows before this one; null on its first."""
+    return Scan(
+        within=lambda rows: F.max(value).over(rows.rowsBetween(*_BEFORE)),
+        summary=lambda _: F.max(value),
+        across=lambda greatest, slices: F.max(greatest).over(slices.rowsBetween(*_BEFORE)),
+        merge=F.greatest,
+    )
+
+
 def key_total(value: Column) -> Scan:
     """The sum of a value over all rows of the key."""
     return Scan(

@@ -23,7 +23,7 @@ def approx_frequent_carts(
     spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL
 ) -> DataFrame:
     """The category mixes that make up at least 1% of approvals."""
-    return selling.frequent_carts(inputs.stored_logs(spark, data_dir), funnel)
+    return selling.approx_frequent_carts(inputs.stored_logs(spark, data_dir), funnel)
 
 
 def cross_sell_rules(

@@ -15,6 +15,9 @@ from deskfunnel.schemas import STORED_USERS
 from deskfunnel.sources.json_pages import entry_json, write_log_pages
 from deskfunnel.sources.scratch import materialize
 
+# Up to this place in the feed, a page is cut from the leading rows, which one task has to merge.
+LEADING_ROWS = 10_000
+
 
 def export_sorted_feed(entries: DataFrame, path: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Write each performer kind's order updates as JSON pages, oldest first.
@@ -41,7 +44,12 @@ def feed_page(
         "new_status_id": F.col("new_order.status.id"),
     }
     latest = keep_latest(updates.withColumns({"created_at": entry_time(), **details}))
-    page = page_slice(latest, page_number, page_size)
+    last_place = page_number * page_size
+    if page_number < 1 or last_place <= LEADING_ROWS:
+        page = page_slice(latest, page_number, page_size)
+    else:
+        on_page = F.col("place").between(last_place - page_size + 1, last_place)
+        page = _numbered(latest, *details).where(on_page).orderBy("place")
     return page.select("id", F.col("place").alias("feed_no"), "created_at", *details)
 
 
@@ -56,16 +64,21 @@ def first_user_page(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
 def _places(updates: DataFrame, page_size: int) -> DataFrame:
     if page_size < 1:
         raise ValueError("a page holds at least one entry")
-    dated = updates.select("id", "performer_type", entry_time().alias("created_at"), "arrival")
-    latest = materialize(keep_latest(dated).drop("arrival"), "feed")
-    # A few feeds hold all rows, so each is numbered in slices.
-    placed = Sequences(latest, ["performer_type"], LOG_ORDER).scan(
-        latest, place=running_sum(F.lit(1)), items_count=key_total(F.lit(1))
-    )
-    return placed.select(
-        *latest.columns,
+    return _numbered(keep_latest(updates.withColumn("created_at", entry_time()))).select(
+        "id",
+        "performer_type",
+        "created_at",
         (whole_quotient(F.col("place") - 1, page_size) + 1).alias("page_number"),
         ((F.col("place") - 1) % page_size + 1).cast("int").alias("entry_no"),
         "items_count",
         (whole_quotient(F.col("items_count") - 1, page_size) + 1).alias("pages_count"),
     )
+
+
+def _numbered(latest: DataFrame, *carried: str) -> DataFrame:
+    """Each entry's `place` in its feed, the feed's `items_count`, and the `carried` columns."""
+    feeds = materialize(latest.select("performer_type", *LOG_ORDER, *carried), "feed")
+    # A few feeds hold all rows, so each is numbered in slices.
+    return Sequences(feeds, ["performer_type"], LOG_ORDER).scan(
+        feeds, place=running_sum(F.lit(1)), items_count=key_total(F.lit(1))
+    )

@@ -88,14 +88,14 @@ def sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark, data_dir)
     pages = filter_active_users(inputs.user_pages(spark, data_dir))
     users.sync_users(warehouse, users_from_pages(pages))
-    return warehouse.users.read()
+    return warehouse.read_users()
 
 
 def upsert_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory after merging in the unbanned records of all exports."""
     warehouse = Warehouse.temporary(spark, data_dir)
     users.sync_users(warehouse, inputs.exported_users(spark, data_dir))
-    return warehouse.users.read()
+    return warehouse.read_users()
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:

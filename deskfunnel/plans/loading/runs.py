@@ -19,7 +19,7 @@ def write_report(
     The `report` table gets the sorted rows under their display headings. They are returned under
     their column names.
     """
-    report = build_report(warehouse.read_logs(window), warehouse.users.read(), funnel)
+    report = build_report(warehouse.read_logs(window), warehouse.read_users(), funnel)
     written = warehouse.publish("report", label_report(sort_report(report)))
     return sort_report(written.toDF(*REPORT_LABELS))
 

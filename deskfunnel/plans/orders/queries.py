@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskfunnel.config import DEFAULT_FUNNEL, Funnel
-from deskfunnel.plans.orders import milestones, routes, waiting
+from deskfunnel.plans.orders import leads, milestones, routes, waiting
 from deskfunnel.sources import inputs
 from deskfunnel.sources.warehouse import Warehouse
 
@@ -58,3 +58,15 @@ def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_backlog(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """How many orders, of what value, stood in each status at the end of every day."""
     return waiting.daily_backlog(inputs.stored_logs(spark, data_dir), funnel)
+
+
+def lead_response_times(
+    spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL
+) -> DataFrame:
+    """How soon each day's new leads were first worked on, and what a slow response costs."""
+    return leads.lead_response_times(inputs.feed_entries(spark, data_dir), funnel)
+
+
+def call_attempts(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """What the first, second and each later call to an order brings, and the talk time it takes."""
+    return leads.call_attempts(inputs.stored_logs(spark, data_dir), funnel)

@@ -1,68 +1,43 @@
-"""Whether the raw input is complete, on time and consistent with itself and the stored log."""
+"""What becomes of the audit feed, and whether it is on time and consistent with the log."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskfunnel.config import BOTH_FEEDS
-from deskfunnel.functions.entries import entry_time, is_identifiable
+from deskfunnel.config import BOTH_FEEDS, DateWindow
+from deskfunnel.functions.entries import (
+    entry_time,
+    is_identifiable,
+    is_order_update,
+    may_change_status,
+)
 from deskfunnel.functions.moves import log_date
-from deskfunnel.functions.times import seconds_between
-from deskfunnel.operators.entries import latest_moves
+from deskfunnel.functions.times import in_fetch_window, seconds_between
+from deskfunnel.operators.entries import latest_moves, select_nested_fields
 from deskfunnel.operators.keyed import may_match
 from deskfunnel.operators.quantiles import percentile, ranked_histogram
-from deskfunnel.operators.skew import aggregate_in_steps
 from deskfunnel.schemas import ENTRY_KEYS, STORED_LOGS
-from deskfunnel.sources.pages import LOG_PAGE_OUTLINE, parse_pages
 from deskfunnel.sources.scratch import materialize
 
 
-def load_completeness(log_pages: DataFrame) -> DataFrame:
-    """Per load: pages landed, failed, announced and missing, and whether the source moved.
+def delivery_fates(entries: DataFrame, window: DateWindow) -> DataFrame:
+    """What a load of the window does with every delivery, counted per kind of performer and fate.
 
-    A page number is missing unless a good page with entries has it. The source has moved if the
-    pages disagree on the number of entries, in which case some may have slipped between pages.
+    Each delivery has exactly one fate, so the counts add up to the feed. Among those `loaded`,
+    `entries` become log rows and the other `deliveries` are superseded by a later one.
     """
-    facts = parse_pages(log_pages, LOG_PAGE_OUTLINE).select(
-        "load_id",
-        "page_id",
-        "page_number",
-        F.col("failure").isNotNull().alias("failed"),
-        "content.pageInfo.pagesCount",
-        "content.pageInfo.itemsCount",
-        (F.array_size("content.log") > 0).alias("has_entries"),
-        F.col("content.log.id").alias("entry_ids"),
+    passed_over = (
+        F.when(~is_order_update().eqNullSafe(True), "no_order_update")
+        .when(~F.col("performer_type").isin(*BOTH_FEEDS).eqNullSafe(True), "other_performer")
+        .when(~may_change_status(), "status_unchanged")
+        .when(~in_fetch_window(entry_time(), window), "outside_window")
     )
-    pages = materialize(facts, "page-facts")
-    announced = F.col("has_entries") & F.col("page_number").between(1, F.col("pages_expected"))
-    loads = aggregate_in_steps(
-        pages.drop("entry_ids"),
-        "load_id",
-        {"pages_expected": F.max("pagesCount")},
-        {
-            "pages_landed": F.count_distinct("page_id"),
-            "pages_failed": F.count_distinct(F.when(F.col("failed"), F.col("page_id"))),
-            "pages_found": F.count_distinct(F.when(announced, F.col("page_number"))),
-            "items_expected": F.max("itemsCount"),
-            "source_moved": (F.min("itemsCount") < F.max("itemsCount")).eqNullSafe(True),
-        },
-    )
-    entries = (
-        pages.select("load_id", F.explode_outer("entry_ids").alias("id"))
-        .groupBy("load_id")
-        .agg(F.count_distinct("id").alias("distinct_entries"))
-    )
-    expected = F.col("pages_expected")
-    missing = F.when(expected < 0, 0).otherwise(expected - F.col("pages_found"))
-    return loads.join(entries, "load_id").select(
-        "load_id",
-        "pages_landed",
-        "pages_failed",
-        "pages_expected",
-        missing.alias("pages_missing"),
-        "items_expected",
-        "distinct_entries",
-        "source_moved",
-        missing.eqNullSafe(0).alias("is_complete"),
+    carried = "performer_type", "arrival.source_id", passed_over.alias("passed_over")
+    fate = F.coalesce("passed_over", "fault", F.lit("loaded")).alias("fate")
+    by_id = select_nested_fields(entries, *carried).groupBy("performer_type", fate, "id")
+    return (
+        by_id.agg(F.count_distinct("source_id").alias("deliveries"))
+        .groupBy("performer_type", "fate")
+        .agg(F.sum("deliveries").alias("deliveries"), F.count("id").alias("entries"))
     )
 
 

@@ -2,14 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskfunnel.config import DEFAULT_FUNNEL, Funnel
-from deskfunnel.plans.quality import deliveries, identities, statuses
+from deskfunnel.config import DEFAULT_FUNNEL, DEFAULT_WINDOW, DateWindow, Funnel
+from deskfunnel.plans.quality import deliveries, identities, landings, statuses
 from deskfunnel.sources import inputs
 
 
 def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each loader run, whether all its pages landed and whether the source moved meanwhile."""
-    return deliveries.load_completeness(inputs.log_pages(spark, data_dir))
+    return landings.load_completeness(inputs.log_pages(spark, data_dir))
+
+
+def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that have to be fetched again before their loads are complete."""
+    return landings.missing_pages(inputs.log_pages(spark, data_dir))
+
+
+def delivery_fates(
+    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """How many feed deliveries a day's load takes, and why it leaves each of the others."""
+    return deliveries.delivery_fates(inputs.feed_entries(spark, data_dir), window)
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from deskfunnel.config import DEFAULT_FUNNEL, Funnel
 from deskfunnel.functions import kpis
 from deskfunnel.functions.arithmetic import to_major_units
+from deskfunnel.functions.carts import first_id
 from deskfunnel.functions.moves import LOG_ORDER, enters_status, is_approval, log_date
 from deskfunnel.operators.report import group_by_agent
+from deskfunnel.operators.skew import salted_join
+from deskfunnel.sources.scratch import materialize
 
 
 def agent_rolling_week(logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
@@ -55,6 +58,30 @@ def avg_check_first_row(logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> Dat
     )
 
 
+def agent_approval_lift(logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Each agent's approvals against those to be expected from the products that they were given.
+
+    A decision is a call that ends approved, rejected or trashed. It is expected to end approved
+    as often as all decisions on its cart's main product do. A `lift` above 1 beats that, so an
+    agent with hard leads is not ranked below one with easy leads.
+    """
+    endings = enters_status(funnel.approved, funnel.rejected, funnel.trash)
+    product = F.coalesce(first_id(F.col("new_category_id")), F.lit("")).alias("product")
+    decided = logs.where((F.col("old_status_id") == funnel.in_call) & endings)
+    tallied = decided.groupBy("user_id", product).agg(
+        F.count("*").alias("decisions"), *kpis.tallies(funnel, "approved")
+    )
+    mixes = materialize(tallied, "product-mixes")
+    rates = mixes.groupBy("product").agg((F.sum("approved") / F.sum("decisions")).alias("rate"))
+    expected = F.sum(F.col("decisions") * F.col("rate"))
+    agents = salted_join(mixes, rates, ["product"], spread_by="user_id").groupBy("user_id")
+    return agents.agg(
+        *kpis.summed("decisions", "approved"),
+        expected.alias("expected_approved"),
+        F.try_divide(F.sum("approved"), expected).alias("lift"),
+    )
+
+
 def approx_agent_quantiles(
     logs: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, rank_error: float = 0.001
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How busy the phone lines are."""
+"""How busy the phone lines and the agents are. A call ends at its log row's time."""
 
 from datetime import timedelta
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskfunnel.functions.kpis import summed
+from deskfunnel.functions.moves import log_date
 from deskfunnel.functions.times import hour_start, interval, seconds_between
+from deskfunnel.operators.sequences import Sequences, earlier_max
 
 # A longer duration is a timer that was left running, not a call.
 LONGEST_CALL_SECONDS = 86_400
@@ -16,9 +18,9 @@ _HOUR_SECONDS = 3600
 def hourly_call_load(logs: DataFrame) -> DataFrame:
     """Per clock hour: the calls that overlap it, their talk time in it, and the most at once.
 
-    A call ends at its log row's time. Calls are cut at the hours, which makes every hour
-    independent, and the peak comes from a running count of starts and ends. That count is taken
-    per minute first and then across the hour's sixty minutes, so a rush hour is not one task.
+    Calls are cut at the hours, which makes every hour independent, and the peak comes from a
+    running count of starts and ends. That count is taken per minute first and then across the
+    hour's sixty minutes, so a rush hour is not one task.
     """
     instants = (
         _starts_and_ends(logs)
@@ -44,17 +46,43 @@ def hourly_call_load(logs: DataFrame) -> DataFrame:
     )
 
 
-def _starts_and_ends(logs: DataFrame) -> DataFrame:
-    """For each hour of each call, the `second` at which it starts (+1) and ends (-1) in it."""
+def overlapping_calls(logs: DataFrame) -> DataFrame:
+    """Per agent and day, the talk time as reported beside the time that was spent in any call.
+
+    One person cannot be in two calls at once, so a gap between the two shows a shared login or a
+    timer left running, either of which inflates the report's talk time.
+    """
+    calls = _calls(logs).dropna(subset="user_id").select("*", log_date())
+    agent_day = ["user_id", "log_date"]
+    in_turn = Sequences(calls, agent_day, ["started", "id"])
+    started, ended, busy_until = F.col("started"), F.col("created_at"), F.col("busy_until")
+    uncovered = F.greatest(seconds_between(F.greatest(started, busy_until), ended), F.lit(0))
+    days = in_turn.scan(calls, busy_until=earlier_max(ended)).groupBy(*agent_day)
+    return days.agg(
+        F.count("*").alias("calls"),
+        F.count_if(started < busy_until).alias("overlapping"),
+        F.sum("duration").alias("talk_seconds"),
+        F.sum(uncovered).alias("busy_seconds"),
+    )
+
+
+def _calls(logs: DataFrame) -> DataFrame:
+    """The log rows that end a call, each with the time at which it `started`."""
     ended = F.col("created_at")
     calls = logs.where(ended.isNotNull() & F.col("duration").between(1, LONGEST_CALL_SECONDS))
-    started = ended - F.make_dt_interval(secs=F.col("duration"))
+    return calls.withColumn("started", ended - F.make_dt_interval(secs=F.col("duration")))
+
+
+def _starts_and_ends(logs: DataFrame) -> DataFrame:
+    """For each hour of each call, the `second` at which it starts (+1) and ends (-1) in it."""
+    started, ended = F.col("started"), F.col("created_at")
     hours = F.sequence(hour_start(started), hour_start(ended), interval(timedelta(hours=1)))
-    pieces = calls.withColumn("hour_start", F.explode(hours)).where(F.col("hour_start") < ended)
+    pieces = _calls(logs).withColumn("hour_start", F.explode(hours))
     start = F.greatest(seconds_between(F.col("hour_start"), started), F.lit(0))
     end = F.least(seconds_between(F.col("hour_start"), ended), F.lit(_HOUR_SECONDS))
     edges = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1))
-    return pieces.select("hour_start", edges.alias("second", "change"))
+    overlapping = pieces.where(F.col("hour_start") < ended)
+    return overlapping.select("hour_start", edges.alias("second", "change"))
 
 
 def _running_change(group: list[str], order: str) -> Column:

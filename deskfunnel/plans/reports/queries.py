@@ -37,6 +37,13 @@ def avg_check_first_row(
     return agents.avg_check_first_row(inputs.stored_logs(spark, data_dir), funnel)
 
 
+def agent_approval_lift(
+    spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL
+) -> DataFrame:
+    """Each agent's approvals against what their mix of products would lead one to expect."""
+    return agents.agent_approval_lift(inputs.stored_logs(spark, data_dir), funnel)
+
+
 def approx_agent_quantiles(
     spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL
 ) -> DataFrame:
@@ -92,3 +99,8 @@ def credit_shift(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FU
 def hourly_call_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Talk time and the peak of simultaneous calls in each hour, for planning shifts and lines."""
     return call_load.hourly_call_load(inputs.stored_logs(spark, data_dir))
+
+
+def overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent day's talk time beside the clock time in calls, which exposes shared logins."""
+    return call_load.overlapping_calls(inputs.stored_logs(spark, data_dir))

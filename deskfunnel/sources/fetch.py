@@ -1,31 +1,36 @@
-"""Fetching every page of many loads in parallel, from a source that the caller supplies.
+"""Fetching pages in parallel, from a source that the caller supplies.
 
-The library holds no address or credential and makes no request of its own.
+The library holds no address or credential and makes no request of its own. Responses are written
+to a landing folder before they are read, so no later step or retry calls the source again.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
-from itertools import batched
+from itertools import batched, count
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from deskfunnel.config import BOTH_FEEDS, DateWindow
 from deskfunnel.operators.keyed import keep_latest
-from deskfunnel.schemas import LOG_PAGES, subset
+from deskfunnel.schemas import LOG_PAGES, record, subset
 from deskfunnel.sources.inputs import read_table
-from deskfunnel.sources.pages import LOG_PAGE_OUTLINE, parse_pages
+from deskfunnel.sources.pages import page_outcomes
+from deskfunnel.sources.records import users_from_pages
 from deskfunnel.sources.scratch import materialize
 
 # What a load asks for; a request is a load and a page number.
 LOAD_COLUMNS = ("load_id", "entity_type", "performer_type", "start_date", "end_date")
 REQUEST_KEY = ("load_id", "page_number")
 
-# Takes requests and gives the `log_pages` rows that answer them, at most one each.
+# Takes requests and gives the landed-page rows that answer them, at most one each.
 PageSource = Callable[[DataFrame], DataFrame]
 
+_RESPONSE = subset(LOG_PAGES, "fetched_at", "http_status", "body")
 _REQUESTS_PER_BLOCK = 100
 _PAGES_IN_MEMORY = 100
 
@@ -46,8 +51,6 @@ def function_source(
     such page. An `OSError`, which covers the usual network errors, lands as a failed page. A task
     that is retried asks for its pages again.
     """
-    schema = subset(LOG_PAGES, *LOAD_COLUMNS, "page_number", "fetched_at", "http_status", "body")
-    arrow_schema = to_arrow_schema(schema)
 
     def answer(request: dict[str, Any]) -> dict[str, Any] | None:
         try:
@@ -59,69 +62,91 @@ def function_source(
         status, body = response
         return {**request, "fetched_at": datetime.now(), "http_status": status, "body": body}
 
-    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        requests = (request for batch in batches for request in batch.to_pylist())
-        for pages in batched(filter(None, map(answer, requests)), _PAGES_IN_MEMORY):
-            yield pa.RecordBatch.from_pylist(list(pages), arrow_schema)
-
     def source(requests: DataFrame) -> DataFrame:
+        schema = record(requests.schema, _RESPONSE)
+        arrow_schema = to_arrow_schema(schema)
+
+        def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = (request for batch in batches for request in batch.to_pylist())
+            for pages in batched(filter(None, map(answer, asked)), _PAGES_IN_MEMORY):
+                yield pa.RecordBatch.from_pylist(list(pages), arrow_schema)
+
         answers = requests.repartition(connections).mapInArrow(answer_all, schema)
-        return answers.withColumn("page_id", F.xxhash64(*REQUEST_KEY, "fetched_at"))
+        return answers.withColumn("page_id", F.xxhash64(*requests.columns, "fetched_at"))
 
     return source
 
 
+def daily_loads(
+    spark: SparkSession, window: DateWindow, performer_types: Sequence[str] = BOTH_FEEDS
+) -> DataFrame:
+    """New loads that cover a window: one for each of its days and each kind of performer."""
+    days = spark.createDataFrame([(day,) for day in window.days()], "start_date date")
+    return days.withColumn("performer_type", F.explode(F.lit(list(performer_types)))).select(
+        F.xxhash64(F.lit(uuid4().hex), "start_date", "performer_type").alias("load_id"),
+        F.lit("Order").alias("entity_type"),
+        "performer_type",
+        "start_date",
+        F.date_add("start_date", 1).alias("end_date"),
+    )
+
+
 def fetch_pages(loads: DataFrame, source: PageSource, landing: str) -> DataFrame:
     """Land all pages of the `loads` in the new folder `landing`, and say how each request went.
 
     Page 1 of every load is fetched first, and its page count decides what else is asked for.
-    Responses are written before they are read, so no later step or retry calls the source again.
     The result has one row per request, whose `outcome` is ok, empty, failed or missing.
     """
     first_requests = loads.select(*LOAD_COLUMNS, F.lit(1).alias("page_number"))
-    first = _request(first_requests, source, f"{landing}/wave=1")
+    first = request_pages(first_requests, source, f"{landing}/wave=1")
     first = materialize(first.withColumnRenamed("stated_count", "pages_count"), "first-pages")
-    others = _request(_remaining_requests(first), source, f"{landing}/wave=2")
+    others = request_pages(numbered_requests(first, lowest=2), source, f"{landing}/wave=2")
+    reported = [*REQUEST_KEY, "pages_count", "page_id", "outcome", "entries"]
+    return first.select(*reported).union(others.select(*reported))
 
-    outcome = (
-        F.when(F.isnull("page_id"), "missing")
-        .when(F.col("failure").isNotNull(), "failed")
-        .when(F.col("entries") > 0, "ok")
-        .otherwise("empty")
-    )
-    return first.unionByName(others.drop("stated_count")).select(
-        *REQUEST_KEY,
-        "pages_count",
-        "page_id",
-        outcome.alias("outcome"),
-        F.coalesce("entries", F.lit(0)).alias("entries"),
-    )
 
-
-def _request(requests: DataFrame, source: PageSource, folder: str) -> DataFrame:
-    source(requests.select(*LOAD_COLUMNS, "page_number")).to(LOG_PAGES).write.parquet(folder)
-    landed = read_table(requests.sparkSession, folder, "log_pages")
-    answers = parse_pages(landed, LOG_PAGE_OUTLINE).select(
-        *REQUEST_KEY,
-        "page_id",
-        "failure",
-        F.array_size("content.log").alias("entries"),
-        F.col("content.pageInfo.pagesCount").try_cast("int").alias("stated_count"),
+def request_pages(requests: DataFrame, source: PageSource, landing: str) -> DataFrame:
+    """Land the answers to `requests` in the new folder `landing`, and add each one's `outcome`."""
+    source(requests.select(*LOAD_COLUMNS, "page_number")).to(LOG_PAGES).write.parquet(landing)
+    answers = page_outcomes(read_table(requests.sparkSession, landing, "log_pages")).select(
+        *REQUEST_KEY, "page_id", "outcome", "entries", "stated_count"
     )
-    return requests.join(answers, list(REQUEST_KEY), "left")
+    answered = requests.join(answers, list(REQUEST_KEY), "left")
+    return answered.fillna({"outcome": "missing", "entries": 0})
+
 
+def numbered_requests(loads: DataFrame, lowest: int) -> DataFrame:
+    """A request for each page from `lowest` to its load's `pages_count`.
 
-def _remaining_requests(first_pages: DataFrame) -> DataFrame:
-    """Requests for pages 2 to the count, made block by block so that a huge load is shared out."""
-    count, start = F.col("pages_count"), F.col("block_start")
-    blocks = first_pages.where(count > 1).select(
+    They are made block by block, so that the pages of a huge load are shared out over many tasks.
+    """
+    last, start = F.col("pages_count"), F.col("block_start")
+    blocks = loads.where(last >= lowest).select(
         *LOAD_COLUMNS,
-        count,
-        F.explode(F.sequence(F.lit(2), count, F.lit(_REQUESTS_PER_BLOCK))).alias("block_start"),
+        last,
+        F.explode(F.sequence(F.lit(lowest), last, F.lit(_REQUESTS_PER_BLOCK))).alias("block_start"),
     )
-    numbers = F.sequence(start, start + F.least(count - start, F.lit(_REQUESTS_PER_BLOCK - 1)))
+    numbers = F.sequence(start, start + F.least(last - start, F.lit(_REQUESTS_PER_BLOCK - 1)))
     requests = blocks.repartition("load_id", "block_start").select(
-        *LOAD_COLUMNS, count, F.explode(numbers).alias("page_number")
+        *LOAD_COLUMNS, last, F.explode(numbers).alias("page_number")
     )
     # Stating the bound lets Spark push it into a source that is a table.
-    return requests.where(F.col("page_number") > 1)
+    return requests.where(F.col("page_number") >= lowest)
+
+
+def fetch_directory(spark: SparkSession, source: PageSource, landing: str) -> DataFrame:
+    """Land the pages of all unbanned users in the new folder `landing`, and return them.
+
+    A request is `banned` and a `page_number`. Directory pages state no count, so they are asked
+    for in waves that double in size, until a wave brings no new user.
+    """
+    users_found = 0
+    for wave in count(1):
+        numbers = spark.range(2**wave - 1, 2 ** (wave + 1) - 1).select(F.col("id").cast("int"))
+        requests = numbers.toDF("page_number").withColumn("banned", F.lit(False))
+        source(requests).write.parquet(f"{landing}/wave={wave}")
+        landed = read_table(spark, landing, "user_pages")
+        users_before = users_found
+        users_found = users_from_pages(landed).agg(F.count_distinct("id")).first()[0]
+        if users_found == users_before:
+            return landed

@@ -1,6 +1,7 @@
 """The small JSON files that say what a table consists of, one per version."""
 
 import json
+import logging
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from deskfunnel.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -60,6 +63,7 @@ class Manifests:
         text = json.dumps(asdict(manifest), default=StructType.jsonValue, ensure_ascii=False)
         self._folder.create_text(_file_name(manifest.version), text)
         self._newest = manifest
+        _log.info("Committed version %d of %s", manifest.version, manifest.spec.name)
 
 
 def _file_name(version: int) -> str:

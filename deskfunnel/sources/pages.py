@@ -84,6 +84,18 @@ def parse_pages(pages: DataFrame, page_format: PageFormat) -> DataFrame:
     return parsed.withColumns(outcome).drop("parsed")
 
 
+def page_outcomes(log_pages: DataFrame) -> DataFrame:
+    """Add each log page's `failure`, `entries`, `stated_count` of pages, and its `outcome`.
+
+    The outcome is ok, empty or failed.
+    """
+    entries = F.coalesce(F.array_size("content.log"), F.lit(0))
+    outcome = F.when(F.isnotnull("failure"), "failed").when(entries > 0, "ok").otherwise("empty")
+    stated_count = F.col("content.pageInfo.pagesCount").try_cast("int")
+    facts = {"entries": entries, "stated_count": stated_count, "outcome": outcome}
+    return parse_pages(log_pages, LOG_PAGE_OUTLINE).withColumns(facts).drop("body", "content")
+
+
 def records_and_failures(pages: DataFrame, page_format: PageFormat) -> DataFrame:
     """One row per record of a good page and one per failed page, from a single parse.
 

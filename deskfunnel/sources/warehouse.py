@@ -63,6 +63,10 @@ class Warehouse:
         """The whole log, or only a window's days, in its fourteen public columns."""
         return self.logs.read(window and window.days()).drop("arrival")
 
+    def read_users(self) -> DataFrame:
+        """The directory, which is empty until the first sync."""
+        return self.users.create_if_absent().read()
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the content of the named table and return them as written."""
         table = self.table(TableSpec(name, rows.schema.toNullable()))

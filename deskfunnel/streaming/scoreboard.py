@@ -15,7 +15,7 @@ from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.sources.records import entries_from_feed
 from deskfunnel.sources.scratch import staged
 from deskfunnel.sources.tables import Table
-from deskfunnel.sources.warehouse import LOGS, USERS
+from deskfunnel.sources.warehouse import LOGS
 from deskfunnel.streaming.job import StreamJob
 
 _COUNTS = ("transitions", "total_orders", "approved", "rejected", "trash")
@@ -83,7 +83,7 @@ class Scoreboard(StreamJob):
             standing = may_match(board.read(), changes, ["user_id"]).drop("role_name")
             totals = changes.unionByName(standing).groupBy("user_id").agg(*summed(*_TALLIES))
             emptied = F.col("transitions") == 0
-            remaining = join_users(totals.where(~emptied), self.table(USERS).read())
+            remaining = join_users(totals.where(~emptied), self.warehouse.read_users())
             board.upsert(remaining, totals.where(emptied), batch_id)
 
     def _changes(self, revisions: DataFrame) -> DataFrame:

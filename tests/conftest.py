@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     # that wrongly depends on it shows.
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.log.level": "ERROR",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/Santiago",

@@ -1,12 +1,15 @@
 """The command line, from arguments to files."""
 
+import inspect
+
 import pytest
 
 from deskfunnel.catalog import QUERIES
 from deskfunnel.cli import main
+from deskfunnel.cli.analyses import ANALYSES
 from deskfunnel.operators.report import REPORT_LABELS
 from tests.builders import entry, log_body, person, user_body
-from tests.comparing import assert_matches_spec
+from tests.comparing import assert_matches_spec, rows_of
 
 
 @pytest.fixture
@@ -49,6 +52,49 @@ def test_a_refresh_from_json_files_prints_the_report(run, tmp_path, capsys):
     assert "Ср.чек" in printed and "Ёлка" in printed and "12.5" in printed
 
 
+def test_from_fetching_to_the_report(spark, run, warehouse, tmp_path):
+    log, users, days = tmp_path / "log", tmp_path / "users", "--start 2024-09-11 --end 2024-09-13"
+    main(f"fetch --source tests.flaky_crm:flaky --landing {log} {days}".split())
+    main(f"fetch-users --source tests.flaky_crm:flaky --landing {users}".split())
+    for attempt, expected in enumerate([[(2, "ok"), (2, "ok")], []]):
+        out = f"{tmp_path}/refetch-{attempt}"
+        main(f"refetch --source tests.flaky_crm:repaired --landing {log} --out {out}".split())
+        assert rows_of(spark.read.parquet(out).select("page_number", "outcome")) == expected
+
+    run(f"nightly --log-pages {log} --user-pages {users} {days}")
+
+    assert rows_of(warehouse.open("report").read().select("Имя", "Апрув")) == [("Ann", 12)]
+    assert warehouse.read_users().count() == 4
+    assert rows_of(warehouse.quarantine.read().select("reason")) == [("http_error",)] * 2
+
+
+@pytest.mark.parametrize("name", ["department_rollup", "status_catalog"])
+def test_an_analysis_of_the_warehouse_becomes_a_table(run, warehouse, awkward_dir, name):
+    run("init --adopt-logs DATA/stored_logs.parquet --adopt-users DATA/stored_users.parquet")
+    run(f"analyse {name}")
+    assert_matches_spec(warehouse.open(name).read(), name, awkward_dir)
+
+
+def test_every_analysis_is_a_named_query_that_needs_only_the_warehouse():
+    for name, analysis in ANALYSES.items():
+        parameters = inspect.signature(analysis).parameters.values()
+        assert name in QUERIES
+        assert {each.name for each in parameters if each.default is each.empty} <= {"logs", "users"}
+
+
+def test_a_forecast_covers_the_week_from_its_start(run, warehouse):
+    run("init --adopt-logs DATA/stored_logs.parquet")
+    run("forecast --start 2024-09-12")
+    hours = sorted(row.hour_start for row in warehouse.open("workload_forecast").read().collect())
+    assert (str(hours[0]), len(hours)) == ("2024-09-12 00:00:00", 168)
+
+
+def test_a_page_of_the_feed_by_number_and_size(spark, awkward_dir, tmp_path):
+    feed = f"--feed {awkward_dir}/order_changes.parquet --start 2024-09-12"
+    main(f"page {feed} --page 3 --page-size 2 --out {tmp_path}/page".split())
+    assert rows_of(spark.read.parquet(f"{tmp_path}/page").select("feed_no")) == [(5,), (6,)]
+
+
 def test_a_trained_model_scores_a_later_day(spark, run, tmp_path):
     run("init --adopt-logs DATA/stored_logs.parquet")
     run(f"train leads --model {tmp_path}/model --start 2024-09-01 --end 2024-09-12")
@@ -70,6 +116,7 @@ def test_a_named_query_takes_other_dates(spark, awkward_dir, tmp_path):
         ("rebuild --feed DATA/nothing --start 2024-09-12", "does not exist"),
         ("show nothing", "no table nothing"),
         ("backfill --feed DATA/order_changes.parquet --strict", "in order_changes"),
+        ("screen --log-pages DATA/log_pages.parquet --strict", "in log_pages"),
     ],
 )
 def test_expected_failures_end_with_a_message(run, line, message):

@@ -111,10 +111,14 @@ def test_a_function_is_asked_once_for_each_page_and_its_answers_are_landed(spark
     assert rows_of(landed.select("id").dropna()) == [("a",), ("b",)]
 
 
-def test_successive_feed_pages_neither_overlap_nor_leave_gaps(spark, awkward_dir):
+@pytest.mark.parametrize("leading_rows", [paging.LEADING_ROWS, 0])
+def test_successive_feed_pages_neither_overlap_nor_leave_gaps(
+    spark, awkward_dir, dense_sample, monkeypatch, leading_rows
+):
     feed = inputs.feed_entries(spark, awkward_dir)
     whole = paging.feed_page(feed, DEFAULT_WINDOW, 1, page_size=1000).collect()
     size = len(whole) // 2 + 1
+    monkeypatch.setattr(paging, "LEADING_ROWS", leading_rows)
     pages = [paging.feed_page(feed, DEFAULT_WINDOW, number, size).collect() for number in (1, 2, 3)]
 
     assert pages == [whole[:size], whole[size:], []]

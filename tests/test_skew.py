@@ -47,6 +47,7 @@ def test_sliced_scans_equal_plain_windows(rows):
         after=sequences.next_row("id"),
         latest=sequences.last_known(F.col("rare")),
         so_far=sequences.running_sum(F.col("id")),
+        record=sequences.earlier_max(F.col("rare")),
         total=sequences.key_total(F.col("id")),
     )
     window = Window.partitionBy("key").orderBy(*ORDER)
@@ -56,6 +57,7 @@ def test_sliced_scans_equal_plain_windows(rows):
         F.lead(F.struct("id")).over(window),
         F.last("rare", ignorenulls=True).over(window),
         F.sum("id").over(window),
+        F.max("rare").over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.sum("id").over(Window.partitionBy("key")),
     )
     assert scanned.count() == ROWS
