@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskfunnel.functions.times import day_start
 from deskfunnel.operators.sequences import Sequences, last_known
 
 _TIMELINE_ORDER = ("_time", "_is_event", "_tie")
@@ -36,3 +37,16 @@ def join_as_of(
         timeline, _latest=last_known(F.col("_record"))
     )
     return carried.where("_is_event").select(*events.columns, F.col("_latest.value").alias("known"))
+
+
+def coarsen_times(events: DataFrame, records: DataFrame, event_time: str) -> DataFrame:
+    """Give events one common time wherever `join_as_of` cannot tell their times apart.
+
+    That is so from a day's last arrival to its end, and all through a day without one. Such events
+    can then be aggregated before the join. What is broadcast is one time per calendar day.
+    """
+    moment, arrived = F.col(event_time), F.col("arrival.at")
+    days = records.groupBy(day_start(arrived).alias("_day")).agg(F.max(arrived).alias("_last"))
+    placed = events.join(F.broadcast(days), day_start(moment) == F.col("_day"), "left")
+    common = F.least(moment, F.coalesce("_last", day_start(moment)))
+    return placed.withColumn(event_time, common).drop("_day", "_last")

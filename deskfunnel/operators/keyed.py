@@ -5,11 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# At most this many rows of two numbers are broadcast. They let through about 1% of the other keys
-# for a batch of ten million.
-_BLOOM_WORDS = 1 << 21
-_BLOOM_BITS_PER_KEY = 3
-
 
 def keep_latest(
     rows: DataFrame, keys: Sequence[str] = ("id",), order: Column | str = "arrival"
@@ -38,36 +33,8 @@ def upserted(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",))
     return join_on_keys(stored, batch, keys, "left_anti").union(batch.select(*stored.columns))
 
 
-def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is null or lies between the batch's smallest and largest.
-
-    The range reaches Parquet's statistics, so where keys grow with time, old files are skipped.
-    """
-    # Only constants are pushed down. Passing them as text keeps times clear of Python's time zone.
-    bounds = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    lowest, highest = (F.lit(bound).cast(stored.schema[key].dataType) for bound in bounds)
-    return stored.where(F.col(key).between(lowest, highest) | F.isnull(key))
-
-
-def may_match(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All stored rows whose key is in `batch`, plus all rows of a few other keys.
-
-    Use it before joining a batch to a far larger table, which is then scanned within the batch's
-    key range instead of shuffled. The batch travels as a Bloom filter, whose size is bounded
-    however large the batch is.
-    """
-    word = F.pmod(F.xxhash64(*keys), F.lit(_BLOOM_WORDS))
-    mask = F.lit(0)
-    for seed in range(_BLOOM_BITS_PER_KEY):
-        place = F.pmod(F.hash(F.lit(seed), *keys), F.lit(64))
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return within_key_range(stored, batch, keys[0]).join(F.broadcast(bloom), passes, "left_semi")
-
-
 def newer_than(batch: DataFrame, stored: DataFrame, key: str, order: Column) -> DataFrame:
     """The rows of `batch` that no stored row of the same key equals or passes by `order`."""
-    rivals = may_match(stored, batch, [key]).select(key, order).toDF("_rival", "_rival_order")
+    rivals = stored.select(key, order).toDF("_rival", "_rival_order")
     beaten = (F.col(key) == F.col("_rival")) & (F.col("_rival_order") >= order)
     return batch.join(rivals, beaten, "left_anti")

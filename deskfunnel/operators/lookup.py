@@ -1,0 +1,44 @@
+"""Narrowing a large table to the rows that a batch may match, without shuffling the table."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# At most this many rows of two numbers are broadcast. They let through about 1% of the other keys
+# for a batch of ten million.
+_BLOOM_WORDS = 1 << 21
+_BLOOM_BITS_PER_KEY = 3
+
+
+def in_key_range(batch: DataFrame, key: str) -> Column:
+    """Whether a row's key is null or lies between the batch's smallest and largest.
+
+    The range reaches Parquet's statistics, so where keys grow with time, old files are skipped.
+    """
+    # Only constants are pushed down. Passing them as text keeps times clear of Python's time zone.
+    bounds = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds)
+    return F.col(key).between(lowest, highest) | F.isnull(key)
+
+
+class KeyFilter:
+    """The keys of a batch as a range and a Bloom filter, whose size is bounded for any batch."""
+
+    def __init__(self, batch: DataFrame, key: str):
+        word = F.pmod(F.xxhash64(key), F.lit(_BLOOM_WORDS))
+        mask = F.lit(0)
+        for seed in range(_BLOOM_BITS_PER_KEY):
+            place = F.pmod(F.hash(F.lit(seed), key), F.lit(64))
+            mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        self._in_range = in_key_range(batch, key)
+        self._bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        self._passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+
+    def __call__(self, stored: DataFrame) -> DataFrame:
+        """All stored rows whose key is in the batch, plus all rows of a few other keys."""
+        candidates = stored.where(self._in_range)
+        return candidates.join(F.broadcast(self._bloom), self._passes, "left_semi")
+
+
+def may_match(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """`stored` passed through the filter of the batch's keys."""
+    return KeyFilter(batch, key)(stored)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskfunnel.functions.entries import first_responsible
 from deskfunnel.operators.entries import screen_entries
-from deskfunnel.operators.keyed import may_match
+from deskfunnel.operators.lookup import may_match
 from deskfunnel.schemas import ORDER_CHANGES, subset
 from deskfunnel.sources.pages import distinct_pages
 from deskfunnel.sources.quarantine import set_aside
@@ -25,7 +25,7 @@ def decode_log_pages(warehouse: Warehouse, log_pages: DataFrame) -> DataFrame:
 
     # Only a page that gave no entries can have failed, so only those few are parsed again.
     with staged(_pages_without_entries(log_pages, entries), "page-ids") as page_ids:
-        doubtful = distinct_pages(may_match(log_pages, page_ids, ["page_id"]))
+        doubtful = distinct_pages(may_match(log_pages, page_ids, "page_id"))
         verdicts = {"failure": "reason", "failed_body": "payload"}
         _quarantine(warehouse, entries_from_pages(doubtful).withColumnsRenamed(verdicts))
     return entries

@@ -19,6 +19,8 @@ from deskfunnel.sources.scratch import materialize
 SHORTEST_REAL_CALL_SECONDS = 10
 # The company's rate counts for as much as this many cases of a department's own.
 _PRIOR_CASES = 200
+# A single k-means run can spend its segments on a few outliers, so the best of several is taken.
+_CLUSTERING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,10 @@ def agent_segments(
     if not scaled:
         return agents.withColumn("segment", F.lit(0))
     points = agents.withColumn("features", array_to_vector(F.array(*scaled)))
-    clustering = KMeans(k=segments, predictionCol="segment", seed=0, maxIter=100, tol=1e-2)
-    return clustering.fit(points).transform(points).drop("features")
+    clustering = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-2)
+    attempts = [clustering.setSeed(seed).fit(points) for seed in range(_CLUSTERING_ATTEMPTS)]
+    tightest = min(attempts, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
 
 
 def unusual_agent_days(

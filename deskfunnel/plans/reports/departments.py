@@ -8,10 +8,11 @@ from deskfunnel.functions import kpis
 from deskfunnel.functions.ids import matching_number
 from deskfunnel.functions.moves import is_approval, log_date
 from deskfunnel.functions.times import week_start
-from deskfunnel.operators.as_of import join_as_of
+from deskfunnel.operators.as_of import coarsen_times, join_as_of
 from deskfunnel.operators.histories import order_history
 from deskfunnel.operators.report import group_by_agent
 from deskfunnel.operators.users import join_users, sound_users
+from deskfunnel.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
 _SKETCH_PRECISION = 14
@@ -52,11 +53,12 @@ def department_kpis_as_of(
 
     A transfer therefore does not take the agent's earlier work along to the new department.
     """
-    moves = logs.select("user_id", "created_at", "old_status_id", "new_status_id", "cart_total")
     postings = sound_users(user_records).withColumn("user_id", matching_number(F.col("id")))
-    placed = join_as_of(moves, postings, "user_id", "created_at", F.col("role_name"))
+    moments = coarsen_times(logs, user_records, "created_at").groupBy("user_id", "created_at")
+    tallied = materialize(moments.agg(*kpis.tallies(funnel, *kpis.SALES_TALLIES)), "moments")
+    placed = join_as_of(tallied, postings, "user_id", "created_at", F.col("role_name"))
     stints = placed.groupBy("user_id", F.col("known").alias("role_name")).agg(
-        *kpis.tallies(funnel, *kpis.SALES_TALLIES)
+        *kpis.summed(*kpis.SALES_TALLIES)
     )
     departments = stints.groupBy("role_name").agg(
         F.count("user_id").alias("agents"), *kpis.summed(*kpis.SALES_TALLIES)

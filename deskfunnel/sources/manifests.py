@@ -36,6 +36,10 @@ class Manifest:
     journal: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
+    def is_empty(self) -> bool:
+        """Whether this version names no files at all."""
+        return not (self.adopted or self.journal or any(self.days.values()))
+
 
 class Manifests:
     """The versions of the table at `path`."""

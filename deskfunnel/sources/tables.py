@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deskfunnel.operators.keyed import join_on_keys, keep_latest, upserted, within_key_range
+from deskfunnel.operators.keyed import join_on_keys, keep_latest, upserted
+from deskfunnel.operators.lookup import KeyFilter, in_key_range
 from deskfunnel.schemas import BOOLEAN, LONG, record
 from deskfunnel.sources.files import Folder
 from deskfunnel.sources.manifests import Manifest, Manifests, TableSpec
@@ -43,6 +44,10 @@ Days = Collection[date | str | None]
 Change = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Table:
     """One table in the folder `path`. Each method that changes it is all or nothing."""
 
@@ -75,6 +80,17 @@ class Table:
         """The rows as they are now, of all days or of some; later changes do not affect them."""
         return self._rows(self._existing(), None if days is None else _day_names(days))
 
+    def look_up(self, batch: DataFrame, key: str, days: Days | None = None) -> DataFrame:
+        """All rows that have the `key` of a row of `batch`, plus all rows of a few other keys.
+
+        The rest is dropped as it is scanned, so only what is found is ever shuffled.
+        """
+        manifest = self._existing()
+        if manifest.is_empty():
+            return self.read()
+        names = None if days is None else _day_names(days)
+        return self._rows(manifest, names, narrow=KeyFilter(batch, key))
+
     def days_touched_by(self, rows: DataFrame) -> set[str]:
         """The days on which `rows` are dated, and those that hold a row with one of their keys."""
         return self._days_touched(self.read(), rows, rows)
@@ -144,7 +160,7 @@ class Table:
     def settle(self) -> None:
         """Fold the journal into the days it touches, so that reads are plain scans again."""
         if self._current().journal:
-            self.rewrite(lambda rows: rows, days=[])
+            self.rewrite(_unchanged, days=[])
 
     def unused_folders(self) -> list[str]:
         """The data of older versions and failed runs, for a retention job to expire.
@@ -161,15 +177,17 @@ class Table:
                 unused.append(self._folder(write))
         return sorted(unused)
 
-    def _rows(self, manifest: Manifest, names: set[str] | None) -> DataFrame:
-        settled = self._settled(manifest, names)
+    def _rows(
+        self, manifest: Manifest, names: set[str] | None, narrow: Change = _unchanged
+    ) -> DataFrame:
+        settled = narrow(self._settled(manifest, names))
         if not manifest.journal:
             return settled
         changes = newest = self._journal(manifest)
         if len(manifest.journal) > 1:
             newest = keep_latest(changes, self.spec.keys, F.struct("_version", "_kept"))
         added = newest.where(F.col("_kept") & self._on_days(names)).select(*settled.columns)
-        return join_on_keys(settled, changes, self.spec.keys, "left_anti").unionByName(added)
+        return join_on_keys(settled, changes, self.spec.keys, "left_anti").union(narrow(added))
 
     def _settled(self, manifest: Manifest, names: set[str] | None) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema)
@@ -204,7 +222,7 @@ class Table:
             return {_UNDATED}
         keys, gaining = self.spec.keys, self._days_of(added)
         # A correction may move a row to another day, so the keys of the others are searched too.
-        others = within_key_range(stored.where(~self._on_days(gaining)), changed, keys[0])
+        others = stored.where(in_key_range(changed, keys[0]) & ~self._on_days(gaining))
         return gaining | self._days_of(join_on_keys(others, changed, keys, "left_semi"))
 
     def _mixes_days(self, rows: DataFrame) -> bool:

@@ -29,7 +29,7 @@ class IncrementalLoad(StreamJob):
         logs = self.table(LOGS)
         entries = entries_from_pages(spread_pages(batch))
         with latest_changes(self.warehouse, entries, BOTH_FEEDS) as moves:
-            logs.upsert(newer_than(moves, logs.read(), "id", F.col("arrival")))
+            logs.upsert(newer_than(moves, logs.look_up(moves, "id"), "id", F.col("arrival")))
 
     def result(self) -> DataFrame:
         return self.table(LOGS).read().drop("arrival")

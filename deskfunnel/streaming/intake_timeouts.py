@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from deskfunnel.functions.moves import enters_status
 from deskfunnel.functions.times import interval
 from deskfunnel.operators.histories import order_history, scan_histories
-from deskfunnel.operators.keyed import may_match
 from deskfunnel.operators.sequences import next_row
 from deskfunnel.schemas import LONG, STORED_LOGS, TEXT, TIME, record, subset
 from deskfunnel.sources.manifests import TableSpec
@@ -48,18 +47,17 @@ class IntakeTimeouts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen, alerts = self.table(SEEN_MOVES), self.table(ALERTS)
-        stored = seen.read()
         with cached(batch):
             clock_before = _latest_time(self.table(CLOCK).read())
             clock = F.greatest(clock_before, _latest_time(batch))
             wait = interval(LONGEST_WAIT)
             falls_due = F.col("created_at").between(clock_before - wait, clock - wait)
-            expiring = stored.where(self._starts_wait() & falls_due)
+            expiring = seen.read().where(self._starts_wait() & falls_due)
             orders = batch.unionByName(expiring).select("order_id")
 
             # Both lookups let the same extra orders through, and those are simply examined too.
-            earlier = may_match(stored, orders, ["order_id"]).join(batch, "id", "left_anti")
-            outdated = may_match(alerts.read(), orders, ["order_id"])
+            earlier = seen.look_up(orders, "order_id").join(batch, "id", "left_anti")
+            outdated = alerts.look_up(orders, "order_id")
             with cached(earlier.unionByName(batch)) as histories:
                 alerts.upsert(self._overdue(histories, clock), removed=outdated)
             seen.upsert(batch)

@@ -58,7 +58,8 @@ class OrderState(StreamJob):
         orders = self.table(CURRENT_ORDERS)
         recency = F.struct("changed_at", "entry_id", "arrival")
         with cached(keep_latest(batch, ["order_id"], recency)) as newest:
-            orders.upsert(newer_than(newest, orders.read(), "order_id", recency))
+            known = orders.look_up(newest, "order_id")
+            orders.upsert(newer_than(newest, known, "order_id", recency))
 
     def result(self) -> DataFrame:
         return self.table(CURRENT_ORDERS).read().where(~F.col("deleted")).drop("deleted", "arrival")

@@ -14,7 +14,17 @@ from deskfunnel.streaming.scoreboard import Scoreboard
 from deskfunnel.streaming.sessions import AgentSessions
 from deskfunnel.streaming.shipments import ApprovalShipments
 
-STREAM_JOBS = {job.name: job for job in StreamJob.__subclasses__()}
+_JOBS = (
+    IncrementalLoad,
+    Scoreboard,
+    HourlyFunnel,
+    OrderState,
+    AgentSessions,
+    ApprovalShipments,
+    IntakeTimeouts,
+)
+
+STREAM_JOBS = {job.name: job for job in _JOBS}
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

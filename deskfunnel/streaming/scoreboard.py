@@ -7,7 +7,6 @@ from pyspark.sql.types import DecimalType
 from deskfunnel.config import BOTH_FEEDS
 from deskfunnel.functions.kpis import approved_revenue, summed, tallies
 from deskfunnel.operators.entries import filter_performers, reattribute
-from deskfunnel.operators.keyed import may_match
 from deskfunnel.operators.users import join_users
 from deskfunnel.plans.loading.logs import latest_changes
 from deskfunnel.schemas import LONG, TEXT, record, subset
@@ -64,7 +63,7 @@ class Scoreboard(StreamJob):
         counted, board = self.table(COUNTED_ENTRIES), self.table(SCOREBOARD)
         with (
             latest_changes(self.warehouse, batch, BOTH_FEEDS) as moves,
-            staged(may_match(counted.read(), moves, ["id"]), "counted") as earlier,
+            staged(counted.look_up(moves, "id"), "counted") as earlier,
         ):
             revisions = _revisions(reattribute(moves), earlier)
             # Adding to the board is not repeatable, so it remembers the batch. The entries go
@@ -80,7 +79,7 @@ class Scoreboard(StreamJob):
 
     def _add_to(self, board: Table, changes: DataFrame, batch_id: int) -> None:
         with staged(changes, "changes") as changes:
-            standing = may_match(board.read(), changes, ["user_id"]).drop("role_name")
+            standing = board.look_up(changes, "user_id").drop("role_name")
             totals = changes.unionByName(standing).groupBy("user_id").agg(*summed(*_TALLIES))
             emptied = F.col("transitions") == 0
             remaining = join_users(totals.where(~emptied), self.warehouse.read_users())

@@ -1,6 +1,6 @@
 """Work sessions: each person's edits, grouped wherever they follow one another closely."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from deskfunnel.config import HUMAN
 from deskfunnel.functions.entries import entry_time
 from deskfunnel.functions.ids import to_number
-from deskfunnel.functions.times import interval, period_number
+from deskfunnel.functions.times import instant, interval, period_number
 from deskfunnel.operators.entries import identifiable_updates
-from deskfunnel.operators.keyed import may_match
 from deskfunnel.schemas import LONG, TEXT, TIME, record
 from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.sources.records import entries_from_feed
@@ -53,13 +52,16 @@ class AgentSessions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen, sessions = self.table(SEEN_EDITS), self.table(SESSIONS)
         with cached(batch.distinct()) as edits:
-            repeats = may_match(seen.read(days_near(edits)), edits, ["id"])
+            days = days_near(edits)
+            if not days:
+                return
+            repeats = seen.look_up(edits, "id", days)
             with cached(edits.join(repeats, _EDIT, "left_anti")) as fresh:
                 # Adding edits to sessions is not repeatable, so that table remembers the batch.
                 # The edits go last: until they are stored, a replay finds the same ones fresh.
                 if not sessions.has_batch(batch_id):
                     bursts = _bursts(fresh)
-                    neighbours = _within_reach(sessions.read(), bursts)
+                    neighbours = _within_reach(sessions.read(), bursts, since=min(days))
                     sessions.upsert(_merge(bursts.unionByName(neighbours)), neighbours, batch_id)
                 seen.upsert(fresh)
 
@@ -78,7 +80,9 @@ def _bursts(edits: DataFrame) -> DataFrame:
     return spans.drop("period")
 
 
-def _within_reach(sessions: DataFrame, bursts: DataFrame) -> DataFrame:
+def _within_reach(sessions: DataFrame, bursts: DataFrame, since: date) -> DataFrame:
+    """The sessions that bursts from the day `since` on may join. Older files are not read."""
+    recent = sessions.where(F.col("session_end") >= instant(since) - interval(SESSION_GAP))
     reach = bursts.groupBy(F.col("user_id").alias("editor")).agg(
         (F.min("session_start") - interval(SESSION_GAP)).alias("earliest"),
         (F.max("session_end") + interval(SESSION_GAP)).alias("latest"),
@@ -88,7 +92,7 @@ def _within_reach(sessions: DataFrame, bursts: DataFrame) -> DataFrame:
         F.col("session_end") >= F.col("earliest"),
         F.col("session_start") <= F.col("latest"),
     ]
-    return sessions.join(reach, touches, "left_semi")
+    return recent.join(reach, touches, "left_semi")
 
 
 def _merge(spans: DataFrame) -> DataFrame:

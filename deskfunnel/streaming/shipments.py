@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from deskfunnel.functions.moves import enters_status, is_approval
 from deskfunnel.functions.times import interval, period_number, seconds_between
 from deskfunnel.operators.histories import order_history
-from deskfunnel.operators.keyed import may_match
 from deskfunnel.operators.skew import Salting
 from deskfunnel.schemas import DOUBLE, LONG, STORED_LOGS, TEXT, TIME, record, subset
 from deskfunnel.sources.manifests import TableSpec
@@ -58,8 +57,8 @@ class ApprovalShipments(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.table(SEEN_MOVES)
         with cached(batch):
-            nearby = seen.read(days_near(batch, SHIPPING_DEADLINE.days))
-            earlier = may_match(nearby, batch, ["order_id"]).join(batch, "id", "left_anti")
+            nearby = seen.look_up(batch, "order_id", days_near(batch, SHIPPING_DEADLINE.days))
+            earlier = nearby.join(batch, "id", "left_anti")
             known = earlier.unionByName(batch)
             salting = Salting(known, ["order_id"])
             of_new_approvals = self._pairs(batch, known, salting, "left")

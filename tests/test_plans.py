@@ -10,7 +10,7 @@ import pytest
 from deskfunnel.catalog import QUERIES
 from deskfunnel.config import DEFAULT_WINDOW, HUMAN
 from deskfunnel.operators.entries import latest_moves, screen_entries
-from deskfunnel.operators.keyed import may_match
+from deskfunnel.operators.lookup import may_match
 from deskfunnel.operators.report import build_report
 from deskfunnel.sources import inputs
 from deskfunnel.sources.pages import spread_pages
@@ -62,7 +62,7 @@ def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, sample_dir, plan
 
 def test_a_lookup_skips_the_files_outside_the_range_of_its_keys(spark):
     stored = materialize(spark.range(1000, numPartitions=10), "numbers")
-    found = may_match(stored, spark.range(850, 860), ["id"])
+    found = may_match(stored, spark.range(850, 860), "id")
     assert len(found.collect()) == 10
 
     final_plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
@@ -70,6 +70,15 @@ def test_a_lookup_skips_the_files_outside_the_range_of_its_keys(spark):
     assert scan.metrics().apply("numOutputRows").value() == 100
 
 
+def test_a_lookup_narrows_a_table_before_it_meets_the_journal(spark, sample_dir, plan_of):
+    users = Warehouse.temporary(spark, sample_dir).users
+    batch = frame(spark, "stored_users", [{"id": "7"}])
+    users.upsert(batch)
+
+    joins = re.findall(r"Join type: (\w+)", plan_of(users.look_up(batch, "id")))
+    assert joins[:2] == ["LeftSemi", "LeftAnti"]
+
+
 def test_a_large_input_loses_its_mass_copies_and_keeps_every_page(spark):
     landings = [log_page(number) for number in range(400)] + [log_page(7)] * 200
     splits = spark.sparkContext.defaultParallelism

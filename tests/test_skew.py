@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deskfunnel.operators import sequences, skew
-from deskfunnel.operators.keyed import may_match
+from deskfunnel.operators.lookup import may_match
 from deskfunnel.operators.sequences import SLICE, Sequences
 from tests.comparing import rows_of
 
@@ -90,7 +90,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, rows):
 
 def test_the_bloom_filter_keeps_every_match_and_little_else(rows):
     batch = rows.where("id % 10 = 0")
-    kept = may_match(rows, batch, ["id"])
+    kept = may_match(rows, batch, "id")
     assert batch.exceptAll(kept).isEmpty()
     assert kept.count() < 1.01 * batch.count()
-    assert may_match(rows, rows.where("id = 1"), ["key"]).count() == ROWS // 6
+    assert may_match(rows, rows.where("id = 1"), "key").count() == ROWS // 6
