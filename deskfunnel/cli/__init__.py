@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.errors import AnalysisException
 
@@ -27,7 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("deskfunnel").setLevel(logging.INFO)
     try:
-        options.action(Run(options))
+        with ExitStack() as cleanup:
+            options.action(Run(options, cleanup))
     except UsageError as error:
         parser.error(str(error))
     except (FileExistsError, FileNotFoundError, RejectedInputError) as error:

@@ -2,6 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date, timedelta
 from functools import cached_property
 from pathlib import Path
@@ -19,6 +20,7 @@ from deskfunnel.sources import json_pages, records
 from deskfunnel.sources.fetch import PageSource, function_source
 from deskfunnel.sources.inputs import FILES_PER_BATCH, read_table
 from deskfunnel.sources.pages import spread_pages
+from deskfunnel.sources.scratch import temporary_working_space
 from deskfunnel.sources.warehouse import Warehouse
 from deskfunnel.streaming.queries import STREAM_JOBS
 
@@ -84,8 +86,9 @@ def add_options(
 class Run:
     """One invocation. Spark starts only when a command first needs it."""
 
-    def __init__(self, options: Namespace):
+    def __init__(self, options: Namespace, cleanup: ExitStack):
         self.options = options
+        self._cleanup = cleanup
         settings, start, end = (vars(options).get(name) for name in ("settings", "start", "end"))
         if end and not start:
             raise UsageError("--end needs --start")
@@ -97,8 +100,10 @@ class Run:
 
     @cached_property
     def spark(self) -> SparkSession:
-        """The session that is running already, or a new one."""
-        return SparkSession.getActiveSession() or build_session()
+        """The session that is running already, or a new one, with this run's working space."""
+        spark = SparkSession.getActiveSession() or build_session()
+        self._cleanup.enter_context(temporary_working_space(spark))
+        return spark
 
     @cached_property
     def warehouse(self) -> Warehouse:

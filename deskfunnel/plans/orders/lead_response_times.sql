@@ -5,7 +5,7 @@ WITH creations AS (
     ${last_arrival}
 ),
 leads AS (
-    SELECT new_order.id::BIGINT AS order_id, min(made_at) AS opened_at
+    SELECT try_cast(new_order.id AS BIGINT) AS order_id, min(made_at) AS opened_at
     FROM creations WHERE regexp_full_match(new_order.id, '[0-9]{1,18}')
     GROUP BY 1
 ),

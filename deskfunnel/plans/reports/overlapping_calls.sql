@@ -1,4 +1,4 @@
--- Calls that touch or overlap form one busy spell, which lasts from its first start to its last end.
+-- Calls that overlap form one busy spell, which lasts from its first start to its last end.
 WITH calls AS (
     SELECT user_id, created_at::DATE AS log_date, id, duration,
            created_at - to_seconds(duration) AS started, created_at AS ended

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row can be a whole response, and 4,096 of those take hundreds of megabytes in one task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,0 +1,90 @@
+"""Dividing rows into one folder per day. A day is known by the text in its folder's name."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deskfunnel.sources.files import Folder
+
+# Every task writes a file for each day that it holds. Up to this many days per task, or files in
+# all, that is cheaper than shuffling the rows by day first.
+FEW_DAYS = 7
+FEW_FILES = 1000
+
+# The name that Spark gives to the folder of a null day.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
+# Dates or day names. None stands for the rows without a date.
+Days = Collection[date | str | None]
+
+
+def day_names(days: Days) -> set[str]:
+    """The names of the days."""
+    return {str(day or UNDATED) for day in days}
+
+
+def day_folder(folder: str, name: str) -> str:
+    """Where a write to `folder` puts the rows of the named day."""
+    return f"{folder}/day={name}"
+
+
+def days_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the days that a write to `folder` has put there."""
+    names = Folder(spark, folder).names()
+    return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+
+
+@dataclass(frozen=True)
+class DayLayout:
+    """Rows divided by a date or time column. Without a column, they are all undated."""
+
+    column: str | None
+
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The names of the days on which the rows are dated."""
+        if self.column is None:
+            return {UNDATED}
+        days = rows.select(self._day()).distinct().select(F.col("day").cast("string"))
+        return day_names([day for (day,) in days.collect()])
+
+    def on_days(self, days: Days | None) -> Column:
+        """Whether a row is dated on one of the days, where None stands for all; never null."""
+        if days is None:
+            return F.lit(True)
+        names = day_names(days)
+        with_undated = F.lit(UNDATED in names)
+        if self.column is None:
+            return with_undated
+        undated = F.isnull(self.column) & with_undated
+        dates = [F.lit(name).cast("date") for name in sorted(names - {UNDATED})]
+        if not dates:
+            return undated
+        # The range adds nothing to the list, but only the range reaches Parquet's statistics.
+        in_range = self._day().between(F.array_min(F.array(*dates)), F.array_max(F.array(*dates)))
+        return (undated | in_range) & F.coalesce(self._day().isin(*dates), with_undated)
+
+    def is_mixed(self, rows: DataFrame) -> bool:
+        """Whether writing the rows from the tasks that read them would scatter small files."""
+        if self.column is None:
+            return False
+        pieces = rows.select(F.spark_partition_id().alias("task"), self._day()).distinct()
+        files, tasks = pieces.agg(F.count("*"), F.count_distinct("task")).first()
+        return files > max(FEW_FILES, FEW_DAYS * tasks)
+
+    def write(self, rows: DataFrame, folder: str, regroup: bool) -> list[str]:
+        """Write the rows to a new folder, shuffled by day if `regroup`, and name their days."""
+        if self.column is None:
+            rows.write.parquet(day_folder(folder, UNDATED))
+            return [UNDATED]
+        dated = rows.select("*", self._day())
+        if regroup:
+            # Rebalancing joins small days into one task and splits a large day over many.
+            dated = dated.hint("rebalance", "day")
+        dated.write.partitionBy("day").parquet(folder)
+        return days_in(rows.sparkSession, folder)
+
+    def _day(self) -> Column:
+        return F.col(self.column).cast("date").alias("day")

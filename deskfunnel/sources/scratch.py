@@ -1,7 +1,7 @@
 """Working space that every executor can reach and that outlives any of them.
 
 It lies in the folder named by `spark.checkpoint.dir`, under `deskfunnel-<application id>`.
-Results are read from it lazily, so it can be expired once the application has ended.
+Results are read from it lazily, so they stay there unless `temporary_working_space` is used.
 """
 
 from collections.abc import Iterator
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskfunnel.sources.files import Folder
 
+# Kept in the session's settings, because those are passed on to the sessions of its streams.
+_CURRENT_SPACE = "deskfunnel.workingSpace"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared working space that nothing has used yet."""
@@ -37,6 +40,21 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _through_files(rows, path)
 
 
+@contextmanager
+def temporary_working_space(spark: SparkSession) -> Iterator[None]:
+    """Give the block a working space of its own, and remove it afterwards.
+
+    Results that are still unwritten at the end of the block can no longer be read.
+    """
+    with Folder(spark, _working_space(spark)).temporary_child("run") as path:
+        outer = spark.conf.get(_CURRENT_SPACE, "")
+        spark.conf.set(_CURRENT_SPACE, path)
+        try:
+            yield
+        finally:
+            spark.conf.set(_CURRENT_SPACE, outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during the block. Lost parts are recomputed from the source."""
@@ -52,6 +70,8 @@ def _through_files(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _working_space(spark: SparkSession) -> str:
+    if current := spark.conf.get(_CURRENT_SPACE, None):
+        return current
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:

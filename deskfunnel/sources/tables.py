@@ -13,34 +13,24 @@ Batch jobs `merge`, which rewrites the days that change and leaves plain files b
 Nothing is ever deleted, and a table takes one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import replace
-from datetime import date
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from deskfunnel.operators.keyed import join_on_keys, keep_latest, upserted
 from deskfunnel.operators.lookup import KeyFilter, in_key_range
 from deskfunnel.schemas import BOOLEAN, LONG, record
+from deskfunnel.sources.days import FEW_DAYS, DayLayout, Days, day_folder, day_names, days_in
 from deskfunnel.sources.files import Folder
 from deskfunnel.sources.manifests import Manifest, Manifests, TableSpec
 
 # Reads pay for a join while the journal holds anything, so it is settled at this many upserts.
 JOURNAL_LIMIT = 16
-# Every task writes a file for each day that it holds. Up to this many days per task, or files in
-# all, that is cheaper than shuffling the rows by day first.
-FEW_DAYS = 7
-FEW_FILES = 1000
 
-# The name that Spark gives to the folder of a null day.
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
-
-# Dates, or their text as in a folder's name. None stands for the rows without a date.
-Days = Collection[date | str | None]
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -55,6 +45,8 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
+        self._layout = DayLayout(spec.dated_by)
+        self._journal_schema = record(spec.schema, _kept=BOOLEAN, _version=LONG)
         self._manifests = Manifests(spark, path)
 
     def exists(self) -> bool:
@@ -78,7 +70,7 @@ class Table:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they are now, of all days or of some; later changes do not affect them."""
-        return self._rows(self._existing(), None if days is None else _day_names(days))
+        return self._rows(self._existing(), days)
 
     def look_up(self, batch: DataFrame, key: str, days: Days | None = None) -> DataFrame:
         """All rows that have the `key` of a row of `batch`, plus all rows of a few other keys.
@@ -88,8 +80,7 @@ class Table:
         manifest = self._existing()
         if manifest.is_empty():
             return self.read()
-        names = None if days is None else _day_names(days)
-        return self._rows(manifest, names, narrow=KeyFilter(batch, key))
+        return self._rows(manifest, days, narrow=KeyFilter(batch, key))
 
     def days_touched_by(self, rows: DataFrame) -> set[str]:
         """The days on which `rows` are dated, and those that hold a row with one of their keys."""
@@ -103,7 +94,7 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Replace the content of `days` by the `rows` that are dated on them."""
-        chosen = self._on_days(_day_names(days))
+        chosen = self._layout.on_days(days)
         self.rewrite(lambda stored: stored.where(~chosen).unionByName(rows.where(chosen)), days)
 
     def merge(self, rows: DataFrame) -> None:
@@ -116,7 +107,7 @@ class Table:
 
     def update(self, change: Change, days: Days | None = None) -> None:
         """`rewrite` for a change that works row by row, which normally needs no shuffle."""
-        self.rewrite(change, days, regroup=self._mixes_days(self.read(days)))
+        self.rewrite(change, days, regroup=self._layout.is_mixed(self.read(days)))
 
     def rewrite(self, change: Change, days: Days | None = None, regroup: bool = True) -> None:
         """Pass `days`, or the whole table, through `change`, settling the journal on the way.
@@ -129,7 +120,7 @@ class Table:
             written = self._write(change(self._rows(manifest, None)), regroup)
             self._manifests.commit(replace(manifest, adopted=None, days=written, journal=[]))
             return
-        names = _day_names(days) | self._journal_days(manifest)
+        names = day_names(days) | self._journal_days(manifest)
         changed = change(self._rows(manifest, names))
         written = self._write(changed, regroup and len(names) > FEW_DAYS)
         if strays := written.keys() - names:
@@ -151,7 +142,7 @@ class Table:
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(manifest.version))
         write = uuid4().hex
-        changes.to(self._journal_schema()).write.parquet(self._folder(write))
+        changes.to(self._journal_schema).write.parquet(self._folder(write))
         journal = [*manifest.journal, write]
         self._manifests.commit(replace(manifest, journal=journal, batch_id=batch_id))
         if len(journal) >= JOURNAL_LIMIT:
@@ -170,35 +161,37 @@ class Table:
         manifest = self._existing()
         unused = []
         for write in set(Folder(self.spark, self._folder("")).names()) - set(manifest.journal):
+            folder = self._folder(write)
             if write in manifest.days.values():
-                old = [day for day in self._days_in(write) if manifest.days.get(day) != write]
-                unused += [self._day_folder(write, day) for day in old]
+                days = days_in(self.spark, folder)
+                unused += [day_folder(folder, day) for day in days if manifest.days[day] != write]
             else:
-                unused.append(self._folder(write))
+                unused.append(folder)
         return sorted(unused)
 
     def _rows(
-        self, manifest: Manifest, names: set[str] | None, narrow: Change = _unchanged
+        self, manifest: Manifest, days: Days | None, narrow: Change = _unchanged
     ) -> DataFrame:
-        settled = narrow(self._settled(manifest, names))
+        settled = narrow(self._settled(manifest, days))
         if not manifest.journal:
             return settled
         changes = newest = self._journal(manifest)
         if len(manifest.journal) > 1:
             newest = keep_latest(changes, self.spec.keys, F.struct("_version", "_kept"))
-        added = newest.where(F.col("_kept") & self._on_days(names)).select(*settled.columns)
+        added = newest.where(F.col("_kept") & self._layout.on_days(days)).select(*settled.columns)
         return join_on_keys(settled, changes, self.spec.keys, "left_anti").union(narrow(added))
 
-    def _settled(self, manifest: Manifest, names: set[str] | None) -> DataFrame:
+    def _settled(self, manifest: Manifest, days: Days | None) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema)
+        names = manifest.days if days is None else day_names(days)
         folders = [
-            self._day_folder(write, name)
+            day_folder(self._folder(write), name)
             for name, write in manifest.days.items()
-            if write and (names is None or name in names)
+            if write and name in names
         ]
         parts = [reader.parquet(*folders)] if folders else []
         if manifest.adopted:
-            wanted = self._on_days(names) & ~self._on_days(manifest.days)
+            wanted = self._layout.on_days(days) & ~self._layout.on_days(manifest.days)
             parts.append(reader.parquet(manifest.adopted).where(wanted).to(self.spec.schema))
         if not parts:
             return self.spark.createDataFrame([], self.spec.schema).limit(0)
@@ -206,10 +199,7 @@ class Table:
 
     def _journal(self, manifest: Manifest) -> DataFrame:
         folders = [self._folder(write) for write in manifest.journal]
-        return self.spark.read.schema(self._journal_schema()).parquet(*folders)
-
-    def _journal_schema(self) -> StructType:
-        return record(self.spec.schema, _kept=BOOLEAN, _version=LONG)
+        return self.spark.read.schema(self._journal_schema).parquet(*folders)
 
     def _journal_days(self, manifest: Manifest) -> set[str]:
         if not manifest.journal:
@@ -218,63 +208,21 @@ class Table:
         return self._days_touched(self._settled(manifest, None), changes, changes.where("_kept"))
 
     def _days_touched(self, stored: DataFrame, changed: DataFrame, added: DataFrame) -> set[str]:
+        keys, gaining = self.spec.keys, self._layout.days_of(added)
         if self.spec.dated_by is None:
-            return {_UNDATED}
-        keys, gaining = self.spec.keys, self._days_of(added)
+            return gaining
         # A correction may move a row to another day, so the keys of the others are searched too.
-        others = stored.where(in_key_range(changed, keys[0]) & ~self._on_days(gaining))
-        return gaining | self._days_of(join_on_keys(others, changed, keys, "left_semi"))
-
-    def _mixes_days(self, rows: DataFrame) -> bool:
-        """Whether writing the rows from the tasks that read them would scatter small files."""
-        if self.spec.dated_by is None:
-            return False
-        pieces = rows.select(F.spark_partition_id().alias("task"), self._day()).distinct()
-        files, tasks = pieces.agg(F.count("*"), F.count_distinct("task")).first()
-        return files > max(FEW_FILES, FEW_DAYS * tasks)
+        others = stored.where(in_key_range(changed, keys[0]) & ~self._layout.on_days(gaining))
+        return gaining | self._layout.days_of(join_on_keys(others, changed, keys, "left_semi"))
 
     def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
         write = uuid4().hex
-        rows = rows.to(self.spec.schema)
-        if self.spec.dated_by is None:
-            rows.write.parquet(self._day_folder(write, _UNDATED))
-            return {_UNDATED: write}
-        dated = rows.withColumn("day", self._day())
-        if regroup:
-            # Rebalancing joins small days into one task and splits a large day over many.
-            dated = dated.hint("rebalance", "day")
-        dated.write.partitionBy("day").parquet(self._folder(write))
-        return dict.fromkeys(self._days_in(write), write)
-
-    def _day(self) -> Column:
-        return F.col(self.spec.dated_by).cast("date")
-
-    def _days_of(self, rows: DataFrame) -> set[str]:
-        days = rows.select(self._day().alias("day")).distinct().select(F.col("day").cast("string"))
-        return _day_names([day for (day,) in days.collect()])
-
-    def _on_days(self, names: Collection[str] | None) -> Column:
-        if names is None or self.spec.dated_by is None:
-            return F.lit(names is None or _UNDATED in names)
-        day, with_undated = self._day(), F.lit(_UNDATED in names)
-        undated = F.isnull(self.spec.dated_by) & with_undated
-        dates = [F.lit(name).cast("date") for name in names if name != _UNDATED]
-        if not dates:
-            return undated
-        # The range adds nothing to the list, but only the range reaches Parquet's statistics.
-        in_range = day.between(F.array_min(F.array(*dates)), F.array_max(F.array(*dates)))
-        return (undated | in_range) & F.coalesce(day.isin(*dates), with_undated)
+        days = self._layout.write(rows.to(self.spec.schema), self._folder(write), regroup)
+        return dict.fromkeys(days, write)
 
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/{write}"
 
-    def _day_folder(self, write: str, name: str) -> str:
-        return f"{self._folder(write)}/day={name}"
-
-    def _days_in(self, write: str) -> list[str]:
-        names = Folder(self.spark, self._folder(write)).names()
-        return [name.removeprefix("day=") for name in names if name.startswith("day=")]
-
     def _existing(self) -> Manifest:
         manifest = self._manifests.newest()
         if manifest is None:
@@ -283,7 +231,3 @@ class Table:
 
     def _current(self) -> Manifest:
         return self._manifests.newest() or Manifest(self.spec)
-
-
-def _day_names(days: Days) -> set[str]:
-    return {str(day or _UNDATED) for day in days}

@@ -1,12 +1,14 @@
 """The command line, from arguments to files."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
 from deskfunnel.catalog import QUERIES
 from deskfunnel.cli import main
 from deskfunnel.cli.analyses import ANALYSES
+from deskfunnel.cli.commands import COMMANDS
 from deskfunnel.operators.report import REPORT_LABELS
 from tests.builders import entry, log_body, person, user_body
 from tests.comparing import assert_matches_spec, rows_of
@@ -102,6 +104,17 @@ def test_a_trained_model_scores_a_later_day(spark, run, tmp_path):
     assert {row.at.day for row in spark.read.parquet(f"{tmp_path}/scores").collect()} == {12}
 
 
+@pytest.mark.parametrize("name", ["status_catalog", "stream_agent_kpis"])
+def test_a_run_leaves_its_result_and_no_working_files(spark, awkward_dir, tmp_path, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+
+    main(f"query {name} --data {awkward_dir} --out {tmp_path}/result".split())
+
+    assert set(shared.rglob("*.parquet")) == before
+    assert_matches_spec(spark.read.parquet(f"{tmp_path}/result"), name, awkward_dir)
+
+
 def test_a_named_query_takes_other_dates(spark, awkward_dir, tmp_path):
     line = f"query filter_fetch_window --data {awkward_dir} --start 2024-09-03 --out {tmp_path}/r"
     main(line.split())
@@ -135,3 +148,9 @@ def test_every_query_is_listed_with_a_one_line_description(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_readme_names_every_command_and_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    jobs = [name for name, query in QUERIES.items() if ".steps." not in query.__module__]
+    assert [name for name in [*COMMANDS, *jobs] if name not in readme] == []

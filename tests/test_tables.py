@@ -105,7 +105,7 @@ def test_one_day_is_written_by_many_tasks(spark, table):
 def test_an_update_shuffles_only_rows_whose_files_mix_many_days(
     spark, table, tmp_path, monkeypatch, day_number, files
 ):
-    monkeypatch.setattr(tables, "FEW_FILES", 0)
+    monkeypatch.setattr("deskfunnel.sources.days.FEW_FILES", 0)
     day = F.date_add(F.lit(MONDAY), F.expr(day_number).cast("int"))
     rows = spark.range(400, numPartitions=4).toDF("key").withColumn("on", day)
     rows.write.parquet(str(tmp_path / "adopted"))
