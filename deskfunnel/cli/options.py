@@ -1,6 +1,6 @@
 """The options that commands share, and the objects that they stand for."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import date, timedelta
@@ -24,6 +24,13 @@ from deskfunnel.sources.scratch import temporary_working_space
 from deskfunnel.sources.warehouse import Warehouse
 from deskfunnel.streaming.queries import STREAM_JOBS
 
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise ArgumentTypeError(f"{text} is not a positive whole number")
+    return int(text)
+
+
 _OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "see the list command"},
     "analysis": {"choices": ANALYSES, "metavar": "ANALYSIS", "help": "one of %(choices)s"},
@@ -42,7 +49,7 @@ _OPTIONS = {
         "help": "a table of bodies (default), or one response per line or per file",
     },
     "--source": {"help": "your function that answers one request, as MODULE:FUNCTION"},
-    "--connections": {"type": int, "default": 8, "help": "requests under way at once"},
+    "--connections": {"type": _positive, "default": 8, "help": "requests under way at once"},
     "--landing": {"help": "folder for the responses"},
     "--start": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "--end": {"type": date.fromisoformat, "help": "closing midnight; default: the day after start"},
@@ -50,13 +57,13 @@ _OPTIONS = {
     "--settings": {"type": Path, "help": "JSON file with status codes and units"},
     "--out": {"help": "new folder to write the whole result to"},
     "--out-format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
-    "--rows": {"type": int, "default": 100, "help": "rows to show if there is no --out"},
+    "--rows": {"type": _positive, "default": 100, "help": "rows to show if there is no --out"},
     "--adopt-logs": {"help": "existing Parquet log to start from, without copying it"},
     "--adopt-users": {"help": "existing Parquet directory to start from, without copying it"},
     "--every": {"help": "keep watching at this interval, such as '1 minute'"},
-    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
-    "--page": {"type": int, "default": 1},
-    "--page-size": {"type": int, "default": PAGE_SIZE},
+    "--files-per-batch": {"type": _positive, "default": FILES_PER_BATCH},
+    "--page": {"type": _positive, "default": 1},
+    "--page-size": {"type": _positive, "default": PAGE_SIZE},
     "--model": {"help": "folder of the saved model"},
 }
 
@@ -132,7 +139,7 @@ class Run:
     def entries(self) -> DataFrame:
         """The audit entries of `--feed` or `--log-pages`."""
         if self.options.feed is None:
-            return records.entries_from_pages(self.log_pages())
+            return records.entries_from_pages(self.log_pages(), self.window)
         return records.entries_from_feed(read_table(self.spark, self.options.feed, "order_changes"))
 
     def user_records(self) -> DataFrame:

@@ -10,9 +10,10 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskfunnel.config import DateWindow
 from deskfunnel.functions.carts import category_ids
 from deskfunnel.functions.ids import is_numeric
-from deskfunnel.functions.times import parse_time
+from deskfunnel.functions.times import in_fetch_window, instant, parse_time
 
 # The log columns that are delivered as text and stored as numbers.
 NUMBER_COLUMNS = ("user_id", "order_id", "old_status_id", "new_status_id")
@@ -40,6 +41,19 @@ def is_identifiable() -> Column:
     return F.col("id").isNotNull() & entry_time().isNotNull()
 
 
+def is_made_in(window: DateWindow) -> Column:
+    """Whether the entry has a valid time from the window's first midnight through its last."""
+    return _sorts_into(window) & entry_time().isNotNull()
+
+
+def may_be_made_in(window: DateWindow) -> Column:
+    """Whether the entry's time reads as in the window, or is invalid and came after it began."""
+    recent = F.col("arrival.at") >= instant(window.start)
+    inside_or_invalid = F.coalesce(in_fetch_window(entry_time(), window), F.lit(True))
+    # The first half holds only plain comparisons, so it reaches Parquet's statistics.
+    return (_sorts_into(window) | recent) & inside_or_invalid
+
+
 def changes_status() -> Column:
     """Whether the two status ids differ as text. Null differs from every id and equals null."""
     return ~F.col("old_order.status.id").eqNullSafe(F.col("new_order.status.id"))
@@ -75,6 +89,11 @@ def user_fault() -> Column:
     return F.when(F.isnull("id"), "no_id").when(incomplete, "missing_field")
 
 
+def _sorts_into(window: DateWindow) -> Column:
+    """Valid times sort as text, so the window can be tested without parsing them."""
+    return F.col("created_at").between(f"{window.start} 00:00:00", f"{window.end} 00:00:00")
+
+
 def _has_hole(order: Column) -> Column:
     # Looking for a value that was just removed gives null only if the list is null or holds one.
     categories_unknown = F.array_contains(F.array_remove(category_ids(order), ""), "").isNull()

@@ -16,13 +16,15 @@ from deskfunnel.functions.entries import (
     entry_time,
     first_responsible,
     is_identifiable,
+    is_made_in,
     is_order_update,
     lacks_field,
+    may_be_made_in,
     may_change_status,
 )
 from deskfunnel.functions.ids import to_number
 from deskfunnel.functions.moves import LOG_ORDER
-from deskfunnel.functions.times import in_fetch_window, in_update_window
+from deskfunnel.functions.times import in_update_window
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.schemas import ENTRY_KEYS
 from deskfunnel.sources.records import ENVELOPE, with_verdict
@@ -44,7 +46,7 @@ def filter_performers(rows: DataFrame, performer_types: Sequence[str] | None) ->
 
 def filter_fetch_window(entries: DataFrame, window: DateWindow) -> DataFrame:
     """The entries made from the window's first midnight through its last."""
-    return entries.where(in_fetch_window(entry_time(), window))
+    return entries.where(is_made_in(window))
 
 
 def filter_status_changed(entries: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def screen_entries(
     """
     concerned = is_order_update() & may_change_status()
     if window is not None:
-        concerned &= F.coalesce(in_fetch_window(entry_time(), window), F.lit(True))
+        concerned &= may_be_made_in(window)
     relevant = filter_performers(entries, performer_types).where(
         (F.col("entity_type") == "Order") & (F.col("failure").isNotNull() | concerned)
     )

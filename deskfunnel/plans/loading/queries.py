@@ -42,7 +42,8 @@ def load_user_changes(
 ) -> DataFrame:
     """The log after adding one day's human status changes from landed pages."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    logs.load_user_changes(warehouse, entries_from_pages(inputs.log_pages(spark, data_dir)), window)
+    entries = entries_from_pages(inputs.log_pages(spark, data_dir), window)
+    logs.load_user_changes(warehouse, entries, window)
     return warehouse.read_logs()
 
 
@@ -51,7 +52,7 @@ def load_trigger_changes(
 ) -> DataFrame:
     """The log after adding one day's automated status changes and crediting that day."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    entries = entries_from_pages(inputs.log_pages(spark, data_dir))
+    entries = entries_from_pages(inputs.log_pages(spark, data_dir), window)
     logs.load_trigger_changes(warehouse, entries, window)
     return warehouse.read_logs()
 

@@ -34,7 +34,7 @@ def refresh_and_report(
 ) -> DataFrame:
     """Rebuild the log from the window's human changes, refresh the directory and report."""
     sync_users(warehouse, users_from_pages(filter_active_users(user_pages)), strict)
-    rebuild_logs(warehouse, entries_from_pages(log_pages), window, strict)
+    rebuild_logs(warehouse, entries_from_pages(log_pages, window), window, strict)
     return write_report(warehouse, funnel)
 
 
@@ -51,7 +51,7 @@ def daily_load_and_report(
     Unlike `refresh_and_report` it keeps the log's history and reports on all of it. Every stage is
     repeatable, so after a stop the run is simply started again.
     """
-    entries = entries_from_pages(log_pages)
+    entries = entries_from_pages(log_pages, window)
     sync_users(warehouse, users_from_pages(filter_active_users(user_pages)), strict)
     load_user_changes(warehouse, entries, window, strict, settle=False)
     load_trigger_changes(warehouse, entries, window, strict)

@@ -8,10 +8,11 @@ from deskfunnel.functions.entries import (
     entry_time,
     is_identifiable,
     is_order_update,
+    may_be_made_in,
     may_change_status,
 )
 from deskfunnel.functions.moves import log_date
-from deskfunnel.functions.times import in_fetch_window, seconds_between
+from deskfunnel.functions.times import seconds_between
 from deskfunnel.operators.entries import latest_moves, select_nested_fields
 from deskfunnel.operators.lookup import may_match
 from deskfunnel.operators.quantiles import percentile, ranked_histogram
@@ -29,7 +30,7 @@ def delivery_fates(entries: DataFrame, window: DateWindow) -> DataFrame:
         F.when(~is_order_update().eqNullSafe(True), "no_order_update")
         .when(~F.col("performer_type").isin(*BOTH_FEEDS).eqNullSafe(True), "other_performer")
         .when(~may_change_status(), "status_unchanged")
-        .when(~in_fetch_window(entry_time(), window), "outside_window")
+        .when(~may_be_made_in(window).eqNullSafe(True), "outside_window")
     )
     carried = "performer_type", "arrival.source_id", passed_over.alias("passed_over")
     fate = F.coalesce("passed_over", "fault", F.lit("loaded")).alias("fate")

@@ -6,14 +6,17 @@ be read.
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from deskfunnel import schemas
-from deskfunnel.config import PAGE_SIZE
+from deskfunnel.config import PAGE_SIZE, DateWindow
 from deskfunnel.functions.columns import computed_once
+from deskfunnel.functions.times import instant
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.operators.skew import find_hot_keys
 from deskfunnel.schemas import BOOLEAN, TEXT, record
@@ -23,6 +26,10 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# How the JSON escapes of the characters in a time begin: digits, dash, colon and space.
+_TIME_ESCAPES = ("\\u002", "\\u003")
+# A window of more days than this is searched for by its months.
+_MOST_DATES_SEARCHED = 7
 
 
 @dataclass(frozen=True)
@@ -67,6 +74,22 @@ def spread_pages(scan: DataFrame) -> DataFrame:
     return hot.ordinary_rows(scan).union(hot.hot_rows(scan).distinct())
 
 
+def pages_for_window(log_pages: DataFrame, window: DateWindow) -> DataFrame:
+    """The pages that were requested for the window, or may hold an entry that was made in it.
+
+    Entries stray into the pages of other days, so those cannot simply be left out. But searching
+    a body for the window's dates misses none of them, and costs far less than parsing it.
+    """
+    dates = set(map(str, window.days()))
+    if len(dates) > _MOST_DATES_SEARCHED:
+        dates = {text[: len("yyyy-MM-")] for text in dates}
+    clues = [*sorted(dates), f"{window.end} 00:00:00", *_TIME_ESCAPES]
+    earlier = F.col("end_date") <= instant(window.start)
+    later = F.col("start_date") >= instant(window.end)
+    requested = ~(earlier | later).eqNullSafe(True)
+    return log_pages.where(reduce(or_, map(F.col("body").contains, clues), requested))
+
+
 def parse_pages(pages: DataFrame, page_format: PageFormat) -> DataFrame:
     """Add the decoded `content` of each good page and the `failure` of each other one."""
     parsed = pages.select("*", computed_once(_parse_body(page_format), "parsed"))

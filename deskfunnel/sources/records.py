@@ -10,13 +10,16 @@ Besides the record's own columns, each frame has:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskfunnel.sources.pages import LOG_PAGE, USER_PAGE, records_and_failures
+from deskfunnel.config import DateWindow
+from deskfunnel.sources.pages import LOG_PAGE, USER_PAGE, pages_for_window, records_and_failures
 
 ENVELOPE = ("source", "arrival", "failure", "failed_body")
 
 
-def entries_from_pages(log_pages: DataFrame) -> DataFrame:
-    """The audit entries of landed responses."""
+def entries_from_pages(log_pages: DataFrame, window: DateWindow | None = None) -> DataFrame:
+    """The audit entries of landed responses; with a window, only of those that may concern it."""
+    if window is not None:
+        log_pages = pages_for_window(log_pages, window)
     return records_and_failures(log_pages, LOG_PAGE).withColumn("source", F.lit("log_pages"))
 
 

@@ -13,7 +13,17 @@ from deskfunnel.plans.reports import daily
 from deskfunnel.sources import inputs
 from deskfunnel.sources.quarantine import RejectedInputError
 from deskfunnel.sources.records import entries_from_feed, entries_from_pages, users_from_pages
-from tests.builders import NEXT_MORNING, delivery, entry, frame, log_page, move, person, user_page
+from tests.builders import (
+    NEXT_MORNING,
+    delivery,
+    entry,
+    frame,
+    log_body,
+    log_page,
+    move,
+    person,
+    user_page,
+)
 from tests.comparing import assert_matches_spec, rows_of
 from tests.faults import InjectedStop, stop_at_commit
 
@@ -68,6 +78,34 @@ def test_only_input_that_concerns_the_load_is_quarantined_and_only_once(spark, w
     assert payloads[2] == "<html>"
 
 
+@pytest.mark.parametrize("start", [date(2024, 9, 12), date(2024, 8, 20)])
+def test_pages_of_other_days_are_parsed_only_if_they_may_hold_an_entry(spark, warehouse, start):
+    # The escaped dashes are made up for the test; they read as an ordinary time.
+    escaped = log_body([entry("escaped")]).replace("-", "\\u002D")
+    july = {"start_date": date(2024, 7, 1), "end_date": date(2024, 7, 2)}
+    pages = [
+        log_page(1, [entry("stray")], **july),
+        log_page(2, [entry("midnight", createdAt="2024-09-13 00:00:00")], **july),
+        log_page(3, body=escaped, **july),
+        log_page(4, http_status=502, body="<html>", **july),
+        log_page(5, http_status=502, body=None),
+    ]
+    window = DateWindow(start, date(2024, 9, 13))
+    entries = entries_from_pages(frame(spark, "log_pages", pages), window)
+    logs.load_user_changes(warehouse, entries, window)
+
+    assert rows_of(warehouse.read_logs().select("id")) == [("escaped",), ("midnight",), ("stray",)]
+    assert quarantined(warehouse) == [(5, 0, "http_error")]
+
+
+def test_an_undated_entry_from_long_ago_does_not_stop_a_strict_load(spark, warehouse):
+    long_ago = NEXT_MORNING - timedelta(days=30)
+    stale = delivery(1, entry("undated", createdAt=None), received_at=long_ago)
+    entries = fed(spark, stale, delivery(2, entry("good")))
+    logs.load_user_changes(warehouse, entries, DEFAULT_WINDOW, strict=True)
+    assert rows_of(warehouse.read_logs().select("id")) == [("good",)]
+
+
 @pytest.mark.parametrize("job", [logs.rebuild_logs, logs.load_user_changes, logs.backfill_logs])
 def test_a_strict_load_names_the_offender_and_keeps_the_old_log(spark, warehouse, job):
     warehouse.logs.replace(frame(spark, "stored_logs", [move("old", 4, 3)]))

@@ -53,6 +53,11 @@ def test_a_load_parses_only_its_own_pages_and_each_once(spark, sample_dir, plan_
     assert "EqualTo(performer_type,User)" in plan and "Python" not in plan
 
 
+def test_the_window_of_a_load_reaches_the_scan_of_the_feed(spark, sample_dir, plan_of):
+    plan = plan_of(screen_entries(inputs.feed_entries(spark, sample_dir), [HUMAN], DEFAULT_WINDOW))
+    assert "Or(And(GreaterThanOrEqual(created_at,2024-09-12 00:00:00)" in plan
+
+
 def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(latest_moves(inputs.feed_entries(spark, sample_dir)).select("id", "user_id"))
 
