@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from deskfunnel.functions.columns import computed_once
 from deskfunnel.operators.keyed import join_on_keys
 from deskfunnel.operators.skew import find_hot_keys
 
@@ -120,7 +121,10 @@ class Sequences:
             further = F.col(SLICE) + (1 << bit)
             reached = F.try_element_at("_cuts", further) <= F.struct(*self._order)
             rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return rows.drop("_cuts")
+        # Each step uses the last one three times. An optimizer rule that traced the slice back
+        # through all of them would build an expression of exponential size.
+        others = [name for name in rows.columns if name not in (SLICE, "_cuts")]
+        return rows.select(*others, computed_once(F.col(SLICE), SLICE))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan."""

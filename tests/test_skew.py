@@ -1,5 +1,7 @@
 """The operators that split hot keys give what their plain counterparts give, and do split."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -64,6 +66,17 @@ def test_sliced_scans_equal_plain_windows(rows):
     assert plain.exceptAll(scanned).isEmpty()
 
 
+def test_a_key_with_thousands_of_slices_is_planned_quickly(rows, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_RATE", 1.0)
+    numbered = Sequences(rows, ["key"], ORDER).scan(rows, place=sequences.running_sum(F.lit(1)))
+
+    started = time.monotonic()
+    numbered.explain()
+
+    assert time.monotonic() - started < 10
+    assert numbered.where("key = 7 AND place = id DIV 3 + 1").count() == ROWS // 3
+
+
 def test_steps_give_the_same_with_and_without_hot_keys(rows, monkeypatch):
     steps = [
         {"first_rare": F.min("rare")},
