@@ -45,7 +45,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         ranks = materialize(_add_inflow(ranks, links.join(_senders(ranks), "source")), "ranks")
         links = materialize(_square(links), "links")
         passes //= 2
-    ranks = _iterate(ranks, links, passes)
+    ranks = _iterate(ranks, links, passes, tolerance)
 
     score = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
     return nodes.join(ranks.select("node", score.alias("score")), "node")
@@ -69,20 +69,28 @@ def _square(links: DataFrame) -> DataFrame:
     return paths.groupBy("source", "target").agg(share.alias("share"))
 
 
-def _iterate(base: DataFrame, links: DataFrame, passes: int) -> DataFrame:
-    """Apply x = base + links · x the given number of times."""
+def _iterate(base: DataFrame, links: DataFrame, passes: int, tolerance: float) -> DataFrame:
+    """Apply x = base + links · x the given number of times, or until no rank grows any more."""
     salting = Salting(links, ["source"])
     ranks = base
     # Partitioned once and cached, the links stay in place while the ranks travel to them.
     with cached(salting.scatter(links, "target").repartition(*salting.join_keys)) as placed:
-        for remaining in reversed(range(passes)):
-            senders = salting.replicate(_senders(ranks)).hint("shuffle_hash")
-            ranks = _add_inflow(base, placed.join(senders, salting.join_keys))
-            if remaining % _PASSES_BETWEEN_WRITES == 0:
-                ranks = materialize(ranks, "ranks")
+        for remaining in range(passes, 0, -_PASSES_BETWEEN_WRITES):
+            before = ranks
+            for _ in range(min(remaining, _PASSES_BETWEEN_WRITES)):
+                senders = salting.replicate(_senders(ranks)).hint("shuffle_hash")
+                ranks = _add_inflow(base, placed.join(senders, salting.join_keys))
+            ranks = materialize(ranks, "ranks")
+            if _largest_growth(before, ranks) <= tolerance:
+                break
     return ranks
 
 
+def _largest_growth(before: DataFrame, after: DataFrame) -> float:
+    paired = after.join(before.toDF("node", "was"), "node")
+    return paired.agg(F.max(F.col("rank") / F.col("was") - 1)).first()[0]
+
+
 def _senders(ranks: DataFrame) -> DataFrame:
     return ranks.withColumnRenamed("node", "source")
 

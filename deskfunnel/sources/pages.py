@@ -66,7 +66,8 @@ def spread_pages(scan: DataFrame) -> DataFrame:
     large input a page that landed very often is reduced to one copy.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() <= cores:
+    busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+    if 2 * busy_tasks <= cores:
         return scan.repartition(cores)
     hot = find_hot_keys(scan, ["page_id"], weight=PAGE_SIZE)
     if hot is None:
