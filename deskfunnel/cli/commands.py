@@ -19,7 +19,6 @@ from deskfunnel.plans.models import forecast, outcomes
 from deskfunnel.plans.quality.landings import refetch_missing_pages
 from deskfunnel.plans.reports import daily
 from deskfunnel.sources import fetch
-from deskfunnel.sources.inputs import stream_table
 from deskfunnel.sources.scratch import materialize
 from deskfunnel.streaming.queries import STREAM_JOBS
 
@@ -43,6 +42,7 @@ _SCHEDULED = ["--warehouse", "--log-pages", "--user-pages", "--start"]
 _DATES = ["--start", "--end"]
 _LOADING = ["--page-format", "--strict"]
 _PAGING = ["--page", "--page-size"]
+_STREAMING = ["--page-format", "--every", "--files-per-batch"]
 _OUTPUT = ["--out", "--out-format", "--rows"]
 _REPORTING = ["--settings", *_OUTPUT]
 
@@ -176,12 +176,11 @@ def _export_feed(run: Run) -> None:
     paging.export_sorted_feed(run.entries(), run.options.out, run.options.page_size)
 
 
-@_command("stream", ["job", "--warehouse", "--data"], ["--every", "--files-per-batch", *_REPORTING])
+@_command("stream", ["job", "--warehouse", "--data"], [*_STREAMING, *_REPORTING])
 def _stream(run: Run) -> None:
     """Run a streaming job on the files that have landed since its last run."""
     job = STREAM_JOBS[run.options.job](run.warehouse, run.funnel)
-    stream = stream_table(run.spark, run.options.data, job.reads, run.options.files_per_batch)
-    run.deliver(job.run(stream, run.options.every))
+    run.deliver(job.run(run.stream(job.reads), run.options.every))
 
 
 @_command("analyse", ["analysis", "--warehouse"], [*_DATES, *_REPORTING])

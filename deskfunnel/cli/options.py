@@ -18,7 +18,7 @@ from deskfunnel.plans.models.outcomes import EXAMPLES
 from deskfunnel.session import build_session
 from deskfunnel.sources import json_pages, records
 from deskfunnel.sources.fetch import PageSource, function_source
-from deskfunnel.sources.inputs import FILES_PER_BATCH, read_table
+from deskfunnel.sources.inputs import FILES_PER_BATCH, read_table, stream_table
 from deskfunnel.sources.pages import spread_pages
 from deskfunnel.sources.scratch import temporary_working_space
 from deskfunnel.sources.warehouse import Warehouse
@@ -149,6 +149,16 @@ class Run:
         exports = read_table(self.spark, self.options.user_records, "user_records")
         return records.users_from_exports(exports)
 
+    def stream(self, name: str) -> DataFrame:
+        """The named table of `--data` as a stream. In a JSON format, `--data` holds the pages."""
+        path, form = self.options.data, self.options.page_format
+        files = self.options.files_per_batch
+        if form == "parquet":
+            return stream_table(self.spark, path, name, files)
+        if name != "log_pages":
+            raise UsageError(f"this job reads {name}, which must be Parquet")
+        return json_pages.stream_log_pages(self.spark, path, form == "json-files", files)
+
     def deliver(self, result: DataFrame) -> None:
         """Write a result to `--out`, or else show its first rows."""
         if self.options.out:

@@ -66,13 +66,17 @@ class DayLayout:
         in_range = self._day().between(F.array_min(F.array(*dates)), F.array_max(F.array(*dates)))
         return (undated | in_range) & F.coalesce(self._day().isin(*dates), with_undated)
 
-    def is_mixed(self, rows: DataFrame) -> bool:
-        """Whether writing the rows from the tasks that read them would scatter small files."""
+    def needs_regrouping(self, rows: DataFrame) -> bool:
+        """Whether writing the rows from the tasks that read them is worse than shuffling by day.
+
+        It is if that scatters small files, or leaves most cores idle.
+        """
         if self.column is None:
             return False
         pieces = rows.select(F.spark_partition_id().alias("task"), self._day()).distinct()
         files, tasks = pieces.agg(F.count("*"), F.count_distinct("task")).first()
-        return files > max(FEW_FILES, FEW_DAYS * tasks)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return files > max(FEW_FILES, FEW_DAYS * tasks) or 2 * tasks <= cores
 
     def write(self, rows: DataFrame, folder: str, regroup: bool) -> list[str]:
         """Write the rows to a new folder, shuffled by day if `regroup`, and name their days."""

@@ -13,24 +13,27 @@ from pyspark.sql import functions as F
 
 from deskfunnel import schemas
 from deskfunnel.schemas import ENTRY_KEYS, subset
+from deskfunnel.sources.inputs import FILES_PER_BATCH
 from deskfunnel.sources.pages import LOG_PAGE, USER_PAGE
 
 _DIGEST_BITS = 40
+_LOG_LINES = subset(schemas.LOG_PAGES, "body", *LOG_PAGE.page_columns)
 
 
 def read_log_pages(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """Audit-log responses. With `whole_files`, each file is one response and may span lines."""
-    schema = subset(schemas.LOG_PAGES, "body", *LOG_PAGE.page_columns)
-    lines = spark.read.schema(schema).text(path, wholetext=whole_files)
-    stated = F.get_json_object("body", "$.data.logsFetcher.pageInfo.pageNumber").try_cast("int")
-    pages = _landed(lines, F.coalesce(stated, F.lit(0))).withColumns(
-        {
-            "load_id": F.xxhash64(F.regexp_replace("_metadata.file_path", "[^/]*$", "")),
-            "start_date": F.lit(None),
-            "end_date": F.lit(None),
-        }
-    )
-    return pages.to(schemas.LOG_PAGES)
+    return _landed_log_pages(spark.read.schema(_LOG_LINES).text(path, wholetext=whole_files))
+
+
+def stream_log_pages(
+    spark: SparkSession,
+    path: str,
+    whole_files: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """`read_log_pages` as a stream that picks up the files as they land."""
+    reader = spark.readStream.schema(_LOG_LINES).option("maxFilesPerTrigger", files_per_batch)
+    return _landed_log_pages(reader.text(path, wholetext=whole_files))
 
 
 def read_user_pages(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
@@ -72,6 +75,18 @@ def write_log_pages(numbered: DataFrame, path: str, page_size: int) -> None:
     pages.select(body, *LOG_PAGE.page_columns).write.partitionBy(*LOG_PAGE.page_columns).text(path)
 
 
+def _landed_log_pages(lines: DataFrame) -> DataFrame:
+    stated = F.get_json_object("body", "$.data.logsFetcher.pageInfo.pageNumber").try_cast("int")
+    pages = _landed(lines, F.coalesce(stated, F.lit(0))).withColumns(
+        {
+            "load_id": F.xxhash64(F.regexp_replace("_metadata.file_path", "[^/]*$", "")),
+            "start_date": F.lit(None),
+            "end_date": F.lit(None),
+        }
+    )
+    return pages.to(schemas.LOG_PAGES)
+
+
 def _landed(lines: DataFrame, page_number: Column) -> DataFrame:
     digest = F.pmod(F.xxhash64("_metadata.file_path", "body"), F.lit(1 << _DIGEST_BITS))
     numbered = lines.withColumn("page_number", page_number)

@@ -107,7 +107,7 @@ class Table:
 
     def update(self, change: Change, days: Days | None = None) -> None:
         """`rewrite` for a change that works row by row, which normally needs no shuffle."""
-        self.rewrite(change, days, regroup=self._layout.is_mixed(self.read(days)))
+        self.rewrite(change, days, regroup=self._layout.needs_regrouping(self.read(days)))
 
     def rewrite(self, change: Change, days: Days | None = None, regroup: bool = True) -> None:
         """Pass `days`, or the whole table, through `change`, settling the journal on the way.

@@ -1,4 +1,4 @@
-"""The command line, from arguments to files."""
+"""The command line, from arguments to files. All input is made up for the tests."""
 
 import inspect
 from pathlib import Path
@@ -54,6 +54,17 @@ def test_a_refresh_from_json_files_prints_the_report(run, tmp_path, capsys):
     assert "Ср.чек" in printed and "Ёлка" in printed and "12.5" in printed
 
 
+def test_a_stream_of_json_pages_resumes_with_the_files_that_are_new(run, warehouse, tmp_path):
+    folder = tmp_path / "log" / "entity_type=Order" / "performer_type=User"
+    folder.mkdir(parents=True)
+    for number, ids in [(1, ["a", "b"]), (2, ["b", "c"])]:
+        entries = [entry(name, duration=number) for name in ids]
+        (folder / f"{number}.json").write_text(log_body(entries, pageNumber=number))
+        run(f"stream incremental_load --data {tmp_path}/log --page-format json-lines")
+
+    assert rows_of(warehouse.read_logs().select("id", "duration")) == [("a", 1), ("b", 2), ("c", 2)]
+
+
 def test_from_fetching_to_the_report(spark, run, warehouse, tmp_path):
     log, users, days = tmp_path / "log", tmp_path / "users", "--start 2024-09-11 --end 2024-09-13"
     main(f"fetch --source tests.flaky_crm:flaky --landing {log} {days}".split())

@@ -1,4 +1,4 @@
-"""How loads treat repeats, bad input and stops."""
+"""How loads treat repeats, bad input and stops. All input, broken pages too, is made up."""
 
 import json
 from datetime import date, timedelta

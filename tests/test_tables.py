@@ -101,20 +101,21 @@ def test_one_day_is_written_by_many_tasks(spark, table):
     assert len(table.read().inputFiles()) == 4
 
 
-@pytest.mark.parametrize(("day_number", "files"), [("key % 40", 40), ("key DIV 200", 4)])
+@pytest.mark.parametrize("mixed", [True, False])
 def test_an_update_shuffles_only_rows_whose_files_mix_many_days(
-    spark, table, tmp_path, monkeypatch, day_number, files
+    spark, table, tmp_path, monkeypatch, mixed
 ):
     monkeypatch.setattr("deskfunnel.sources.days.FEW_FILES", 0)
-    day = F.date_add(F.lit(MONDAY), F.expr(day_number).cast("int"))
-    rows = spark.range(400, numPartitions=4).toDF("key").withColumn("on", day)
+    tasks = spark.sparkContext.defaultParallelism
+    day = F.date_add(F.lit(MONDAY), F.expr("key % 40" if mixed else "key DIV 200").cast("int"))
+    rows = spark.range(100 * tasks, numPartitions=tasks).toDF("key").withColumn("on", day)
     rows.write.parquet(str(tmp_path / "adopted"))
     table.create_if_absent(adopt=str(tmp_path / "adopted"))
 
     table.update(lambda stored: stored.withColumn("value", F.lit(1)))
 
-    assert len(table.read().inputFiles()) == files
-    assert table.read().where("value = 1").count() == 400
+    assert len(table.read().inputFiles()) == (40 if mixed else tasks)
+    assert table.read().where("value = 1").count() == 100 * tasks
 
 
 def test_days_can_be_replaced_singly_and_emptied(table, facts):
