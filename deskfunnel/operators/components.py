@@ -6,10 +6,12 @@ so even one long chain needs only a logarithmic number of passes, each over fewe
 last (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskfunnel.sources.scratch import materialize
+from deskfunnel.sources.scratch import materialize, staged, successive
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,20 +20,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Joins run between written tables, which is the
     shape in which adaptive execution splits the partition of a hub.
     """
-    edges = materialize(edges.select("a", "b"), "edges")
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
-
-    # Going backwards, each join is only as large as the graph was in that pass.
-    components = merges.pop()
-    for merge in reversed(merges):
-        later = components.toDF("leader", "final")
-        components = merge.join(later, "leader", "left").select(
-            "node", F.coalesce("final", "leader")
-        )
-    return components.toDF("node", "component")
+    with successive("edges") as advance, ExitStack() as passes:
+        edges = advance(edges.select("a", "b"))
+        merges: list[DataFrame] = []
+        while not merges or not edges.isEmpty():
+            merges.append(passes.enter_context(staged(_leaders(edges, len(merges)), "leaders")))
+            edges = advance(_contract(edges, merges[-1]))
+
+        # Going backwards, each join is only as large as the graph was in that pass.
+        components = merges.pop()
+        for merge in reversed(merges):
+            later = components.toDF("leader", "final")
+            components = merge.join(later, "leader", "left").select(
+                "node", F.coalesce("final", "leader")
+            )
+        return materialize(components.toDF("node", "component"), "components")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

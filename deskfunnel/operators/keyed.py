@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def keep_latest(
     rows: DataFrame, keys: Sequence[str] = ("id",), order: Column | str = "arrival"
@@ -28,6 +30,11 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark narrow, stored rows for broadcast if a count shows them few; else Spark shuffles them."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def upserted(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """`stored` after each row of `batch` has replaced the whole row of its key, or been added."""
     return join_on_keys(stored, batch, keys, "left_anti").union(batch.select(*stored.columns))

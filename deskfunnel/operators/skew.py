@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deskfunnel.operators.keyed import join_on_keys
 
 SAMPLE_RATE = 0.001
-# The sample never grows past this, which bounds everything that is collected or broadcast here.
+# The rate falls to keep the sample at this size, which bounds all that is collected or broadcast.
 MAX_SAMPLE_ROWS = 50_000
 # A key is hot if this many rows of the sample have it.
 MIN_HITS = 5
@@ -54,18 +54,13 @@ class HotKeys:
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), weight: int = 1
 ) -> HotKeys | None:
-    """Look for hot keys in one pass over the key and order columns; None if there are none.
+    """Count the rows and sample their key and order columns; None if no key is hot.
 
     `weight` says how many ordinary rows' work one of these rows is.
     """
     position = F.struct(*order) if order else F.lit(0)
-    sample = (
-        rows.select(*keys, position.alias("_position"))
-        .sample(min(1.0, SAMPLE_RATE * weight), seed=0)
-        .hint("rebalance")
-        .orderBy(F.rand(seed=1))
-        .limit(MAX_SAMPLE_ROWS)
-    )
+    rate = min(1.0, SAMPLE_RATE * weight, MAX_SAMPLE_ROWS / max(rows.count(), 1))
+    sample = rows.select(*keys, position.alias("_position")).sample(rate, seed=0)
     counted = sample.groupBy(*keys).agg(
         F.count("*").alias("_hits"), F.sort_array(F.collect_list("_position")).alias("_cuts")
     )

@@ -40,12 +40,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Write a small new file that readers see either whole or not at all."""
         draft = self._child(f".{name}.{uuid4().hex}")
         stream = self._store.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._store.rename(draft, self._child(name)):

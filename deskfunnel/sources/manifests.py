@@ -65,7 +65,7 @@ class Manifests:
         """Publish `changed` as the successor of its version; fails if that has one already."""
         manifest = replace(changed, version=changed.version + 1)
         text = json.dumps(asdict(manifest), default=StructType.jsonValue, ensure_ascii=False)
-        self._folder.create_text(_file_name(manifest.version), text)
+        self._folder.create(_file_name(manifest.version), text.encode())
         self._newest = manifest
         _log.info("Committed version %d of %s", manifest.version, manifest.spec.name)
 

@@ -4,8 +4,8 @@ It lies in the folder named by `spark.checkpoint.dir`, under `deskfunnel-<applic
 Results are read from it lazily, so they stay there unless `temporary_working_space` is used.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
@@ -18,9 +18,13 @@ from deskfunnel.sources.files import Folder
 _CURRENT_SPACE = "deskfunnel.workingSpace"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared working space that nothing has used yet."""
-    return f"{_working_space(spark)}/{purpose}-{uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """A path in the shared working space that nothing has used yet.
+
+    A `lasting` one is not removed with a `temporary_working_space`.
+    """
+    space = _application_space(spark) if lasting else _working_space(spark)
+    return f"{space}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -40,6 +44,21 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _through_files(rows, path)
 
 
+@contextmanager
+def successive(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the passes of an iteration, which keeps only the latest on disk.
+
+    Each call removes the previous call's rows once its own are written. The last go after the block.
+    """
+    with ExitStack() as latest:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(staged(rows, purpose))
+
+        yield advance
+
+
 @contextmanager
 def temporary_working_space(spark: SparkSession) -> Iterator[None]:
     """Give the block a working space of its own, and remove it afterwards.
@@ -70,8 +89,10 @@ def _through_files(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _working_space(spark: SparkSession) -> str:
-    if current := spark.conf.get(_CURRENT_SPACE, None):
-        return current
+    return spark.conf.get(_CURRENT_SPACE, None) or _application_space(spark)
+
+
+def _application_space(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
