@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskfunnel.sources.scratch import materialize
+from deskfunnel.sources.scratch import materialize, successive
 
 # Ship the solver with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,19 +75,20 @@ def _iterate_chains(edges: DataFrame, ends: Mapping[str, int]) -> DataFrame:
     outgoing = edges.groupBy("chain", "state").agg(F.sum("moves").alias("moves"))
     odds = outgoing.withColumns(dict.fromkeys(ends, F.lit(0.0)))
     mass = sum(F.col(name) for name in ends)
+    expected = [
+        (F.sum(F.col("moves") * _chance_at_target(name, end)) / F.sum("moves")).alias(name)
+        for name, end in ends.items()
+    ]
     growth = 1.0
-    while growth > _TOLERANCE:
-        ahead = odds.drop("moves").withColumnRenamed("state", "target")
-        expected = [
-            (F.sum(F.col("moves") * _chance_at_target(name, end)) / F.sum("moves")).alias(name)
-            for name, end in ends.items()
-        ]
-        stepped = edges.join(ahead, ["chain", "target"], "left").groupBy("chain", "state")
-        updated = materialize(stepped.agg(F.sum("moves").alias("moves"), *expected), "odds")
-        before = odds.select("chain", "state", mass.alias("was"))
-        growth = updated.join(before, ["chain", "state"]).agg(F.max(mass - F.col("was"))).first()[0]
-        odds = updated
-    return odds
+    with successive("odds") as advance:
+        while growth > _TOLERANCE:
+            ahead = odds.select("chain", F.col("state").alias("target"), *ends)
+            stepped = edges.join(ahead, ["chain", "target"], "left").groupBy("chain", "state")
+            updated = stepped.agg(F.sum("moves").alias("moves"), *expected)
+            before = odds.select("chain", "state", mass.alias("was"))
+            odds = advance(updated.join(before, ["chain", "state"]))
+            growth = odds.agg(F.max(mass - F.col("was"))).first()[0]
+        return materialize(odds.drop("was"), "odds")
 
 
 def _chance_at_target(name: str, end: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskfunnel.operators.skew import Salting
-from deskfunnel.sources.scratch import cached, materialize
+from deskfunnel.sources.scratch import cached, materialize, successive
 
 # A squaring may follow this many two-link paths per original edge, and this many through one node.
 PATHS_PER_EDGE = 64
@@ -36,16 +36,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     nodes = materialize(_degrees(edges, F.col("weight")), "nodes")
     share = damping * F.col("weight") / F.col("weight_out")
     links = edges.join(nodes.withColumnRenamed("node", "source"), "source")
-    links = materialize(links.select("source", "target", share.alias("share")), "links")
     ranks = nodes.select("node", F.lit(1.0).alias("rank"))
 
     budget = PATHS_PER_EDGE * edges.count()
     passes = math.ceil(math.log(tolerance, damping)) if budget and damping else 0
-    while passes > _PASSES_BETWEEN_WRITES and _can_square(links, budget):
-        ranks = materialize(_add_inflow(ranks, links.join(_senders(ranks), "source")), "ranks")
-        links = materialize(_square(links), "links")
-        passes //= 2
-    ranks = _iterate(ranks, links, passes, tolerance)
+    with successive("links") as next_links, successive("ranks") as next_ranks:
+        links = next_links(links.select("source", "target", share.alias("share")))
+        while passes > _PASSES_BETWEEN_WRITES and _can_square(links, budget):
+            ranks = next_ranks(_add_inflow(ranks, links.join(_senders(ranks), "source")))
+            links = next_links(_square(links))
+            passes //= 2
+        ranks = _iterate(ranks, links, passes, tolerance)
 
     score = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
     return nodes.join(ranks.select("node", score.alias("score")), "node")
@@ -74,21 +75,18 @@ def _iterate(base: DataFrame, links: DataFrame, passes: int, tolerance: float) -
     salting = Salting(links, ["source"])
     ranks = base
     # Partitioned once and cached, the links stay in place while the ranks travel to them.
-    with cached(salting.scatter(links, "target").repartition(*salting.join_keys)) as placed:
+    scattered = salting.scatter(links, "target").repartition(*salting.join_keys)
+    with cached(scattered) as placed, successive("ranks") as advance:
         for remaining in range(passes, 0, -_PASSES_BETWEEN_WRITES):
-            before = ranks
+            before = ranks.toDF("node", "was")
             for _ in range(min(remaining, _PASSES_BETWEEN_WRITES)):
                 senders = salting.replicate(_senders(ranks)).hint("shuffle_hash")
                 ranks = _add_inflow(base, placed.join(senders, salting.join_keys))
-            ranks = materialize(ranks, "ranks")
-            if _largest_growth(before, ranks) <= tolerance:
+            paired = advance(ranks.join(before, "node"))
+            ranks = paired.drop("was")
+            if paired.agg(F.max(F.col("rank") / F.col("was") - 1)).first()[0] <= tolerance:
                 break
-    return ranks
-
-
-def _largest_growth(before: DataFrame, after: DataFrame) -> float:
-    paired = after.join(before.toDF("node", "was"), "node")
-    return paired.agg(F.max(F.col("rank") / F.col("was") - 1)).first()[0]
+        return materialize(ranks, "ranks")
 
 
 def _senders(ranks: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 def successive(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `materialize` for the passes of an iteration, which keeps only the latest on disk.
 
-    Each call removes the previous call's rows once its own are written. The last go after the block.
+    A call removes the previous call's rows once its own are written. The last go after the block.
     """
     with ExitStack() as latest:
 
