@@ -10,8 +10,9 @@ leads AS (
     GROUP BY 1
 ),
 responses AS (
-    SELECT order_id, min(created_at) AS answered_at, bool_or(${is_approval}) AS won
-    FROM (SELECT * FROM (${feed_moves}) WHERE performer_type = 'User' ${last_arrival})
+    SELECT order_id, min(created_at) FILTER (performer_type = 'User') AS answered_at,
+           bool_or(${is_approval}) AS won
+    FROM (SELECT * FROM (${feed_moves}) ${last_arrival})
     GROUP BY 1
 )
 SELECT *, (20000 * approved + leads) // (2 * leads) / 100 AS approval_pct

@@ -29,17 +29,19 @@ RESPONSE_BANDS = {
 def lead_response_times(entries: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Each day's new leads by how soon a person first moved them, and how many were approved.
 
-    The log holds no creations, so this reads the feed. A lead that nobody has moved is `untouched`,
-    and one whose first move is dated before its creation is `out_of_order`.
+    The log holds no creations, so this reads the feed. A lead that no person has moved is
+    `untouched`, and one whose first move is dated before its creation is `out_of_order`. An
+    approval counts whoever or whatever made it.
     """
     creates = (F.col("entity_type") == "Order") & (F.col("action_type") == "CREATE")
     creations = keep_latest(entries.where(creates & is_identifiable()))
     leads = creations.groupBy(to_number(F.col("new_order.id")).alias("order_id")).agg(
         F.min(entry_time()).alias("opened_at")
     )
-    worked = latest_moves(entries, [HUMAN]).groupBy("order_id")
+    by_person = F.when(F.col("performer_type") == HUMAN, F.col("created_at"))
+    worked = latest_moves(entries).groupBy("order_id")
     responses = worked.agg(
-        F.min("created_at").alias("answered_at"), F.bool_or(is_approval(funnel)).alias("won")
+        F.min(by_person).alias("answered_at"), F.bool_or(is_approval(funnel)).alias("won")
     )
     wait = F.col("answered_at") - F.col("opened_at")
     band = F.when(wait.isNull(), "untouched").when(wait < interval(timedelta()), "out_of_order")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskfunnel.functions.kpis import summed
 from deskfunnel.functions.moves import log_date
-from deskfunnel.functions.times import hour_start, interval, seconds_between
+from deskfunnel.functions.times import day_start, hour_start, interval, seconds_between
 from deskfunnel.operators.sequences import Sequences, earlier_max
 
 # A longer duration is a timer that was left running, not a call.
@@ -50,34 +50,37 @@ def overlapping_calls(logs: DataFrame) -> DataFrame:
     """Per agent and day, the talk time as reported beside the time that was spent in any call.
 
     One person cannot be in two calls at once, so a gap between the two shows a shared login or a
-    timer left running, either of which inflates the report's talk time.
+    timer left running, either of which inflates the report's talk time. Every positive duration
+    counts, and `overlong` counts those of more than a day.
     """
-    calls = _calls(logs).dropna(subset="user_id").select("*", log_date())
+    calls = logs.where(F.col("duration") > 0).dropna(subset=["user_id", "created_at"])
+    # As seconds from midnight, the start of a timer of any length has an exact place.
+    moment = F.col("created_at")
+    second = (moment - day_start(moment)).cast("decimal(11, 6)")
+    calls = calls.select("user_id", log_date(), "id", "duration", second.alias("ended"))
+    calls = calls.withColumn("started", F.col("ended") - F.col("duration"))
+
     agent_day = ["user_id", "log_date"]
     in_turn = Sequences(calls, agent_day, ["started", "id"])
-    started, ended, busy_until = F.col("started"), F.col("created_at"), F.col("busy_until")
-    uncovered = F.greatest(seconds_between(F.greatest(started, busy_until), ended), F.lit(0))
+    started, ended, busy_until = F.col("started"), F.col("ended"), F.col("busy_until")
+    uncovered = F.greatest(ended - F.greatest(started, busy_until), F.lit(0))
     days = in_turn.scan(calls, busy_until=earlier_max(ended)).groupBy(*agent_day)
     return days.agg(
         F.count("*").alias("calls"),
         F.count_if(started < busy_until).alias("overlapping"),
-        F.sum("duration").alias("talk_seconds"),
-        F.sum(uncovered).alias("busy_seconds"),
+        F.try_sum("duration").alias("talk_seconds"),
+        F.sum(uncovered).cast("double").alias("busy_seconds"),
+        F.count_if(F.col("duration") > LONGEST_CALL_SECONDS).alias("overlong"),
     )
 
 
-def _calls(logs: DataFrame) -> DataFrame:
-    """The log rows that end a call, each with the time at which it `started`."""
-    ended = F.col("created_at")
-    calls = logs.where(ended.isNotNull() & F.col("duration").between(1, LONGEST_CALL_SECONDS))
-    return calls.withColumn("started", ended - F.make_dt_interval(secs=F.col("duration")))
-
-
 def _starts_and_ends(logs: DataFrame) -> DataFrame:
     """For each hour of each call, the `second` at which it starts (+1) and ends (-1) in it."""
     started, ended = F.col("started"), F.col("created_at")
+    calls = logs.where(ended.isNotNull() & F.col("duration").between(1, LONGEST_CALL_SECONDS))
+    calls = calls.withColumn("started", ended - F.make_dt_interval(secs=F.col("duration")))
     hours = F.sequence(hour_start(started), hour_start(ended), interval(timedelta(hours=1)))
-    pieces = _calls(logs).withColumn("hour_start", F.explode(hours))
+    pieces = calls.withColumn("hour_start", F.explode(hours))
     start = F.greatest(seconds_between(F.col("hour_start"), started), F.lit(0))
     end = F.least(seconds_between(F.col("hour_start"), ended), F.lit(_HOUR_SECONDS))
     edges = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1))

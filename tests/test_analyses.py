@@ -81,7 +81,7 @@ def test_every_delivery_has_one_fate(feed):
     ]
 
 
-def test_only_a_person_answers_a_lead(feed):
+def test_only_a_person_answers_a_lead_but_anything_approves_it(feed):
     def change(number, order, minute, old, new, action="UPDATE", **overrides):
         snapshots = {"old": snapshot(order, old), "new": snapshot(order, new)}
         made_at = str(NOON + timedelta(minutes=minute))
@@ -94,12 +94,14 @@ def test_only_a_person_answers_a_lead(feed):
         change(12, 1, 500, 4, 3),
         change(21, 2, 6, 10, 4),
         change(31, 3, 1, 10, 27, performer_type=AUTOMATION),
+        change(22, 2, 7, 4, 3, performer_type="Api"),
+        change(32, 3, 2, 4, 3, performer_type=AUTOMATION),
         change(41, 4, -1, 10, 4),
     )
     assert rows_of(leads.lead_response_times(delivered).drop("lead_date")) == [
         ("out_of_order", 1, 0, 0.0),
-        ("untouched", 1, 0, 0.0),
-        ("within_30_minutes", 1, 0, 0.0),
+        ("untouched", 1, 1, 100.0),
+        ("within_30_minutes", 1, 1, 100.0),
         ("within_5_minutes", 1, 1, 100.0),
     ]
 
@@ -127,10 +129,22 @@ def test_time_in_two_calls_at_once_is_busy_only_once(log):
         move("adjoining", 4, 3, minute=12, duration=60),
         move("silent", 4, 3, minute=5, duration=0),
     )
-    assert rows_of(call_load.overlapping_calls(calls)) == [(1, NOON.date(), 4, 2, 840, 720.0)]
+    assert rows_of(call_load.overlapping_calls(calls)) == [(1, NOON.date(), 4, 2, 840, 720.0, 0)]
     assert rows_of(call_load.hourly_call_load(calls)) == [(NOON, 4, 840.0, 2)]
 
 
+def test_a_timer_left_running_is_exposed_however_long_it_ran(log):
+    calls = log(
+        move("timer", 4, 3, minute=10, duration=90_000),
+        move("call", 4, 3, duration=60),
+        move("endless", 4, 3, duration=2**62, user_id=2),
+    )
+    assert rows_of(call_load.overlapping_calls(calls).drop("log_date")) == [
+        (1, 2, 1, 90_060, 90_000.0, 1),
+        (2, 1, 0, 2**62, 2.0**62, 1),
+    ]
+
+
 def test_an_agent_with_hard_leads_can_have_the_higher_lift(log):
     endings = {(1, ",1,"): [3, 3, 3, 13], (2, ",2,1,"): [3, 13], (3, ",2,"): [13, 32, 27]}
     decisions = [
