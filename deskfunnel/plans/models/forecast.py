@@ -3,7 +3,8 @@
     forecast = the department's usual day x the weekday's factor x the department's hour share
 
 Weekday factors, which include the recent growth, are shared by the whole company. A department's
-hour shares lean on the company's until it has enough history of its own.
+hour shares lean on the company's until it has enough history of its own. All history counts, each
+week for a fixed share of the week after it.
 """
 
 from datetime import date, timedelta
@@ -19,8 +20,7 @@ from deskfunnel.operators.keyed import join_on_keys
 from deskfunnel.operators.users import join_users
 from deskfunnel.sources.scratch import materialize
 
-_HISTORY_WEEKS = 3
-_HISTORY_DAYS = 7 * _HISTORY_WEEKS
+_WEEKLY_DECAY = 0.7
 # The company's hour shares count for as much as this many orders of the department's own.
 _PRIOR_ORDERS = 50
 # Growth from one week to the next is believed only within these limits.
@@ -35,12 +35,19 @@ def workload_forecast(
     `actual` gives what the log holds for that hour, so a past origin is a backtest.
     """
     counts = materialize(_hourly_counts(logs, users, origin, funnel), "acceptances")
-    recent = counts.where(F.col("day").between(-_HISTORY_DAYS, -1))
-    day_factors, company_shares = _company_pattern(recent)
-
-    departments = counts.where(F.col("day") < 0).select("role_name").distinct()
+    history = counts.where(F.col("day") < 0)
+    # One number per calendar day, whatever the size of the log.
+    daily = dict(history.groupBy("day").sum("actual").collect())
+    age = F.floor((max(daily, default=0) - F.col("day")) / 7)
+    weighted = F.sum(F.col("actual") * F.pow(F.lit(_WEEKLY_DECAY), age)).alias("seen")
+    hourly = dict(history.groupBy("hour").agg(weighted).collect())
+    volume = sum(hourly.values()) or 1.0
+    company_shares = [hourly.get(hour, 0.0) / volume for hour in range(24)]
+    day_factors = (_coming_days(daily) / volume).tolist()
+
+    departments = history.select("role_name").distinct()
     hours = departments.withColumn("hour", F.explode(F.lit(list(range(24)))))
-    seen = recent.groupBy("role_name", "hour").agg(F.sum("actual").alias("seen"))
+    seen = history.groupBy("role_name", "hour").agg(weighted)
     total = F.sum("seen").over(Window.partitionBy("role_name"))
     prior = _PRIOR_ORDERS * F.get(F.lit(company_shares), "hour")
     profile = join_on_keys(hours, seen, ["role_name", "hour"], "left").fillna({"seen": 0})
@@ -65,26 +72,18 @@ def _hourly_counts(logs: DataFrame, users: DataFrame, origin: date, funnel: Funn
     return by_department.agg(F.sum("count").alias("actual"))
 
 
-def _company_pattern(recent: DataFrame) -> tuple[list[float], list[float]]:
-    """Each coming day's volume as a share of the history's, and each hour's share of a day.
-
-    Collects one number per hour of the history, whatever the size of the log.
-    """
-    volume = np.zeros((_HISTORY_DAYS, 24))
-    for day, hour, orders in recent.groupBy("day", "hour").sum("actual").collect():
-        volume[day, hour] = orders
-    total = volume.sum()
-    if total == 0:
-        return [0.0] * 7, [0.0] * 24
-
-    daily = volume.sum(axis=1)
-    # Days before the log begins are unknown, not quiet.
-    logged = (np.arange(_HISTORY_DAYS) >= np.flatnonzero(daily)[0]).reshape(-1, 7)
-    weeks = daily.reshape(-1, 7)
-    growth = np.clip(weeks[-1].sum() / max(weeks[-2].sum(), 1), *_GROWTH_LIMITS)
-    growth = growth if logged[-2].all() else 1.0
-    projected = weeks * growth ** np.arange(_HISTORY_WEEKS, 0, -1)[:, None]
-    samples = logged.sum(axis=0)
-    usual_day = projected.sum() / samples.sum()
-    coming = np.where(samples > 0, projected.sum(axis=0) / samples.clip(min=1), usual_day)
-    return (coming / total).tolist(), (volume.sum(axis=0) / total).tolist()
+def _coming_days(daily: dict[int, int]) -> np.ndarray:
+    """The company's volume on each of the seven coming days, from that of all earlier days."""
+    if not daily:
+        return np.zeros(7)
+    # Days before the log begins and after it ends are unknown, not quiet.
+    days = np.arange(max(daily), min(daily) - 1, -1)
+    volumes = np.array([daily.get(day, 0) for day in days.tolist()])
+    growth = np.clip(volumes[:7].sum() / max(volumes[7:14].sum(), 1), *_GROWTH_LIMITS)
+    growth = growth if len(days) >= 14 else 1.0
+
+    age = np.arange(len(days)) // 7
+    projected = np.bincount(days % 7, growth * volumes * (growth * _WEEKLY_DECAY) ** age, 7)
+    samples = np.bincount(days % 7, _WEEKLY_DECAY**age, 7)
+    usual_day = np.full(7, projected.sum() / samples.sum())
+    return np.divide(projected, samples, out=usual_day, where=samples > 0)

@@ -96,6 +96,19 @@ def test_a_steady_workload_is_forecast_to_continue(spark, days_of_history):
     assert dict(busy.select("hour_start", "forecast").collect()) == pytest.approx(noons)
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    def noon_and_evening(*rows):
+        logs, users = frame(spark, "stored_logs", list(rows)), frame(spark, "stored_users", [])
+        week = forecast.workload_forecast(logs, users, date(2024, 9, 13))
+        by_hour = dict(week.groupBy(F.hour("hour_start")).sum("forecast").collect())
+        return by_hour[12], by_hour[18]
+
+    evenings = [move(day, 10, 4, minute=360 - 1440 * day) for day in range(30, 37)]
+    assert noon_and_evening(*evenings) == pytest.approx((0, 7))
+    noon, evening = noon_and_evening(*evenings, *[move(d, 10, 4, -1440 * d) for d in range(7)])
+    assert noon > evening > 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_compact_and_settled(spark, data_root, scale):
     segments = QUERIES["agent_segments"](spark, str(data_root / scale))
