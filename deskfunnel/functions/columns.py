@@ -1,5 +1,7 @@
 """Control over where an expensive column is computed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(value: Column, name: str) -> Column:
     would parse a page or walk a snapshot several times. It does not look through a generator.
     """
     return F.explode(F.array(value)).alias(name)
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` inside one expression, computing the value once however often it is used."""
+    return F.transform(F.array(value), use)[0]

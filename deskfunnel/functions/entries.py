@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deskfunnel.config import DateWindow
 from deskfunnel.functions.carts import category_ids
 from deskfunnel.functions.ids import is_numeric
-from deskfunnel.functions.times import in_fetch_window, instant, parse_time
+from deskfunnel.functions.times import parse_time
 
 # The log columns that are delivered as text and stored as numbers.
 NUMBER_COLUMNS = ("user_id", "order_id", "old_status_id", "new_status_id")
@@ -47,11 +47,8 @@ def is_made_in(window: DateWindow) -> Column:
 
 
 def may_be_made_in(window: DateWindow) -> Column:
-    """Whether the entry's time reads as in the window, or is invalid and came after it began."""
-    recent = F.col("arrival.at") >= instant(window.start)
-    inside_or_invalid = F.coalesce(in_fetch_window(entry_time(), window), F.lit(True))
-    # The first half holds only plain comparisons, so it reaches Parquet's statistics.
-    return (_sorts_into(window) | recent) & inside_or_invalid
+    """Whether the entry has no valid time that places it outside the window."""
+    return _sorts_into(window) | entry_time().isNull()
 
 
 def changes_status() -> Column:

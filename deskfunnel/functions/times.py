@@ -29,6 +29,11 @@ def interval(length: timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(length.total_seconds()))
 
 
+def in_utc(moment: Column) -> Column:
+    """What a clock in UTC shows at a point in time."""
+    return instant(date(1970, 1, 1)) + F.make_dt_interval(secs=moment.cast("decimal(18, 6)"))
+
+
 def day_start(moment: Column) -> Column:
     """The midnight that begins the day of a date or time."""
     return moment.cast("date").cast("timestamp_ntz")
@@ -55,11 +60,6 @@ def period_number(moment: Column, length: timedelta) -> Column:
     return F.floor(seconds_between(instant(date(1970, 1, 1)), moment) / length.total_seconds())
 
 
-def in_fetch_window(moment: Column, window: DateWindow) -> Column:
-    """Whether a load of `window` takes this time: both midnights are included."""
-    return moment.between(instant(window.start), instant(window.end))
-
-
 def in_update_window(moment: Column, window: DateWindow) -> Column:
     """Whether crediting `window` covers this time: the closing midnight is excluded."""
     return (moment >= instant(window.start)) & (moment < instant(window.end))

@@ -26,8 +26,13 @@ from deskfunnel.functions.ids import to_number
 from deskfunnel.functions.moves import LOG_ORDER
 from deskfunnel.functions.times import in_update_window
 from deskfunnel.operators.keyed import keep_latest
+from deskfunnel.operators.sequences import Sequences, running_sum
 from deskfunnel.schemas import ENTRY_KEYS
 from deskfunnel.sources.records import ENVELOPE, with_verdict
+from deskfunnel.sources.scratch import materialize
+
+# Up to this place, a page is cut from the leading rows, which one task has to merge.
+LEADING_ROWS = 10_000
 
 
 def filter_order_updates(
@@ -115,7 +120,8 @@ def screen_entries(
         (F.col("entity_type") == "Order") & (F.col("failure").isNotNull() | concerned)
     )
     whole = F.struct("entity_type", "performer_type", *ENTRY_KEYS).alias("whole")
-    return conform_types(with_verdict(select_nested_fields(relevant, *ENVELOPE, whole)))
+    fields = select_nested_fields(relevant, "performer_type", *ENVELOPE, whole)
+    return conform_types(with_verdict(fields))
 
 
 def latest_moves(entries: DataFrame, performer_types: Sequence[str] | None = None) -> DataFrame:
@@ -154,16 +160,21 @@ def page_slice(
     rows: DataFrame,
     page_number: int,
     page_size: int = PAGE_SIZE,
-    order: Sequence[Column | str] = LOG_ORDER,
+    order: Sequence[str] = LOG_ORDER,
 ) -> DataFrame:
     """One page of the sorted rows, each with its `place` among all rows. Both count from 1.
 
-    Each task hands on only the rows that can still reach the page, so nothing is fully sorted
-    and the window sees a single page.
+    For an early page, each task hands on only the rows that can still reach it. For a deeper one
+    that would overload the task that merges them, so the rows are numbered in slices instead.
     """
     if page_number < 1 or page_size < 1:
         raise ValueError("page number and page size count from 1")
     skipped = (page_number - 1) * page_size
-    page = rows.orderBy(*order).offset(skipped).limit(page_size)
-    place = F.row_number().over(Window.orderBy(*order)).cast("long") + skipped
-    return page.withColumn("place", place)
+    if skipped + page_size <= LEADING_ROWS:
+        page = rows.orderBy(*order).offset(skipped).limit(page_size)
+        place = F.row_number().over(Window.orderBy(*order)).cast("long") + skipped
+        return page.withColumn("place", place)
+    whole = materialize(rows.withColumn("_all", F.lit(0)), "paged")
+    numbered = Sequences(whole, ["_all"], order).scan(whole, place=running_sum(F.lit(1)))
+    on_page = F.col("place").between(skipped + 1, skipped + page_size)
+    return numbered.where(on_page).drop("_all").orderBy("place")

@@ -30,8 +30,19 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def in_key_range(batch: DataFrame, key: str) -> Column:
+    """Whether a row's key is null or lies between the batch's smallest and largest.
+
+    The range reaches Parquet's statistics, so where keys grow with time, old files are skipped.
+    """
+    # Only constants are pushed down. Passing them as text keeps times clear of Python's time zone.
+    bounds = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds)
+    return F.col(key).between(lowest, highest) | F.isnull(key)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark narrow, stored rows for broadcast if a count shows them few; else Spark shuffles them."""
+    """Mark narrow, stored rows for broadcast if a count shows them few; else they are shuffled."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 

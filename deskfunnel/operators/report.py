@@ -1,5 +1,7 @@
 """The agent report: ten KPIs per agent, with names and departments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,10 @@ def sort_report(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("total_orders"), "user_id")
 
 
-def label_report(report: DataFrame) -> DataFrame:
-    """The report under its display headings."""
-    return report.withColumnsRenamed(REPORT_LABELS)
+def label_report(report: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+    """A report under `labels`, one per column by position, or under the usual display headings."""
+    if labels is None:
+        return report.withColumnsRenamed(REPORT_LABELS)
+    if not len(labels) == len(set(map(str.lower, labels))) == len(report.columns):
+        raise ValueError(f"give one distinct label for each of {', '.join(report.columns)}")
+    return report.toDF(*labels)

@@ -44,7 +44,9 @@ def screen_users(records: DataFrame) -> DataFrame:
 
 def limit_users(users: DataFrame, count: int = PAGE_SIZE) -> DataFrame:
     """The first users with their `place`: numeric ids by value, then the others as text."""
-    return page_slice(users, 1, count, [to_number(F.col("id")).asc_nulls_last(), "id"])
+    number = to_number(F.col("id"))
+    ranked = users.withColumn("_rank", F.struct(number.isNull(), number))
+    return page_slice(ranked, 1, count, ["_rank", "id"]).drop("_rank")
 
 
 def join_users(rows: DataFrame, users: DataFrame, how: str = "left") -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from deskfunnel.functions.entries import first_responsible
 from deskfunnel.operators.entries import screen_entries
-from deskfunnel.operators.lookup import may_match
 from deskfunnel.schemas import ORDER_CHANGES, subset
 from deskfunnel.sources.pages import distinct_pages
 from deskfunnel.sources.quarantine import set_aside
@@ -20,15 +19,10 @@ def decode_log_pages(warehouse: Warehouse, log_pages: DataFrame) -> DataFrame:
     Nothing is filtered or validated. Copies of a page are decoded once, and failed pages go to
     the quarantine with their bodies.
     """
-    decoded = without_failures(entries_from_pages(distinct_pages(log_pages)))
-    entries = warehouse.publish("entries", decoded)
-
-    # Only a page that gave no entries can have failed, so only those few are parsed again.
-    with staged(_pages_without_entries(log_pages, entries), "page-ids") as page_ids:
-        doubtful = distinct_pages(may_match(log_pages, page_ids, "page_id"))
-        verdicts = {"failure": "reason", "failed_body": "payload"}
-        _quarantine(warehouse, entries_from_pages(doubtful).withColumnsRenamed(verdicts))
-    return entries
+    with staged(entries_from_pages(distinct_pages(log_pages)), "decoded") as decoded:
+        verdicts = decoded.withColumnsRenamed({"failure": "reason", "failed_body": "payload"})
+        set_aside(verdicts, warehouse.quarantine)
+        return warehouse.publish("entries", without_failures(decoded))
 
 
 def entry_overview(entries: DataFrame) -> DataFrame:
@@ -56,7 +50,9 @@ def entry_overview(entries: DataFrame) -> DataFrame:
 
 def quarantine_entries(warehouse: Warehouse, entries: DataFrame, strict: bool = False) -> None:
     """Quarantine every malformed status change, of any performer and date, without loading."""
-    _quarantine(warehouse, screen_entries(entries), strict)
+    screened = screen_entries(entries).select("source", "arrival", "reason", "payload")
+    with staged(screened.dropna(subset="reason").distinct(), "rejects") as rejects:
+        set_aside(rejects, warehouse.quarantine, strict)
 
 
 def quarantined_deliveries(warehouse: Warehouse) -> DataFrame:
@@ -69,16 +65,3 @@ def quarantined_deliveries(warehouse: Warehouse) -> DataFrame:
         "entry.*",
         "reason",
     )
-
-
-def _pages_without_entries(log_pages: DataFrame, entries: DataFrame) -> DataFrame:
-    landings = log_pages.select("page_id", F.lit(0).alias("entry_no"))
-    mentions = landings.union(entries.select("arrival.source_id", "arrival.entry_no"))
-    sizes = mentions.groupBy("page_id").agg(F.max("entry_no").alias("entries"))
-    return sizes.where(F.col("entries") == 0)
-
-
-def _quarantine(warehouse: Warehouse, screened: DataFrame, strict: bool = False) -> None:
-    rejects = screened.select("source", "arrival", "reason", "payload").dropna(subset="reason")
-    with staged(rejects.distinct(), "rejects") as written:
-        set_aside(written, warehouse.quarantine, strict)

@@ -15,9 +15,6 @@ from deskfunnel.schemas import STORED_USERS
 from deskfunnel.sources.json_pages import entry_json, write_log_pages
 from deskfunnel.sources.scratch import materialize
 
-# Up to this place in the feed, a page is cut from the leading rows, which one task has to merge.
-LEADING_ROWS = 10_000
-
 
 def export_sorted_feed(entries: DataFrame, path: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Write each performer kind's order updates as JSON pages, oldest first.
@@ -44,12 +41,7 @@ def feed_page(
         "new_status_id": F.col("new_order.status.id"),
     }
     latest = keep_latest(updates.withColumns({"created_at": entry_time(), **details}))
-    last_place = page_number * page_size
-    if page_number < 1 or last_place <= LEADING_ROWS:
-        page = page_slice(latest, page_number, page_size)
-    else:
-        on_page = F.col("place").between(last_place - page_size + 1, last_place)
-        page = _numbered(latest, *details).where(on_page).orderBy("place")
+    page = page_slice(latest.select(*LOG_ORDER, *details), page_number, page_size)
     return page.select("id", F.col("place").alias("feed_no"), "created_at", *details)
 
 
@@ -75,9 +67,9 @@ def _places(updates: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def _numbered(latest: DataFrame, *carried: str) -> DataFrame:
-    """Each entry's `place` in its feed, the feed's `items_count`, and the `carried` columns."""
-    feeds = materialize(latest.select("performer_type", *LOG_ORDER, *carried), "feed")
+def _numbered(latest: DataFrame) -> DataFrame:
+    """Each entry's `place` in its feed, and the feed's `items_count`."""
+    feeds = materialize(latest.select("performer_type", *LOG_ORDER), "feed")
     # A few feeds hold all rows, so each is numbered in slices.
     return Sequences(feeds, ["performer_type"], LOG_ORDER).scan(
         feeds, place=running_sum(F.lit(1)), items_count=key_total(F.lit(1))

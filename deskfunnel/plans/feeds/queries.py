@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskfunnel.config import DEFAULT_WINDOW, PAGE_SIZE, DateWindow
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.plans.feeds import decoding, paging
-from deskfunnel.sources import inputs
+from deskfunnel.sources import directory, inputs
 from deskfunnel.sources.fetch import archive_source, fetch_pages
 from deskfunnel.sources.scratch import new_folder
 from deskfunnel.sources.warehouse import Warehouse
@@ -18,6 +18,13 @@ def page_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_pages(loads, archive_source(pages), new_folder(spark, "landing"))
 
 
+def fetch_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch each day's directory again from the landed pages, and tell how each response went."""
+    fetches, source = directory.archived_directory(inputs.scan(spark, data_dir, "user_pages"))
+    # An archive ends by itself, however many of its pages have failed.
+    return directory.fetch_directory(fetches, source, new_folder(spark, "landing"), patience=None)
+
+
 def decode_log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write landed responses as a table with one row per audit entry."""
     pages = inputs.scan(spark, data_dir, "log_pages")

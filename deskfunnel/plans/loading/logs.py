@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskfunnel.config import AUTOMATION, BOTH_FEEDS, HUMAN, DateWindow
 from deskfunnel.operators.entries import reattribute, screen_entries
 from deskfunnel.operators.keyed import upserted
 from deskfunnel.sources.quarantine import admitted
+from deskfunnel.sources.tables import Table
 from deskfunnel.sources.warehouse import Warehouse
 
 
@@ -21,27 +23,19 @@ def rebuild_logs(
 ) -> None:
     """Replace the whole log by the window's human status changes, credited."""
     with latest_changes(warehouse, entries, [HUMAN], window, strict) as moves:
-        warehouse.logs.replace(reattribute(moves), day_count=len(window.days()) + 1)
+        warehouse.logs.replace(reattribute(moves), partition_count=len(window.days()) + 1)
 
 
 def load_user_changes(
-    warehouse: Warehouse,
-    entries: DataFrame,
-    window: DateWindow,
-    strict: bool = False,
-    settle: bool = True,
+    warehouse: Warehouse, entries: DataFrame, window: DateWindow, strict: bool = False
 ) -> None:
     """Upsert the window's human status changes, with the performer as their user.
 
-    Crediting is left to `load_trigger_changes`, so run that afterwards. When it follows at once,
-    pass `settle=False` and the affected days are rewritten once for both.
+    Crediting is left to `load_trigger_changes`, so run that afterwards.
     """
     logs = warehouse.logs.create_if_absent()
     with latest_changes(warehouse, entries, [HUMAN], window, strict) as moves:
-        if settle:
-            logs.merge(moves)
-        else:
-            logs.upsert(moves)
+        logs.merge(moves)
 
 
 def load_trigger_changes(
@@ -50,8 +44,21 @@ def load_trigger_changes(
     """Upsert the window's automated status changes, then credit its rows from either feed."""
     logs = warehouse.logs.create_if_absent()
     with latest_changes(warehouse, entries, [AUTOMATION], window, strict) as moves:
-        days = {*window.days(), *logs.days_touched_by(moves)}
-        logs.rewrite(lambda stored: reattribute(upserted(stored, moves), window), days)
+        _merge_and_credit(logs, moves, window)
+
+
+def load_both_feeds(
+    warehouse: Warehouse, entries: DataFrame, window: DateWindow, strict: bool = False
+) -> None:
+    """`load_user_changes` and then `load_trigger_changes`, in one pass and one change of the log.
+
+    Automation wins an id that both feeds have, whichever arrived last.
+    """
+    logs = warehouse.logs.create_if_absent()
+    automation_last = F.struct(F.col("performer_type") == AUTOMATION, "arrival")
+    screened = screen_entries(entries, BOTH_FEEDS, window)
+    with admitted(screened, warehouse.quarantine, strict, automation_last) as moves:
+        _merge_and_credit(logs, moves, window)
 
 
 def backfill_logs(
@@ -76,3 +83,8 @@ def latest_changes(
 ) -> AbstractContextManager[DataFrame]:
     """Quarantine what a load cannot use, and yield each other id's last arrival as a log row."""
     return admitted(screen_entries(entries, performer_types, window), warehouse.quarantine, strict)
+
+
+def _merge_and_credit(logs: Table, moves: DataFrame, window: DateWindow) -> None:
+    days = {*window.days(), *logs.touched_by(moves)}
+    logs.rewrite(lambda stored: reattribute(upserted(stored, moves), window), days)

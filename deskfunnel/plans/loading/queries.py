@@ -1,14 +1,19 @@
 """Loads, each run in a new warehouse that starts from the data folder's stored tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskfunnel.config import DEFAULT_FUNNEL, DEFAULT_WINDOW, DateWindow, Funnel
 from deskfunnel.operators.users import filter_active_users
-from deskfunnel.plans.loading import logs, runs, users
+from deskfunnel.plans.loading import archive, logs, runs, users
 from deskfunnel.sources import inputs
 from deskfunnel.sources.records import entries_from_pages, users_from_pages
 from deskfunnel.sources.warehouse import Warehouse
 
+# Unless told otherwise, the orders that were finished before this day are archived.
+ARCHIVE_CUTOFF = date(2024, 9, 1)
+
 
 def refresh_and_report(
     spark: SparkSession,
@@ -42,7 +47,7 @@ def load_user_changes(
 ) -> DataFrame:
     """The log after adding one day's human status changes from landed pages."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    entries = entries_from_pages(inputs.log_pages(spark, data_dir), window)
+    entries = entries_from_pages(inputs.log_pages(spark, data_dir))
     logs.load_user_changes(warehouse, entries, window)
     return warehouse.read_logs()
 
@@ -52,7 +57,7 @@ def load_trigger_changes(
 ) -> DataFrame:
     """The log after adding one day's automated status changes and crediting that day."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    entries = entries_from_pages(inputs.log_pages(spark, data_dir), window)
+    entries = entries_from_pages(inputs.log_pages(spark, data_dir))
     logs.load_trigger_changes(warehouse, entries, window)
     return warehouse.read_logs()
 
@@ -84,6 +89,18 @@ def reattribute_logs(
     return warehouse.read_logs()
 
 
+def archive_finished_orders(
+    spark: SparkSession,
+    data_dir: str,
+    funnel: Funnel = DEFAULT_FUNNEL,
+    cutoff: date = ARCHIVE_CUTOFF,
+) -> DataFrame:
+    """Move the orders finished before the cutoff to an archive, and tell where each row is kept."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    archive.archive_finished_orders(warehouse, cutoff, funnel)
+    return archive.whole_history(warehouse)
+
+
 def sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory after a refresh from landed responses, some of which may have failed."""
     warehouse = Warehouse.temporary(spark, data_dir)

@@ -1,26 +1,31 @@
 """The scheduled runs, which end in the agent report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from deskfunnel.config import DEFAULT_FUNNEL, DateWindow, Funnel
 from deskfunnel.operators.report import REPORT_LABELS, build_report, label_report, sort_report
 from deskfunnel.operators.users import filter_active_users
-from deskfunnel.plans.loading.logs import load_trigger_changes, load_user_changes, rebuild_logs
+from deskfunnel.plans.loading.logs import load_both_feeds, rebuild_logs
 from deskfunnel.plans.loading.users import sync_users
 from deskfunnel.sources.records import entries_from_pages, users_from_pages
 from deskfunnel.sources.warehouse import Warehouse
 
 
 def write_report(
-    warehouse: Warehouse, funnel: Funnel = DEFAULT_FUNNEL, window: DateWindow | None = None
+    warehouse: Warehouse,
+    funnel: Funnel = DEFAULT_FUNNEL,
+    window: DateWindow | None = None,
+    labels: Sequence[str] | None = None,
 ) -> DataFrame:
     """Report on the whole log, or on a window's days, without loading anything.
 
-    The `report` table gets the sorted rows under their display headings. They are returned under
-    their column names.
+    The `report` table gets the sorted rows under their display headings, or under `labels`. They
+    are returned under their column names.
     """
     report = build_report(warehouse.read_logs(window), warehouse.read_users(), funnel)
-    written = warehouse.publish("report", label_report(sort_report(report)))
+    written = warehouse.publish("report", label_report(sort_report(report), labels))
     return sort_report(written.toDF(*REPORT_LABELS))
 
 
@@ -34,7 +39,7 @@ def refresh_and_report(
 ) -> DataFrame:
     """Rebuild the log from the window's human changes, refresh the directory and report."""
     sync_users(warehouse, users_from_pages(filter_active_users(user_pages)), strict)
-    rebuild_logs(warehouse, entries_from_pages(log_pages, window), window, strict)
+    rebuild_logs(warehouse, entries_from_pages(log_pages), window, strict)
     return write_report(warehouse, funnel)
 
 
@@ -51,8 +56,6 @@ def daily_load_and_report(
     Unlike `refresh_and_report` it keeps the log's history and reports on all of it. Every stage is
     repeatable, so after a stop the run is simply started again.
     """
-    entries = entries_from_pages(log_pages, window)
     sync_users(warehouse, users_from_pages(filter_active_users(user_pages)), strict)
-    load_user_changes(warehouse, entries, window, strict, settle=False)
-    load_trigger_changes(warehouse, entries, window, strict)
+    load_both_feeds(warehouse, entries_from_pages(log_pages), window, strict)
     return write_report(warehouse, funnel)

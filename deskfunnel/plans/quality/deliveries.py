@@ -14,7 +14,6 @@ from deskfunnel.functions.entries import (
 from deskfunnel.functions.moves import log_date
 from deskfunnel.functions.times import seconds_between
 from deskfunnel.operators.entries import latest_moves, select_nested_fields
-from deskfunnel.operators.lookup import may_match
 from deskfunnel.operators.quantiles import percentile, ranked_histogram
 from deskfunnel.schemas import ENTRY_KEYS, STORED_LOGS
 from deskfunnel.sources.scratch import materialize
@@ -56,14 +55,14 @@ def redelivery_conflicts(entries: DataFrame) -> DataFrame:
     repeats = (F.min("arrival.source_id") < F.max("arrival.source_id")).alias("repeats")
     repeated = materialize(identified.groupBy("id").agg(repeats).where("repeats"), "repeated")
     content = F.to_json(F.struct("entity_type", "performer_type", *ENTRY_KEYS))
-    deliveries = may_match(identified, repeated, "id").select(
+    deliveries = identified.select(
         "id",
         "arrival",
         F.unhex(F.sha2(content, 256)).alias("digest"),
         *[value.alias(flag) for flag, value in revisable.items()],
     )
     delivery = F.struct("arrival", *revisable)
-    by_id = deliveries.distinct().groupBy("id")
+    by_id = deliveries.join(repeated.select("id"), "id").distinct().groupBy("id")
     compared = by_id.agg(
         F.count("*").alias("deliveries"),
         F.count_distinct("digest").alias("versions"),
@@ -87,7 +86,7 @@ def reconcile_feed_with_logs(entries: DataFrame, logs: DataFrame) -> DataFrame:
     """
     compared = sorted(set(STORED_LOGS.names) - {"id", "user_id"})
     incoming = latest_moves(entries, BOTH_FEEDS).alias("feed")
-    stored = may_match(logs, entries, "id").alias("log")
+    stored = logs.join(entries.select("id"), "id", "left_semi").alias("log")
     paired = incoming.join(stored, F.col("feed.id") == F.col("log.id"), "left")
     changed = F.concat_ws(",", *[F.when(_differs("feed", "log", name), name) for name in compared])
     outcome = F.when(F.isnull("log.id"), "insert").when(changed != "", "update").otherwise("same")

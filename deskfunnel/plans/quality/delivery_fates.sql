@@ -6,9 +6,6 @@ SELECT performer_type,
              AND new_order.status IS NOT NULL
             THEN 'status_unchanged'
             WHEN made_at NOT BETWEEN '2024-09-12' AND '2024-09-13' THEN 'outside_window'
-            WHEN made_at IS NULL AND arrived_at < '2024-09-12'
-             AND (created_at BETWEEN '2024-09-12 00:00:00' AND '2024-09-13 00:00:00') IS NOT TRUE
-            THEN 'outside_window'
             ELSE coalesce(fault, 'loaded') END AS fate,
        count(DISTINCT source_id) AS deliveries, count(DISTINCT id) AS entries
 FROM (${judged_feed})

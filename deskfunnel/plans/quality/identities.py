@@ -9,7 +9,6 @@ from deskfunnel.functions.kpis import SALES_TALLIES, sales_figures, tallies
 from deskfunnel.operators.as_of import join_as_of
 from deskfunnel.operators.entries import identifiable_updates, latest_moves
 from deskfunnel.operators.keyed import keep_latest
-from deskfunnel.operators.lookup import may_match
 from deskfunnel.operators.users import join_users
 from deskfunnel.sources.scratch import materialize
 
@@ -58,8 +57,9 @@ def banned_user_activity(entries: DataFrame, user_records: DataFrame) -> DataFra
     )
     standings = user_records.dropna(subset="banned").withColumnRenamed("id", "performer_id")
     # Few people are ever banned, and only their edits need a place on the timeline.
-    suspect = may_match(keep_latest(edits), standings.where("banned"), "performer_id")
-    suspect = materialize(suspect.drop("arrival"), "edits")
+    ever_banned = standings.where("banned").select("performer_id")
+    suspect = keep_latest(edits).join(ever_banned, "performer_id", "left_semi")
+    suspect = materialize(suspect.select(*edits.columns).drop("arrival"), "edits")
     banned_since = F.when(F.col("banned"), F.col("arrival.at"))
     matched = join_as_of(suspect, standings, "performer_id", "created_at", banned_since)
     return matched.dropna(subset="known").withColumnRenamed("known", "known_banned_at")

@@ -12,6 +12,7 @@ from deskfunnel.plans.loading.logs import latest_changes
 from deskfunnel.schemas import DATE, DOUBLE, LONG, record
 from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.sources.scratch import materialize
+from deskfunnel.sources.tables import Table
 from deskfunnel.sources.warehouse import Warehouse
 
 _AGENT_DAY = ("log_date", "user_id")
@@ -45,7 +46,7 @@ def write_daily_kpis(
     if window is None:
         table.replace(kpis)
     else:
-        table.create_if_absent().replace_days(kpis, window.days())
+        table.create_if_absent().replace_partitions(kpis, window.days())
     return table.read()
 
 
@@ -60,24 +61,30 @@ def update_daily_totals(
     """Merge new, late and corrected entries into the log and into the `daily_totals` table.
 
     Returns the agent days that gain or lose a row, with their totals afterwards. Those are
-    recounted instead of adjusted, so applying the same entries again changes nothing. Days that
-    the entries do not touch are not recounted.
+    recounted instead of adjusted, so applying the same entries again changes nothing. Other days
+    are recounted only if another job has changed them in the log since the last run.
     """
-    totals = warehouse.table(DAILY_TOTALS)
-    if not totals.exists():
-        totals.replace(daily_totals(warehouse.read_logs(), funnel))
-
+    logs, totals = warehouse.logs, warehouse.table(DAILY_TOTALS)
+    _catch_up(totals, logs, funnel)
     with latest_changes(warehouse, entries, BOTH_FEEDS) as moves:
         batch = reattribute(moves)
-        affected = warehouse.logs.read(warehouse.logs.days_touched_by(batch))
-        restated = materialize(_restate(affected, batch, funnel), "restated")
+        days = logs.touched_by(batch)
+        restated = materialize(_restate(logs.read(days), batch, funnel), "restated")
+        logs.merge(batch, touched=days)
         emptied = F.col("transitions") == 0
-        totals.upsert(restated.where(~emptied), removed=restated.where(emptied))
-        # The log goes last: until it changes, a rerun still finds the days that lose a row.
-        warehouse.logs.upsert(batch)
+        totals.merge(restated.where(~emptied), restated.where(emptied), days, logs.version)
     return restated
 
 
+def _catch_up(totals: Table, logs: Table, funnel: Funnel) -> None:
+    """Recount the days that have changed since the version of the log that the totals record."""
+    stale = None if totals.progress is None else logs.changed_since(totals.progress)
+    if stale is None:
+        totals.replace(daily_totals(logs.read(), funnel), progress=logs.version)
+    elif stale:
+        totals.replace_partitions(daily_totals(logs.read(stale), funnel), stale, logs.version)
+
+
 def _restate(logs: DataFrame, batch: DataFrame, funnel: Funnel) -> DataFrame:
     fate = F.col("fate")
     stored = logs.join(batch.select("id", F.lit("replaced").alias("fate")), "id", "left")

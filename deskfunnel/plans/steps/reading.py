@@ -11,6 +11,7 @@ from deskfunnel.schemas import STORED_LOGS
 from deskfunnel.sources import inputs
 from deskfunnel.sources.pages import LOG_PAGE_OUTLINE, distinct_pages, parse_pages
 from deskfunnel.sources.records import entries_from_pages, users_from_pages, without_failures
+from deskfunnel.sources.scratch import staged
 from deskfunnel.sources.warehouse import Warehouse
 
 
@@ -55,8 +56,9 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users table after a job has made sure that it exists, which keeps its rows."""
-    return Warehouse.temporary(spark, data_dir).users.create_if_absent().read()
+    """The users table of a new warehouse, created from the stored directory without a copy."""
+    stored = inputs.table_path(data_dir, "stored_users")
+    return Warehouse.temporary(spark).users.create_if_absent(adopt=stored).read()
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +73,17 @@ def upsert_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table after an upsert of the feed's human and automated changes, uncredited."""
     warehouse = Warehouse.temporary(spark, data_dir)
     feed = inputs.feed_entries(spark, data_dir)
-    warehouse.logs.upsert(entries.latest_moves(feed, BOTH_FEEDS))
+    with staged(entries.latest_moves(feed, BOTH_FEEDS), "moves") as moves:
+        warehouse.logs.merge(moves)
     return warehouse.read_logs()
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table after an upsert of each user's last sound record, banned or not."""
     table = Warehouse.temporary(spark, data_dir).users
-    table.upsert(keep_latest(users.sound_users(inputs.exported_users(spark, data_dir))))
+    latest = keep_latest(users.sound_users(inputs.exported_users(spark, data_dir)))
+    with staged(latest, "users") as records:
+        table.merge(records)
     return table.read()
 
 

@@ -5,8 +5,8 @@ to a landing folder before they are read, so no later step or retry calls the so
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
-from itertools import batched, count
+from datetime import UTC, datetime
+from itertools import batched
 from typing import Any
 from uuid import uuid4
 
@@ -20,14 +20,13 @@ from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.schemas import LOG_PAGES, record, subset
 from deskfunnel.sources.inputs import read_table
 from deskfunnel.sources.pages import page_outcomes
-from deskfunnel.sources.records import users_from_pages
 from deskfunnel.sources.scratch import materialize
 
 # What a load asks for; a request is a load and a page number.
 LOAD_COLUMNS = ("load_id", "entity_type", "performer_type", "start_date", "end_date")
 REQUEST_KEY = ("load_id", "page_number")
 
-# Takes requests and gives the landed-page rows that answer them, at most one each.
+# Takes requests and gives the landed-page rows that answer them; for the log, at most one each.
 PageSource = Callable[[DataFrame], DataFrame]
 
 _RESPONSE = subset(LOG_PAGES, "fetched_at", "http_status", "body")
@@ -49,7 +48,7 @@ def function_source(
 
     `fetch` gets a request as a dictionary and returns the status and body, or None if there is no
     such page. An `OSError`, which covers the usual network errors, lands as a failed page. A task
-    that is retried asks for its pages again.
+    that is retried asks for its pages again. Responses are stamped in UTC, on every machine.
     """
 
     def answer(request: dict[str, Any]) -> dict[str, Any] | None:
@@ -60,7 +59,8 @@ def function_source(
         if response is None:
             return None
         status, body = response
-        return {**request, "fetched_at": datetime.now(), "http_status": status, "body": body}
+        now = datetime.now(UTC).replace(tzinfo=None)
+        return {**request, "fetched_at": now, "http_status": status, "body": body}
 
     def source(requests: DataFrame) -> DataFrame:
         schema = record(requests.schema, _RESPONSE)
@@ -132,21 +132,3 @@ def numbered_requests(loads: DataFrame, lowest: int) -> DataFrame:
     )
     # Stating the bound lets Spark push it into a source that is a table.
     return requests.where(F.col("page_number") >= lowest)
-
-
-def fetch_directory(spark: SparkSession, source: PageSource, landing: str) -> DataFrame:
-    """Land the pages of all unbanned users in the new folder `landing`, and return them.
-
-    A request is `banned` and a `page_number`. Directory pages state no count, so they are asked
-    for in waves that double in size, until a wave brings no new user.
-    """
-    users_found = 0
-    for wave in count(1):
-        numbers = spark.range(2**wave - 1, 2 ** (wave + 1) - 1).select(F.col("id").cast("int"))
-        requests = numbers.toDF("page_number").withColumn("banned", F.lit(False))
-        source(requests).write.parquet(f"{landing}/wave={wave}")
-        landed = read_table(spark, landing, "user_pages")
-        users_before = users_found
-        users_found = users_from_pages(landed).agg(F.count_distinct("id")).first()[0]
-        if users_found == users_before:
-            return landed

@@ -4,14 +4,15 @@
     banned=false/*.json                              user directory
 
 The readers give the columns of the landed page tables, so every job accepts either form. A file
-counts as fetched when it was last modified. Within that, pages arrive in the order of their
-numbers.
+counts as fetched when it was last modified, in UTC. Within that, pages arrive in the order of
+their numbers.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskfunnel import schemas
+from deskfunnel.functions.times import in_utc
 from deskfunnel.schemas import ENTRY_KEYS, subset
 from deskfunnel.sources.inputs import FILES_PER_BATCH
 from deskfunnel.sources.pages import LOG_PAGE, USER_PAGE
@@ -93,7 +94,7 @@ def _landed(lines: DataFrame, page_number: Column) -> DataFrame:
     return numbered.withColumns(
         {
             "page_id": F.shiftleft(F.col("page_number").cast("long"), _DIGEST_BITS) + digest,
-            "fetched_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+            "fetched_at": in_utc(F.col("_metadata.file_modification_time")),
             "http_status": F.lit(200),
         }
     )

@@ -8,18 +8,26 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from deskfunnel.sources.files import Folder
+from deskfunnel.sources.layouts import ByDay, ByKeyRange, Layout, Undivided
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns, key, and the date or time column that divides it into days."""
+    """A table's name, columns and key, and the column that divides it by day or by key range."""
 
     name: str
     schema: StructType
     keys: tuple[str, ...] = ()
     dated_by: str | None = None
+    ranged_by: str | None = None
+
+    def layout(self) -> Layout:
+        """How the rows are divided into partitions."""
+        if self.ranged_by:
+            return ByKeyRange(self.ranged_by)
+        return ByDay(self.dated_by) if self.dated_by else Undivided(None)
 
 
 @dataclass(frozen=True)
@@ -28,17 +36,15 @@ class Manifest:
 
     spec: TableSpec
     version: int = 0
-    # Parquet from elsewhere that supplies every day which `days` does not mention.
+    # Parquet from elsewhere that supplies every partition which `partitions` does not mention.
     adopted: str | None = None
-    # The write that holds each day, or None for a day that has been emptied.
-    days: dict[str, str | None] = field(default_factory=dict)
-    # The writes of the upserts that have not been folded into the days yet, oldest first.
-    journal: list[str] = field(default_factory=list)
-    batch_id: int | None = None
+    # The write that holds each partition, or None for one that has been emptied.
+    partitions: dict[str, str | None] = field(default_factory=dict)
+    progress: int | None = None
 
     def is_empty(self) -> bool:
         """Whether this version names no files at all."""
-        return not (self.adopted or self.journal or any(self.days.values()))
+        return not (self.adopted or any(self.partitions.values()))
 
 
 class Manifests:
@@ -58,9 +64,13 @@ class Manifests:
         while self._folder.holds(_file_name(version + 1)):
             version += 1
         if version > known:
-            self._newest = _decode(self._folder.read_text(_file_name(version)))
+            self._newest = self.at(version)
         return self._newest
 
+    def at(self, version: int) -> Manifest:
+        """The table as it was in that version."""
+        return _decode(self._folder.read_text(_file_name(version)))
+
     def commit(self, changed: Manifest) -> None:
         """Publish `changed` as the successor of its version; fails if that has one already."""
         manifest = replace(changed, version=changed.version + 1)

@@ -3,5 +3,5 @@ CASE WHEN is_good THEN NULL
      WHEN http_status >= 400 THEN 'http_error'
      WHEN coalesce(body, '') = '' THEN 'empty_body'
      WHEN NOT json_valid(body) THEN 'bad_json'
-     WHEN json_type(body) NOT IN ('OBJECT', 'NULL') THEN 'bad_json'
+     WHEN json_type(body) <> 'OBJECT' THEN 'bad_json'
      ELSE 'no_data' END

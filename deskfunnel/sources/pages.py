@@ -2,34 +2,31 @@
 
 A page is *good* if its status is below 400 and its body is one complete JSON object that holds
 the expected content. Any other page has *failed*, and gives no records even if part of it could
-be read.
+be read. A value of the wrong type spoils only its own record, which fails as `bad_type`.
 """
 
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from deskfunnel import schemas
-from deskfunnel.config import PAGE_SIZE, DateWindow
-from deskfunnel.functions.columns import computed_once
-from deskfunnel.functions.times import instant
-from deskfunnel.operators.keyed import keep_latest
+from deskfunnel.config import PAGE_SIZE
+from deskfunnel.functions.columns import computed_once, with_value
+from deskfunnel.operators.keyed import broadcast_if_small, keep_latest
 from deskfunnel.operators.skew import find_hot_keys
 from deskfunnel.schemas import BOOLEAN, TEXT, record
+from deskfunnel.sources.scratch import materialize
 
+# Keys of our own, which no response can predict and so none can forge.
+_SEAL, _UNREADABLE = f"seal_{uuid4().hex}", f"unreadable_{uuid4().hex}"
 _STRICT_JSON = {
-    "columnNameOfCorruptRecord": "unreadable",
+    "columnNameOfCorruptRecord": _UNREADABLE,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-# How the JSON escapes of the characters in a time begin: digits, dash, colon and space.
-_TIME_ESCAPES = ("\\u002", "\\u003")
-# A window of more days than this is searched for by its months.
-_MOST_DATES_SEARCHED = 7
 
 
 @dataclass(frozen=True)
@@ -42,6 +39,14 @@ class PageFormat:
     record_keys: dict[str, str]
     page_columns: tuple[str, ...]
 
+    def record_type(self) -> StructType:
+        """One record, with room for its text in case that cannot be read."""
+        return record(self.content[self.list_key].dataType.elementType, **{_UNREADABLE: TEXT})
+
+    def other_content(self) -> StructType:
+        """What the content holds beside the records."""
+        return StructType([field for field in self.content if field.name != self.list_key])
+
 
 LOG_PAGE = PageFormat(
     "logsFetcher", schemas.LOG_CONTENT, "log", schemas.ENTRY_KEYS, ("entity_type", "performer_type")
@@ -54,8 +59,11 @@ LOG_PAGE_OUTLINE = replace(LOG_PAGE, content=schemas.LOG_OUTLINE, record_keys={"
 
 
 def distinct_pages(scan: DataFrame) -> DataFrame:
-    """Each page once, however often it landed. This shuffles the bodies; loads do not need it."""
-    return keep_latest(scan, ["page_id"], "fetched_at")
+    """Each page once, however often it landed. Only the bodies of repeated pages are shuffled."""
+    copies = scan.groupBy("page_id").count().where(F.col("count") > 1).select("page_id")
+    repeated = broadcast_if_small(materialize(copies, "repeated-pages"))
+    once = keep_latest(scan.join(repeated, "page_id", "left_semi"), ["page_id"], "fetched_at")
+    return scan.join(repeated, "page_id", "left_anti").union(once)
 
 
 def spread_pages(scan: DataFrame) -> DataFrame:
@@ -75,37 +83,29 @@ def spread_pages(scan: DataFrame) -> DataFrame:
     return hot.ordinary_rows(scan).union(hot.hot_rows(scan).distinct())
 
 
-def pages_for_window(log_pages: DataFrame, window: DateWindow) -> DataFrame:
-    """The pages that were requested for the window, or may hold an entry that was made in it.
+def parse_pages(pages: DataFrame, page_format: PageFormat) -> DataFrame:
+    """Add the decoded `content` of each good page and the `failure` of each other one.
 
-    Entries stray into the pages of other days, so those cannot simply be left out. But searching
-    a body for the window's dates misses none of them, and costs far less than parsing it.
+    Only a body that does not decode at once is read again, record by record.
     """
-    dates = set(map(str, window.days()))
-    if len(dates) > _MOST_DATES_SEARCHED:
-        dates = {text[: len("yyyy-MM-")] for text in dates}
-    clues = [*sorted(dates), f"{window.end} 00:00:00", *_TIME_ESCAPES]
-    earlier = F.col("end_date") <= instant(window.start)
-    later = F.col("start_date") >= instant(window.end)
-    requested = ~(earlier | later).eqNullSafe(True)
-    return log_pages.where(reduce(or_, map(F.col("body").contains, clues), requested))
-
-
-def parse_pages(pages: DataFrame, page_format: PageFormat) -> DataFrame:
-    """Add the decoded `content` of each good page and the `failure` of each other one."""
-    parsed = pages.select("*", computed_once(_parse_body(page_format), "parsed"))
-    responses = F.col("parsed.responses")
-    content = F.get(responses, 0)["data"][page_format.fetcher]
-    is_one_object = F.isnull("parsed.unreadable") & (F.array_size(responses) == 1)
+    listed = {page_format.list_key: ArrayType(page_format.record_type())}
+    typed = _content(F.col("body"), page_format, record(page_format.other_content(), **listed))
+    doubtful = F.when(F.isnull("typed") & (F.col("http_status") < 400), F.col("body"))
+    content = F.coalesce("typed", _content_by_record(doubtful, page_format))
     failure = (
         F.when(F.isnull("http_status"), "no_status")
         .when(F.col("http_status") >= 400, "http_error")
         .when(F.isnull("body") | (F.col("body") == ""), "empty_body")
-        .when(~(is_one_object & F.col("parsed.closed")).eqNullSafe(True), "bad_json")
-        .when(content.isNull(), "no_data")
+        .when(F.isnotnull("content"), None)
+        .when(F.isnull(_response(F.col("body"), record())), "bad_json")
+        .otherwise("no_data")
+    )
+    return (
+        pages.select("*", computed_once(typed, "typed"))
+        .select(*pages.columns, computed_once(content, "content"))
+        .select("*", computed_once(failure, "failure"))
+        .withColumn("content", F.when(F.isnull("failure"), F.col("content")))
     )
-    outcome = {"failure": failure, "content": F.when(failure.isNull(), content)}
-    return parsed.withColumns(outcome).drop("parsed")
 
 
 def page_outcomes(log_pages: DataFrame) -> DataFrame:
@@ -123,8 +123,8 @@ def page_outcomes(log_pages: DataFrame) -> DataFrame:
 def records_and_failures(pages: DataFrame, page_format: PageFormat) -> DataFrame:
     """One row per record of a good page and one per failed page, from a single parse.
 
-    Every row has its `arrival`. Only the row of a failed page has a `failure` and a
-    `failed_body`; its record columns are null.
+    Every row has its `arrival`. Only the row of a failed page or of a mistyped record has a
+    `failure` and a `failed_body`; its record columns are null.
     """
     failed = F.col("failure").isNotNull()
     listed = parse_pages(pages, page_format).select(
@@ -141,19 +141,52 @@ def records_and_failures(pages: DataFrame, page_format: PageFormat) -> DataFrame
         F.col("page_id").alias("source_id"),
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("entry_no"),
     )
+    mistyped = F.col("record")[_UNREADABLE]
     return unnested.where(failed | F.col("index").isNotNull()).select(
         arrival.alias("arrival"),
         *page_format.page_columns,
         *[F.col("record")[key].alias(name) for name, key in page_format.record_keys.items()],
-        "failure",
-        "failed_body",
+        F.coalesce("failure", F.when(mistyped.isNotNull(), "bad_type")).alias("failure"),
+        F.coalesce("failed_body", mistyped).alias("failed_body"),
     )
 
 
-def _parse_body(page_format: PageFormat) -> Column:
-    # `from_json` ignores whatever follows the first value. Inside an envelope that must close
-    # properly, trailing text and a second response become errors.
-    response = record(data=record(**{page_format.fetcher: page_format.content}))
-    envelope = record(responses=ArrayType(response), closed=BOOLEAN, unreadable=TEXT)
-    text = F.concat(F.lit('{"responses":['), F.col("body"), F.lit('],"closed":true}'))
-    return F.from_json(text, envelope, _STRICT_JSON)
+def _response(body: Column, fields: StructType) -> Column:
+    """The body as a struct; null unless it is one complete JSON object that fits the fields."""
+    # `from_json` ignores whatever follows the first value. So the body goes into a list, where the
+    # seal must be found right after it; trailing text and a second response then become errors.
+    responses = ArrayType(record(fields, **{_SEAL: BOOLEAN}))
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+    def opened(envelope: Column) -> Column:
+        intact = envelope[_UNREADABLE].isNull() & F.get(envelope[_SEAL], 1)[_SEAL]
+        return F.when(intact, F.get(envelope[_SEAL], 0))
+
+    schema = record(**{_SEAL: responses, _UNREADABLE: TEXT})
+    return with_value(F.from_json(text, schema, _STRICT_JSON), opened)
+
+
+def _content(body: Column, page_format: PageFormat, content: StructType) -> Column:
+    fetcher = page_format.fetcher
+    return _response(body, record(data=record(**{fetcher: content})))["data"][fetcher]
+
+
+def _content_by_record(body: Column, page_format: PageFormat) -> Column:
+    """The content with each record decoded alone; of a mistyped one only the text is kept."""
+    kind, others, key = page_format.record_type(), page_format.other_content(), page_format.list_key
+    blank = F.struct(*[F.lit(None).cast(field.dataType).alias(field.name) for field in kind])
+
+    def decoded(text: Column) -> Column:
+        spoiled = blank.withField(_UNREADABLE, text)
+        return with_value(
+            F.from_json(text, kind, _STRICT_JSON),
+            lambda found: F.when(found[_UNREADABLE].isNull(), found).otherwise(spoiled),
+        )
+
+    def assembled(texts: Column) -> Column:
+        fields = [F.from_json(texts[part.name], part.dataType).alias(part.name) for part in others]
+        records = F.transform(texts[key], decoded).alias(key)
+        return F.when(texts.isNotNull(), F.struct(*fields, records))
+
+    as_texts = record(**dict.fromkeys(others.names, TEXT), **{key: ArrayType(TEXT)})
+    return with_value(_content(body, page_format, as_texts), assembled)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskfunnel.operators.keyed import keep_latest
@@ -36,7 +36,7 @@ def set_aside(screened: DataFrame, quarantine: Table, strict: bool = False) -> N
     reasons = sorted(rejects.groupBy("source", "reason").count().collect())
     if not reasons:
         return
-    quarantine.upsert(rejects)
+    quarantine.merge(rejects)
     summary = ", ".join(f"{count} {reason} in {source}" for source, reason, count in reasons)
     _log.warning("Set aside in %s: %s", quarantine.path, summary)
     if strict:
@@ -49,8 +49,10 @@ def set_aside(screened: DataFrame, quarantine: Table, strict: bool = False) -> N
 
 
 @contextmanager
-def admitted(screened: DataFrame, quarantine: Table, strict: bool = False) -> Iterator[DataFrame]:
-    """Quarantine the rejects among the screened rows, and yield each sound id's last arrival.
+def admitted(
+    screened: DataFrame, quarantine: Table, strict: bool = False, order: Column | str = "arrival"
+) -> Iterator[DataFrame]:
+    """Quarantine the rejects among the screened rows, and yield each sound id's last by `order`.
 
     The raw input is decoded in a single pass, into files that last as long as the block. A lost
     executor therefore never causes it to be decoded again.
@@ -58,6 +60,6 @@ def admitted(screened: DataFrame, quarantine: Table, strict: bool = False) -> It
     is_reject = F.col("reason").isNotNull()
     # A reject competes only with its own copies, so one shuffle deduplicates both kinds of row.
     keyed = screened.withColumn("_reject", F.when(is_reject, F.col("arrival")))
-    with staged(keep_latest(keyed, ["id", "_reject"]).drop("_reject"), "batch") as batch:
+    with staged(keep_latest(keyed, ["id", "_reject"], order).drop("_reject"), "batch") as batch:
         set_aside(batch, quarantine, strict)
         yield batch.where(~is_reject).drop("source", "reason", "payload")

@@ -3,23 +3,21 @@
 Besides the record's own columns, each frame has:
 
 - `source`, the kind of input it came from, and `arrival`, which orders repeated deliveries;
-- `failure` and `failed_body`, which are set only on the one row that stands for a failed page.
-  Its record columns are null, so it passes no filter on them.
+- `failure` and `failed_body`, which are set only on the one row that stands for a failed page or
+  for a record with a value of the wrong type. Its record columns are null, so it passes no filter
+  on them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskfunnel.config import DateWindow
-from deskfunnel.sources.pages import LOG_PAGE, USER_PAGE, pages_for_window, records_and_failures
+from deskfunnel.sources.pages import LOG_PAGE, USER_PAGE, records_and_failures
 
 ENVELOPE = ("source", "arrival", "failure", "failed_body")
 
 
-def entries_from_pages(log_pages: DataFrame, window: DateWindow | None = None) -> DataFrame:
-    """The audit entries of landed responses; with a window, only of those that may concern it."""
-    if window is not None:
-        log_pages = pages_for_window(log_pages, window)
+def entries_from_pages(log_pages: DataFrame) -> DataFrame:
+    """The audit entries of landed responses."""
     return records_and_failures(log_pages, LOG_PAGE).withColumn("source", F.lit("log_pages"))
 
 

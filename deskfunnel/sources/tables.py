@@ -1,16 +1,13 @@
-"""Parquet tables, partitioned by day, that a failed job cannot damage.
+"""Partitioned Parquet tables that a failed job cannot damage.
 
 Overwriting Parquet loses the table if the job dies halfway, and Spark refuses to overwrite what it
-is reading. So every change is an ordinary Spark write to a new folder, and takes effect only when a
-small JSON manifest names that folder:
+is reading. So a change is an ordinary Spark write of the partitions that it touches, to a new
+folder. It takes effect when a small JSON manifest points at that folder:
 
-    logs/versions/0000000007.json     which folders make up version 7
+    logs/versions/0000000007.json     which folder holds each day of version 7
     logs/data/<write>/day=2024-09-12  all rows of one day
-    logs/data/<write>                 the rows of one upsert, still in the journal
 
-Batch jobs `merge`, which rewrites the days that change and leaves plain files behind. Streams
-`upsert`, which writes only the new rows and leaves the rewriting to an occasional `settle`.
-Nothing is ever deleted, and a table takes one writer at a time.
+Reading a table is a plain scan. Nothing is ever deleted, and a table takes one writer at a time.
 """
 
 from collections.abc import Callable
@@ -19,39 +16,37 @@ from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deskfunnel.operators.keyed import join_on_keys, keep_latest, upserted
-from deskfunnel.operators.lookup import KeyFilter, in_key_range
-from deskfunnel.schemas import BOOLEAN, LONG, record
-from deskfunnel.sources.days import FEW_DAYS, DayLayout, Days, day_folder, day_names, days_in
+from deskfunnel.operators.keyed import in_key_range, join_on_keys
 from deskfunnel.sources.files import Folder
+from deskfunnel.sources.layouts import FEW_PARTITIONS, Partitions, partition_names
 from deskfunnel.sources.manifests import Manifest, Manifests, TableSpec
 
-# Reads pay for a join while the journal holds anything, so it is settled at this many upserts.
-JOURNAL_LIMIT = 16
-
 Change = Callable[[DataFrame], DataFrame]
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 class Table:
-    """One table in the folder `path`. Each method that changes it is all or nothing."""
+    """One table in the folder `path`. Each method that changes it is all or nothing.
+
+    A change can record its `progress`, such as the stream batch that it applies, in the same step.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._layout = DayLayout(spec.dated_by)
-        self._journal_schema = record(spec.schema, _kept=BOOLEAN, _version=LONG)
+        self._layout = spec.layout()
         self._manifests = Manifests(spark, path)
 
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return self._manifests.newest() is not None
+    @property
+    def version(self) -> int:
+        """How many changes the table has seen; 0 if it does not exist."""
+        return self._current().version
+
+    @property
+    def progress(self) -> int | None:
+        """What the last change recorded as its progress."""
+        return self._current().progress
 
     def create_if_absent(self, adopt: str | None = None) -> "Table":
         """Create the table unless it exists; an existing one keeps its rows.
@@ -59,166 +54,153 @@ class Table:
         A new table starts empty, or with the rows of the Parquet at `adopt`. Those files are
         neither copied nor changed, and must stay where they are.
         """
-        if not self.exists():
+        if not self.version:
             adopted = adopt and Folder(self.spark, adopt).absolute()
             self._manifests.commit(Manifest(self.spec, adopted=adopted))
         return self
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the last upsert was made for this stream batch, which is then a replay."""
-        return self._current().batch_id == batch_id
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows as they are now, of all days or of some; later changes do not affect them."""
-        return self._rows(self._existing(), days)
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows as they are now, of all partitions or of some; later changes leave them so."""
+        return self._rows(self._existing(), partitions)
 
-    def look_up(self, batch: DataFrame, key: str, days: Days | None = None) -> DataFrame:
-        """All rows that have the `key` of a row of `batch`, plus all rows of a few other keys.
+    def look_up(
+        self, batch: DataFrame, key: str, partitions: Partitions | None = None
+    ) -> DataFrame:
+        """The rows that have the `key` of a row of `batch`.
 
-        The rest is dropped as it is scanned, so only what is found is ever shuffled.
+        A table that is divided by this key reads only the partitions of the batch's keys.
         """
-        manifest = self._existing()
-        if manifest.is_empty():
+        if self._existing().is_empty():
             return self.read()
-        return self._rows(manifest, days, narrow=KeyFilter(batch, key))
-
-    def days_touched_by(self, rows: DataFrame) -> set[str]:
-        """The days on which `rows` are dated, and those that hold a row with one of their keys."""
-        return self._days_touched(self.read(), rows, rows)
-
-    def replace(self, rows: DataFrame, day_count: int | None = None) -> None:
-        """Make `rows` the whole content. Knowing how many days they span can save a shuffle."""
-        version = self._current().version
-        written = self._write(rows, regroup=day_count is None or day_count > FEW_DAYS)
-        self._manifests.commit(Manifest(self.spec, version, days=written))
-
-    def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """Replace the content of `days` by the `rows` that are dated on them."""
-        chosen = self._layout.on_days(days)
-        self.rewrite(lambda stored: stored.where(~chosen).unionByName(rows.where(chosen)), days)
+        if key == self._layout.column:
+            stored = self.read(self._layout.partitions_of(batch))
+        else:
+            stored = self.read(partitions).where(in_key_range(batch, key))
+        return join_on_keys(stored, batch.select(key), [key], "left_semi")
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The partitions to which `rows` belong, and those that hold one of their keys."""
+        keys, gaining = self.spec.keys, self._layout.partitions_of(rows)
+        if self._layout.column in (None, *keys) or self._existing().is_empty():
+            return gaining
+        # A correction may move a row to another day, so the keys of the others are searched too.
+        others = self.read().where(in_key_range(rows, keys[0]) & ~self._layout.within(gaining))
+        return gaining | self._layout.partitions_of(join_on_keys(others, rows, keys, "left_semi"))
+
+    def changed_since(self, version: int) -> set[str] | None:
+        """The partitions that were written after that version, or None if all may have been."""
+        then, now = self._manifests.at(version), self._existing()
+        if then.adopted != now.adopted:
+            return None
+        return {name for name, _ in then.partitions.items() ^ now.partitions.items()}
+
+    def replace(
+        self, rows: DataFrame, partition_count: int | None = None, progress: int | None = None
+    ) -> None:
+        """Make `rows` the whole content. Knowing their number of partitions can save a shuffle."""
+        version = self.version
+        written = self._write(rows, partition_count is None or partition_count > FEW_PARTITIONS)
+        self._manifests.commit(Manifest(self.spec, version, None, written, progress))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Let each of `rows` replace its key's row or be added, rewriting the days that change.
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions, progress: int | None = None
+    ) -> None:
+        """Replace the content of the partitions by those of `rows` that belong to them."""
+        chosen = rows.where(self._layout.within(partitions))
+        self.rewrite(lambda _: chosen, partitions, progress=progress)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        touched: Partitions | None = None,
+        progress: int | None = None,
+    ) -> None:
+        """Delete the keys of the stored rows `removed`, and let each of `rows` replace or add one.
 
-        `rows` must hold each key at most once. They are read several times, so stage them first.
+        `rows` must hold each key at most once. Both are read several times, so stage them first.
+        Only the partitions `touched_by` them are rewritten; pass those if they are known already.
         """
-        days = self.days_touched_by(rows)
-        self.rewrite(lambda stored: upserted(stored, rows, self.spec.keys), days)
+        keys = self.spec.keys
+        located_by = list(dict.fromkeys(filter(None, [*keys, self._layout.column])))
+        changed = rows.select(*located_by)
+        if removed is not None:
+            changed = changed.union(removed.select(*located_by))
 
-    def update(self, change: Change, days: Days | None = None) -> None:
-        """`rewrite` for a change that works row by row, which normally needs no shuffle."""
-        self.rewrite(change, days, regroup=self._layout.needs_regrouping(self.read(days)))
+        def merged(stored: DataFrame) -> DataFrame:
+            kept = join_on_keys(stored, changed.select(*keys), keys, "left_anti")
+            return kept.union(rows.select(*stored.columns))
 
-    def rewrite(self, change: Change, days: Days | None = None, regroup: bool = True) -> None:
-        """Pass `days`, or the whole table, through `change`, settling the journal on the way.
+        touched = self.touched_by(changed) if touched is None else touched
+        self.rewrite(merged, touched, progress=progress)
 
-        `change` also gets the days that the journal touches, and may only give rows of the days
-        that it gets. With `regroup`, more than a few days are shuffled apart before the write.
-        """
-        manifest = self._existing()
-        if days is None or self.spec.dated_by is None:
-            written = self._write(change(self._rows(manifest, None)), regroup)
-            self._manifests.commit(replace(manifest, adopted=None, days=written, journal=[]))
-            return
-        names = day_names(days) | self._journal_days(manifest)
-        changed = change(self._rows(manifest, names))
-        written = self._write(changed, regroup and len(names) > FEW_DAYS)
-        if strays := written.keys() - names:
-            raise ValueError(f"the change put rows on days that it was not given: {strays}")
-        updated = {**manifest.days, **dict.fromkeys(names), **written}
-        self._manifests.commit(replace(manifest, days=updated, journal=[]))
-
-    def upsert(
-        self, rows: DataFrame, removed: DataFrame | None = None, batch_id: int | None = None
+    def update(self, change: Change, partitions: Partitions | None = None) -> None:
+        """`rewrite` for a change that works row by row, which normally needs no shuffle."""
+        self.rewrite(change, partitions, self._layout.needs_regrouping(self.read(partitions)))
+
+    def rewrite(
+        self,
+        change: Change,
+        partitions: Partitions | None = None,
+        regroup: bool = True,
+        progress: int | None = None,
     ) -> None:
-        """Delete the keys in `removed`, then let each of `rows` replace its key's row or be added.
+        """Pass some partitions, or the whole table, through `change`.
 
-        `rows` must hold each key at most once. Only they are written, to the journal.
+        It may only give rows of the partitions that it gets. With `regroup`, more than a few
+        partitions are shuffled apart before the write.
         """
-        manifest = self._current()
-        changes = rows.select(*self.spec.schema.names, F.lit(True).alias("_kept"))
-        if removed is not None:
-            deletions = removed.select(*self.spec.keys, F.lit(False).alias("_kept"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(manifest.version))
-        write = uuid4().hex
-        changes.to(self._journal_schema).write.parquet(self._folder(write))
-        journal = [*manifest.journal, write]
-        self._manifests.commit(replace(manifest, journal=journal, batch_id=batch_id))
-        if len(journal) >= JOURNAL_LIMIT:
-            self.settle()
-
-    def settle(self) -> None:
-        """Fold the journal into the days it touches, so that reads are plain scans again."""
-        if self._current().journal:
-            self.rewrite(_unchanged, days=[])
+        manifest = self._existing()
+        changed = change(self._rows(manifest, partitions))
+        if partitions is None:
+            manifest = replace(manifest, adopted=None, partitions=self._write(changed, regroup))
+        elif names := partition_names(partitions):
+            written = self._write(changed, regroup and len(names) > FEW_PARTITIONS)
+            if strays := written.keys() - names:
+                raise ValueError(f"the change put rows where it was not given any: {strays}")
+            updated = {**manifest.partitions, **dict.fromkeys(names), **written}
+            manifest = replace(manifest, partitions=updated)
+        self._manifests.commit(replace(manifest, progress=progress))
 
     def unused_folders(self) -> list[str]:
         """The data of older versions and failed runs, for a retention job to expire.
 
         A write in progress is listed too, so expire only what no running job can be using.
         """
-        manifest = self._existing()
+        current = self._existing().partitions
         unused = []
-        for write in set(Folder(self.spark, self._folder("")).names()) - set(manifest.journal):
+        for write in Folder(self.spark, self._folder("")).names():
             folder = self._folder(write)
-            if write in manifest.days.values():
-                days = days_in(self.spark, folder)
-                unused += [day_folder(folder, day) for day in days if manifest.days[day] != write]
+            if write in current.values():
+                names = self._layout.partitions_in(self.spark, folder)
+                outdated = [name for name in names if current[name] != write]
+                unused += [self._layout.folder_of(folder, name) for name in outdated]
             else:
                 unused.append(folder)
         return sorted(unused)
 
-    def _rows(
-        self, manifest: Manifest, days: Days | None, narrow: Change = _unchanged
-    ) -> DataFrame:
-        settled = narrow(self._settled(manifest, days))
-        if not manifest.journal:
-            return settled
-        changes = newest = self._journal(manifest)
-        if len(manifest.journal) > 1:
-            newest = keep_latest(changes, self.spec.keys, F.struct("_version", "_kept"))
-        added = newest.where(F.col("_kept") & self._layout.on_days(days)).select(*settled.columns)
-        return join_on_keys(settled, changes, self.spec.keys, "left_anti").union(narrow(added))
-
-    def _settled(self, manifest: Manifest, days: Days | None) -> DataFrame:
+    def _rows(self, manifest: Manifest, partitions: Partitions | None) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema)
-        names = manifest.days if days is None else day_names(days)
+        names = manifest.partitions if partitions is None else partition_names(partitions)
         folders = [
-            day_folder(self._folder(write), name)
-            for name, write in manifest.days.items()
+            self._layout.folder_of(self._folder(write), name)
+            for name, write in manifest.partitions.items()
             if write and name in names
         ]
         parts = [reader.parquet(*folders)] if folders else []
         if manifest.adopted:
-            wanted = self._layout.on_days(days) & ~self._layout.on_days(manifest.days)
+            wanted = ~self._layout.within(manifest.partitions)
+            if partitions is not None:
+                wanted = self._layout.within(partitions) & wanted
             parts.append(reader.parquet(manifest.adopted).where(wanted).to(self.spec.schema))
         if not parts:
             return self.spark.createDataFrame([], self.spec.schema).limit(0)
         return reduce(DataFrame.union, parts)
 
-    def _journal(self, manifest: Manifest) -> DataFrame:
-        folders = [self._folder(write) for write in manifest.journal]
-        return self.spark.read.schema(self._journal_schema).parquet(*folders)
-
-    def _journal_days(self, manifest: Manifest) -> set[str]:
-        if not manifest.journal:
-            return set()
-        changes = self._journal(manifest)
-        return self._days_touched(self._settled(manifest, None), changes, changes.where("_kept"))
-
-    def _days_touched(self, stored: DataFrame, changed: DataFrame, added: DataFrame) -> set[str]:
-        keys, gaining = self.spec.keys, self._layout.days_of(added)
-        if self.spec.dated_by is None:
-            return gaining
-        # A correction may move a row to another day, so the keys of the others are searched too.
-        others = stored.where(in_key_range(changed, keys[0]) & ~self._layout.on_days(gaining))
-        return gaining | self._layout.days_of(join_on_keys(others, changed, keys, "left_semi"))
-
     def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
         write = uuid4().hex
-        days = self._layout.write(rows.to(self.spec.schema), self._folder(write), regroup)
-        return dict.fromkeys(days, write)
+        names = self._layout.write(rows.to(self.spec.schema), self._folder(write), regroup)
+        return dict.fromkeys(names, write)
 
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/{write}"

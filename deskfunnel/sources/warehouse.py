@@ -18,7 +18,7 @@ USERS = TableSpec("users", schemas.STORED_USERS, ("id",))
 QUARANTINE = TableSpec(
     "quarantine",
     record(source=TEXT, source_id=LONG, entry_no=INT, arrived_at=TIME, reason=TEXT, payload=TEXT),
-    ("source_id", "entry_no", "source"),
+    ("source_id", "entry_no", "source", "arrived_at"),
     dated_by="arrived_at",
 )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskfunnel.functions.kpis import approved_revenue, tallies
 from deskfunnel.schemas import DOUBLE, LONG, TIME, record
 from deskfunnel.sources.manifests import TableSpec
+from deskfunnel.sources.scratch import staged
 from deskfunnel.streaming.job import StreamJob
 
 _COUNTS = ("transitions", "total_orders", "approved", "rejected", "trash", "shipped", "bought")
@@ -14,6 +15,7 @@ HOURLY_FUNNEL = TableSpec(
     "hourly_funnel",
     record(window_start=TIME, **dict.fromkeys(_COUNTS, LONG), approved_revenue=DOUBLE),
     ("window_start",),
+    dated_by="window_start",
 )
 
 
@@ -35,7 +37,8 @@ class HourlyFunnel(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table(HOURLY_FUNNEL).upsert(batch)
+        with staged(batch, "windows") as windows:
+            self.table(HOURLY_FUNNEL).merge(windows)
 
     def result(self) -> DataFrame:
         return self.table(HOURLY_FUNNEL).read()

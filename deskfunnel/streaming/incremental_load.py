@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from deskfunnel.config import BOTH_FEEDS
 from deskfunnel.operators.entries import filter_performers
-from deskfunnel.operators.keyed import newer_than
+from deskfunnel.operators.keyed import newer_than, upserted
 from deskfunnel.plans.loading.logs import latest_changes
 from deskfunnel.sources.pages import spread_pages
 from deskfunnel.sources.records import entries_from_pages
@@ -29,7 +29,11 @@ class IncrementalLoad(StreamJob):
         logs = self.table(LOGS)
         entries = entries_from_pages(spread_pages(batch))
         with latest_changes(self.warehouse, entries, BOTH_FEEDS) as moves:
-            logs.upsert(newer_than(moves, logs.look_up(moves, "id"), "id", F.col("arrival")))
+
+            def with_later_arrivals(stored: DataFrame) -> DataFrame:
+                return upserted(stored, newer_than(moves, stored, "id", F.col("arrival")))
+
+            logs.rewrite(with_later_arrivals, logs.touched_by(moves))
 
     def result(self) -> DataFrame:
         return self.table(LOGS).read().drop("arrival")

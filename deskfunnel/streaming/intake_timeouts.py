@@ -1,5 +1,6 @@
 """Alerts for leads that nobody picks up."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,23 +12,24 @@ from deskfunnel.operators.histories import order_history, scan_histories
 from deskfunnel.operators.sequences import next_row
 from deskfunnel.schemas import LONG, STORED_LOGS, TEXT, TIME, record, subset
 from deskfunnel.sources.manifests import TableSpec
-from deskfunnel.sources.scratch import cached
+from deskfunnel.sources.scratch import staged
 from deskfunnel.streaming.job import StreamJob
 
 LONGEST_WAIT = timedelta(hours=24)
 
+_WAIT = record(
+    id=TEXT, order_id=LONG, user_id=LONG, status_id=LONG, waiting_since=TIME, ended_at=TIME
+)
+
 SEEN_MOVES = TableSpec(
     "intake_moves",
     subset(STORED_LOGS, "id", "created_at", "order_id", "user_id", "new_status_id"),
-    ("id",),
-    dated_by="created_at",
-)
-ALERTS = TableSpec(
-    "intake_alerts",
-    record(id=TEXT, order_id=LONG, user_id=LONG, status_id=LONG, waiting_since=TIME, ended_at=TIME),
-    ("id",),
-    dated_by="waiting_since",
+    ("id", "order_id"),
+    ranged_by="order_id",
 )
+ALERTS = TableSpec("intake_alerts", _WAIT, ("id", "order_id"), ranged_by="order_id")
+# The waits that are still running and not yet overdue, which are at most one day's leads.
+PENDING = TableSpec("intake_pending", subset(_WAIT, "order_id", "waiting_since"), ("order_id",))
 CLOCK = TableSpec("intake_clock", record(created_at=TIME))
 
 
@@ -36,7 +38,8 @@ class IntakeTimeouts(StreamJob):
 
     A wait ends at the order's next row, or runs up to the *clock*: the latest time in the stream.
     A batch re-examines only the orders that it adds rows to or whose deadline it takes the clock
-    past, and withdraws the alerts that a late row proves wrong.
+    past, and withdraws the alerts that a late row proves wrong. It reads and rewrites only the
+    ranges of ids that those orders fall in.
     """
 
     name = "intake_timeouts"
@@ -46,34 +49,32 @@ class IntakeTimeouts(StreamJob):
         return order_history(stream).select(*SEEN_MOVES.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen, alerts = self.table(SEEN_MOVES), self.table(ALERTS)
-        with cached(batch):
-            clock_before = _latest_time(self.table(CLOCK).read())
-            clock = F.greatest(clock_before, _latest_time(batch))
-            wait = interval(LONGEST_WAIT)
-            falls_due = F.col("created_at").between(clock_before - wait, clock - wait)
-            expiring = seen.read().where(self._starts_wait() & falls_due)
-            orders = batch.unionByName(expiring).select("order_id")
-
-            # Both lookups let the same extra orders through, and those are simply examined too.
-            earlier = seen.look_up(orders, "order_id").join(batch, "id", "left_anti")
-            outdated = alerts.look_up(orders, "order_id")
-            with cached(earlier.unionByName(batch)) as histories:
-                alerts.upsert(self._overdue(histories, clock), removed=outdated)
-            seen.upsert(batch)
-        # The clock goes last, so that a replay finds the same waits falling due.
+        seen, alerts, pending = map(self.table, (SEEN_MOVES, ALERTS, PENDING))
+        with ExitStack() as files:
+
+            def stage(rows: DataFrame) -> DataFrame:
+                return files.enter_context(staged(rows, self.name))
+
+            moves = stage(batch)
+            clock = _latest_time(self.table(CLOCK).read().union(moves.select("created_at")))
+            expired = pending.read().where(_outlasts(clock))
+            orders = stage(moves.select("order_id").union(expired.select("order_id")).distinct())
+            earlier = seen.look_up(orders, "order_id").join(moves, "id", "left_anti")
+            waits = stage(self._waits(earlier.unionByName(moves)))
+
+            overdue = _outlasts(F.coalesce("ended_at", clock))
+            alerts.merge(waits.where(overdue), removed=alerts.look_up(orders, "order_id"))
+            seen.merge(moves)
+            # This follows the alerts, so that a replay still finds the waits that have expired.
+            pending.merge(waits.where(F.isnull("ended_at") & ~overdue), removed=orders)
         self.table(CLOCK).replace(batch.sparkSession.range(1).select(clock.alias("created_at")))
 
     def result(self) -> DataFrame:
         return self.table(ALERTS).read()
 
-    def _starts_wait(self) -> Column:
-        return enters_status(*self.funnel.intake)
-
-    def _overdue(self, histories: DataFrame, clock: Column) -> DataFrame:
+    def _waits(self, histories: DataFrame) -> DataFrame:
         rows = scan_histories(histories, next=next_row("created_at"))
-        waited = F.coalesce("next.created_at", clock) - F.col("created_at")
-        return rows.where(self._starts_wait() & (waited > interval(LONGEST_WAIT))).select(
+        return rows.where(enters_status(*self.funnel.intake)).select(
             "id",
             "order_id",
             "user_id",
@@ -83,6 +84,10 @@ class IntakeTimeouts(StreamJob):
         )
 
 
+def _outlasts(end: Column) -> Column:
+    return end - F.col("waiting_since") > interval(LONGEST_WAIT)
+
+
 def _latest_time(moves: DataFrame) -> Column:
     latest = moves.agg(F.max("created_at").cast("string")).first()[0]
     return F.lit(latest).cast("timestamp_ntz")

@@ -2,8 +2,8 @@
 
 Audit entries can be weeks late and none may be dropped, so there are no watermarks. State that
 grows with the data therefore lives in warehouse tables instead of Spark's state store. A batch
-writes only what it changes, and Spark replays the last batch after a stop, so `apply` must be
-safe to repeat from any point.
+rewrites only the partitions that it changes, and Spark replays the last batch after a stop, so
+`apply` must be safe to repeat from any point.
 """
 
 from abc import ABC, abstractmethod

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskfunnel.functions.entries import entry_time, first_responsible, is_identifiable
-from deskfunnel.operators.keyed import keep_latest, newer_than
+from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.schemas import ARRIVAL, BOOLEAN, DOUBLE, INT, TEXT, TIME, record
 from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.sources.records import entries_from_feed
-from deskfunnel.sources.scratch import cached
+from deskfunnel.sources.scratch import staged
 from deskfunnel.streaming.job import StreamJob
 
 CURRENT_ORDERS = TableSpec(
@@ -25,7 +25,7 @@ CURRENT_ORDERS = TableSpec(
         arrival=ARRIVAL,
     ),
     ("order_id",),
-    dated_by="changed_at",
+    ranged_by="order_id",
 )
 
 
@@ -33,6 +33,7 @@ class OrderState(StreamJob):
     """Keeps each order's newest create, update or delete: by time, then entry id, then arrival.
 
     A deleted order keeps its row, marked as such, so that a late update cannot bring it back.
+    A batch reads and rewrites only the ranges of ids that its own orders fall in.
     """
 
     name = "order_state"
@@ -57,9 +58,11 @@ class OrderState(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         orders = self.table(CURRENT_ORDERS)
         recency = F.struct("changed_at", "entry_id", "arrival")
-        with cached(keep_latest(batch, ["order_id"], recency)) as newest:
-            known = orders.look_up(newest, "order_id")
-            orders.upsert(newer_than(newest, known, "order_id", recency))
+        with staged(keep_latest(batch, ["order_id"], recency), "orders") as newest:
+            orders.rewrite(
+                lambda known: keep_latest(known.unionByName(newest), ["order_id"], recency),
+                orders.touched_by(newest),
+            )
 
     def result(self) -> DataFrame:
         return self.table(CURRENT_ORDERS).read().where(~F.col("deleted")).drop("deleted", "arrival")

@@ -6,10 +6,11 @@ from pyspark.sql.types import DecimalType
 
 from deskfunnel.config import BOTH_FEEDS
 from deskfunnel.functions.kpis import approved_revenue, summed, tallies
+from deskfunnel.functions.moves import is_approval
 from deskfunnel.operators.entries import filter_performers, reattribute
 from deskfunnel.operators.users import join_users
 from deskfunnel.plans.loading.logs import latest_changes
-from deskfunnel.schemas import LONG, TEXT, record, subset
+from deskfunnel.schemas import DOUBLE, LONG, TEXT, record, subset
 from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.sources.records import entries_from_feed
 from deskfunnel.sources.scratch import staged
@@ -18,9 +19,11 @@ from deskfunnel.sources.warehouse import LOGS
 from deskfunnel.streaming.job import StreamJob
 
 _COUNTS = ("transitions", "total_orders", "approved", "rejected", "trash")
-_TALLIES = (*_COUNTS, "approved_total")
-# Amounts are added and taken back for ever, which in floating point would leave a residue.
+_TALLIES = (*_COUNTS, "approved_total", "outsized", "outsized_total")
+# Amounts are added and taken back for ever, which in floating point would leave a residue. Only
+# those too large for exact sums are tallied apart as doubles, and cleared when none is left.
 _EXACT_AMOUNT = DecimalType(38, 10)
+_LARGEST_EXACT = 1e17
 
 COUNTED_ENTRIES = TableSpec(
     "scoreboard_entries",
@@ -35,12 +38,17 @@ COUNTED_ENTRIES = TableSpec(
         "arrival",
     ),
     ("id",),
-    dated_by="created_at",
+    ranged_by="id",
 )
 SCOREBOARD = TableSpec(
     "scoreboard",
     record(
-        user_id=LONG, role_name=TEXT, **dict.fromkeys(_COUNTS, LONG), approved_total=_EXACT_AMOUNT
+        user_id=LONG,
+        role_name=TEXT,
+        **dict.fromkeys(_COUNTS, LONG),
+        approved_total=_EXACT_AMOUNT,
+        outsized=LONG,
+        outsized_total=DOUBLE,
     ),
     ("user_id",),
 )
@@ -63,27 +71,26 @@ class Scoreboard(StreamJob):
         counted, board = self.table(COUNTED_ENTRIES), self.table(SCOREBOARD)
         with (
             latest_changes(self.warehouse, batch, BOTH_FEEDS) as moves,
-            staged(counted.look_up(moves, "id"), "counted") as earlier,
+            staged(_revisions(reattribute(moves), counted), "revisions") as revisions,
         ):
-            revisions = _revisions(reattribute(moves), earlier)
             # Adding to the board is not repeatable, so it remembers the batch. The entries go
             # last: until they change, a replay works out the same revisions.
-            if not board.has_batch(batch_id):
+            if board.progress != batch_id:
                 self._add_to(board, self._changes(revisions), batch_id)
-            counted.upsert(revisions)
+            counted.merge(revisions)
 
     def result(self) -> DataFrame:
         board = self.table(SCOREBOARD).read()
-        in_doubles = board.withColumn("approved_total", F.col("approved_total").cast("double"))
+        total = F.zeroifnull("approved_total").cast("double") + F.zeroifnull("outsized_total")
+        in_doubles = board.withColumn("approved_total", total)
         return in_doubles.select("user_id", "role_name", *_COUNTS, approved_revenue(self.funnel))
 
     def _add_to(self, board: Table, changes: DataFrame, batch_id: int) -> None:
-        with staged(changes, "changes") as changes:
-            standing = board.look_up(changes, "user_id").drop("role_name")
-            totals = changes.unionByName(standing).groupBy("user_id").agg(*summed(*_TALLIES))
-            emptied = F.col("transitions") == 0
-            remaining = join_users(totals.where(~emptied), self.warehouse.read_users())
-            board.upsert(remaining, totals.where(emptied), batch_id)
+        standing = board.read().drop("role_name")
+        totals = changes.unionByName(standing).groupBy("user_id").agg(*summed(*_TALLIES))
+        outsized_total = F.when(F.col("outsized") > 0, F.col("outsized_total"))
+        remaining = totals.withColumn("outsized_total", outsized_total).where("transitions > 0")
+        board.replace(join_users(remaining, self.warehouse.read_users()), progress=batch_id)
 
     def _changes(self, revisions: DataFrame) -> DataFrame:
         """Per agent, what the revisions add and, as negative tallies, what they take back."""
@@ -92,12 +99,22 @@ class Scoreboard(StreamJob):
         return self._tallied(revisions).union(taken_back)
 
     def _tallied(self, moves: DataFrame) -> DataFrame:
-        exact = moves.withColumn("cart_total", F.col("cart_total").cast(_EXACT_AMOUNT))
-        return exact.groupBy("user_id").agg(*tallies(self.funnel, *_TALLIES))
-
-
-def _revisions(moves: DataFrame, counted: DataFrame) -> DataFrame:
+        total = F.col("cart_total")
+        fits = F.abs(total) <= _LARGEST_EXACT
+        amounts = {
+            "cart_total": F.when(fits, total).cast(_EXACT_AMOUNT),
+            "beyond": F.when(~fits & is_approval(self.funnel), total),
+        }
+        by_agent = moves.withColumns(amounts).groupBy("user_id")
+        return by_agent.agg(
+            *tallies(self.funnel, *_COUNTS, "approved_total"),
+            F.count("beyond").alias("outsized"),
+            F.sum("beyond").alias("outsized_total"),
+        )
+
+
+def _revisions(moves: DataFrame, counted: Table) -> DataFrame:
     """The moves that are new or came after their counted version, which is added as `earlier`."""
-    earlier = counted.select("id", F.struct("*").alias("earlier"))
-    paired = moves.select(*counted.columns).join(earlier, "id", "left")
+    earlier = counted.look_up(moves, "id").select("id", F.struct("*").alias("earlier"))
+    paired = moves.select(*counted.spec.schema.names).join(earlier, "id", "left")
     return paired.where(F.isnull("earlier") | (F.col("arrival") > F.col("earlier.arrival")))

@@ -13,7 +13,8 @@ from deskfunnel.operators.entries import identifiable_updates
 from deskfunnel.schemas import LONG, TEXT, TIME, record
 from deskfunnel.sources.manifests import TableSpec
 from deskfunnel.sources.records import entries_from_feed
-from deskfunnel.sources.scratch import cached
+from deskfunnel.sources.scratch import staged
+from deskfunnel.sources.tables import Table
 from deskfunnel.streaming.job import StreamJob, days_near
 
 # The longest pause that does not end a session.
@@ -51,24 +52,28 @@ class AgentSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen, sessions = self.table(SEEN_EDITS), self.table(SESSIONS)
-        with cached(batch.distinct()) as edits:
+        with staged(batch.distinct(), "edits") as edits:
             days = days_near(edits)
             if not days:
                 return
-            repeats = seen.look_up(edits, "id", days)
-            with cached(edits.join(repeats, _EDIT, "left_anti")) as fresh:
-                # Adding edits to sessions is not repeatable, so that table remembers the batch.
-                # The edits go last: until they are stored, a replay finds the same ones fresh.
-                if not sessions.has_batch(batch_id):
-                    bursts = _bursts(fresh)
-                    neighbours = _within_reach(sessions.read(), bursts, since=min(days))
-                    sessions.upsert(_merge(bursts.unionByName(neighbours)), neighbours, batch_id)
-                seen.upsert(fresh)
+            # Adding edits to sessions is not repeatable, so that table remembers the batch.
+            # The edits go last: until they are stored, a replay finds the same ones fresh.
+            if sessions.progress != batch_id:
+                fresh = edits.join(seen.read(days), _EDIT, "left_anti")
+                with staged(_bursts(fresh), "bursts") as new:
+                    _extend(sessions, new, min(days), batch_id)
+            seen.merge(edits, touched=days)
 
     def result(self) -> DataFrame:
         return self.table(SESSIONS).read()
 
 
+def _extend(sessions: Table, bursts: DataFrame, since: date, batch_id: int) -> None:
+    neighbours = _within_reach(sessions.read(), bursts, since)
+    with staged(_merge(bursts.unionByName(neighbours)), "sessions") as joined:
+        sessions.merge(joined, removed=neighbours, progress=batch_id)
+
+
 def _bursts(edits: DataFrame) -> DataFrame:
     """One span per user and gap-long period. No pause inside a period can end a session."""
     period = period_number(F.col("created_at"), SESSION_GAP).alias("period")

@@ -11,7 +11,7 @@ from deskfunnel.operators.histories import order_history
 from deskfunnel.operators.skew import Salting
 from deskfunnel.schemas import DOUBLE, LONG, STORED_LOGS, TEXT, TIME, record, subset
 from deskfunnel.sources.manifests import TableSpec
-from deskfunnel.sources.scratch import cached
+from deskfunnel.sources.scratch import cached, staged
 from deskfunnel.streaming.job import StreamJob, days_near
 
 SHIPPING_DEADLINE = timedelta(days=1)
@@ -21,7 +21,7 @@ SEEN_MOVES = TableSpec(
     subset(
         STORED_LOGS, "id", "created_at", "order_id", "user_id", "old_status_id", "new_status_id"
     ),
-    ("id",),
+    ("id", "created_at"),
     dated_by="created_at",
 )
 SHIPMENT_PAIRS = TableSpec(
@@ -35,7 +35,7 @@ SHIPMENT_PAIRS = TableSpec(
         shipped_at=TIME,
         wait_seconds=DOUBLE,
     ),
-    ("approval_id", "shipment_id"),
+    ("approval_id", "shipment_id", "approved_at"),
     dated_by="approved_at",
 )
 
@@ -63,11 +63,10 @@ class ApprovalShipments(StreamJob):
             salting = Salting(known, ["order_id"])
             of_new_approvals = self._pairs(batch, known, salting, "left")
             of_earlier_ones = self._pairs(earlier, batch, salting, "inner")
-            answered = of_earlier_ones.select("approval_id", F.lit(None).alias("shipment_id"))
-            self.table(SHIPMENT_PAIRS).upsert(
-                of_new_approvals.union(of_earlier_ones), removed=answered.distinct()
-            )
-            seen.upsert(batch)
+            with staged(of_new_approvals.union(of_earlier_ones), "pairs") as pairs:
+                unanswered = pairs.withColumn("shipment_id", F.lit(None))
+                self.table(SHIPMENT_PAIRS).merge(pairs, removed=unanswered)
+            seen.merge(batch)
 
     def result(self) -> DataFrame:
         return self.table(SHIPMENT_PAIRS).read()

@@ -16,3 +16,11 @@ def flaky(request: dict) -> tuple[int, str]:
     if request.get("performer_type") == "User" and request["page_number"] == 2:
         return 503, "<html>"
     return repaired(request)
+
+
+def interrupted(request: dict) -> tuple[int, str]:
+    """A directory of nine pages, of which the third to the sixth fail."""
+    number = request["page_number"]
+    if 3 <= number <= 6:
+        return 503, "<html>"
+    return 200, user_body([person(str(number))] if number <= 9 else [])

@@ -100,8 +100,8 @@ def test_nightly_run_reports_on_both_feeds(warehouse, pages):
 
 
 def test_nightly_run_recovers_from_a_stop_in_every_stage(warehouse, pages):
-    # The stops fall in the user sync, the human load, the automation load and the report.
-    for table, earlier_commits in [("users", 1), ("logs", 1), ("logs", 1), ("report", 0)]:
+    # The stops fall in the user sync, the creation of the log, the load and the report.
+    for table, earlier_commits in [("users", 1), ("logs", 0), ("logs", 1), ("report", 0)]:
         with stop_at_commit(table, earlier_commits), pytest.raises(InjectedStop):
             runs.daily_load_and_report(warehouse, *pages, DEFAULT_WINDOW)
 

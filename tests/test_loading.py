@@ -79,7 +79,7 @@ def test_only_input_that_concerns_the_load_is_quarantined_and_only_once(spark, w
 
 
 @pytest.mark.parametrize("start", [date(2024, 9, 12), date(2024, 8, 20)])
-def test_pages_of_other_days_are_parsed_only_if_they_may_hold_an_entry(spark, warehouse, start):
+def test_pages_of_other_days_are_examined_like_any_other(spark, warehouse, start):
     # The escaped dashes are made up for the test; they read as an ordinary time.
     escaped = log_body([entry("escaped")]).replace("-", "\\u002D")
     july = {"start_date": date(2024, 7, 1), "end_date": date(2024, 7, 2)}
@@ -91,19 +91,50 @@ def test_pages_of_other_days_are_parsed_only_if_they_may_hold_an_entry(spark, wa
         log_page(5, http_status=502, body=None),
     ]
     window = DateWindow(start, date(2024, 9, 13))
-    entries = entries_from_pages(frame(spark, "log_pages", pages), window)
-    logs.load_user_changes(warehouse, entries, window)
+    logs.load_user_changes(warehouse, paged(spark, *pages), window)
 
     assert rows_of(warehouse.read_logs().select("id")) == [("escaped",), ("midnight",), ("stray",)]
-    assert quarantined(warehouse) == [(5, 0, "http_error")]
+    assert quarantined(warehouse) == [(4, 0, "http_error"), (5, 0, "http_error")]
 
 
-def test_an_undated_entry_from_long_ago_does_not_stop_a_strict_load(spark, warehouse):
+@pytest.mark.parametrize("days", [7, 8])
+def test_a_broken_page_stops_a_strict_load_of_any_length(spark, warehouse, days):
+    cut_off = log_body([entry("a", createdAt="2024-09-25 10:00:00")])[:-9]
+    page = log_page(1, body=cut_off, start_date=date(2024, 9, 25), end_date=date(2024, 9, 26))
+    window = DateWindow(date(2024, 9, 1), date(2024, 9, 1 + days))
+    with pytest.raises(RejectedInputError, match="bad_json in log_pages 1"):
+        logs.load_user_changes(warehouse, paged(spark, page), window, strict=True)
+
+
+def test_an_undated_entry_is_quarantined_whenever_it_arrived(spark, warehouse):
     long_ago = NEXT_MORNING - timedelta(days=30)
     stale = delivery(1, entry("undated", createdAt=None), received_at=long_ago)
-    entries = fed(spark, stale, delivery(2, entry("good")))
-    logs.load_user_changes(warehouse, entries, DEFAULT_WINDOW, strict=True)
+    logs.rebuild_logs(warehouse, fed(spark, stale, delivery(2, entry("good"))), DEFAULT_WINDOW)
+
     assert rows_of(warehouse.read_logs().select("id")) == [("good",)]
+    assert quarantined(warehouse) == [(1, 0, "bad_time")]
+
+
+def test_a_value_of_the_wrong_type_costs_only_its_own_entry(spark, warehouse):
+    mistyped = [entry("half", duration=1.5), entry("flat", performer=7), "no entry"]
+    page = log_page(1, [entry("first"), *mistyped, None, entry("last")])
+    logs.load_user_changes(warehouse, paged(spark, page), DEFAULT_WINDOW)
+
+    assert rows_of(warehouse.read_logs().select("id")) == [("first",), ("last",)]
+    assert quarantined(warehouse) == [(1, place, "bad_type") for place in (2, 3, 4)]
+    set_aside = warehouse.quarantine.read().where("entry_no = 2").first()
+    assert json.loads(set_aside.payload) == mistyped[0]
+
+
+def test_both_feeds_load_in_one_change_and_automation_wins_a_shared_id(spark, warehouse):
+    later = NEXT_MORNING + timedelta(hours=1)
+    automated = log_page(1, [entry("shared", duration=1)], performer_type=AUTOMATION)
+    human = log_page(2, [entry("shared", duration=2), entry("own", duration=3)], fetched_at=later)
+    version = warehouse.logs.create_if_absent().version
+    logs.load_both_feeds(warehouse, paged(spark, automated, human), DEFAULT_WINDOW)
+
+    assert warehouse.logs.version == version + 1
+    assert rows_of(warehouse.read_logs().select("id", "duration")) == [("own", 3), ("shared", 1)]
 
 
 @pytest.mark.parametrize("job", [logs.rebuild_logs, logs.load_user_changes, logs.backfill_logs])
@@ -179,8 +210,9 @@ def test_daily_kpis_of_one_day_are_replaced_without_touching_the_others(spark, w
 def test_daily_totals_equal_a_recount_after_a_stop_and_when_repeated(spark, awkward_dir):
     warehouse = Warehouse.temporary(spark, awkward_dir)
     entries = inputs.feed_entries(spark, awkward_dir)
-    with stop_at_commit("logs"), pytest.raises(InjectedStop):
-        daily.update_daily_totals(warehouse, entries)
+    for after in (False, True):
+        with stop_at_commit("logs", after=after), pytest.raises(InjectedStop):
+            daily.update_daily_totals(warehouse, entries)
 
     for _ in range(2):
         daily.update_daily_totals(warehouse, entries)
@@ -188,3 +220,19 @@ def test_daily_totals_equal_a_recount_after_a_stop_and_when_repeated(spark, awkw
         recounted = daily.daily_totals(warehouse.read_logs())
         assert rows_of(totals) == rows_of(recounted)
     assert_matches_spec(warehouse.read_logs(), "backfill_logs", awkward_dir)
+
+
+def test_daily_totals_follow_what_other_jobs_did_to_the_log(spark, warehouse):
+    def change(number, day):
+        return fed(spark, delivery(number, entry(str(number), createdAt=f"2024-09-{day} 10:00:00")))
+
+    warehouse.logs.replace(frame(spark, "stored_logs", [move("stored", 4, 3)]))
+    daily.update_daily_totals(warehouse, change(1, 10))
+    logs.backfill_logs(warehouse, change(2, 11))
+    untouched = warehouse.open("daily_totals").read([date(2024, 9, 12)]).inputFiles()
+    daily.update_daily_totals(warehouse, change(3, 10))
+
+    totals = warehouse.open("daily_totals")
+    by_day = {row.log_date.day: row.transitions for row in totals.read().collect()}
+    assert by_day == {10: 2, 11: 1, 12: 1}
+    assert totals.read([date(2024, 9, 12)]).inputFiles() == untouched

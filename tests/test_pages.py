@@ -1,18 +1,21 @@
 """Parsing, reading, writing and fetching pages. All responses, broken ones too, are made up."""
 
 import json
+import os
+import time
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from deskfunnel.config import DEFAULT_WINDOW
-from deskfunnel.operators.entries import identifiable_updates
+from deskfunnel.operators.entries import LEADING_ROWS, identifiable_updates
 from deskfunnel.operators.keyed import keep_latest
 from deskfunnel.plans.feeds import paging
 from deskfunnel.schemas import ENTRY_KEYS
 from deskfunnel.sources import inputs, json_pages
 from deskfunnel.sources.fetch import fetch_pages, function_source
-from deskfunnel.sources.pages import LOG_PAGE, parse_pages
+from deskfunnel.sources.pages import LOG_PAGE, page_outcomes, parse_pages
 from deskfunnel.sources.records import entries_from_pages, users_from_pages
 from tests.builders import entry, frame, log_body, log_page, person, user_body
 from tests.comparing import rows_of
@@ -30,7 +33,14 @@ def test_a_page_is_good_only_as_one_complete_object(spark):
         f"{good},{good}": "bad_json",
         f"[{good}]": "bad_json",
         good.replace('"', "'"): "bad_json",
-        good.replace("60", '"a minute"'): "bad_json",
+        good + '],"x":[1': "bad_json",
+        good + '],"closed":true}<html>': "bad_json",
+        good + ",{}]}<html>": "bad_json",
+        "null": "bad_json",
+        good.replace("60", "NaN"): "bad_json",
+        good.replace("60", '"a minute"'): None,
+        '{"data": {"logsFetcher": {"pageInfo": {"pagesCount": "many"}}}}': None,
+        '{"data": "down for maintenance"}': "no_data",
         '{"data": {"logsFetcher": null}}': "no_data",
     }
     pages = frame(spark, "log_pages", [log_page(1, body=body) for body in failures])
@@ -38,6 +48,7 @@ def test_a_page_is_good_only_as_one_complete_object(spark):
 
     assert {page.body: page.failure for page in parsed} == failures
     assert all((page.content is None) == (page.failure is not None) for page in parsed)
+    assert [page.failure for page in page_outcomes(pages).collect()] == list(failures.values())
 
 
 def test_an_exported_feed_reads_back_unchanged(spark, awkward_dir, dense_sample, tmp_path):
@@ -80,6 +91,26 @@ def test_a_whole_json_file_can_be_one_page(spark, tmp_path):
     assert rows_of(users_from_pages(pages).select("id", "banned")) == [("1", False)]
 
 
+def test_a_file_arrives_at_its_modification_time_in_utc(spark, tmp_path):
+    file = tmp_path / "banned=false" / "1.json"
+    file.parent.mkdir()
+    file.write_text(user_body([]))
+    os.utime(file, (86_400, 86_400))
+    page = json_pages.read_user_pages(spark, str(tmp_path)).first()
+    assert page.fetched_at == datetime(1970, 1, 2)
+
+
+def test_a_response_is_stamped_in_utc_whatever_the_zone_of_its_machine(spark):
+    def fetch(request):
+        os.environ["TZ"] = "UTC-9" if request["page_number"] == 1 else "UTC"
+        time.tzset()
+        return 200, ""
+
+    pages = function_source(fetch, connections=1)(spark.range(1, 3, 1, 1).toDF("page_number"))
+    for page in pages.collect():
+        assert abs(datetime.now(UTC) - page.fetched_at.replace(tzinfo=UTC)) < timedelta(minutes=10)
+
+
 def test_a_function_is_asked_once_for_each_page_and_its_answers_are_landed(spark, tmp_path):
     first, later = log_body([entry("a")], pagesCount=5), log_body([entry("b")], pagesCount=9)
     responses = {1: (200, first), 2: (200, later), 3: (200, log_body(None))}
@@ -111,14 +142,14 @@ def test_a_function_is_asked_once_for_each_page_and_its_answers_are_landed(spark
     assert rows_of(landed.select("id").dropna()) == [("a",), ("b",)]
 
 
-@pytest.mark.parametrize("leading_rows", [paging.LEADING_ROWS, 0])
+@pytest.mark.parametrize("leading_rows", [LEADING_ROWS, 0])
 def test_successive_feed_pages_neither_overlap_nor_leave_gaps(
     spark, awkward_dir, dense_sample, monkeypatch, leading_rows
 ):
     feed = inputs.feed_entries(spark, awkward_dir)
     whole = paging.feed_page(feed, DEFAULT_WINDOW, 1, page_size=1000).collect()
     size = len(whole) // 2 + 1
-    monkeypatch.setattr(paging, "LEADING_ROWS", leading_rows)
+    monkeypatch.setattr("deskfunnel.operators.entries.LEADING_ROWS", leading_rows)
     pages = [paging.feed_page(feed, DEFAULT_WINDOW, number, size).collect() for number in (1, 2, 3)]
 
     assert pages == [whole[:size], whole[size:], []]

@@ -2,22 +2,26 @@
 
 import re
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskfunnel.catalog import QUERIES
 from deskfunnel.config import DEFAULT_WINDOW, HUMAN
-from deskfunnel.operators.entries import latest_moves, screen_entries
-from deskfunnel.operators.lookup import may_match
+from deskfunnel.operators.entries import latest_moves, page_slice, screen_entries
+from deskfunnel.operators.keyed import in_key_range
 from deskfunnel.operators.report import build_report
-from deskfunnel.sources import inputs
-from deskfunnel.sources.pages import spread_pages
+from deskfunnel.plans.feeds.decoding import decode_log_pages
+from deskfunnel.plans.reports.daily import update_daily_totals
+from deskfunnel.sources import inputs, pages
+from deskfunnel.sources.pages import distinct_pages, spread_pages
 from deskfunnel.sources.records import entries_from_pages
-from deskfunnel.sources.scratch import materialize, new_folder, staged
+from deskfunnel.sources.scratch import materialize, new_folder, staged, successive
 from deskfunnel.sources.warehouse import Warehouse
-from tests.builders import frame, log_page
+from tests.builders import entry, frame, log_page
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -49,13 +53,18 @@ def test_a_load_parses_only_its_own_pages_and_each_once(spark, sample_dir, plan_
     entries = entries_from_pages(inputs.log_pages(spark, sample_dir))
     plan = plan_of(screen_entries(entries, [HUMAN], DEFAULT_WINDOW))
 
-    assert plan.count("from_json(") == 1
+    # Any other reading is of a body that the first could not decode.
+    assert len(re.findall(r"StructField\(log,ArrayType\(StructType", plan)) == 1
+    assert re.search(r"CASE WHEN \(isnull\(typed#\d+\) AND .* THEN body#", plan)
     assert "EqualTo(performer_type,User)" in plan and "Python" not in plan
 
 
-def test_the_window_of_a_load_reaches_the_scan_of_the_feed(spark, sample_dir, plan_of):
+def test_the_feed_of_a_load_reaches_the_scan_and_arrival_times_filter_nothing(
+    spark, sample_dir, plan_of
+):
     plan = plan_of(screen_entries(inputs.feed_entries(spark, sample_dir), [HUMAN], DEFAULT_WINDOW))
-    assert "Or(And(GreaterThanOrEqual(created_at,2024-09-12 00:00:00)" in plan
+    assert "EqualTo(performer_type,User)" in plan
+    assert not re.search("(Condition|PushedFilters) ?:.*received_at", plan)
 
 
 def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, sample_dir, plan_of):
@@ -67,21 +76,46 @@ def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, sample_dir, plan
 
 def test_a_lookup_skips_the_files_outside_the_range_of_its_keys(spark):
     stored = materialize(spark.range(1000, numPartitions=10), "numbers")
-    found = may_match(stored, spark.range(850, 860), "id")
+    found = stored.where(in_key_range(spark.range(850, 860), "id"))
     assert len(found.collect()) == 10
 
-    final_plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
-    scan = final_plan.collectLeaves().head()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 100
 
 
-def test_a_lookup_narrows_a_table_before_it_meets_the_journal(spark, sample_dir, plan_of):
-    users = Warehouse.temporary(spark, sample_dir).users
-    batch = frame(spark, "stored_users", [{"id": "7"}])
-    users.upsert(batch)
+@pytest.mark.parametrize("name", ["upsert_logs", "upsert_users", "incremental_load"])
+def test_a_changed_table_is_read_without_a_join_or_shuffle(spark, awkward_dir, plan_of, name):
+    assert not re.search("Join|Exchange", plan_of(QUERIES[name](spark, awkward_dir)))
+
+
+def test_restating_leaves_plain_tables(spark, awkward_dir, plan_of):
+    warehouse = Warehouse.temporary(spark, awkward_dir)
+    update_daily_totals(warehouse, inputs.feed_entries(spark, awkward_dir))
+    for name in ("logs", "daily_totals", "quarantine"):
+        assert not re.search("Join|Exchange", plan_of(warehouse.open(name).read()))
+
+
+def test_only_repeated_pages_carry_their_bodies_through_a_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(distinct_pages(inputs.scan(spark, sample_dir, "log_pages")))
+
+    assert steps(plan).count("Exchange") == 1
+    assert "BroadcastHashJoin Sort WindowGroupLimit Exchange" in " ".join(steps(plan))
+    assert re.findall(r"Join type: (\w+)", plan) == ["LeftAnti", "LeftSemi"]
+
+
+def test_decoding_finds_entries_and_failures_in_one_parse(spark, warehouse):
+    landed = frame(spark, "log_pages", [log_page(1, [entry("a")]), log_page(2, body="<html>")])
+    with patch.object(pages, "parse_pages", wraps=pages.parse_pages) as parse:
+        assert decode_log_pages(warehouse, landed).count() == 1
+    assert parse.call_count == 1 and warehouse.quarantine.read().count() == 1
+
 
-    joins = re.findall(r"Join type: (\w+)", plan_of(users.look_up(batch, "id")))
-    assert joins[:2] == ["LeftSemi", "LeftAnti"]
+def test_a_deep_page_is_not_cut_in_one_task(spark, plan_of):
+    page = page_slice(spark.range(50_000).withColumn("id", -F.col("id")), 20_000, 2, ["id"])
+
+    assert rows_of(page) == [(-10_000, 40_000), (-10_001, 39_999)]
+    assert not re.search("TakeOrdered|SinglePartition", plan := plan_of(page))
+    assert re.search(r"windowspecdefinition\(_all#\w+, _slice#", plan)
 
 
 def test_a_large_input_loses_its_mass_copies_and_keeps_every_page(spark):
@@ -127,6 +161,17 @@ def test_staged_rows_are_removed_after_their_block_and_nothing_else_is(spark):
     assert kept.count() == 3
 
 
+def test_an_iteration_keeps_only_its_latest_pass_on_disk(spark):
+    rows, folders = spark.range(3), []
+    with successive("numbers") as advance:
+        for _ in range(3):
+            rows = advance(rows.withColumn("id", F.col("id") + 1))
+            folders.append(Path(urlparse(rows.inputFiles()[0]).path).parent)
+            assert [folder for folder in folders if folder.exists()] == folders[-1:]
+        assert rows_of(rows) == [(3,), (4,), (5,)]
+    assert not folders[-1].exists()
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master: str) -> Mock:
         context = Mock(master=master, applicationId="app", getCheckpointDir=lambda: None)

@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deskfunnel.operators import sequences, skew
-from deskfunnel.operators.lookup import may_match
 from deskfunnel.operators.sequences import SLICE, Sequences
 from tests.comparing import rows_of
 
@@ -101,9 +100,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, rows):
     assert scattered.groupBy("key", skew.SALT).count().agg(F.max("count")).first()[0] < ROWS / 10
 
 
-def test_the_bloom_filter_keeps_every_match_and_little_else(rows):
-    batch = rows.where("id % 10 = 0")
-    kept = may_match(rows, batch, "id")
-    assert batch.exceptAll(kept).isEmpty()
-    assert kept.count() < 1.01 * batch.count()
-    assert may_match(rows, rows.where("id = 1"), "key").count() == ROWS // 6
+def test_the_sample_keeps_its_size_however_many_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SAMPLE_ROWS", 200)
+    many = spark.range(2_000_000).withColumn("key", F.col("id") % 1)
+    assert 140 < skew.find_hot_keys(many, ["key"]).most_hits < 260

@@ -1,8 +1,10 @@
 """Streams give the same result however their input is cut, ordered, stopped or replayed."""
 
 import random
+import re
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from deskfunnel import Warehouse
 from deskfunnel.sources.inputs import stream_table
+from deskfunnel.sources.layouts import KEYS_PER_RANGE
 from deskfunnel.streaming.queries import STREAM_JOBS
 from tests.builders import NEXT_MORNING, NOON, arrow_table, delivery, entry, move, snapshot
 from tests.comparing import assert_matches_spec, rows_of
@@ -83,6 +86,40 @@ def test_a_correction_takes_credit_away_and_a_stale_repeat_does_not(warehouse, t
     assert rows_of(board.select("user_id", "transitions", "approved_revenue")) == [(2, 1, 7.0)]
 
 
+def test_a_total_of_any_size_is_counted_and_taken_back_without_residue(warehouse, tmp_path):
+    def approval(number, entry_id, total):
+        changed = entry(entry_id, new=snapshot(100, 3, total))
+        return delivery(number, changed, received_at=NEXT_MORNING + timedelta(hours=number))
+
+    feeder = Feeder("scoreboard", warehouse, tmp_path)
+    board = feeder.run(approval(1, "a", 1e30), approval(2, "b", 3.3e29), approval(3, "c", 150))
+    assert board.first().approved_revenue == pytest.approx(1.33e28)
+    feeder.land(arrow_table("order_changes", [approval(4, "a", 100)]))
+    assert feeder.run(approval(5, "b", 50)).first().approved_revenue == 3.0
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("order_state", "current_orders"), ("intake_timeouts", "intake_moves")]
+)
+def test_one_old_order_costs_only_its_own_range_of_the_state(warehouse, tmp_path, name, table):
+    def change(number, order):
+        if name == "order_state":
+            return delivery(number, entry(str(number), new=snapshot(order, 3)))
+        return move(number, 4, 3, order_id=order)
+
+    feeder = Feeder(name, warehouse, tmp_path)
+    feeder.run(*[change(number, number * KEYS_PER_RANGE) for number in range(4)])
+    before = set(warehouse.open(table).read().inputFiles())
+    bystanders = {file for file in before if re.search("key_range=[12]/", file)}
+    # Their files are spoiled on purpose, so that a batch which read them would fail.
+    for file in bystanders:
+        Path(urlparse(file).path).write_bytes(b"spoiled")
+
+    feeder.run(change(8, 0), change(9, 3 * KEYS_PER_RANGE))
+    assert len(bystanders) == 2
+    assert before & set(warehouse.open(table).read().inputFiles()) == bystanders
+
+
 def test_a_late_edit_joins_two_sessions(warehouse, tmp_path):
     def edit(minute):
         return delivery(minute, entry(str(minute), createdAt=str(NOON + timedelta(minutes=minute))))

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskfunnel import Warehouse
-from deskfunnel.schemas import DATE, LONG, record
-from deskfunnel.sources import tables
+from deskfunnel.schemas import DATE, LONG, TEXT, record
+from deskfunnel.sources.layouts import KEYS_PER_RANGE
 from deskfunnel.sources.manifests import TableSpec
 from tests.comparing import rows_of
 
@@ -45,8 +45,7 @@ def test_creating_an_existing_table_keeps_its_rows(table, facts):
     assert rows_of(table.create_if_absent().read()) == [(1, MONDAY, 10)]
 
 
-def test_random_changes_match_a_dictionary(spark, warehouse, table, facts, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "JOURNAL_LIMIT", 3)
+def test_random_changes_match_a_dictionary(spark, warehouse, table, facts, tmp_path):
     chance = random.Random(0)
     keys = [None, *range(11)]
 
@@ -59,7 +58,7 @@ def test_random_changes_match_a_dictionary(spark, warehouse, table, facts, tmp_p
     table.create_if_absent(adopt=str(tmp_path / "adopted"))
     for step in range(1, 8):
         changed, removed = some_rows(step), some_rows(step)
-        table.upsert(facts(*changed.values()), facts(*removed.values()))
+        table.merge(facts(*changed.values()), facts(*removed.values()))
         expected = {key: row for key, row in expected.items() if key not in removed} | changed
         reopened = Warehouse(spark, warehouse.root).open("facts")
         assert rows_of(reopened.read()) == rows_of(facts(*expected.values()))
@@ -68,12 +67,11 @@ def test_random_changes_match_a_dictionary(spark, warehouse, table, facts, tmp_p
     assert rows_of(table.read([MONDAY, None])) == rows_of(facts(*chosen))
 
 
-def test_settling_rewrites_only_the_days_that_gain_or_lose_a_row(table, facts):
+def test_a_merge_rewrites_only_the_days_that_gain_or_lose_a_row(table, facts):
     table.replace(facts((1, MONDAY, 10), (2, TUESDAY, 20), (3, FRIDAY, 30)))
     untouched = table.read([FRIDAY]).inputFiles()
 
-    table.upsert(facts((1, TUESDAY, None)))
-    table.settle()
+    table.merge(facts((1, TUESDAY, None)))
 
     assert rows_of(table.read()) == [(1, TUESDAY, None), (2, TUESDAY, 20), (3, FRIDAY, 30)]
     assert table.read([FRIDAY]).inputFiles() == untouched
@@ -85,7 +83,7 @@ def test_settling_rewrites_only_the_days_that_gain_or_lose_a_row(table, facts):
 def test_a_merge_moves_rows_between_days_and_leaves_plain_files(table, facts):
     table.replace(facts((1, MONDAY, 10), (2, None, 20), (3, FRIDAY, 30), (None, MONDAY, 0)))
     untouched = table.read([FRIDAY]).inputFiles()
-    table.upsert(facts((4, MONDAY, 40), (5, MONDAY, 50)))
+    table.merge(facts((4, MONDAY, 40), (5, MONDAY, 50)))
 
     table.merge(facts((1, TUESDAY, None), (2, TUESDAY, 21), (4, TUESDAY, 41), (None, TUESDAY, 1)))
 
@@ -97,7 +95,7 @@ def test_a_merge_moves_rows_between_days_and_leaves_plain_files(table, facts):
 
 def test_one_day_is_written_by_many_tasks(spark, table):
     rows = spark.range(400, numPartitions=4).toDF("key").withColumn("on", F.lit(MONDAY))
-    table.replace(rows, day_count=1)
+    table.replace(rows, partition_count=1)
     assert len(table.read().inputFiles()) == 4
 
 
@@ -105,7 +103,7 @@ def test_one_day_is_written_by_many_tasks(spark, table):
 def test_an_update_shuffles_only_rows_whose_files_mix_many_days(
     spark, table, tmp_path, monkeypatch, mixed
 ):
-    monkeypatch.setattr("deskfunnel.sources.days.FEW_FILES", 0)
+    monkeypatch.setattr("deskfunnel.sources.layouts.FEW_FILES", 0)
     tasks = spark.sparkContext.defaultParallelism
     day = F.date_add(F.lit(MONDAY), F.expr("key % 40" if mixed else "key DIV 200").cast("int"))
     rows = spark.range(100 * tasks, numPartitions=tasks).toDF("key").withColumn("on", day)
@@ -120,9 +118,9 @@ def test_an_update_shuffles_only_rows_whose_files_mix_many_days(
 
 def test_days_can_be_replaced_singly_and_emptied(table, facts):
     table.replace(facts((1, MONDAY, 10), (2, TUESDAY, 20)))
-    table.upsert(facts((3, FRIDAY, 30), (4, MONDAY, 40)))
+    table.merge(facts((3, FRIDAY, 30), (4, MONDAY, 40)))
 
-    table.replace_days(facts((5, MONDAY, 50), (6, FRIDAY, 60)), [MONDAY, TUESDAY])
+    table.replace_partitions(facts((5, MONDAY, 50), (6, FRIDAY, 60)), [MONDAY, TUESDAY])
 
     assert rows_of(table.read()) == [(3, FRIDAY, 30), (5, MONDAY, 50)]
 
@@ -139,7 +137,7 @@ def test_a_write_that_fails_halfway_changes_nothing(table, facts):
     failing = F.when(F.col("key") > 2, F.raise_error("lost executor")).otherwise(0)
     rows = facts((2, MONDAY, 0), (3, FRIDAY, 0)).repartition(2).withColumn("value", failing)
 
-    for change in (table.replace, table.upsert):
+    for change in (table.replace, table.merge):
         with pytest.raises(Exception, match="lost executor"):
             change(rows)
 
@@ -157,9 +155,34 @@ def test_a_change_based_on_an_outdated_version_is_refused(spark, warehouse, tabl
     table.replace(facts((1, MONDAY, 10)))
 
     def overtaken(rows):
-        Warehouse(spark, warehouse.root).table(SPEC).upsert(facts((2, MONDAY, 20)))
+        Warehouse(spark, warehouse.root).table(SPEC).merge(facts((2, MONDAY, 20)))
         return rows
 
     with pytest.raises(FileExistsError):
         table.rewrite(overtaken)
     assert table.read().count() == 2
+
+
+def test_a_table_tells_which_days_changed_since_a_version(table, facts):
+    table.replace(facts((1, MONDAY, 10), (2, TUESDAY, 20), (3, FRIDAY, 30)))
+    version = table.version
+    assert table.changed_since(version) == set()
+
+    table.merge(facts((1, TUESDAY, 11)), progress=7)
+    assert table.changed_since(version) == {str(MONDAY), str(TUESDAY)}
+    assert table.progress == 7
+
+
+def test_a_table_by_key_range_reads_and_rewrites_only_the_ranges_of_a_batch(spark, warehouse):
+    spec = TableSpec("ranged", record(key=TEXT, value=LONG), ("key",), ranged_by="key")
+    keys = ["1", "2", f"A-{KEYS_PER_RANGE}", "9" * 30, "no number", None]
+    table = warehouse.table(spec)
+    table.replace(spark.createDataFrame([(key, 0) for key in keys], spec.schema))
+    before, batch = set(table.read().inputFiles()), spark.createDataFrame([("2", 1)], spec.schema)
+
+    assert len(before) == 5
+    assert len(table.look_up(batch, "key").inputFiles()) == 1
+    assert rows_of(table.look_up(batch, "key")) == [("2", 0)]
+    table.merge(batch)
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert dict(table.read().collect()) == dict.fromkeys(keys, 0) | {"2": 1}
