@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from deskfunnel.cli.commands import COMMANDS
 from deskfunnel.cli.options import Run, UsageError, add_options
+from deskfunnel.sources.directory import IncompleteFetchError
 from deskfunnel.sources.quarantine import RejectedInputError
 
 _WRONG_PATHS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
@@ -32,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options.action(Run(options, cleanup))
     except UsageError as error:
         parser.error(str(error))
-    except (FileExistsError, FileNotFoundError, RejectedInputError) as error:
+    except (FileExistsError, FileNotFoundError, IncompleteFetchError, RejectedInputError) as error:
         raise SystemExit(f"deskfunnel: {error}") from error
     except AnalysisException as error:
         if error.getCondition() not in _WRONG_PATHS:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from deskfunnel.config import DateWindow, Funnel
 from deskfunnel.plans.carts import categories, selling
 from deskfunnel.plans.handovers import network
-from deskfunnel.plans.models import behaviour
-from deskfunnel.plans.orders import leads, milestones, routes, waiting
+from deskfunnel.plans.models import behaviour, prices
+from deskfunnel.plans.orders import buyout, leads, loops, milestones, routes, waiting
 from deskfunnel.plans.quality import identities, statuses
 from deskfunnel.plans.reports import agents, call_load, departments
 from deskfunnel.sources.warehouse import Warehouse
@@ -21,6 +21,7 @@ _FUNCTIONS = (
     agents.call_review_sample,
     behaviour.agent_segments,
     behaviour.unusual_agent_days,
+    buyout.buyout_curve,
     call_load.hourly_call_load,
     call_load.overlapping_calls,
     categories.cart_category_lines,
@@ -30,6 +31,7 @@ _FUNCTIONS = (
     departments.top_agents,
     identities.directory_gaps,
     leads.call_attempts,
+    loops.status_loops,
     milestones.approver_buyout,
     milestones.cohort_funnel,
     milestones.order_summary,
@@ -37,6 +39,7 @@ _FUNCTIONS = (
     network.handover_pairs,
     network.handover_rank,
     network.handover_teams,
+    prices.category_price_model,
     routes.order_paths,
     routes.status_outcome_odds,
     routes.transition_matrix,

@@ -14,11 +14,13 @@ from deskfunnel.cli.options import Requirement, Run, UsageError
 from deskfunnel.functions.times import in_update_window
 from deskfunnel.operators.report import label_report
 from deskfunnel.plans.feeds import decoding, paging
-from deskfunnel.plans.loading import logs, runs, users
-from deskfunnel.plans.models import forecast, outcomes
+from deskfunnel.plans.handovers.stranded import reassign_stranded_leads
+from deskfunnel.plans.loading import archive, logs, runs, users
+from deskfunnel.plans.models import forecast, outcomes, staffing
 from deskfunnel.plans.quality.landings import refetch_missing_pages
 from deskfunnel.plans.reports import daily
-from deskfunnel.sources import fetch
+from deskfunnel.plans.reports.shared_revenue import write_shared_revenue
+from deskfunnel.sources import directory, fetch
 from deskfunnel.sources.scratch import materialize
 from deskfunnel.streaming.queries import STREAM_JOBS
 
@@ -72,8 +74,12 @@ def _refetch(run: Run) -> None:
 
 @_command("fetch-users", ["--source", "--landing"], ["--connections"])
 def _fetch_users(run: Run) -> None:
-    """Land all directory pages of unbanned users in a new folder."""
-    fetch.fetch_directory(run.spark, run.source(), run.options.landing)
+    """Land all directory pages of unbanned users in a new folder, or fail naming those it lacks."""
+    today = run.spark.range(1).select(F.current_date(), F.lit(False)).toDF(*directory.FETCH_KEY)
+    report = directory.fetch_directory(today, run.source(), run.options.landing)
+    lacking = directory.unanswered_requests(report).orderBy("page_number")
+    if numbers := [str(request.page_number) for request in lacking.toLocalIterator()]:
+        raise directory.IncompleteFetchError(f"these pages only failed: {', '.join(numbers)}")
 
 
 @_command("init", ["--warehouse"], ["--adopt-logs", "--adopt-users"])
@@ -97,10 +103,19 @@ def _nightly(run: Run) -> None:
     run.deliver(label_report(runs.daily_load_and_report(*inputs, run.funnel, run.options.strict)))
 
 
-@_command("report", ["--warehouse"], [*_DATES, *_REPORTING])
+@_command("report", ["--warehouse"], [*_DATES, "--labels", *_REPORTING])
 def _report(run: Run) -> None:
     """Write the agent report on a window's days, or on the whole log, without loading."""
-    run.deliver(label_report(runs.write_report(run.warehouse, run.funnel, run.window)))
+    labels = run.options.labels
+    report = runs.write_report(run.warehouse, run.funnel, run.window, labels)
+    run.deliver(label_report(report, labels))
+
+
+@_command("shared-revenue", ["--warehouse"], ["--labels", *_REPORTING])
+def _shared_revenue(run: Run) -> None:
+    """Write the report that shares each sale among all agents who talked to the customer."""
+    write_shared_revenue(run.warehouse, run.funnel, run.options.labels)
+    run.deliver(run.warehouse.open("shared_revenue").read())
 
 
 @_command("sync-users", ["--warehouse", _USERS], _LOADING)
@@ -139,6 +154,19 @@ def _reattribute(run: Run) -> None:
     logs.reattribute_logs(run.warehouse, run.window)
 
 
+@_command("archive", ["--warehouse", "--cutoff"], ["--settings"])
+def _archive(run: Run) -> None:
+    """Move the orders that were finished before a day from the log to the archive table."""
+    archive.archive_finished_orders(run.warehouse, run.options.cutoff, run.funnel)
+
+
+@_command("reassign", ["--warehouse", "--user-records"], _REPORTING)
+def _reassign(run: Run) -> None:
+    """Write which colleague should get each lead that waits with a banned user."""
+    handed = reassign_stranded_leads(run.warehouse.read_logs(), run.user_records(), run.funnel)
+    run.deliver(run.warehouse.publish("reassignments", handed))
+
+
 @_command("daily-kpis", ["--warehouse"], [*_DATES, *_REPORTING])
 def _daily_kpis(run: Run) -> None:
     """Recompute the daily KPI table for a window's days, or for all."""
@@ -197,6 +225,20 @@ def _forecast(run: Run) -> None:
     run.deliver(run.warehouse.publish("workload_forecast", week))
 
 
+@_command(
+    "staffing", ["--warehouse", "--start"], ["--answer-share", "--answer-seconds", *_REPORTING]
+)
+def _staffing(run: Run) -> None:
+    """Plan the agents needed per department and hour for the week that begins at --start."""
+    try:
+        target = staffing.ServiceTarget(run.options.answer_share, run.options.answer_seconds)
+    except ValueError as error:
+        raise UsageError(error) from error
+    tables = run.warehouse.read_logs(), run.warehouse.read_users()
+    plan = staffing.staffing_plan(*tables, run.window.start, run.funnel, target)
+    run.deliver(run.warehouse.publish("staffing_plan", plan))
+
+
 @_command("train", ["subject", "--warehouse", "--model"], [*_DATES, "--settings"])
 def _train(run: Run) -> None:
     """Learn the outcome of a window's leads or shipments, or of all, and save the model."""
@@ -218,16 +260,14 @@ def _show(run: Run) -> None:
 
 @_command("tidy", ["table", "--warehouse"])
 def _tidy(run: Run) -> None:
-    """Settle a table's journal, and print the folders that it no longer uses."""
-    table = run.warehouse.open(run.options.table)
-    table.settle()
-    for folder in table.unused_folders():
+    """Print the folders that a table no longer uses."""
+    for folder in run.warehouse.open(run.options.table).unused_folders():
         print(folder)
 
 
 @_command("query", ["query", "--data"], [*_DATES, *_REPORTING])
 def _query(run: Run) -> None:
-    """Run a named query on a data folder. For a model, --start is the first day to predict."""
+    """Run a named query on a data folder. For a model or the archive, --start is the cutoff."""
     query = QUERIES[run.options.query]
     accepted = inspect.signature(query).parameters.keys()
     arguments = {"funnel": run.funnel}

@@ -15,6 +15,7 @@ from deskfunnel.cli.analyses import ANALYSES
 from deskfunnel.config import DEFAULT_FUNNEL, PAGE_SIZE, DateWindow, Funnel
 from deskfunnel.operators.users import filter_active_users
 from deskfunnel.plans.models.outcomes import EXAMPLES
+from deskfunnel.plans.models.staffing import ServiceTarget
 from deskfunnel.session import build_session
 from deskfunnel.sources import json_pages, records
 from deskfunnel.sources.fetch import PageSource, function_source
@@ -64,6 +65,10 @@ _OPTIONS = {
     "--files-per-batch": {"type": _positive, "default": FILES_PER_BATCH},
     "--page": {"type": _positive, "default": 1},
     "--page-size": {"type": _positive, "default": PAGE_SIZE},
+    "--labels": {"nargs": "+", "help": "the report's headings, one per column"},
+    "--cutoff": {"type": date.fromisoformat, "help": "first day that stays in the log"},
+    "--answer-share": {"type": float, "default": ServiceTarget.share, "help": "of calls, in time"},
+    "--answer-seconds": {"type": float, "default": ServiceTarget.seconds},
     "--model": {"help": "folder of the saved model"},
 }
 
@@ -139,7 +144,7 @@ class Run:
     def entries(self) -> DataFrame:
         """The audit entries of `--feed` or `--log-pages`."""
         if self.options.feed is None:
-            return records.entries_from_pages(self.log_pages(), self.window)
+            return records.entries_from_pages(self.log_pages())
         return records.entries_from_feed(read_table(self.spark, self.options.feed, "order_changes"))
 
     def user_records(self) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskfunnel.plans.handovers import network
+from deskfunnel.config import DEFAULT_FUNNEL, Funnel
+from deskfunnel.plans.handovers import network, stranded
 from deskfunnel.sources import inputs
+from deskfunnel.sources.warehouse import Warehouse
 
 
 def handover_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +22,12 @@ def handover_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 def handover_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents ranked by how much responsibility flows to them, to find bottlenecks."""
     return network.handover_rank(inputs.stored_logs(spark, data_dir))
+
+
+def reassign_stranded_leads(
+    spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL
+) -> DataFrame:
+    """Write which colleague should get each lead that waits with a banned user."""
+    logs, records = inputs.stored_logs(spark, data_dir), inputs.exported_users(spark, data_dir)
+    handed = stranded.reassign_stranded_leads(logs, records, funnel)
+    return Warehouse.temporary(spark).publish("reassignments", handed)

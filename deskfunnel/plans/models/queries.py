@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deskfunnel.config import DEFAULT_FUNNEL, Funnel
-from deskfunnel.plans.models import behaviour, forecast, outcomes
+from deskfunnel.plans.models import behaviour, forecast, outcomes, prices, staffing
 from deskfunnel.sources import inputs
 from deskfunnel.sources.scratch import new_folder
+from deskfunnel.sources.warehouse import Warehouse
 
 # Unless told otherwise, the models learn from the log before these days and predict the rest.
 SCORING_CUTOFF = date(2024, 9, 2)
@@ -51,6 +52,26 @@ def workload_forecast(
     return forecast.workload_forecast(logs, users, cutoff, funnel)
 
 
+def staffing_plan(
+    spark: SparkSession,
+    data_dir: str,
+    funnel: Funnel = DEFAULT_FUNNEL,
+    cutoff: date = FORECAST_CUTOFF,
+    target: staffing.ServiceTarget = staffing.ServiceTarget(),
+) -> DataFrame:
+    """Write how many agents each department needs in each hour of the coming week."""
+    logs, users = inputs.stored_logs(spark, data_dir), inputs.stored_users(spark, data_dir)
+    plan = staffing.staffing_plan(logs, users, cutoff, funnel, target)
+    return Warehouse.temporary(spark).publish("staffing_plan", plan)
+
+
+def category_price_model(
+    spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL
+) -> DataFrame:
+    """Each category's item price, learned from cart totals, and its part of approved revenue."""
+    return prices.category_price_model(inputs.stored_logs(spark, data_dir), funnel)
+
+
 def agent_segments(
     spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL
 ) -> DataFrame:

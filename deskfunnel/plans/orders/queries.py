@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deskfunnel.config import DEFAULT_FUNNEL, Funnel
-from deskfunnel.plans.orders import leads, milestones, routes, waiting
+from deskfunnel.plans.orders import buyout, leads, loops, milestones, routes, waiting
 from deskfunnel.sources import inputs
 from deskfunnel.sources.warehouse import Warehouse
 
@@ -70,3 +70,13 @@ def lead_response_times(
 def call_attempts(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """What the first, second and each later call to an order brings, and the talk time it takes."""
     return leads.call_attempts(inputs.stored_logs(spark, data_dir), funnel)
+
+
+def buyout_curve(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Per category, the share of shipments bought or returned by each day after shipping."""
+    return buyout.buyout_curve(inputs.stored_logs(spark, data_dir), funnel)
+
+
+def status_loops(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Orders bounced between two statuses, and the KPI counts that this inflates."""
+    return loops.status_loops(inputs.stored_logs(spark, data_dir), funnel)

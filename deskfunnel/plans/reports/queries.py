@@ -1,9 +1,12 @@
 """Reports on a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskfunnel.config import DEFAULT_FUNNEL, Funnel
 from deskfunnel.plans.reports import agents, attribution, call_load, daily, departments
+from deskfunnel.plans.reports.shared_revenue import write_shared_revenue
 from deskfunnel.sources import inputs
 from deskfunnel.sources.warehouse import Warehouse
 
@@ -104,3 +107,13 @@ def hourly_call_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent day's talk time beside the clock time in calls, which exposes shared logins."""
     return call_load.overlapping_calls(inputs.stored_logs(spark, data_dir))
+
+
+def shared_revenue_report(
+    spark: SparkSession,
+    data_dir: str,
+    funnel: Funnel = DEFAULT_FUNNEL,
+    labels: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write each agent's sales beside their share, by talk time, of all sales they took part in."""
+    return write_shared_revenue(Warehouse.temporary(spark, data_dir), funnel, labels)
