@@ -77,7 +77,8 @@ class BpeTokenizer:
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()
-        spelled = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
+        unknown = (ids < 0) | (ids >= len(self._spellings))
+        spelled = self._spellings.take(pa.array(ids, mask=unknown))
         known_before = offsets_of(spelled.is_valid().to_numpy(zero_copy_only=False))
         offsets = known_before[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
         pieces = pa.ListArray.from_arrays(offsets, spelled.drop_null())

@@ -93,7 +93,8 @@ def render_with_spans(template: Template, turns: Sequence[Turn], loss_roles: Seq
         else:
             whole = bounds[index], bounds[index + 1]
             message = _message_span(template, turns[: index + 1], index, formatted[: whole[1]])
-        spans.append((role, *whole, *(message or (None, None)), bool(message) and role in loss_roles))
+        in_loss = message is not None and role in loss_roles
+        spans.append((role, *whole, *(message or (None, None)), in_loss))
     return {"formatted": formatted, "spans": spans, "rewrites_history": rewrites}
 
 

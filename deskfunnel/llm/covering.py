@@ -12,7 +12,7 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskfunnel.llm.tasks import map_slices
@@ -22,6 +22,7 @@ from deskfunnel.sources.scratch import materialize
 BUCKET_LIMIT = 2048
 
 _BUCKET = ["mask", "key"]
+_SLICE_MEMBERS = 1 << 16
 _LINKS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
 
 
@@ -64,7 +65,8 @@ def _into_buckets(rows: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Put each fingerprint into the buckets that cover the bits outside its `mask`."""
     finer = {mask: [mask | more for more in covering_masks(radius, ~mask)] for mask in masks}
     table = F.from_json(F.lit(json.dumps(finer)), "map<string, array<long>>")
-    spread = rows.select("fingerprint", F.explode(table[F.col("mask").cast("string")]).alias("mask"))
+    finer_masks = table[F.col("mask").cast("string")]
+    spread = rows.select("fingerprint", F.explode(finer_masks).alias("mask"))
     return spread.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
@@ -77,7 +79,7 @@ def _bucket_links(members: DataFrame, radius: int) -> DataFrame:
         .where(F.size("members") > 1)
     )
     link = partial(_link_slice, radius)
-    links: Column = map_slices(members.sparkSession, link, F.sort_array("members"), _LINKS, 1 << 16)
+    links = map_slices(members.sparkSession, link, F.sort_array("members"), _LINKS, _SLICE_MEMBERS)
     return buckets.select(F.inline(links))
 
 

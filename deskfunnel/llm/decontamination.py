@@ -163,11 +163,11 @@ def _with_leaks_of_blocks(
 ) -> DataFrame:
     """One pass over the corpus per block, each of which writes only the leaks that it finds."""
     key, leaks = unused_name(docs, "digest"), unused_name(docs, "found")
-    digest = F.sha2(text_or_empty(text), 256)
+    digest = F.sha2(text_or_empty(text), 256).alias(key)
     passes = [
-        materialize(docs.select(digest, F.explode(_leaks(block, text, rule))).toDF(key, leaks), leaks)
-        for block in blocks
+        materialize(docs.select(digest, F.explode(_leaks(items, text, rule)).alias(leaks)), "block")
+        for items in blocks
     ]
     found = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set(leaks).alias(leaks))
-    joined = docs.join(materialize(found, "leaks"), digest == F.col(key), "left")
+    joined = docs.select("*", digest).join(materialize(found, "leaks"), key, "left")
     return joined.withColumn("leaks", F.coalesce(F.sort_array(leaks), F.array())).drop(key, leaks)

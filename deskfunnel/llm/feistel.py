@@ -19,7 +19,7 @@ ALPHABETS = (
 )
 
 _ALPHABET_OF = {
-    sign: cased for alphabet in ALPHABETS for cased in (alphabet, alphabet.upper()) for sign in cased
+    sign: cased for lower in ALPHABETS for cased in (lower, lower.upper()) for sign in cased
 }
 
 
@@ -43,7 +43,7 @@ class Feistel:
                 return value
 
     def text(self, value: str, tweak: str, valid: Callable[[str], bool] = lambda _: True) -> str:
-        """Permute the `valid` strings of the same shape. Case and separators stay and do not count."""
+        """Permute the `valid` strings of one shape. Case and separators stay and do not count."""
         alphabets = [_ALPHABET_OF.get(sign, sign) for sign in value]
         number = 0
         for sign, alphabet in zip(value, alphabets):

@@ -17,7 +17,9 @@ _DAY_FIRST = "%d/%m/%Y"
 # The octets of one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
 # International calling codes of one and of two digits; all others have three.
-_CALLING_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
+_CALLING_CODE = re.compile(
+    r"(\+([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?"
+)
 _ISSUED_SSN = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
 
 
@@ -72,7 +74,8 @@ def _iban_digits(country: str, account: str) -> str:
 
 
 def _ssn(value: str, cipher: Feistel) -> str | None:
-    return cipher.text(value, "ssn", _ISSUED_SSN.fullmatch) if _ISSUED_SSN.fullmatch(value) else None
+    issued = _ISSUED_SSN.fullmatch
+    return cipher.text(value, "ssn", issued) if issued(value) else None
 
 
 def _phone(value: str, cipher: Feistel) -> str | None:

@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 # Bounds the prototypes, which are collected and broadcast.
 MAX_LANGUAGES = 2_000
 
-_PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+_RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 # Bundling multiplies a matrix of profiles by n-grams with one of n-grams by dimensions.
 _SLICE_BYTES = 1 << 17
 _SLICE_ROWS = 128
@@ -101,7 +101,7 @@ class LanguageModel:
             best[lettered] = cosines[lettered].argmax(axis=1)
             score[lettered] = cosines[lettered].max(axis=1).clip(0, 1).round(6)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(score)], type=_PREDICTION)
+        return pa.StructArray.from_arrays([names, pa.array(score)], type=_RESULT)
 
 
 def learn_languages(
@@ -151,9 +151,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     rows and other columns stay, but columns of these two names are replaced. Nothing is shuffled.
     """
     prediction = map_slices(
-        docs.sparkSession, model.predict, text_or_empty(text), _PREDICTION, _SLICE_BYTES, _SLICE_ROWS
+        docs.sparkSession, model.predict, text_or_empty(text), _RESULT, _SLICE_BYTES, _SLICE_ROWS
     )
-    return with_fields(docs, prediction, _PREDICTION.names)
+    return with_fields(docs, prediction, _RESULT.names)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

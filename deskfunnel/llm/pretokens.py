@@ -92,7 +92,8 @@ def _normalising_steps(spec: dict | None) -> Iterator[Callable[[str], str]]:
         case {"type": "Lowercase"}:
             yield _lower_by_character
         case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-            yield partial(regex.compile(pattern).sub, content.replace("\\", r"\\"), concurrent=False)
+            literal = content.replace("\\", r"\\")
+            yield partial(regex.compile(pattern).sub, literal, concurrent=False)
         case _:
             raise ValueError(f"unsupported normalizer: {spec}")
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskfunnel.functions.columns import with_value
 from deskfunnel.llm.columns import text_or_empty, unused_name
 from deskfunnel.sources.scratch import materialize, staged
 
@@ -169,5 +170,4 @@ def _without_lines(content: Column, places: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
         return F.array_join(F.transform(kept, lambda place: lines[place]), "\n")
 
-    # As the only element of an array, the split is computed once and not for every line.
-    return F.transform(F.array(F.split(content, "\n")), rest)[0]
+    return with_value(F.split(content, "\n"), rest)

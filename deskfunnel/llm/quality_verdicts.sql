@@ -4,7 +4,8 @@ WITH docs AS (
 pages AS (
     SELECT *, row_number() OVER (ORDER BY source, text) AS page,
            count(*) OVER (PARTITION BY source) AS host_pages,
-           regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words, string_split(text, chr(10)) AS lines
+           regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+           string_split(text, chr(10)) AS lines
     FROM (SELECT DISTINCT source, text FROM docs)
 ),
 windows AS (
@@ -21,14 +22,16 @@ counted_lines AS (
     SELECT *, count(DISTINCT page) OVER (PARTITION BY source, plain) AS having_it
     FROM (
         SELECT *, regexp_replace(
-                      regexp_replace(lower(line), '[^\p{L}\p{N}]+', '', 'g'), '\p{N}+', '0', 'g') AS plain
+                      regexp_replace(lower(line), '[^\p{L}\p{N}]+', '', 'g'), '\p{N}+', '0', 'g'
+                  ) AS plain
         FROM (SELECT page, source, host_pages, unnest(lines) AS line FROM pages)
     )
 ),
 cuts AS (
     SELECT page, count(*) AS removed, sum(length(line)) AS chars
     FROM counted_lines
-    WHERE plain <> '' AND (having_it > 50 OR having_it >= 5 AND having_it > 0.1::DOUBLE * host_pages)
+    WHERE plain <> ''
+      AND (having_it > 50 OR having_it >= 5 AND having_it > 0.1::DOUBLE * host_pages)
     GROUP BY page
 ),
 measured AS (
@@ -46,4 +49,5 @@ measured AS (
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
        NOT base_failed AND remaining_share >= 0.5 AS kept, n_removed_lines, remaining_share
-FROM docs JOIN measured ON docs.source IS NOT DISTINCT FROM measured.source AND docs.text = measured.text
+FROM docs
+JOIN measured ON docs.source IS NOT DISTINCT FROM measured.source AND docs.text = measured.text

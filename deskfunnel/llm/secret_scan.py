@@ -81,7 +81,9 @@ class SecretScanner:
         starts, rules, ends = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 3).T
 
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
-        starts, ends, bounds = (at - continuations.searchsorted(at) for at in (starts, ends, bounds))
+        starts, ends, bounds = (
+            place - continuations.searchsorted(place) for place in (starts, ends, bounds)
+        )
         long_enough = ends - starts >= np.array([rule.min_length for rule in self._rules])[rules]
         starts, rules, ends = starts[long_enough], rules[long_enough], ends[long_enough]
 

@@ -89,7 +89,8 @@ def _mark_matches(pattern: _Marks, text: _Marks, length: int) -> list[Tile]:
         while places[key] and pattern.still_free(start, length):
             other = places[key].popleft()
             here, there = slice(start, start + length), slice(other, other + length)
-            if text.still_free(other, length) and (pattern.tokens[here] == text.tokens[there]).all():
+            equal = np.array_equal(pattern.tokens[here], text.tokens[there])
+            if equal and text.still_free(other, length):
                 pattern.marked[here] = text.marked[there] = True
                 tiles.append(Tile(start, other, length))
     return tiles

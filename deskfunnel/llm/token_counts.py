@@ -103,7 +103,8 @@ def frequent_pretokens(
         for batch in batches:
             for part in slices(batch[0], SLICE_BYTES):
                 pretokens, _ = shared.value.split(batch[0][part])
-                counts = zip(as_bytes(pretokens.dictionary), np.bincount(pretokens.indices).tolist())
+                frequencies = np.bincount(pretokens.indices).tolist()
+                counts = zip(as_bytes(pretokens.dictionary), frequencies)
                 seen.update({key: n for key, n in counts if len(key) <= MAX_ENTRY_BYTES})
                 if len(seen) > 4 * entries:
                     seen = Counter(dict(seen.most_common(2 * entries)))

@@ -29,9 +29,7 @@ REPORTING_WORDS = frozenset(
     "sagte schrieb nannte zitat wort dit écrit traité citation mot "
     "dijo escribió llamó cita palabra".split()
 )
-ADDRESSING_WORDS = frozenset(
-    "you your yourself dich dir bist tu toi vous tú usted eres".split()
-)
+ADDRESSING_WORDS = frozenset("you your yourself dich dir bist tu toi vous tú usted eres".split())
 
 _SLICE_BYTES = 4 << 20
 _HIT = pa.struct(
@@ -113,7 +111,8 @@ class ToxicityModel:
             term = self.terms[terms[word]]
             if weight := term.misspelled_weight if edits[word] else term.weight:
                 weight *= self.context.factor(*words.around(place, owner, self.context.reach))
-                hits[owner].append((spellings[word], term.word, place - words.offsets[owner], weight))
+                in_text = place - words.offsets[owner]
+                hits[owner].append((spellings[word], term.word, in_text, weight))
                 evidence[owner] += weight
 
         density = 100 * evidence / np.maximum(np.diff(words.offsets), 1)

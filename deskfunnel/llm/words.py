@@ -39,7 +39,8 @@ class Words:
         left, right = position - reach - 1, position + reach + 1
         start = self.ends[left] if left >= self.offsets[owner] else self.text_bounds[owner]
         end = self.starts[right] if right < self.offsets[owner + 1] else self.text_bounds[owner + 1]
-        before, after = self.data[start : self.starts[position]], self.data[self.ends[position] : end]
+        before = self.data[start : self.starts[position]]
+        after = self.data[self.ends[position] : end]
         return before.tobytes().decode(), after.tobytes().decode()
 
 

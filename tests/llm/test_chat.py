@@ -10,7 +10,7 @@ from tests.llm.texts import with_bystanders
 
 TEMPLATE = MarkedTemplate()
 COLUMNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "</s>", "[INST]", "<", "|im_end|>", *"\\\nab🙂"]
+FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "</s>", "[INST]", "|im_end|>", *"<\\\nab🙂"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
@@ -38,7 +38,8 @@ def test_a_template_that_drops_earlier_reasoning_is_detected_and_still_masked_ri
         texts = [text.rpartition("</think>")[2] for _, text in turns[:-1]] + [turns[-1].text]
         return "".join(f"[{turn.role}] {text}\n" for turn, text in zip(turns, texts))
 
-    turns = [Turn("assistant", "hm</think>Yes."), Turn("user", "Sure?"), Turn("assistant", "so</think>No.")]
+    turns = [Turn("assistant", "hm</think>Yes."), Turn("user", "Sure?")]
+    turns.append(Turn("assistant", "so</think>No."))
     example = render_with_spans(forgetful, turns, ["assistant"])
 
     assert example["rewrites_history"]

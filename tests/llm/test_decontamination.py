@@ -46,7 +46,8 @@ def test_tiles_are_those_of_an_exhaustive_search(pattern, text, min_match):
 @pytest.mark.parametrize("block_bytes", [10**6, 60])
 def test_no_pair_is_lost_by_seeds_or_by_searching_in_blocks(spark, block_bytes):
     chance, rule = random.Random(0), LeakRule(min_match=3, min_coverage=0.6)
-    tests, texts = ([chance.choices("abc", k=chance.randrange(20)) for _ in range(n)] for n in (8, 25))
+    drawn = [chance.choices("abc", k=chance.randrange(20)) for _ in range(33)]
+    tests, texts = drawn[:8], drawn[8:]
     texts += texts[:3]
 
     def leaks(text):
@@ -78,7 +79,8 @@ def test_reordered_and_edited_passages_leak_and_fragments_do_not(spark):
     benchmark = items(spark, " ".join(ITEM), None, "", prose(1, 3))
     found = by_id(find_leaks(docs, benchmark.union(benchmark)), "leaks")
 
-    assert [[leak["coverage"] for leak in leaks] for leaks in found] == [[1], [1], [5 / 6], [0.5], [], []]
+    coverages = [[leak["coverage"] for leak in leaks] for leaks in found]
+    assert coverages == [[1], [1], [5 / 6], [0.5], [], []]
     assert sorted(drop_contaminated(docs, benchmark).collect()) == sorted(docs.collect())[4:]
     assert drop_contaminated(docs, items(spark)).count() == len(texts)
 
@@ -89,7 +91,8 @@ def test_odd_rows_and_a_long_repetitive_text(spark):
     found = on_odd_rows(spark, lambda docs: find_leaks(docs, benchmark), "leaks", long_text)
 
     tile = {"item_word": 0, "doc_word": 399_970, "n_words": 31}
-    assert found == {"null": [], "empty": [], "long": [{"item_id": 0, "coverage": 1, "tiles": [tile]}]}
+    leak = {"item_id": 0, "coverage": 1, "tiles": [tile]}
+    assert found == {"null": [], "empty": [], "long": [leak]}
 
 
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, sample_dir):

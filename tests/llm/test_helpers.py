@@ -28,7 +28,7 @@ def test_the_hash_table_answers_like_a_dictionary(keys, others):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.text("aZ9 _'\n\0É«—я́日🙂", max_size=12), min_size=1))
+@given(st.lists(st.text("aZ9 _'\n\0É«—я\u0301日🙂", max_size=12), min_size=1))
 def test_words_are_the_runs_of_letters_and_digits(texts):
     expected = [regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower()) for text in texts]
     assert word_lists(pa.array(["skipped", *texts])[1:]).to_pylist() == expected

@@ -24,14 +24,16 @@ def model(spark):
 
 def plain_profile(text: str, space: ProfileSpace) -> np.ndarray:
     def vector(letter: str, place: int) -> np.ndarray:
-        drawn = hashlib.shake_128(f"{space.seed}:{ord(letter)}".encode()).digest(space.dimensions // 8)
+        source = hashlib.shake_128(f"{space.seed}:{ord(letter)}".encode())
+        drawn = source.digest(space.dimensions // 8)
         return np.roll(1 - 2 * np.unpackbits(np.frombuffer(drawn, np.uint8)).astype(int), 8 * place)
 
     length = space.gram_length
     spaced = " " * max(1, length - 2) + " ".join(regex.findall(r"\p{L}+", text.lower())) + " "
     profile = np.zeros(space.dimensions)
     for start in range(len(spaced) - length + 1):
-        profile += np.prod([vector(spaced[start + place], place) for place in range(length)], axis=0)
+        letters = [vector(spaced[start + place], place) for place in range(length)]
+        profile += np.prod(letters, axis=0)
     return profile
 
 
@@ -53,7 +55,7 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    predicted = identify_languages(documents(spark, ["12 + 3 🙂", "́", "дети", ENGLISH]), model)
+    predicted = identify_languages(documents(spark, ["12 + 3 🙂", "\u0301", "дети", ENGLISH]), model)
     assert by_id(predicted, "lang_pred") == ["und", "und", "ru", "en"]
     assert by_id(predicted, "score")[::3] == [0.0, 1.0]
 

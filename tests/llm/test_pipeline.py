@@ -24,8 +24,9 @@ def data_dir(spark, tmp_path_factory):
     docs = with_bystanders(documents(spark, texts, ids), "score", "leaks", "pii", "token_ids")
     labels = [(doc, int(doc in TOXIC)) for doc in [*TOXIC, *CLEAN]]
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)], ["item_id", "text"]).write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(f"{folder}/labels.parquet")
+    benchmark = spark.createDataFrame([(1, ITEM)], ["item_id", "text"])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -35,7 +36,8 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_end(spark, data_
     expected = encode(hidden, settings.tokenizer(settings.ENCODING_TOKENIZER))
 
     result = corpus_pipeline.run(spark, data_dir)
-    assert rows_of(result.select("doc_id", "token_ids")) == rows_of(expected.select("doc_id", "token_ids"))
+    columns = "doc_id", "token_ids"
+    assert rows_of(result.select(*columns)) == rows_of(expected.select(*columns))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in result.inputFiles())
 
 

@@ -44,7 +44,8 @@ def passes_luhn(number: str) -> bool:
 def test_every_range_is_permuted_and_restored(size):
     forward = [Feistel(KEY).number(value, size, "tweak") for value in range(size)]
     assert sorted(forward) == list(range(size))
-    assert [Feistel(KEY, inverse=True).number(value, size, "tweak") for value in forward] == list(range(size))
+    restored = [Feistel(KEY, inverse=True).number(value, size, "tweak") for value in forward]
+    assert restored == list(range(size))
 
 
 @pytest.mark.parametrize("identifier", IDENTIFIERS, ids=lambda identifier: identifier.kind)
@@ -65,7 +66,7 @@ def test_neighbouring_values_are_each_replaced_within_their_format(spark):
 
     assert {text[start:end]: kind for kind, start, end in hidden.pii} == VALUES
     assert shape(hidden.text) == shape(text) and not any(value in hidden.text for value in VALUES)
-    assert passes_luhn(pseudonyms["4111111111111111"]) and passes_luhn(pseudonyms["3782-822463-10005"])
+    assert all(passes_luhn(pseudonyms[value]) for value in VALUES if VALUES[value] == "card")
     assert ip_address(pseudonyms["192.0.2.17"]) and date.fromisoformat(pseudonyms["1984-02-29"])
     assert reidentify(pseudonymise(docs, KEY), KEY).first().text == text
     assert pseudonymise(docs, KEY + b"2").first().text != hidden.text
@@ -87,9 +88,10 @@ def test_equal_values_stay_linked_across_documents_and_spellings(spark):
 
 
 def test_what_fails_validation_stays_but_hides_nothing_valid(spark):
-    invalid = "4111111111111112 999.1.1.1 1.2.3.4.5 01.2.3.4 2023-02-29 666-45-6789 v2.0 a@b 3.141592"
+    invalid = "4111111111111112 999.1.1.1 1.2.3.4.5 01.2.3.4 2023-02-29 666-45-6789 v2.0 a@b 3.1415"
     docs = documents(spark, [invalid, "GB83WEST12345698765432", "in 2021 4111 1111 1111 1111"])
-    assert by_id(pseudonymise(docs, KEY), "pii") == [[], [], [{"kind": "card", "start": 8, "end": 27}]]
+    card = {"kind": "card", "start": 8, "end": 27}
+    assert by_id(pseudonymise(docs, KEY), "pii") == [[], [], [card]]
 
 
 def test_odd_rows_and_a_value_at_the_end_of_a_long_text(spark):
@@ -114,7 +116,7 @@ def test_the_query_uses_the_sessions_key_and_leaves_clean_documents_alone(spark,
 
     obvious = r"[\w.]+@[\w.]+\w|\+1 \(\d+\) [\d-]+|\d+(?:\.\d+){3}"
     for text, row in zip(texts, sorted(hidden.collect()), strict=True):
-        values = re.findall(obvious, text) + list(filter(passes_luhn, re.findall(r"\b\d{16}\b", text)))
+        values = [*re.findall(obvious, text), *filter(passes_luhn, re.findall(r"\b\d{16}\b", text))]
         assert row.n_replaced == len(values) and not any(value in row.text for value in values)
         assert values or row.text == text
     assert by_id(reidentify(hidden, KEY), "text") == texts

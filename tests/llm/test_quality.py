@@ -19,7 +19,8 @@ def plain_statistics(text: str) -> tuple:
     lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {at + step for at, found in enumerate(windows) if counts[found] > 1 for step in range(3)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

@@ -15,13 +15,14 @@ from deskfunnel.llm.secret_scan import RULES, SecretRule, SecretScanner, find_se
 from tests.llm.texts import by_id, on_odd_rows
 
 SCANNER = SecretScanner(RULES)
+NAMES = "password|passwd|secret|token|api_?key"
 # The base rules as plain searches: kind, pattern, the group that is the secret, its least length.
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]
-FRAGMENTS = ["token", "SeCret", "api_key", "passwd", "AKIA", "ABCDEF12", "0123456789abcdef", "ſecret"]
+FRAGMENTS = "token SeCret api_key passwd AKIA ABCDEF12 0123456789abcdef ſecret".split()
 FRAGMENTS += ["token=", "=", ":", " ", '"', "'", "\n", "é", "🙂", "x", " " * 300]
 
 
@@ -68,7 +69,9 @@ def test_other_formats_are_found_in_the_same_pass(kind, lead, secret):
     assert scan(f"é {lead}{secret}\n-") == [[(kind, start, start + len(secret))]]
 
 
-@pytest.mark.parametrize("pattern", [r"(a|b)*abb", r"a{2,4}(?i:B)?", r"(a*b?)+c", r"[^a]\d*|(ab){2,}", ""])
+@pytest.mark.parametrize(
+    "pattern", [r"(a|b)*abb", r"a{2,4}(?i:B)?", r"(a*b?)+c", r"[^a]\d*|(ab){2,}", ""]
+)
 @settings(deadline=None, derandomize=True, max_examples=25)
 @given(st.text("abBc1", max_size=9))
 def test_automata_accept_what_their_pattern_matches(pattern, text):

@@ -21,7 +21,8 @@ def plain_fingerprint(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
     hashes = [f"{xxh64_intdigest(' '.join(shingle).encode(), 42):064b}" for shingle in shingles]
-    return int("".join(str(int(2 * bits.count("1") > len(hashes))) for bits in zip(*hashes)) or "0", 2)
+    majority = ["1" if 2 * bits.count("1") > len(hashes) else "0" for bits in zip(*hashes)]
+    return int("".join(majority) or "0", 2)
 
 
 def groups_of(count: int, links) -> list[int]:
@@ -39,7 +40,7 @@ def near_pairs(prints: list[int], radius: int):
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \t\n", "One", "A\x0bB", "a b c d", "É x \x1cy Z z z z z", prose(1, 300)]
+    "text", ["", " \t\n", "One", "A\x0bB", "a b c d", "É\u00a0x \x1cy Z z z z z", prose(1, 300)]
 )
 def test_a_fingerprint_is_the_majority_of_its_shingles(text):
     assert fingerprint(text.encode()) & ALL_BITS == plain_fingerprint(text)
@@ -51,7 +52,8 @@ def test_some_mask_avoids_every_choice_of_differing_bits(radius):
         masks = covering_masks(radius, free)
         bits = [1 << place for place in range(64) if free >> place & 1]
         assert len(masks) == 2 ** (radius + 1) - 1
-        assert all(any(not mask & sum(chosen) for mask in masks) for chosen in combinations(bits, radius))
+        for differing in map(sum, combinations(bits, radius)):
+            assert any(not mask & differing for mask in masks)
 
 
 @pytest.mark.parametrize("bucket_limit", [2048, 8])
@@ -65,7 +67,7 @@ def test_links_connect_what_all_pairs_connect_also_in_crowded_buckets(spark, buc
     clouds += [near(0, range(0, 63, 5), 9) for _ in range(150)]
     prints = sorted(set(clouds))
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
-    links = [tuple(map(prints.index, link)) for link in near_links(table, 3, bucket_limit).collect()]
+    links = [map(prints.index, link) for link in near_links(table, 3, bucket_limit).collect()]
 
     expected = groups_of(len(prints), near_pairs(prints, 3))
     assert groups_of(len(prints), links) == expected
@@ -94,7 +96,7 @@ def test_a_chain_of_small_edits_is_one_group_though_its_ends_are_far_apart(spark
 @pytest.fixture
 def odd_docs(spark):
     long_text = prose(1, 200_000)
-    rows = [(5, None), (4, " "), (None, ""), (2, long_text), (1, f"{long_text} end"), (None, "alone")]
+    rows = [(5, None), (4, " "), (None, ""), (2, long_text), (1, f"{long_text} end"), (None, "one")]
     rows += [(7, "repeated row")] * 40 + [(7, "same id, other text")]
     ids, texts = zip(*rows)
     return with_bystanders(documents(spark, texts, ids), "fingerprint", "component_id", "count")

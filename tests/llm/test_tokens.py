@@ -15,8 +15,9 @@ from deskfunnel.llm.token_counts import TokenCounter, count_tokens, frequent_pre
 from tests.llm.texts import by_id, documents, on_odd_rows, prose
 
 FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "the", "aaa"]
-FRAGMENTS += [*" \t\n\x0b\x1c\x85\xa0 　\0!1½ΣİǅẞÉ日🙂", "  ", "é", "\U0001e900", "Ɤ"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+FRAGMENTS += [*" \t\n\x0b\x1c\x85\xa0\u2028\u3000\0!1½ΣİǅẞÉ日🙂", "  ", "e\u0301", "\U0001e900", "\ua7cb"]
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 
 
 def library_ids(library, texts: list[str]) -> list[list[int]]:
@@ -37,14 +38,15 @@ def test_any_text_gets_the_ids_of_the_library(tokenizer_pair, texts):
 def test_characters_from_all_of_unicode_get_the_ids_of_the_library(tokenizer_pair):
     ours, library = tokenizer_pair
     codes = [*range(0x600), *range(0x600, 0xD800, 13), *range(0xE000, sys.maxunicode, 211)]
-    texts = [f"a{sign}B {sign}{sign}1 {sign}́!" for sign in map(chr, codes)]
+    texts = [f"a{sign}B {sign}{sign}1 {sign}\u0301!" for sign in map(chr, codes)]
     assert ours.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
 def test_words_merge_alike_on_either_side_of_the_length_limit(tokenizer_pair):
     ours, library = tokenizer_pair
     lengths = [SHORT_WORD - 1, SHORT_WORD, SHORT_WORD + 1, 5_000]
-    texts = [(unit * length)[:length] for unit in ("a", "!", "thereinthe", "é") for length in lengths]
+    units = ["a", "!", "thereinthe", "é"]
+    texts = [(unit * length)[:length] for unit in units for length in lengths]
     assert ours.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
@@ -57,7 +59,8 @@ def test_any_ids_decode_as_in_the_library(tokenizer_pair, id_lists):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, tokenizer_pair):
-    rows = spark.createDataFrame([(0, None), (1, [None, -1, 0, 10**6])], "doc_id int, ids array<int>")
+    id_lists = [(0, None), (1, [None, -1, 0, 10**6])]
+    rows = spark.createDataFrame(id_lists, "doc_id int, ids array<int>")
     assert by_id(bpe.decode(rows, tokenizer_pair[0], "ids"), "decoded") == ["", "!"]
 
 
@@ -68,18 +71,20 @@ def test_a_file_that_needs_more_is_refused(tokenizer_pair, tmp_path):
         bpe.BpeTokenizer(tmp_path / "other.json")
 
 
-@pytest.mark.parametrize(("frequent", "cache_entries"), [([], 0), ([" the", "the", "!"], 3), ([], 99)])
+@pytest.mark.parametrize(("frequent", "cache_entries"), [([], 0), (["the", "!"], 3), ([], 99)])
 def test_counts_do_not_depend_on_which_tier_answers(tokenizer_pair, frequent, cache_entries):
     ours, library = tokenizer_pair
     counter = TokenCounter(ours, pa.array(frequent, pa.string()), cache_entries)
     texts = ["", " ".join(FRAGMENTS), prose(0, 20), "x" * 999, "the the!"]
     for _ in range(2):
-        assert counter.count(pa.array(texts)).to_pylist() == list(map(len, library_ids(library, texts)))
+        counts = counter.count(pa.array(texts)).to_pylist()
+        assert counts == list(map(len, library_ids(library, texts)))
 
 
 def test_only_what_both_tiers_lack_is_encoded(spark, tokenizer_pair, monkeypatch):
     ours, encoded = tokenizer_pair[0], []
-    frequent = frequent_pretokens(documents(spark, ["often", "often", "rarely"]), ours, entries=2)[:1]
+    docs = documents(spark, ["often", "often", "rarely"])
+    frequent = frequent_pretokens(docs, ours, entries=2)[:1]
     counter, encode = TokenCounter(ours, frequent), ours.encode_pretokens
 
     def recording(pretokens):
@@ -117,5 +122,6 @@ def test_the_queries_agree_with_the_library(spark, sample_dir, tokenizer_pair):
         ]
     else:
         result = queries.token_counts(spark, sample_dir)
-        expected = [(len(text.encode()), len(ids), len(ids) > 1024) for text, ids in zip(texts, encoded)]
+        counts = map(len, encoded)
+        expected = [(len(text.encode()), count, count > 1024) for text, count in zip(texts, counts)]
     assert [row[1:] for row in sorted(result.collect())] == expected

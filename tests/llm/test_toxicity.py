@@ -32,7 +32,7 @@ def score(text: str) -> float:
 @settings(deadline=None, derandomize=True, max_examples=200)
 @given(WORDS, WORDS)
 def test_the_automaton_finds_the_term_that_comparing_all_terms_finds(terms, words):
-    words += [variant for term in terms for variant in (term, term[1:], f"b{term}a", f"{term[:-2]}é")]
+    words += [near for term in terms for near in (term, term[1:], f"b{term}a", f"{term[:-2]}é")]
 
     def closest(word):
         distances = [(edit_distance(word, term), number) for number, term in enumerate(terms)]
@@ -45,7 +45,8 @@ def test_the_automaton_finds_the_term_that_comparing_all_terms_finds(terms, word
 
 def test_the_automaton_may_forget_its_states_at_any_time(monkeypatch):
     monkeypatch.setattr(lexicon, "MAX_TRANSITIONS", 3)
-    assert Lexicon(["idiot"]).nearest(["idiot", "idi0t", "ideal", "idiots"])[1].tolist() == [0, 1, -1, 1]
+    _, edits = Lexicon(["idiot"]).nearest(["idiot", "idi0t", "ideal", "idiots"])
+    assert edits.tolist() == [0, 1, MISSING, 1]
 
 
 @pytest.mark.parametrize(
@@ -82,7 +83,8 @@ def test_an_insult_weighs_more_if_it_is_aimed_at_somebody():
 
 
 def test_odd_rows_and_a_term_at_the_end_of_a_long_text(spark):
-    found = on_odd_rows(spark, lambda docs: score_toxicity(docs, MODEL), "hits", "so " * 10**6 + "scum")
+    long_text = "so " * 10**6 + "scum"
+    found = on_odd_rows(spark, lambda docs: score_toxicity(docs, MODEL), "hits", long_text)
     hit = {"word": "scum", "term": "scum", "place": 10**6, "weight": 1.0}
     assert found == {"null": [], "empty": [], "long": [hit]}
 
@@ -100,7 +102,8 @@ def test_the_words_of_a_much_copied_toxic_text_do_not_become_terms(spark):
     model = learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
 
     assert {term.word for term in model.terms} == {"gronk", "flurb", "zonked"}
-    scores = by_id(score_toxicity(documents(spark, ["gronck and zonkd", prose(0, 20)]), model), "score")
+    unseen = documents(spark, ["gronck and zonkd", prose(0, 20)])
+    scores = by_id(score_toxicity(unseen, model), "score")
     assert scores[0] >= THRESHOLD > scores[1]
 
 
