@@ -15,7 +15,8 @@ from deskfunnel.llm.token_counts import TokenCounter, count_tokens, frequent_pre
 from tests.llm.texts import by_id, documents, on_odd_rows, prose
 
 FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "the", "aaa"]
-FRAGMENTS += [*" \t\n\x0b\x1c\x85\xa0\u2028\u3000\0!1½ΣİǅẞÉ日🙂", "  ", "e\u0301", "\U0001e900", "\ua7cb"]
+FRAGMENTS += [*" \t\n\x0b\x1c\x85\xa0\u2028\u3000\0!1½ΣİǅẞÉ日🙂"]
+FRAGMENTS += ["  ", "e\u0301", "\U0001e900", "\ua7cb"]
 TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 TEXTS = st.lists(TEXT, min_size=1)
 
