@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deskfunnel.config import DateWindow
 from deskfunnel.functions.carts import category_ids
 from deskfunnel.functions.ids import is_numeric
-from deskfunnel.functions.times import parse_time
+from deskfunnel.functions.times import in_fetch_window, parse_time
 
 # The log columns that are delivered as text and stored as numbers.
 NUMBER_COLUMNS = ("user_id", "order_id", "old_status_id", "new_status_id")
@@ -48,7 +48,7 @@ def is_made_in(window: DateWindow) -> Column:
 
 def may_be_made_in(window: DateWindow) -> Column:
     """Whether the entry has no valid time that places it outside the window."""
-    return _sorts_into(window) | entry_time().isNull()
+    return F.coalesce(in_fetch_window(entry_time(), window), F.lit(True))
 
 
 def changes_status() -> Column:
