@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskfunnel.llm.arrays import GOLDEN, code_points, flat_bytes
+from deskfunnel.llm.arrays import GOLDEN, code_points, flat_bytes, offsets_of
 from deskfunnel.llm.columns import text_or_empty, with_fields
 from deskfunnel.llm.tasks import map_slices, ship_library, slices
 from deskfunnel.llm.words import LETTERS, split_words
@@ -27,9 +27,11 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
 _RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
-# Bundling multiplies a matrix of profiles by n-grams with one of n-grams by dimensions.
+# Bundling multiplies a matrix of profiles by n-grams with one of n-grams by dimensions. These keep
+# both small, also for a very long text.
 _SLICE_BYTES = 1 << 17
 _SLICE_ROWS = 128
+_LETTERS_AT_ONCE = 1 << 18
 _GRAMS_AT_ONCE = 128
 
 
@@ -43,38 +45,45 @@ class ProfileSpace:
 
     def bundle(self, texts: pa.Array, groups: np.ndarray) -> np.ndarray:
         """One profile per group, where text i belongs to `groups[i]`, counted from 0."""
-        grams, which, owners = self._grams(texts)
-        shape = groups.max() + 1, len(grams)
-        counts = np.bincount(groups[owners] * len(grams) + which, minlength=np.prod(shape))
-        counts = counts.reshape(shape).astype(np.float32)
-        alphabet, spelling = np.unique(grams, return_inverse=True)
-        placed = self._placed_letters(alphabet)
-
-        # Vectors are held as bits, 1 for -1, so that their product is an exclusive or.
-        negatives = np.zeros((len(counts), self.dimensions), np.float32)
-        for first in range(0, len(grams), _GRAMS_AT_ONCE):
-            block = slice(first, first + _GRAMS_AT_ONCE)
-            bound = np.bitwise_xor.reduce(placed[np.arange(self.gram_length), spelling[block]], 1)
-            negatives += counts[:, block] @ np.unpackbits(bound, axis=1).astype(np.float32)
-        return counts.sum(axis=1, keepdims=True, dtype=np.float64) - 2 * negatives
-
-    def _grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams as rows of letters; and for each occurrence, its row and text."""
         spaced = pc.binary_join(split_words(texts, LETTERS).by_text(), " ")
         padded = pc.binary_join_element_wise(" " * max(1, self.gram_length - 2), spaced, " ", "")
         letters = code_points(flat_bytes(padded)[0])
-        owners = np.repeat(np.arange(len(texts)), pc.utf8_length(padded).to_numpy())
-        last = owners[self.gram_length - 1 :]
-        starts = np.flatnonzero(owners[: len(last)] == last)
-
-        keys = np.zeros(len(last), np.uint64)
+        bounds = offsets_of(pc.utf8_length(padded).to_numpy())
+
+        profiles = np.zeros((groups.max() + 1, self.dimensions))
+        for first in range(0, len(letters), _LETTERS_AT_ONCE):
+            last = first + _LETTERS_AT_ONCE + self.gram_length - 1
+            owners = np.repeat(np.arange(len(texts)), np.diff(bounds.clip(first, last)))
+            profiles += self._sum_vectors(*self._count_grams(letters[first:last], owners, groups))
+        return profiles
+
+    def _count_grams(
+        self, letters: np.ndarray, owners: np.ndarray, groups: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams as rows of letters, and how often each group has each of them."""
+        ending_in = owners[self.gram_length - 1 :]
+        starts = np.flatnonzero(owners[: len(ending_in)] == ending_in)
+        keys = np.zeros(len(ending_in), np.uint64)
         for place in range(self.gram_length):
-            keys = keys * GOLDEN + letters[place : place + len(last)]
+            keys = keys * GOLDEN + letters[place : place + len(keys)]
         distinct = pc.dictionary_encode(pa.array(keys[starts]))
-        which = distinct.indices.to_numpy()
-        examples = np.zeros(len(distinct.dictionary), np.int64)
+        which, shape = distinct.indices.to_numpy(), (groups.max() + 1, len(distinct.dictionary))
+
+        examples = np.zeros(shape[1], np.int64)
         examples[which] = starts
-        return letters[examples[:, None] + np.arange(self.gram_length)], which, owners[starts]
+        counts = np.bincount(groups[owners[starts]] * shape[1] + which, minlength=np.prod(shape))
+        return letters[examples[:, None] + np.arange(self.gram_length)], counts.reshape(shape)
+
+    def _sum_vectors(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        alphabet, spelling = np.unique(grams, return_inverse=True)
+        placed, weights = self._placed_letters(alphabet), counts.astype(np.float32)
+        # Vectors are held as bits, 1 for -1, so that their product is an exclusive or.
+        negatives = np.zeros((len(counts), self.dimensions), np.float32)
+        for first in range(0, len(grams), _GRAMS_AT_ONCE):
+            block = slice(first, first + _GRAMS_AT_ONCE)
+            bound = np.bitwise_xor.reduce(placed[np.arange(self.gram_length), spelling[block]], 1)
+            negatives += weights[:, block] @ np.unpackbits(bound, axis=1).astype(np.float32)
+        return counts.sum(axis=1, keepdims=True) - 2 * negatives
 
     def _placed_letters(self, alphabet: np.ndarray) -> np.ndarray:
         """The packed vector of each letter at each place of an n-gram."""

@@ -37,8 +37,10 @@ def plain_profile(text: str, space: ProfileSpace) -> np.ndarray:
     return profile
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 10_000])
 @pytest.mark.parametrize("gram_length", [2, 3, 4])
-def test_profiles_are_sums_of_bound_and_rotated_letter_vectors(gram_length):
+def test_profiles_are_sums_of_bound_and_rotated_letter_vectors(monkeypatch, gram_length, at_once):
+    monkeypatch.setattr(language, "_LETTERS_AT_ONCE", at_once)
     space = ProfileSpace(dimensions=256, gram_length=gram_length, seed=5)
     texts = [ENGLISH * 3, "", "A", "12, 3!", f"{RUSSIAN}. ÉTÉ 日本語"]
     profiles = space.bundle(pa.array(texts), np.arange(len(texts)))
