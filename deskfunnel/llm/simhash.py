@@ -103,8 +103,9 @@ def _with_first_label(
     with staged(prints.groupBy("fingerprint").agg(F.min("label").alias("first")), "nodes") as nodes:
         links = near_links(nodes.select("fingerprint"), max_distance)
         members = connected_components(links).withColumnRenamed("node", "fingerprint")
-        firsts = members.join(nodes, "fingerprint").groupBy("component").agg(F.min("first"))
-        linked = members.join(firsts.toDF("component", "of_group"), "component")
+        by_component = members.join(nodes, "fingerprint").groupBy("component")
+        firsts = by_component.agg(F.min("first").alias("of_group"))
+        linked = salted_join(members, firsts, ["component"], spread_by="fingerprint")
         resolved = nodes.join(linked, "fingerprint", "left").select(
             "fingerprint", F.coalesce("of_group", "first").alias("first")
         )

@@ -83,7 +83,7 @@ def test_the_query_equals_comparing_every_pair(spark, sample_dir):
     assert len(set(groups)) < len(prints)
 
 
-def test_a_chain_of_small_edits_is_one_group_though_its_ends_are_far_apart(spark):
+def test_a_chain_of_small_edits_is_one_group_though_its_ends_are_far_apart(spark, dense_sample):
     words = prose(0, 1_300).split()
     texts = [" ".join(words[shift : shift + 1_000]) for shift in range(300)]
     prints = list(map(plain_fingerprint, texts))
