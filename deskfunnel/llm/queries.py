@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskfunnel.llm import corpus, settings, toxicity
+from deskfunnel.llm.chat import format_chats
 from deskfunnel.llm.columns import text_or_empty
 from deskfunnel.llm.decontamination import find_leaks
 from deskfunnel.llm.digests import round_trip, span_list
@@ -18,6 +19,11 @@ from deskfunnel.llm.toxicity_training import learn_toxicity
 CONTEXT_TOKENS = 1024
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the span of each turn and the loss mask."""
+    return format_chats(corpus.conversations(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by prototypes learned from those that are not held out."""
     docs = corpus.documents(spark, data_dir)
