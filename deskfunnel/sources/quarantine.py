@@ -33,11 +33,12 @@ def set_aside(screened: DataFrame, quarantine: Table, strict: bool = False) -> N
         "payload",
     )
     quarantine.create_if_absent()
-    reasons = sorted(rejects.groupBy("source", "reason").count().collect())
+    arrived_on = F.collect_set(F.col("arrived_at").cast("date"))
+    reasons = sorted(rejects.groupBy("source", "reason").agg(F.count("*"), arrived_on).collect())
     if not reasons:
         return
-    quarantine.merge(rejects)
-    summary = ", ".join(f"{count} {reason} in {source}" for source, reason, count in reasons)
+    quarantine.merge(rejects, touched={day for *_, days in reasons for day in days})
+    summary = ", ".join(f"{count} {reason} in {source}" for source, reason, count, _ in reasons)
     _log.warning("Set aside in %s: %s", quarantine.path, summary)
     if strict:
         first = rejects.drop("payload").orderBy("arrived_at", "source_id", "entry_no").first()
