@@ -102,6 +102,19 @@ def test_a_forecast_covers_the_week_from_its_start(run, warehouse):
     assert (str(hours[0]), len(hours)) == ("2024-09-12 00:00:00", 168)
 
 
+def test_planning_commands_write_their_tables(run, warehouse):
+    run("init --adopt-logs DATA/stored_logs.parquet")
+    run("staffing --start 2024-09-13 --answer-share 0.95")
+    run("shared-revenue --labels a b c d e f g h")
+    run("reassign --user-records DATA/user_records.parquet")
+    run("archive --cutoff 2024-09-12")
+
+    levels = [hour.service_level for hour in warehouse.open("staffing_plan").read().collect()]
+    assert len(levels) == 168 and min(levels) >= 0.95
+    assert warehouse.open("shared_revenue").read().columns == list("abcdefgh")
+    assert warehouse.open("reassignments").version and warehouse.open("archive").version
+
+
 def test_a_page_of_the_feed_by_number_and_size(spark, awkward_dir, tmp_path):
     feed = f"--feed {awkward_dir}/order_changes.parquet --start 2024-09-12"
     main(f"page {feed} --page 3 --page-size 2 --out {tmp_path}/page".split())
