@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskfunnel.llm.arrays import flat_bytes, offsets_of
-from deskfunnel.llm.columns import text_or_empty
+from deskfunnel.llm.columns import text_or_empty, with_fields
 from deskfunnel.llm.merges import Merges
 from deskfunnel.llm.pretokens import Pretokenizer
 from deskfunnel.llm.tasks import map_slices
@@ -24,6 +24,7 @@ from deskfunnel.llm.tasks import map_slices
 SLICE_BYTES = 2 << 20
 
 _IDS = pa.list_(pa.int32())
+_ROUND_TRIP = pa.struct([("token_ids", _IDS), ("decoded", pa.string())])
 # The bytes that byte-level vocabularies write as themselves; the others count on from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -85,6 +86,11 @@ class BpeTokenizer:
         joined = pc.binary_join(pieces, self._separator).to_pylist()
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The token ids of each text, and the text that they decode to."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], type=_ROUND_TRIP)
+
 
 def encode(docs: DataFrame, tokenizer: BpeTokenizer, text: str = "text") -> DataFrame:
     """Add `token_ids`: the whole text's ids, with no special tokens added, padding or truncation.
@@ -108,6 +114,14 @@ def decode(rows: DataFrame, tokenizer: BpeTokenizer, ids: str = "token_ids") ->
     return rows.withColumn("decoded", text)
 
 
+def round_trip(docs: DataFrame, tokenizer: BpeTokenizer, text: str = "text") -> DataFrame:
+    """`decode(encode(docs))` in one Python worker per task, where the two steps take two."""
+    both = map_slices(
+        docs.sparkSession, tokenizer.round_trip, text_or_empty(text), _ROUND_TRIP, SLICE_BYTES
+    )
+    return with_fields(docs, both, _ROUND_TRIP.names)
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte in the vocabulary."""
     hidden = [byte for byte in range(256) if byte not in _PRINTABLE]

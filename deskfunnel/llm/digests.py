@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskfunnel.llm.bpe import BpeTokenizer, decode, encode
+from deskfunnel.llm.bpe import BpeTokenizer, round_trip
 
 
-def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+def token_digests(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Each document's `token_ids` and `n_tokens`, and digests of the ids and of their decoding."""
-    decoded = decode(encode(docs.select("doc_id", "text"), tokenizer).drop("text"), tokenizer)
     spelled = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return decoded.select(
+    return round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled, 256).alias("ids_sha256"),

@@ -7,7 +7,7 @@ from deskfunnel.llm import corpus, settings, toxicity
 from deskfunnel.llm.chat import format_chats
 from deskfunnel.llm.columns import text_or_empty
 from deskfunnel.llm.decontamination import find_leaks
-from deskfunnel.llm.digests import round_trip, span_list
+from deskfunnel.llm.digests import span_list, token_digests
 from deskfunnel.llm.language import identify_languages, learn_languages
 from deskfunnel.llm.pseudonyms import pseudonymise
 from deskfunnel.llm.quality import judge_quality
@@ -55,7 +55,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Every document encoded and decoded again, as its number of tokens and digests of both."""
     tokenizer = settings.tokenizer(settings.ENCODING_TOKENIZER, tokenizer_dir)
-    return round_trip(corpus.documents(spark, data_dir), tokenizer).drop("token_ids")
+    return token_digests(corpus.documents(spark, data_dir), tokenizer).drop("token_ids")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
