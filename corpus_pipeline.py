@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskfunnel.llm import corpus, settings
 from deskfunnel.llm.decontamination import drop_contaminated
-from deskfunnel.llm.digests import round_trip
+from deskfunnel.llm.digests import token_digests
 from deskfunnel.llm.pseudonyms import pseudonymise
 from deskfunnel.llm.simhash import drop_near_duplicates
 from deskfunnel.llm.toxicity import drop_toxic
@@ -47,7 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of the text that they decode to."""
-    return round_trip(docs, settings.tokenizer(settings.ENCODING_TOKENIZER))
+    return token_digests(docs, settings.tokenizer(settings.ENCODING_TOKENIZER))
 
 
 STAGES = [
