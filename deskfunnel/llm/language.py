@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from deskfunnel.llm.arrays import GOLDEN, code_points, flat_bytes, offsets_of
 from deskfunnel.llm.columns import text_or_empty, with_fields
-from deskfunnel.llm.tasks import map_slices, ship_library, slices
+from deskfunnel.llm.tasks import map_slices, prepare_workers, slices
 from deskfunnel.llm.words import LETTERS, split_words
 
 UNDETERMINED = "und"
@@ -138,7 +138,7 @@ def learn_languages(
         if sums:
             yield pa.record_batch({"lang": list(sums), "profile": list(sums.values())})
 
-    ship_library(docs.sparkSession.sparkContext)
+    prepare_workers(docs.sparkSession)
     cells = (
         known.mapInArrow(bundle_task, "lang string, profile array<long>")
         .select("lang", F.posexplode("profile").alias("dimension", "value"))

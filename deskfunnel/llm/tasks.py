@@ -23,6 +23,10 @@ from deskfunnel.sources.scratch import new_folder
 SLICE_SIZE = 1 << 20
 SLICE_ROWS = 10_000
 
+# A task holds each batch several times outside the heap, which adds up at Spark's default size.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 
 def slices(values: pa.Array, size: int = SLICE_SIZE, rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Cut texts or lists into runs of at most `size` bytes or items; a longer one goes alone."""
@@ -62,13 +66,19 @@ def map_slices(
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value that may hold this library's classes and the caller's own functions."""
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(_CloudPickled(value))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let all executors import this library, and send them small batches unless told otherwise."""
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
-    """Let all executors, present and future, import this library without installing it."""
+def _ship_library(context: SparkContext) -> None:
     archive = io.BytesIO()
     with ZipFile(archive, "w") as package:
         for name, source in _sources(files("deskfunnel"), "deskfunnel"):

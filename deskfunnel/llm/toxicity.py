@@ -31,7 +31,6 @@ REPORTING_WORDS = frozenset(
 )
 ADDRESSING_WORDS = frozenset("you your yourself dich dir bist tu toi vous tú usted eres".split())
 
-_SLICE_BYTES = 4 << 20
 _HIT = pa.struct(
     [("word", pa.string()), ("term", pa.string()), ("place", pa.int64()), ("weight", pa.float64())]
 )
@@ -143,7 +142,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     and empty texts get the score of every text without hits. Repeated rows and other columns stay,
     but columns of these four names are replaced. Nothing is shuffled.
     """
-    result = map_slices(docs.sparkSession, model.assess, text_or_empty(text), _RESULT, _SLICE_BYTES)
+    result = map_slices(docs.sparkSession, model.assess, text_or_empty(text), _RESULT)
     return with_fields(docs, result, _RESULT.names)
 
 
