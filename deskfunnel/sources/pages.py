@@ -88,24 +88,23 @@ def parse_pages(pages: DataFrame, page_format: PageFormat) -> DataFrame:
 
     Only a body that does not decode at once is read again, record by record.
     """
+    body = F.when(F.col("http_status") < 400, F.col("body"))
     listed = {page_format.list_key: ArrayType(page_format.record_type())}
-    typed = _content(F.col("body"), page_format, record(page_format.other_content(), **listed))
-    doubtful = F.when(F.isnull("typed") & (F.col("http_status") < 400), F.col("body"))
-    content = F.coalesce("typed", _content_by_record(doubtful, page_format))
-    failure = (
-        F.when(F.isnull("http_status"), "no_status")
-        .when(F.col("http_status") >= 400, "http_error")
-        .when(F.isnull("body") | (F.col("body") == ""), "empty_body")
-        .when(F.isnotnull("content"), None)
-        .when(F.isnull(_response(F.col("body"), record())), "bad_json")
-        .otherwise("no_data")
-    )
-    return (
-        pages.select("*", computed_once(typed, "typed"))
-        .select(*pages.columns, computed_once(content, "content"))
-        .select("*", computed_once(failure, "failure"))
-        .withColumn("content", F.when(F.isnull("failure"), F.col("content")))
-    )
+    at_once = _content(body, page_format, record(page_format.other_content(), **listed))
+
+    def judged(content: Column) -> Column:
+        failure = (
+            F.when(F.isnull("http_status"), "no_status")
+            .when(F.col("http_status") >= 400, "http_error")
+            .when(body.isNull() | (body == ""), "empty_body")
+            .when(_response(body, record()).isNull(), "bad_json")
+            .otherwise("no_data")
+        )
+        failure = F.when(content.isNull(), failure)
+        return F.struct(failure.alias("failure"), content.alias("content"))
+
+    outcome = with_value(F.coalesce(at_once, _content_by_record(body, page_format)), judged)
+    return pages.select("*", computed_once(outcome, "parsed")).select(*pages.columns, "parsed.*")
 
 
 def page_outcomes(log_pages: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def test_a_load_parses_only_its_own_pages_and_each_once(spark, sample_dir, plan_
 
     # Any other reading is of a body that the first could not decode.
     assert len(re.findall(r"StructField\(log,ArrayType\(StructType", plan)) == 1
-    assert re.search(r"CASE WHEN \(isnull\(typed#\d+\) AND .* THEN body#", plan)
+    assert re.search(r"coalesce\(transform\(array\($", plan.partition("from_json(")[0])
     assert "EqualTo(performer_type,User)" in plan and "Python" not in plan
 
 
