@@ -42,6 +42,7 @@ _ENTRIES = ("--log-pages", "--feed")
 _USERS = ("--user-pages", "--user-records")
 _SCHEDULED = ["--warehouse", "--log-pages", "--user-pages", "--start"]
 _DATES = ["--start", "--end"]
+_FETCHING = ["--connections", "--attempts"]
 _LOADING = ["--page-format", "--strict"]
 _PAGING = ["--page", "--page-size"]
 _STREAMING = ["--page-format", "--every", "--files-per-batch"]
@@ -59,20 +60,20 @@ def _command(
     return register
 
 
-@_command("fetch", ["--source", "--landing", "--start"], ["--end", "--connections", *_OUTPUT])
+@_command("fetch", ["--source", "--landing", "--start"], ["--end", *_FETCHING, *_OUTPUT])
 def _fetch(run: Run) -> None:
     """Land all audit-log pages of a window's human and automated changes in a new folder."""
     source, loads = run.source(), fetch.daily_loads(run.spark, run.window)
     run.deliver(fetch.fetch_pages(loads, source, run.options.landing))
 
 
-@_command("refetch", ["--source", "--landing"], ["--connections", *_OUTPUT])
+@_command("refetch", ["--source", "--landing"], [*_FETCHING, *_OUTPUT])
 def _refetch(run: Run) -> None:
     """Ask again for the pages that an earlier fetch did not get."""
     run.deliver(refetch_missing_pages(run.spark, run.source(), run.options.landing))
 
 
-@_command("fetch-users", ["--source", "--landing"], ["--connections"])
+@_command("fetch-users", ["--source", "--landing"], _FETCHING)
 def _fetch_users(run: Run) -> None:
     """Land all directory pages of unbanned users in a new folder, or fail naming those it lacks."""
     today = run.spark.range(1).select(F.current_date(), F.lit(False)).toDF(*directory.FETCH_KEY)

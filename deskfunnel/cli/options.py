@@ -51,6 +51,7 @@ _OPTIONS = {
     },
     "--source": {"help": "your function that answers one request, as MODULE:FUNCTION"},
     "--connections": {"type": _positive, "default": 8, "help": "requests under way at once"},
+    "--attempts": {"type": _positive, "default": 3, "help": "tries per request in an outage"},
     "--landing": {"help": "folder for the responses"},
     "--start": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "--end": {"type": date.fromisoformat, "help": "closing midnight; default: the day after start"},
@@ -125,9 +126,10 @@ class Run:
     def source(self) -> PageSource:
         """The function that `--source` names, called on the executors."""
         try:
-            return function_source(resolve_name(self.options.source), self.options.connections)
+            fetch = resolve_name(self.options.source)
         except (AttributeError, ImportError, ValueError) as error:
             raise UsageError(f"cannot load {self.options.source}: {error}") from error
+        return function_source(fetch, self.options.connections, self.options.attempts)
 
     def log_pages(self) -> DataFrame:
         """The pages under `--log-pages`, spread out for parsing."""

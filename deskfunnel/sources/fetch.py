@@ -4,6 +4,8 @@ The library holds no address or credential and makes no request of its own. Resp
 to a landing folder before they are read, so no later step or retry calls the source again.
 """
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import batched
@@ -29,9 +31,15 @@ REQUEST_KEY = ("load_id", "page_number")
 # Takes requests and gives the landed-page rows that answer them; for the log, at most one each.
 PageSource = Callable[[DataFrame], DataFrame]
 
+# The wait before a request's second attempt; it doubles with each further one.
+FIRST_PAUSE_SECONDS = 0.5
+
+# Statuses after which asking again may help: no answer, a timeout, a rate limit, a server error.
+_TRANSIENT = frozenset([None, 408, 429, *range(500, 600)])
 _RESPONSE = subset(LOG_PAGES, "fetched_at", "http_status", "body")
 _REQUESTS_PER_BLOCK = 100
 _PAGES_IN_MEMORY = 100
+_log = logging.getLogger(__name__)
 
 
 def archive_source(log_pages: DataFrame) -> PageSource:
@@ -42,20 +50,35 @@ def archive_source(log_pages: DataFrame) -> PageSource:
 
 
 def function_source(
-    fetch: Callable[[dict[str, Any]], tuple[int, str] | None], connections: int = 8
+    fetch: Callable[[dict[str, Any]], tuple[int, str] | None],
+    connections: int = 8,
+    attempts: int = 1,
+    first_pause: float = FIRST_PAUSE_SECONDS,
 ) -> PageSource:
     """A source that calls `fetch` on the executors, in `connections` tasks.
 
     `fetch` gets a request as a dictionary and returns the status and body, or None if there is no
-    such page. An `OSError`, which covers the usual network errors, lands as a failed page. A task
-    that is retried asks for its pages again. Responses are stamped in UTC, on every machine.
+    such page. An `OSError`, which covers the usual network errors, is a failure without a status.
+    After that, a timeout, a rate limit or a server error, a request is made up to `attempts` times
+    in all, with growing pauses. Its last response lands; earlier ones go to the executor's log.
+
+    A task that is retried asks for its pages again. Responses are stamped in UTC, on every machine.
     """
 
-    def answer(request: dict[str, Any]) -> dict[str, Any] | None:
+    def ask(request: dict[str, Any]) -> tuple[int | None, str] | None:
         try:
-            response = fetch(request)
+            return fetch(request)
         except OSError as error:
-            response = (None, repr(error))
+            return None, repr(error)
+
+    def answer(request: dict[str, Any]) -> dict[str, Any] | None:
+        response = ask(request)
+        for retry in range(attempts - 1):
+            if response is None or response[0] not in _TRANSIENT:
+                break
+            _log.warning("Request %s got status %s and is made again", request, response[0])
+            time.sleep(first_pause * 2**retry)
+            response = ask(request)
         if response is None:
             return None
         status, body = response

@@ -111,6 +111,32 @@ def test_a_response_is_stamped_in_utc_whatever_the_zone_of_its_machine(spark):
         assert abs(datetime.now(UTC) - page.fetched_at.replace(tzinfo=UTC)) < timedelta(minutes=10)
 
 
+def test_only_failures_that_may_pass_are_tried_again(spark):
+    # The statuses that each page gets in turn; 0 stands for a lost connection.
+    script = [[200], [404, 200], [503, 200], [0, 429, 200], [500, 502, 503, 200], [0, 0, 0], [503]]
+    calls = [0] * len(script)
+
+    def fetch(request):
+        page = request["page_number"]
+        calls[page] += 1
+        if calls[page] > len(script[page]):
+            return None
+        if status := script[page][calls[page] - 1]:
+            return status, f"call {calls[page]}"
+        raise ConnectionError(calls[page])
+
+    source = function_source(fetch, connections=1, attempts=3, first_pause=0)
+    pages = source(spark.range(len(script)).toDF("page_number"))
+    assert rows_of(pages.select("page_number", "http_status", "body")) == [
+        (0, 200, "call 1"),
+        (1, 404, "call 1"),
+        (2, 200, "call 2"),
+        (3, 200, "call 3"),
+        (4, 503, "call 3"),
+        (5, None, "ConnectionError(3)"),
+    ]
+
+
 def test_a_function_is_asked_once_for_each_page_and_its_answers_are_landed(spark, tmp_path):
     first, later = log_body([entry("a")], pagesCount=5), log_body([entry("b")], pagesCount=9)
     responses = {1: (200, first), 2: (200, later), 3: (200, log_body(None))}
