@@ -1,7 +1,8 @@
 """Looking words up in a lexicon in spite of misspellings.
 
 The terms form a trie, which is intersected with their Levenshtein automata: a state is the set of
-trie nodes that the letters read so far can reach, each with the fewest edits that takes. States
+trie nodes that the letters read so far can reach, each with the fewest edits that takes. Swapping
+two neighbouring letters is one edit, so a state also holds the swaps that are half read. States
 and transitions are built when a word first needs them, so a lookup soon costs one step per letter,
 however many terms there are (after Schulz and Mihov, "Fast string correction with Levenshtein
 automata", 2002).
@@ -15,13 +16,15 @@ from deskfunnel.llm.arrays import MISSING
 
 # The automaton starts afresh beyond this many transitions, which bounds a worker's memory.
 MAX_TRANSITIONS = 300_000
+# The signs that people put in place of a letter. Each stands for any one letter, at no cost.
+MASKS = "*@$!#"
 
 _ROOT = 0
 _NO_MATCH = (MISSING, MISSING)
 
 
 def allowed_edits(term: str) -> int:
-    """How many letters may be added, dropped or replaced; short terms resemble too many words."""
+    """How many typos a term may have. A short one resembles too many words to allow any."""
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
@@ -59,15 +62,22 @@ class Lexicon:
         edits, terms = np.array(matches, np.int32).reshape(-1, 2).T
         return terms, edits
 
-    def follow(self, reached: Iterable[tuple[int, int]], letter: str) -> "_State | None":
+    def follow(self, state: "_State", letter: str) -> "_State | None":
         """The state after one more letter, or None if no term is within reach any more."""
         self._transitions += 1
         following: dict[int, int] = {}
-        for node, edits in reached:
+        swaps = []
+        for node, edits in state.reached:
             self._offer(following, node, edits + 1)
             for expected, child in self._children[node].items():
-                self._offer(following, child, edits + (expected != letter))
-        return self._state(following) if following else None
+                self._offer(following, child, edits + (letter != expected and letter not in MASKS))
+                beyond = self._children[child].get(letter)
+                if beyond is not None and edits < self._budget[beyond]:
+                    swaps.append((expected, beyond, edits + 1))
+        for skipped, node, edits in state.swaps:
+            if letter == skipped:
+                self._offer(following, node, edits)
+        return self._state(following, swaps) if following else None
 
     def _offer(self, reached: dict[int, int], node: int, edits: int) -> None:
         """Note a node, and those below it that a word reaches by leaving letters out."""
@@ -76,12 +86,13 @@ class Lexicon:
             for child in self._children[node].values():
                 self._offer(reached, child, edits + 1)
 
-    def _state(self, reached: dict[int, int]) -> "_State":
-        key = tuple(sorted(reached.items()))
+    def _state(self, reached: dict[int, int], swaps: list[tuple[str, int, int]]) -> "_State":
+        nodes = tuple(sorted(reached.items()))
+        key = nodes, tuple(swaps)
         if key not in self._states:
-            ends = [(edits, self._term_at[node]) for node, edits in key if node in self._term_at]
+            ends = [(edits, self._term_at[node]) for node, edits in nodes if node in self._term_at]
             close = [end for end in ends if end[0] <= allowed_edits(self.terms[end[1]])]
-            self._states[key] = _State(self, key, min(close, default=_NO_MATCH))
+            self._states[key] = _State(self, *key, min(close, default=_NO_MATCH))
         return self._states[key]
 
     def _forget(self) -> None:
@@ -89,7 +100,7 @@ class Lexicon:
         self._transitions = 0
         reached: dict[int, int] = {}
         self._offer(reached, _ROOT, 0)
-        self._start = self._state(reached)
+        self._start = self._state(reached, [])
 
     def _insert(self, term: str) -> int:
         path = [_ROOT]
@@ -106,11 +117,11 @@ class Lexicon:
 class _State(dict):
     """The transitions of one state by letter, which fill themselves in when they are asked for."""
 
-    __slots__ = ("_lexicon", "_reached", "match")
+    __slots__ = ("_lexicon", "reached", "swaps", "match")
 
-    def __init__(self, lexicon: Lexicon, reached: tuple, match: tuple[int, int]):
-        self._lexicon, self._reached, self.match = lexicon, reached, match
+    def __init__(self, lexicon: Lexicon, reached: tuple, swaps: tuple, match: tuple[int, int]):
+        self._lexicon, self.reached, self.swaps, self.match = lexicon, reached, swaps, match
 
     def __missing__(self, letter: str) -> "_State | None":
-        self[letter] = following = self._lexicon.follow(self._reached, letter)
+        self[letter] = following = self._lexicon.follow(self, letter)
         return following

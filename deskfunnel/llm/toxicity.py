@@ -5,9 +5,10 @@ less if it is quoted or reported. A logistic curve turns a text's evidence into
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from deskfunnel.llm.arrays import MISSING
 from deskfunnel.llm.columns import packed, text_or_empty, unpacked, with_fields
-from deskfunnel.llm.lexicon import Lexicon
+from deskfunnel.llm.lexicon import MASKS, Lexicon
 from deskfunnel.llm.tasks import map_slices
-from deskfunnel.llm.words import split_words
+from deskfunnel.llm.words import Words, split_words
 
 THRESHOLD = 0.3
 
@@ -80,6 +81,15 @@ class Context:
         return 1.0 if self.addressing_words.isdisjoint(lead | rest) else self.addressed
 
 
+class _Match(NamedTuple):
+    """A term that the words from `first` to `last` spell, and its weight out of context."""
+
+    first: int
+    last: int
+    term: str
+    weight: float
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon with its weights. Write one with `of_words`, or see `learn_toxicity`."""
@@ -99,25 +109,37 @@ class ToxicityModel:
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """The score, evidence, density and hits of each text."""
         words = split_words(texts)
+        hits, evidence = [[] for _ in range(len(texts))], np.zeros(len(texts))
+        for first, last, term, weight in sorted([*self._spelled_out(words), *self._masked(words)]):
+            owner, written = words.owner(first), words.written(first, last)
+            weight *= self.context.factor(*words.around(first, last, self.context.reach))
+            hits[owner].append((written, term, first - words.offsets[owner], weight))
+            evidence[owner] += weight
+
+        density = 100 * evidence / np.maximum(np.diff(words.offsets), 1)
+        score = logistic(curve_inputs(evidence, density) @ self.curve).round(9)
+        columns = [score, evidence, density, pa.array(hits, pa.list_(_HIT))]
+        return pa.StructArray.from_arrays(columns, type=_RESULT)
+
+    def _spelled_out(self, words: Words) -> Iterator[_Match]:
+        """The words that are a term or a misspelling of one."""
         distinct = words.values.dictionary_encode()
         spellings, which = distinct.dictionary.to_numpy(False), distinct.indices.to_numpy()
         terms, edits = self._lexicon.nearest(spellings)
         terms[[at for at in np.flatnonzero(edits > 0) if spellings[at] in self.innocent]] = MISSING
-
-        hits, evidence = [[] for _ in range(len(texts))], np.zeros(len(texts))
         places = np.flatnonzero(terms[which] != MISSING)
-        for place, owner, word in zip(places, words.owners(places), which[places]):
+        for place, word in zip(places, which[places]):
             term = self.terms[terms[word]]
             if weight := term.misspelled_weight if edits[word] else term.weight:
-                weight *= self.context.factor(*words.around(place, owner, self.context.reach))
-                in_text = place - words.offsets[owner]
-                hits[owner].append((spellings[word], term.word, in_text, weight))
-                evidence[owner] += weight
-
-        density = 100 * evidence / np.maximum(np.diff(words.offsets), 1)
-        score = logistic(curve_inputs(evidence, density) @ self.curve).round(9)
-        columns = [score, evidence, density, pa.array(hits, pa.list_(_HIT))]
-        return pa.StructArray.from_arrays(columns, type=_RESULT)
+                yield _Match(place, place, term.word, weight)
+
+    def _masked(self, words: Words) -> Iterator[_Match]:
+        """The terms with signs in place of inner letters. All their other letters must be right."""
+        runs = words.joined_by(MASKS)
+        terms, edits = self._lexicon.nearest(words.written(*run) for run in runs)
+        for at in np.flatnonzero(edits == 0):
+            term = self.terms[terms[at]]
+            yield _Match(*runs[at], term.word, term.weight)
 
     @cached_property
     def _lexicon(self) -> Lexicon:

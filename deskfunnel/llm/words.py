@@ -30,19 +30,34 @@ class Words:
         """One list of words per text."""
         return pa.ListArray.from_arrays(self.offsets, self.values)
 
-    def owners(self, positions: np.ndarray) -> np.ndarray:
-        """The text in which the word at each of these positions stands."""
-        return np.searchsorted(self.offsets, positions, side="right") - 1
+    def owner(self, position: int) -> int:
+        """The text in which the word at this position stands."""
+        return self.offsets.searchsorted(position, side="right") - 1
 
-    def around(self, position: int, owner: int, reach: int) -> tuple[str, str]:
-        """The text before and after a word, up to `reach` words with their punctuation."""
-        left, right = position - reach - 1, position + reach + 1
+    def written(self, first: int, last: int) -> str:
+        """The text from the word at one position to that at another, both included."""
+        return self.data[self.starts[first] : self.ends[last]].tobytes().decode()
+
+    def around(self, first: int, last: int, reach: int) -> tuple[str, str]:
+        """The text before and after a run of words, up to `reach` words with their punctuation."""
+        owner, left, right = self.owner(first), first - reach - 1, last + reach + 1
         start = self.ends[left] if left >= self.offsets[owner] else self.text_bounds[owner]
         end = self.starts[right] if right < self.offsets[owner + 1] else self.text_bounds[owner + 1]
-        before = self.data[start : self.starts[position]]
-        after = self.data[self.ends[position] : end]
+        before, after = self.data[start : self.starts[first]], self.data[self.ends[last] : end]
         return before.tobytes().decode(), after.tobytes().decode()
 
+    def joined_by(self, signs: str) -> list[tuple[int, int]]:
+        """The first and last position of each run of words with only these ASCII signs between."""
+        is_sign = np.isin(np.arange(256), list(signs.encode()))
+        gap_starts, gap_ends = self.ends[:-1], self.starts[1:]
+        framed = is_sign[self.data[gap_starts]] & is_sign[self.data[gap_ends - 1]]
+        runs = []
+        for gap in np.flatnonzero(framed):
+            if is_sign[self.data[gap_starts[gap] : gap_ends[gap]]].all():
+                first = runs.pop()[0] if runs and runs[-1][1] == gap else gap
+                runs.append((first, gap + 1))
+        return runs
+
 
 def split_words(texts: pa.Array, categories: str = LETTERS_AND_DIGITS) -> Words:
     """The longest runs of characters of these categories, in texts that are not null."""

@@ -1,5 +1,7 @@
 """Fuzzy lookup against edit distances, and scores on held-out texts. The insults are made up."""
 
+from functools import cache
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -16,13 +18,19 @@ MODEL = ToxicityModel.of_words(["Idiot", "disgusting", "moron", "scum"], innocen
 WORDS = st.lists(st.text("aéb", min_size=1, max_size=11), max_size=12)
 
 
+@cache
 def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for letter in one:
-        above, row = row, [row[0] + 1]
-        for place, wanted in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != wanted)))
-    return row[-1]
+    """Letters added, dropped or replaced, and pairs of neighbouring letters swapped."""
+    if not one or not other:
+        return len(one + other)
+    ways = [
+        edit_distance(one[1:], other) + 1,
+        edit_distance(one, other[1:]) + 1,
+        edit_distance(one[1:], other[1:]) + (one[0] != other[0]),
+    ]
+    if one[:2] == other[1::-1]:
+        ways.append(edit_distance(one[2:], other[2:]) + 1)
+    return min(ways)
 
 
 def score(text: str) -> float:
@@ -33,6 +41,7 @@ def score(text: str) -> float:
 @given(WORDS, WORDS)
 def test_the_automaton_finds_the_term_that_comparing_all_terms_finds(terms, words):
     words += [near for term in terms for near in (term, term[1:], f"b{term}a", f"{term[:-2]}é")]
+    words += [word[:2] + word[2:4][::-1] + word[4:] for word in words]
 
     def closest(word):
         distances = [(edit_distance(word, term), number) for number, term in enumerate(terms)]
@@ -54,6 +63,11 @@ def test_the_automaton_may_forget_its_states_at_any_time(monkeypatch):
     [
         "What an IDIOT.",
         "what an idi0t",
+        "what an idoit",
+        "what an id!ot!",
+        "such s**m",
+        "d!sgu$t*ng",
+        "moron!go away",
         "that is disgustnig",
         "you're a moroon, aren't you",
         'She said "fine". Idiot. "Bye."',
@@ -72,6 +86,9 @@ def test_abuse_is_caught_however_it_is_spelled(text):
         "The critic called the plot disgusting.",
         "an old idiom",
         "a large sum",
+        'The sign read "s**m" in red.',
+        "s***m or s*m or id*ot*ic",
+        "mo* *n is *very* **bold**",
     ],
 )
 def test_quotation_and_ordinary_words_pass(text):
@@ -82,6 +99,12 @@ def test_an_insult_weighs_more_if_it_is_aimed_at_somebody():
     assert score("you idiot") > score("an idiot") > score('an "idiot"') > score("fine") == score("")
 
 
+def test_a_masked_term_is_one_hit_as_written_and_never_spans_two_texts():
+    hits = MODEL.assess(pa.array(["so m*r*n, scum", "id*", "*t", ""])).field("hits").to_pylist()
+    found = [[(hit["word"], hit["term"], hit["place"]) for hit in text] for text in hits]
+    assert found == [[("m*r*n", "moron", 1), ("scum", "scum", 4)], [], [], []]
+
+
 def test_odd_rows_and_a_term_at_the_end_of_a_long_text(spark):
     long_text = "so " * 10**6 + "scum"
     found = on_odd_rows(spark, lambda docs: score_toxicity(docs, MODEL), "hits", long_text)
