@@ -7,6 +7,7 @@ number still passes its check, a date is still a date, and every text keeps its
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -45,6 +46,13 @@ def reidentify(
     return _rewrite(docs, _Rewriter(Feistel(key, inverse=True), identifiers), text, None)
 
 
+class _Change(NamedTuple):
+    start: int
+    end: int
+    identifier: Identifier
+    pseudonym: str
+
+
 @dataclass(frozen=True)
 class _Rewriter:
     cipher: Feistel
@@ -62,23 +70,34 @@ class _Rewriter:
         return pa.array(results, _REWRITE)
 
     def _rewrite_text(self, text: str, identifiers: list[Identifier]) -> tuple[str | None, list]:
-        found = [change for identifier in identifiers for change in self._changes(text, identifier)]
         pieces, spans, done = [], [], 0
-        for start, end, kind, pseudonym in sorted(found, key=lambda change: change[0]):
-            if start >= done:
-                pieces += [text[done:start], pseudonym]
-                spans.append((kind, start, end))
-                done = end
+        for start, end, identifier, pseudonym in self._changes(text, identifiers):
+            pieces += [text[done:start], pseudonym]
+            spans.append((identifier.kind, start, end))
+            done = end
         return "".join([*pieces, text[done:]]) if spans else None, spans
 
-    def _changes(self, text: str, identifier: Identifier) -> Iterator[tuple[int, int, str, str]]:
-        position = 0
+    def _changes(self, text: str, identifiers: list[Identifier]) -> Iterator[_Change]:
+        """The valid values from left to right.
+
+        A kind whose match overlaps an earlier value is searched again behind that value. Else a
+        date's year and the start of a card number could pass for a card, and hide the real one.
+        """
+        ahead = [self._first_change(text, identifier, 0) for identifier in identifiers]
+        while ahead := list(filter(None, ahead)):
+            taken = min(ahead, key=lambda change: change.start)
+            yield taken
+            for index, change in enumerate(ahead):
+                if change.start < taken.end:
+                    ahead[index] = self._first_change(text, change.identifier, taken.end)
+
+    def _first_change(self, text: str, identifier: Identifier, position: int) -> _Change | None:
         while match := identifier.pattern.search(text, position):
-            pseudonym = identifier.permute(match[0], self.cipher)
+            if pseudonym := identifier.permute(match[0], self.cipher):
+                return _Change(*match.span(), identifier, pseudonym)
             # A valid value may begin inside an invalid match, such as a card number after a year.
-            position = match.end() if pseudonym else match.start() + 1
-            if pseudonym:
-                yield *match.span(), identifier.kind, pseudonym
+            position = match.start() + 1
+        return None
 
 
 def _rewrite(docs: DataFrame, rewriter: _Rewriter, text: str, spans: str | None) -> DataFrame:

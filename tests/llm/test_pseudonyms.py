@@ -94,6 +94,12 @@ def test_what_fails_validation_stays_but_hides_nothing_valid(spark):
     assert by_id(pseudonymise(docs, KEY), "pii") == [[], [], [card]]
 
 
+def test_a_year_that_completes_a_false_card_number_does_not_hide_the_real_one(spark):
+    assert passes_luhn("2010 4111 1111 1111")
+    hidden = pseudonymise(documents(spark, ["01/02/2010 4111 1111 1111 1111"]), KEY).first()
+    assert list(map(tuple, hidden.pii)) == [("date", 0, 10), ("card", 11, 30)]
+
+
 def test_odd_rows_and_a_value_at_the_end_of_a_long_text(spark):
     long_text = "a" * 600_000 + "@" + "1" * 600_000 + " 192.0.2.17"
     found = on_odd_rows(spark, lambda docs: pseudonymise(docs, KEY), "pii", long_text)
