@@ -11,42 +11,55 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskfunnel.operators.counted import CountedTable
+from deskfunnel.operators.skew import salted_join
 from deskfunnel.sources.scratch import materialize, staged, successive
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` of the undirected edges `a`, `b`, which have no loops.
 
-    A component is named after one of its nodes. Joins run between written tables, which is the
-    shape in which adaptive execution splits the partition of a hub.
+    A component is named after one of its nodes. Each pass counts the nodes' edges, and salts the
+    joins on its hubs, including those that earlier passes have made.
     """
     with successive("edges") as advance, ExitStack() as passes:
         edges = advance(edges.select("a", "b"))
-        merges: list[DataFrame] = []
+        merges: list[CountedTable] = []
         while not merges or not edges.isEmpty():
-            merges.append(passes.enter_context(staged(_leaders(edges, len(merges)), "leaders")))
+            leaders = passes.enter_context(staged(_leaders(edges, len(merges)), "leaders"))
+            merges.append(CountedTable(leaders, ["node"], "degree"))
             edges = advance(_contract(edges, merges[-1]))
 
         # Going backwards, each join is only as large as the graph was in that pass.
-        components = merges.pop()
+        components = merges.pop().table.select("node", "leader")
         for merge in reversed(merges):
-            later = components.toDF("leader", "final")
-            components = merge.join(later, "leader", "left").select(
-                "node", F.coalesce("final", "leader")
-            )
+            components = _follow_leaders(merge, components.toDF("leader", "final"))
         return materialize(components.toDF("node", "component"), "components")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["id"].alias("leader"))
+    leader = F.min("bid")["id"].alias("leader")
+    return offers.groupBy("node").agg(leader, F.count("*").alias("degree"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+def _contract(edges: DataFrame, leaders: CountedTable) -> DataFrame:
+    # Each step replaces the first end by its leader and turns the edge around.
+    ends = "other", "leader"
+    for _ in ends:
+        edges = leaders.join_to(edges.toDF("node", "other")).select(*ends)
     return (
-        moved.where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        edges.where(F.col("other") != F.col("leader"))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )
+
+
+def _follow_leaders(merge: CountedTable, later: DataFrame) -> DataFrame:
+    """Each node of a pass with the `final` node of its leader. Only a hub can lead many nodes."""
+    if merge.has_hot_keys:
+        joined = salted_join(merge.table, later, ["leader"], spread_by="node", how="left")
+    else:
+        joined = merge.table.join(later, "leader", "left")
+    return joined.select("node", F.coalesce("final", "leader"))

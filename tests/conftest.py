@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from deskfunnel import Warehouse
-from deskfunnel.operators import skew
+from deskfunnel.operators import counted, skew
 from deskfunnel.session import build_session
 from tests.awkward_data import write_awkward_tables
 
@@ -54,3 +54,23 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def dense_sample(monkeypatch):
     """Samples so densely that the busy keys of a small table are split as they are at scale."""
     monkeypatch.setattr(skew, "SAMPLE_RATE", 0.15)
+
+
+@pytest.fixture
+def small_salts(monkeypatch):
+    """Treats a counted key of a few rows as hot, so that its joins are salted as at scale."""
+    monkeypatch.setattr(counted, "MIN_ROWS_PER_SALT", 2)
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Runs joins as those of large tables run: shuffled, and over all partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

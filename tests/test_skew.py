@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from deskfunnel.operators import sequences, skew
+from deskfunnel.operators import counted, sequences, skew
+from deskfunnel.operators.components import connected_components
 from deskfunnel.operators.sequences import SLICE, Sequences
 from tests.comparing import rows_of
 
@@ -104,3 +105,39 @@ def test_the_sample_keeps_its_size_however_many_rows_there_are(spark, monkeypatc
     monkeypatch.setattr(skew, "MAX_SAMPLE_ROWS", 200)
     many = spark.range(2_000_000).withColumn("key", F.col("id") % 1)
     assert 140 < skew.find_hot_keys(many, ["key"]).most_hits < 260
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_salted_by_counts_equals_a_plain_one(rows, how):
+    table = rows.where("key < 2000").groupBy("key").count()
+    salted = counted.CountedTable(table, ["key"], "count").join_to(rows, how)
+    plain = rows.join(table, "key", how)
+    assert salted.columns == plain.columns and salted.count() == plain.count()
+    assert plain.exceptAll(salted).isEmpty()
+
+
+def test_counts_spread_even_equal_rows_over_tasks(spark, small_salts, shuffled_joins):
+    copies = spark.range(0, ROWS, 1, 64).selectExpr("id % 1 AS key")
+    joined = counted.CountedTable(copies.groupBy("key").count(), ["key"], "count").join_to(copies)
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total, busiest = tasks.agg(F.sum("count"), F.max("count")).first()
+    assert total == ROWS and busiest <= ROWS / 3
+
+
+def test_many_large_keys_are_not_hot(spark, monkeypatch):
+    monkeypatch.setattr(counted, "MAX_HOT_KEYS", 10)
+    even = spark.range(10).withColumn("count", F.lit(10**9))
+    assert not counted.CountedTable(even, ["id"], "count").has_hot_keys
+    assert counted.CountedTable(even.limit(9), ["id"], "count").has_hot_keys
+    assert not counted.CountedTable(even.limit(0), ["id"], "count").has_hot_keys
+
+
+def test_components_around_salted_hubs(spark, small_salts, dense_sample):
+    # Three stars, of which the first two touch at a pair of leaves.
+    stars = [(leaf % 3, leaf) if leaf % 2 else (leaf, leaf % 3) for leaf in range(3, 600)]
+    found = connected_components(spark.createDataFrame([*stars, (3, 4)], ["a", "b"]))
+    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in groups) == [
+        [node for node in range(600) if node % 3 != 2],
+        list(range(2, 600, 3)),
+    ]
