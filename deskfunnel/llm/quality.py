@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskfunnel.functions.columns import with_value
 from deskfunnel.llm.columns import text_or_empty, unused_name
+from deskfunnel.operators.counted import CountedTable
 from deskfunnel.sources.scratch import materialize, staged
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -83,15 +84,16 @@ def remove_boilerplate(
     on a host are one document, so that copying a page does not turn it into boilerplate. Rows
     without a host share one, and a null text is empty and loses nothing.
 
-    Only hashes of lines are shuffled for counting. Both joins read written tables, which lets
-    adaptive execution split the partition of a frequent line or a much copied page.
+    Only hashes of lines are shuffled for counting. The same counts then salt the joins, so that no
+    large host, frequent line or much copied page is left to one task.
     """
     content, site = text_or_empty(text), F.xxhash64(host)
     page = F.unhex(F.md5(F.concat_ws(" ", site, content)))
     pages = docs.select(site.alias("site"), page.alias("page"), content.alias("text"))
-    key, cut = unused_name(docs, "page"), unused_name(docs, "cut")
+    key, copies, cut = (unused_name(docs, name) for name in ("page", "copies", "cut"))
     with staged(_hashed_lines(pages), "lines") as lines:
-        cuts = materialize(_cuts(lines, rules).toDF(key, cut), "cuts")
+        cuts = materialize(_cuts(lines, rules).toDF(key, copies, cut), "cuts")
+    joined = CountedTable(cuts, [key], copies).join_to(docs.withColumn(key, page), "left")
 
     removed = F.coalesce(F.col(cut)["places"], F.array())
     remaining = F.coalesce(F.col(cut)["remaining"], F.lit(1.0))
@@ -101,7 +103,7 @@ def remove_boilerplate(
         "remaining_share": remaining,
         "depleted": remaining < rules.min_remaining_share,
     }
-    return docs.withColumn(key, page).join(cuts, key, "left").withColumns(results).drop(key, cut)
+    return joined.withColumns(results).drop(key, copies, cut)
 
 
 def _sorted_windows(words: Column) -> Column:
@@ -126,7 +128,7 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _hashed_lines(pages: DataFrame) -> DataFrame:
-    """One row per page and distinct line, with its `places` there and the characters in them."""
+    """One row per page and distinct line, with its `occurrences` there and the page's `copies`."""
     split = pages.select("site", "page", F.split("text", "\n").alias("lines"))
     page_chars = F.length(F.concat_ws("", "lines")).alias("page_chars")
     lines = split.select("*", page_chars).select(
@@ -135,13 +137,14 @@ def _hashed_lines(pages: DataFrame) -> DataFrame:
     letters = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", "")
     line = F.xxhash64(F.regexp_replace(letters, r"\p{N}+", "0")).alias("line")
     occurrence = F.struct("place", F.length("text").alias("chars"))
-    return lines.groupBy("site", "page", "page_chars", line).agg(
-        F.collect_set(occurrence).alias("occurrences")
+    counted = lines.groupBy("site", "page", "page_chars", line).agg(
+        F.collect_set(occurrence).alias("occurrences"), F.count("*").alias("seen")
     )
+    return counted.withColumn("copies", F.expr("seen DIV size(occurrences)")).drop("seen")
 
 
 def _cuts(lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each page with boilerplate, the `places` of those lines and the share `remaining`."""
+    """Each page with boilerplate, its `copies`, those lines' `places` and the share `remaining`."""
     sites = lines.groupBy("site").agg(F.count_distinct("page").alias("pages"))
     shared = (
         lines.where(F.col("line") != F.xxhash64(F.lit("")))
@@ -150,17 +153,18 @@ def _cuts(lines: DataFrame, rules: QualityRules) -> DataFrame:
         .where(F.col("docs") >= min(rules.min_line_docs, rules.max_line_docs + 1))
     )
     limit = F.least(F.lit(rules.max_line_docs), rules.max_line_share * F.col("pages"))
-    frequent = shared.join(materialize(sites, "sites"), "site").where(F.col("docs") > limit)
-    boilerplate = materialize(frequent.select("site", "line"), "boilerplate")
+    on_sites = CountedTable(materialize(sites, "sites"), ["site"], "pages").join_to(shared)
+    frequent = on_sites.where(F.col("docs") > limit).drop("pages")
+    boilerplate = CountedTable(materialize(frequent, "boilerplate"), ["site", "line"], "docs")
 
     removed = (
-        lines.join(boilerplate, ["site", "line"], "left_semi")
-        .select("page", "page_chars", F.inline("occurrences"))
-        .groupBy("page", "page_chars")
+        boilerplate.join_to(lines, "left_semi")
+        .select("page", "copies", "page_chars", F.inline("occurrences"))
+        .groupBy("page", "copies", "page_chars")
         .agg(F.collect_list("place").alias("places"), F.sum("chars").alias("chars"))
     )
     remaining = (F.col("page_chars") - F.col("chars")) / F.col("page_chars")
-    return removed.select("page", F.struct("places", remaining.alias("remaining")))
+    return removed.select("page", "copies", F.struct("places", remaining.alias("remaining")))
 
 
 def _without_lines(content: Column, places: Column) -> Column:

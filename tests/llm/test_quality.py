@@ -11,7 +11,7 @@ from deskfunnel.llm import queries
 from deskfunnel.llm.quality import QualityRules, judge_quality, text_statistics
 from deskfunnel.specs import spec_sql
 from tests.comparing import rows_of
-from tests.llm.texts import documents, on_odd_rows, prose
+from tests.llm.texts import by_id, documents, on_odd_rows, prose, with_bystanders
 
 
 def plain_statistics(text: str) -> tuple:
@@ -60,6 +60,21 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_are_rejected(spark)
     assert judged["n_removed_lines"].to_pylist()[:5] == [1, 2, 1, 1, 0]
 
 
+def test_a_hot_host_line_and_page_are_salted_without_python(
+    spark, small_salts, shuffled_joins, capsys
+):
+    bodies = [prose(min(seed, 60), 60) for seed in range(90)]
+    docs = documents(spark, [f"{body}\nmenu" for body in bodies], source=["a"] * 90)
+    judged = judge_quality(with_bystanders(docs, "copies").repartition(4))
+
+    assert by_id(judged, "clean_text") == bodies
+    assert set(rows_of(judged.select("kept", "copies", "_salt"))) == {(True, "copies", "_salt")}
+    judged.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(page_#\d+, salt", plan)
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_odd_rows_and_a_long_text_of_many_lines(spark):
     long_text = "\n".join([*prose(0, 50_000).split(), *["again and again"] * 40_000])
     found = on_odd_rows(spark, judge_quality, "n_repeat_words", long_text)
