@@ -3,17 +3,13 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
 from math import prod
 
 import numpy as np
 
+from deskfunnel.llm.dates import permute_date
 from deskfunnel.llm.feistel import Feistel
 
-FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-
-_DATE_FORMATS = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y")
-_DAY_FIRST = "%d/%m/%Y"
 # The octets of one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
 # International calling codes of one and of two digits; all others have three.
@@ -97,29 +93,6 @@ def _ip(value: str, cipher: Feistel) -> str | None:
     return ".".join(str(allowed[index]) for index, (_, allowed) in zip(hidden, octets))
 
 
-def _date(value: str, cipher: Feistel) -> str | None:
-    """A day has the same pseudonym in all of `_DATE_FORMATS`.
-
-    Slashes are read month first. Where only day first is possible, so it is for the pseudonym.
-    """
-    for layout in (*_DATE_FORMATS, _DAY_FIRST):
-        try:
-            day = datetime.strptime(value, layout).date()
-        except ValueError:
-            continue
-        if FIRST_DAY <= day <= LAST_DAY:
-            return _other_day(day, cipher, 13 if layout == _DAY_FIRST else 1).strftime(layout)
-    return None
-
-
-def _other_day(day: date, cipher: Feistel, earliest_in_month: int) -> date:
-    def valid(number: int) -> bool:
-        return (FIRST_DAY + timedelta(number)).day >= earliest_in_month
-
-    days = (LAST_DAY - FIRST_DAY).days + 1
-    return FIRST_DAY + timedelta(cipher.number((day - FIRST_DAY).days, days, "date", valid))
-
-
 def _alone(pattern: str) -> re.Pattern:
     """The pattern where it is no part of a longer word or number; a time of day may follow."""
     return re.compile(rf"(?<!\w)(?<!\d[.-])(?:{pattern})(?:(?=T\d\d:)|(?!\w|[.-]\d))", re.ASCII)
@@ -158,6 +131,12 @@ IDENTIFIERS = (
     ),
     Identifier("ip", r"\d\.\d+\.\d+\.\d", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip),
     Identifier(
-        "date", r"\d\d[./-]\d\d[./-]\d\d", _alone(r"\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4}"), _date
+        "date",
+        r"\d[./-]\d\d?[./-]\d\d|\d[ -][A-Z][a-z]{2,8}[ -]\d{4}|[a-z] \d\d?, \d{4}",
+        _alone(
+            r"\d{4}[/-]\d\d[/-]\d\d|\d\d?[./-]\d\d?[./-]\d{4}"
+            r"|\d\d?[ -][A-Z][a-z]{2,8}[ -]\d{4}|[A-Z][a-z]{2,8} \d\d?, \d{4}"
+        ),
+        permute_date,
     ),
 )

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from deskfunnel.llm import corpus, queries
 from deskfunnel.llm import settings as query_settings
+from deskfunnel.llm.dates import FIRST_DAY, LAST_DAY, LAYOUTS, permute_date
 from deskfunnel.llm.feistel import Feistel
 from deskfunnel.llm.identifiers import IDENTIFIERS
 from deskfunnel.llm.pseudonyms import pseudonymise, reidentify
@@ -28,6 +29,11 @@ VALUES = {
     "192.0.2.17": "ip",
     "1984-02-29": "date",
     "25/12/1990": "date",
+    "1975/11/03": "date",
+    "3/7/1962": "date",
+    "March 5, 1958": "date",
+    "12 September 2001": "date",
+    "09-May-1999": "date",
 }
 
 
@@ -58,6 +64,25 @@ def test_under_any_key_a_pseudonym_is_valid_and_can_be_undone(identifier, key):
         assert identifier.permute(pseudonym, Feistel(key, inverse=True)) == value
 
 
+@settings(deadline=None, derandomize=True, max_examples=500)
+@given(st.dates(FIRST_DAY, LAST_DAY), st.sampled_from(LAYOUTS), st.booleans())
+def test_any_date_keeps_its_shape_and_can_be_undone(day, layout, padded):
+    value = day.strftime(layout) if padded else re.sub(r"\b0", "", day.strftime(layout))
+    pseudonym = permute_date(value, Feistel(KEY))
+    assert shape(pseudonym) == shape(value)
+    assert permute_date(pseudonym, Feistel(KEY, inverse=True)) == value
+
+
+def test_a_day_is_linked_across_numbers_and_month_names():
+    day = date.fromisoformat(permute_date("1984-03-05", Feistel(KEY)))
+    assert permute_date("05 Mar 1984", Feistel(KEY)) == day.strftime("%d %b %Y")
+
+
+@pytest.mark.parametrize("value", ["30 February 1984", "Volume 5, 1984", "1/2-1984", "1.2.1884"])
+def test_what_is_no_day_in_range_has_no_pseudonym(value):
+    assert permute_date(value, Feistel(KEY)) is None
+
+
 def test_neighbouring_values_are_each_replaced_within_their_format(spark):
     text = "é " + " ".join(VALUES) + "."
     docs = documents(spark, [text])
