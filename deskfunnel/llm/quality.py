@@ -14,8 +14,11 @@ from deskfunnel.operators.counted import CountedTable
 from deskfunnel.sources.scratch import materialize, staged
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 3
+# A window's tag is one long, with a hash of its words above this many bits for its start.
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -55,23 +58,27 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     `n_dup_lines`, lines with a word that equal an earlier line; and `n_repeat_words`, the words in
     three-word windows that occur more than once.
     """
-    content = text_or_empty(text)
-    words, lines, windows = (unused_name(docs, name) for name in ("words", "lines", "windows"))
-    # Each array is a column of its own, so that Spark computes it once.
+    names = "content", "pieces", "words", "gaps", "lines", "tags", "windows"
+    working = [unused_name(docs, name) for name in names]
+    content, pieces, words, gaps, lines, tags, windows = working
+    # Each step is a column of its own, so that Spark computes it once.
     prepared = (
-        docs.withColumn(words, F.regexp_extract_all(content, F.lit(_WORD), 0))
-        .withColumn(windows, _sorted_windows(F.col(words)))
+        docs.withColumn(content, text_or_empty(text))
+        .withColumn(pieces, _split_at_white_space(F.col(content)))
+        .withColumns({words: F.array_remove(pieces, ""), gaps: F.size(pieces) - 1})
+        .withColumn(tags, _sorted_tags(F.col(words)))
+        .withColumn(windows, _suspect_windows(F.col(words), F.col(tags)))
         .withColumn(lines, F.filter(F.split(content, "\n"), lambda line: line.rlike(_WORD)))
     )
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "word_chars": F.length(content) - F.col(gaps),
         "n_symbols": F.regexp_count(content, F.lit(_SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(F.col(windows)),
     }
     counted = prepared.withColumns({name: count.cast("long") for name, count in counts.items()})
-    return counted.drop(words, lines, windows)
+    return counted.drop(*working)
 
 
 def remove_boilerplate(
@@ -106,21 +113,50 @@ def remove_boilerplate(
     return joined.withColumns(results).drop(key, copies, cut)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The `hash` and `start` of every window of words, with equal windows next to each other."""
-    count = F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0))
-    windows = F.arrays_zip(*[F.slice(words, first, count) for first in range(1, _WINDOW + 1)])
+def _split_at_white_space(content: Column) -> Column:
+    """The pieces between white-space characters, empty ones too; cheaper than a pattern."""
+    for character in _OTHER_WHITE_SPACE:
+        content = F.replace(content, F.lit(character), F.lit(" "))
+    return F.split(content, " ")
 
-    def hashed(window: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(window).alias("hash"), start.alias("start"))
 
-    return F.sort_array(F.transform(windows, hashed))
+def _followers(words: Column, start: Column) -> list[Column]:
+    """The rest of the window at `start`. The text's last windows are short, and equal no other."""
+    return [F.get(words, start + step) for step in range(1, _WINDOW)]
+
+
+def _sorted_tags(words: Column) -> Column:
+    """The tags of all windows, in the order of their hashes."""
+
+    def tag(word: Column, start: Column) -> Column:
+        hashed = F.xxhash64(word, *_followers(words, start))
+        return F.shiftleft(hashed, _START_BITS).bitwiseOR(start)
+
+    return F.sort_array(F.transform(words, tag))
+
+
+def _suspect_windows(words: Column, tags: Column) -> Column:
+    """The `text` and `start` of the windows that share a hash, equal texts next to each other."""
+    start_mask = F.lit((1 << _START_BITS) - 1).cast("long")
+
+    def with_twin(tag: Column, at: Column) -> Column:
+        following = F.get(tags, at + 1)
+        same_hash = following <= tag.bitwiseOR(start_mask)
+        return F.when(same_hash, F.array(tag, following)).otherwise(F.array())
+
+    def spelled(tag: Column) -> Column:
+        start = tag.bitwiseAND(start_mask).cast("int")
+        text = F.concat_ws(" ", words[start], *_followers(words, start))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    suspects = F.array_distinct(F.flatten(F.transform(tags, with_twin)))
+    return F.sort_array(F.transform(suspects, spelled))
 
 
 def _repeated_words(windows: Column) -> Column:
     def places(one: Column, other: Column) -> Column:
         covered = [window["start"] + step for window in (one, other) for step in range(_WINDOW)]
-        return F.when(one["hash"] == other["hash"], F.array(*covered))
+        return F.when(one["text"] == other["text"], F.array(*covered))
 
     following = F.slice(windows, 2, F.size(windows))
     repeats = F.array_compact(F.zip_with(windows, following, places))
@@ -134,7 +170,8 @@ def _hashed_lines(pages: DataFrame) -> DataFrame:
     lines = split.select("*", page_chars).select(
         "site", "page", "page_chars", F.posexplode("lines").alias("place", "text")
     )
-    letters = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", "")
+    # Spaces go first, without a pattern, because each match of one is costly.
+    letters = F.regexp_replace(F.replace(F.lower("text"), F.lit(" ")), r"[^\p{L}\p{N}]+", "")
     line = F.xxhash64(F.regexp_replace(letters, r"\p{N}+", "0")).alias("line")
     occurrence = F.struct("place", F.length("text").alias("chars"))
     counted = lines.groupBy("site", "page", "page_chars", line).agg(

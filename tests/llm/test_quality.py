@@ -6,8 +6,9 @@ from collections import Counter
 
 import duckdb
 import pyarrow as pa
+import pytest
 
-from deskfunnel.llm import queries
+from deskfunnel.llm import quality, queries
 from deskfunnel.llm.quality import QualityRules, judge_quality, text_statistics
 from deskfunnel.specs import spec_sql
 from tests.comparing import rows_of
@@ -25,9 +26,12 @@ def plain_statistics(text: str) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def test_statistics_equal_those_of_plain_python(spark):
+@pytest.mark.parametrize("start_bits", [31, 62], ids=["usual hashes", "colliding hashes"])
+def test_statistics_equal_those_of_plain_python(spark, monkeypatch, start_bits):
+    monkeypatch.setattr(quality, "_START_BITS", start_bits)
     chance = random.Random(0)
     pieces = ["a ", "a ", "b ", "ab ", "a\n", "\n", " \n", "\r\n", "\x0b", "\xa0", "#", "<é>", "🙂 "]
+    pieces += ["\t", "\f", "\x1c"]
     texts = ["".join(chance.choices(pieces, k=length % 40)) for length in range(400)]
     found = sorted(text_statistics(documents(spark, texts)).collect())
     assert [row[2:] for row in found] == list(map(plain_statistics, texts))
