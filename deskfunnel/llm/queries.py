@@ -1,5 +1,7 @@
 """Each corpus operator with its production settings, on the whole tables of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from deskfunnel.llm.digests import span_list, token_digests
 from deskfunnel.llm.language import identify_languages, learn_languages
 from deskfunnel.llm.pseudonyms import pseudonymise
 from deskfunnel.llm.quality import judge_quality
-from deskfunnel.llm.secret_scan import BASE_RULES, find_secrets
+from deskfunnel.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from deskfunnel.llm.simhash import near_duplicate_groups
 from deskfunnel.llm.token_counts import count_tokens
 from deskfunnel.llm.toxicity_training import learn_toxicity
@@ -34,9 +36,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's credentials: counts and a digest of the base kinds, and all spans."""
+    """Every document's credentials: counts and a digest of the base kinds, and all spans.
+
+    A span of a base kind is the whole match, so that of an assignment begins at its name.
+    """
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(corpus.documents(spark, data_dir)).select(
+    rules = [replace(rule, with_lead=rule.kind in base) for rule in RULES]
+    return find_secrets(corpus.documents(spark, data_dir), rules).select(
         "doc_id",
         *[F.size(_of_kinds("secrets", kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(span_list(_of_kinds("secrets", *base)), 256).alias("base_sha256"),

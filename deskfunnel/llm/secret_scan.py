@@ -25,13 +25,15 @@ class SecretRule:
     """A secret that matches `value` and directly follows a match of `lead`.
 
     A rule's matches are leftmost and do not overlap; each takes the longest lead and then the
-    longest value. One whose value is under `min_length` characters is passed over.
+    longest value. One whose value is under `min_length` characters is passed over. The span that
+    is reported is the value, or with `with_lead` the whole match.
     """
 
     kind: str
     value: str
     min_length: int = 1
     lead: str = ""
+    with_lead: bool = False
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
@@ -78,13 +80,14 @@ class SecretScanner:
         """The secrets of each text, by start and then in the order of the rules."""
         data, bounds = flat_bytes(texts)
         data, bounds = np.insert(data, bounds[1:], SEPARATOR), bounds + np.arange(len(bounds))
-        starts, rules, ends = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 3).T
+        matches = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 4)
+        starts, rules, values, ends = matches.T
 
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
-        starts, ends, bounds = (
-            place - continuations.searchsorted(place) for place in (starts, ends, bounds)
+        starts, values, ends, bounds = (
+            place - continuations.searchsorted(place) for place in (starts, values, ends, bounds)
         )
-        long_enough = ends - starts >= np.array([rule.min_length for rule in self._rules])[rules]
+        long_enough = ends - values >= np.array([rule.min_length for rule in self._rules])[rules]
         starts, rules, ends = starts[long_enough], rules[long_enough], ends[long_enough]
 
         origins = bounds[bounds.searchsorted(starts, side="right") - 1]
@@ -92,15 +95,16 @@ class SecretScanner:
         spans = pa.StructArray.from_arrays([kinds, starts - origins, ends - origins], type=_SPAN)
         return pa.ListArray.from_arrays(starts.searchsorted(bounds), spans)
 
-    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The first byte, the rule and the end of every matched value."""
+    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """For every match: its span's first byte, its rule, its value's first byte and its end."""
         states = self._finder.states(data[::-1])[::-1]
         places = np.flatnonzero(self._finder.accepts.any(axis=1)[states])
         for rule, accepted in enumerate(self._finder.accepts[states[places]].T):
             starts, following = places[accepted], 0
             while following < len(starts):
-                start, end = self._value_span(rule, memoryview(data), int(starts[following]))
-                yield start, rule, end
+                start = int(starts[following])
+                value, end = self._value_span(rule, memoryview(data), start)
+                yield (start if self._rules[rule].with_lead else value), rule, value, end
                 following = starts.searchsorted(end)
 
     def _value_span(self, rule: int, data: memoryview, match_start: int) -> tuple[int, int]:
@@ -120,6 +124,8 @@ def find_secrets(
     ties in the order of the rules; those of different rules may overlap. A null or empty text has
     none. Repeated rows and other columns stay, but a `secrets` column is replaced. Nothing is
     shuffled, and the automaton that is broadcast has at most `MAX_STATES` states.
+
+    The span of a rule that sets `with_lead` begins at its lead instead of at its value.
     """
     scan = SecretScanner(rules).scan
     spans = map_slices(docs.sparkSession, scan, text_or_empty(text), pa.list_(_SPAN))

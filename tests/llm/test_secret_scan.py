@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ from hypothesis import strategies as st
 from deskfunnel.llm import corpus, queries
 from deskfunnel.llm.automaton import compile_anchored, compile_start_finder
 from deskfunnel.llm.secret_scan import RULES, SecretRule, SecretScanner, find_secrets
-from tests.llm.texts import by_id, on_odd_rows
+from tests.llm.texts import by_id, documents, on_odd_rows
 
 SCANNER = SecretScanner(RULES)
+LEAD_SCANNER = SecretScanner([replace(rule, with_lead=True) for rule in RULES])
 NAMES = "password|passwd|secret|token|api_?key"
 # The base rules as plain searches: kind, pattern, the group that is the secret, its least length.
 PLAIN_RULES = [
@@ -26,9 +28,9 @@ FRAGMENTS = "token SeCret api_key passwd AKIA ABCDEF12 0123456789abcdef ſecret"
 FRAGMENTS += ["token=", "=", ":", " ", '"', "'", "\n", "é", "🙂", "x", " " * 300]
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, whole: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -36,8 +38,8 @@ def plain_spans(text: str) -> list[tuple]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
-def scan(*texts: str) -> list[list[tuple]]:
-    found = SCANNER.scan(pa.array(texts, pa.string())).to_pylist()
+def scan(*texts: str, scanner: SecretScanner = SCANNER) -> list[list[tuple]]:
+    found = scanner.scan(pa.array(texts, pa.string())).to_pylist()
     return [[tuple(span.values()) for span in spans] for spans in found]
 
 
@@ -47,6 +49,12 @@ def test_the_automaton_finds_what_separate_searches_find(texts):
     assert scan(*texts) == list(map(plain_spans, texts))
 
 
+@settings(deadline=None, derandomize=True, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
+def test_spans_with_their_leads_are_the_whole_matches_of_separate_searches(texts):
+    assert scan(*texts, scanner=LEAD_SCANNER) == [plain_spans(text, whole=True) for text in texts]
+
+
 def test_a_short_match_still_takes_its_text_and_no_match_spans_two_texts():
     assert scan("token=secret = abcdefghij") == [[]]
     assert scan("token=", "abcdefghij", "0" * 16, "0" * 16) == [[], [], [], []]
@@ -104,7 +112,29 @@ def test_odd_rows_and_a_secret_that_is_longer_than_a_slice(spark):
 def test_the_query_counts_and_digests_the_spans(spark, sample_dir):
     result = queries.leaked_secrets(spark, sample_dir).orderBy("doc_id").collect()
     for row, text in zip(result, by_id(corpus.documents(spark, sample_dir), "text"), strict=True):
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text))
+        spans = plain_spans(text, whole=True)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
     assert any(row.spans for row in result)
+
+
+def test_the_query_reports_an_assignment_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ('é🙂 Api_Key" : "ZZZZZZZZ"', (1, 0, 0), "assign:3:23", ""),
+        ("password = ZZZZZZZ", (0, 0, 0), "", ""),
+        ("token=" + "0" * 32, (1, 0, 1), "assign:0:38,hex:6:38", ""),
+        ("secret:AKIA" + "Z" * 12, (1, 1, 0), "assign:0:23,access:7:23", ""),
+        ("0" * 31 + "apikey=ZZZZZZZZ", (1, 0, 1), "hex:0:32,assign:31:46", ""),
+        ("passwd=ZZZZZZZZ Bearer " + "Z" * 20, (1, 0, 0), "assign:0:15", ",bearer:23:43"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = documents(spark, [text for text, *_ in cases])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = queries.leaked_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row[1:] for row in result] == [
+        (*counts, hashlib.sha256(base.encode()).hexdigest(), base + others)
+        for _, counts, base, others in cases
+    ]
