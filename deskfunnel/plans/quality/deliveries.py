Shuffle fewer whole rows in reconcile_feed_with_logs

Symptom: reconcile_feed_with_logs wrote and read 208 MB of shuffle for 71 MB of input.
Evidence: The semi join on the feed's ids ran after the exchange, so all 1.84 million log rows crossed it at full width (153 MB), as did every feed move (49 MB), though only ids on both sides are compared.
Fix: Find inserts and shared ids with a narrow join, then thin both wide scans with Spark's runtime Bloom filter of those ids (8 MB at most) before the exact joins; no table is broadcast, and a cluster now needs spark.checkpoint.dir for this query.
Effect: at 1 GB of input CPU 396 -> 303 s, shuffle 2.17 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.12 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 197 -> 117 MB; at 6 GB of input CPU 1035 -> 1033 s, shuffle 12.96 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 6.61 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 310 -> 399 s, shuffle 2.17 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.11 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 197 -> 117 MB.

@@ -15,6 +15,7 @@ from deskfunnel.functions.moves import log_date
 from deskfunnel.functions.times import seconds_between
 from deskfunnel.operators.entries import latest_moves, select_nested_fields
 from deskfunnel.operators.quantiles import percentile, ranked_histogram
+from deskfunnel.operators.runtime_filter import runtime_filter
 from deskfunnel.schemas import ENTRY_KEYS, STORED_LOGS
 from deskfunnel.sources.scratch import materialize
 
@@ -84,18 +85,15 @@ def reconcile_feed_with_logs(entries: DataFrame, logs: DataFrame) -> DataFrame:
 
     `user_id` is not compared, because crediting changes it after the load.
     """
-    compared = sorted(set(STORED_LOGS.names) - {"id", "user_id"})
-    incoming = latest_moves(entries, BOTH_FEEDS).alias("feed")
-    stored = logs.join(entries.select("id"), "id", "left_semi").alias("log")
-    paired = incoming.join(stored, F.col("feed.id") == F.col("log.id"), "left")
-    changed = F.concat_ws(",", *[F.when(_differs("feed", "log", name), name) for name in compared])
-    outcome = F.when(F.isnull("log.id"), "insert").when(changed != "", "update").otherwise("same")
-    return paired.select(
-        "feed.id",
-        "feed.created_at",
-        outcome.alias("outcome"),
-        F.when(outcome == "update", changed).alias("changed_columns"),
-    )
+    # Ids alone tell the inserts, so whole rows are needed only for the ids that both sides have.
+    incoming = latest_moves(entries, BOTH_FEEDS)
+    looked_up = materialize(_look_up_ids(incoming, logs), "looked-up")
+    is_insert = F.col("outcome") == "insert"
+    shared_ids = looked_up.where(~is_insert).select("id")
+    with runtime_filter(shared_ids):
+        stored = logs.join(shared_ids, "id", "left_semi")
+        compared = materialize(_compare_rows(incoming, stored), "compared")
+    return compared.unionByName(looked_up.where(is_insert), allowMissingColumns=True)
 
 
 def arrival_delays(entries: DataFrame) -> DataFrame:
@@ -124,5 +122,28 @@ def arrival_delays(entries: DataFrame) -> DataFrame:
     )
 
 
+def _look_up_ids(incoming: DataFrame, logs: DataFrame) -> DataFrame:
+    """The id and time of each incoming row, with the outcome "stored" or "insert"."""
+    # Ids compress so well that, going by their size, Spark would broadcast them or sort too many
+    # in one task. The hint and the explicit number of partitions rule that out.
+    partitions = int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = logs.select("id").repartition(partitions, "id").withColumn("outcome", F.lit("stored"))
+    paired = incoming.select("id", "created_at").join(stored.hint("merge"), "id", "left")
+    return paired.fillna({"outcome": "insert"})
+
+
+def _compare_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The outcome "update" or "same" of each incoming row whose id is stored."""
+    compared = sorted(set(STORED_LOGS.names) - {"id", "user_id"})
+    paired = incoming.alias("feed").join(stored.alias("log"), "id")
+    changed = F.concat_ws(",", *[F.when(_differs("feed", "log", name), name) for name in compared])
+    return paired.select(
+        "id",
+        "feed.created_at",
+        F.when(changed != "", "update").otherwise("same").alias("outcome"),
+        F.when(changed != "", changed).alias("changed_columns"),
+    )
+
+
 def _differs(left: str, right: str, field: str) -> Column:
     return ~F.col(f"{left}.{field}").eqNullSafe(F.col(f"{right}.{field}"))
